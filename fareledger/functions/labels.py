@@ -20,6 +20,7 @@ AGE_BANDS = (
 )
 OLDEST_BAND = "+60"
 NO_BAND = "Não Classificado"
+KNOWN_BANDS = (*(label for label, _, _ in AGE_BANDS), OLDEST_BAND)
 
 # Purchase classes. "Single" and "repeat" buyers have one or several bookings that stand.
 NO_PURCHASE = "Sem Compra"

@@ -1,24 +1,26 @@
 """The fact table, kept equal to a full reload while sales arrive and change.
 
-A new ticket can relabel purchases made years ago, so the table cannot simply be appended to. Each
-row is stored with its tally, which is enough to reclassify a customer without their tickets. A
-batch recounts only the bookings it touches, relabels only their customers, and writes only rows
-that were recounted or changed class. A sales counter is in every batch, but its old rows are never
-rewritten.
+A new ticket can relabel purchases made years ago, so the table cannot simply be appended to. But a
+label depends on little: the customer's first booking, and whether none, one or several bookings
+stand. Those are kept per customer and adjusted from the bookings that a batch touches. Only if they
+change is the customer *reopened* and all their rows labelled anew. A sales counter is in every
+batch, yet its old rows are neither shuffled nor rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from fareledger.incremental import histories
 from fareledger.incremental.records import SalesTable
 from fareledger.incremental.tables import MergeTable
 from fareledger.operators.classification import purchase_rows, with_net_status, with_purchase_class
-from fareledger.operators.history import find_busy_customers, with_history
-from fareledger.operators.joins import matching, not_matching, null_safe_join
+from fareledger.operators.history import find_busy_customers, history_columns
+from fareledger.operators.joins import not_matching, null_safe_join
 from fareledger.operators.legs import TALLY_COLUMNS, merge_tallies, place_leg_counts, ticket_tallies
+from fareledger.operators.skew import salted_join
 from fareledger.schema import BOOKING, CUSTOMER, PURCHASE, PURCHASE_FACT, columns
-from fareledger.sources.scratch import cached
+from fareledger.sources.scratch import materialized
 
 _FACT_WITH_TALLIES = columns(
     *PURCHASE_FACT,
@@ -29,11 +31,27 @@ _FACT_WITH_TALLIES = columns(
 )
 
 
+def _classify(tallies: DataFrame, of_customers: DataFrame) -> DataFrame:
+    """Fact rows from the tallies of whole bookings and their customers' histories."""
+    netted = place_leg_counts(merge_tallies(tallies))
+    return (
+        salted_join(netted, of_customers, find_busy_customers(tallies))
+        .withColumns(history_columns(F.col("earliest"), histories.total_purchases()))
+        .transform(with_net_status)
+        .transform(with_purchase_class)
+    )
+
+
 class FactTable(MergeTable):
-    """Classified purchase rows. Feed it with either ``follow`` or ``add_tickets``, not both."""
+    """Classified purchase rows. Feed it with either ``follow`` or ``add_tickets``, not both.
+
+    Rows are replaced booking by booking, and keep their tallies so that they can be labelled again
+    without their tickets.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _FACT_WITH_TALLIES, PURCHASE)
+        super().__init__(spark, path, _FACT_WITH_TALLIES, BOOKING)
+        self.histories = MergeTable(spark, f"{path}/histories", histories.HISTORY, CUSTOMER)
 
     def fact(self, version: int | None = None) -> DataFrame:
         """The rows as ``purchase_fact`` gives them."""
@@ -41,42 +59,40 @@ class FactTable(MergeTable):
 
     def follow(self, sales: SalesTable) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
-        if not self.exists:
+        if not self.histories.exists:
             self.start_from(with_purchase_class(purchase_rows(sales.read(0))))
+            self.histories.start_from(histories.summarise(self.read(0)))
         for version in range(self.version + 1, sales.version + 1):
-            with cached(sales.touched_bookings(version)) as bookings:
-                tickets = matching(sales.read(version), bookings, BOOKING)
-                self._replace_bookings(version, bookings, ticket_tallies(tickets))
+            with sales.touched_bookings(version) as (before, after):
+                self._exchange_bookings(version, ticket_tallies(before), ticket_tallies(after))
 
     def add_tickets(self, version: int, tickets: DataFrame) -> None:
         """Count further ticket rows, of any date, unless this version is stored already."""
         if version <= self.version:
             return
-        with cached(tickets.select(*BOOKING).distinct()) as bookings:
-            so_far = matching(self.read(), bookings, BOOKING).select(*TALLY_COLUMNS)
-            self._replace_bookings(version, bookings, so_far.unionByName(ticket_tallies(tickets)))
+        so_far = self.lookup(tickets.select(*BOOKING).distinct()).select(*TALLY_COLUMNS)
+        with materialized(so_far) as before:
+            self._exchange_bookings(version, before, before.unionByName(ticket_tallies(tickets)))
 
     def reclassified_in(self, version: int) -> DataFrame:
         """The rows that a version gave another class, with ``old_class`` and ``new_class``."""
-        old = self.read(version - 1).select(*PURCHASE, F.col("purchase_class").alias("old_class"))
         new = self.written_in(version).select(*PURCHASE, F.col("purchase_class").alias("new_class"))
+        old = self.lookup(new.select(*BOOKING).distinct(), version - 1).select(
+            *PURCHASE, F.col("purchase_class").alias("old_class")
+        )
         both = null_safe_join(old, new, PURCHASE, "inner")
         return both.where(~F.equal_null("old_class", "new_class"))
 
-    def _replace_bookings(self, version: int, bookings: DataFrame, tallies: DataFrame) -> None:
-        """Store a version in which the bookings consist of exactly these tallies."""
-        stored = matching(self.read(), bookings.select(*CUSTOMER).distinct(), CUSTOMER)
-        with cached(place_leg_counts(merge_tallies(tallies))) as recounted:
-            others = not_matching(stored, bookings, BOOKING)
-            histories = recounted.withColumn("is_recounted", F.lit(True)).unionByName(
-                others.withColumnRenamed("purchase_class", "old_class"), allowMissingColumns=True
-            )
-            changed = (
-                with_history(histories, find_busy_customers(histories))
-                .transform(with_net_status)
-                .transform(with_purchase_class)
-                .where(F.col("is_recounted") | ~F.equal_null("purchase_class", "old_class"))
-            )
-            emptied = not_matching(matching(stored, bookings, BOOKING), recounted, PURCHASE)
-            removed = emptied.select(*PURCHASE, F.lit(True).alias("is_removed"))
-            self.merge(version, changed.unionByName(removed, allowMissingColumns=True))
+    def _exchange_bookings(self, version: int, before: DataFrame, after: DataFrame) -> None:
+        """Store a version, given all old and all new tallies of the bookings that change in it."""
+        customers = before.unionByName(after).select(*CUSTOMER).distinct()
+        outdated = before.select(*BOOKING).distinct()
+        stored = self.histories.lookup(customers, version - 1)
+        with materialized(histories.adjust(stored, before, after)) as adjusted:
+            reopened = self.lookup(adjusted.where("is_reopened").select(*CUSTOMER))
+            untouched = not_matching(reopened, outdated, BOOKING).select(*TALLY_COLUMNS)
+            with materialized(untouched) as others:
+                self.histories.merge(version, histories.complete(adjusted, others))
+                rows = _classify(after.unionByName(others), self.histories.written_in(version))
+                cleared = outdated.withColumn("is_removed", F.lit(True))
+                self.merge(version, rows.unionByName(cleared, allowMissingColumns=True))

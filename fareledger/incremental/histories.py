@@ -1,0 +1,91 @@
+"""A customer's history in one row, which can be adjusted without reading their other bookings.
+
+It holds the ``earliest`` row's date, sale id and booking code, the number of ``settled`` bookings
+(with an approval or a cancellation), and how many of those are ``standing``.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from fareledger.functions.tickets import present, sum_or_zero
+from fareledger.operators.history import HISTORY_ORDER, earliest_row, standing
+from fareledger.schema import BOOKING, CUSTOMER, SALES, columns
+
+HISTORY = columns(
+    customer_id=LongType(),
+    earliest=columns(*(SALES[name] for name in HISTORY_ORDER)),
+    settled=LongType(),
+    standing=LongType(),
+)
+
+
+def total_purchases(prefix: str = "") -> Column:
+    """A history's purchase total, which is unknown while nothing is settled."""
+    return F.when(F.col(f"{prefix}settled") > 0, F.col(f"{prefix}standing"))
+
+
+def summarise(tallies: DataFrame) -> DataFrame:
+    """The histories that these tallies alone would give."""
+    return (
+        tallies.where(present(*CUSTOMER))
+        .groupBy(*BOOKING)
+        .agg(
+            earliest_row().alias("earliest"),
+            standing(F.sum("approved"), F.sum("canceled")).alias("stands"),
+        )
+        .groupBy(*CUSTOMER)
+        .agg(
+            F.min("earliest").alias("earliest"),
+            F.count("stands").alias("settled"),
+            sum_or_zero("stands").alias("standing"),
+        )
+    )
+
+
+def _label_inputs(prefix: str = "") -> Column:
+    total = total_purchases(prefix)
+    return F.struct(F.col(f"{prefix}earliest.booking_ref"), total > 0, total > 1)
+
+
+def adjust(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Exchange some bookings' old tallies for their new ones in the stored histories.
+
+    A customer ``is_reopened`` if the labels of their other bookings may change. That includes the
+    case that their earliest row is withdrawn: the next one may lie in any booking, so ``earliest``
+    is only a candidate until ``complete`` has seen the others.
+    """
+
+    def packed(histories: DataFrame, name: str) -> DataFrame:
+        return histories.select(*CUSTOMER, F.struct("earliest", "settled", "standing").alias(name))
+
+    def new_count(name: str) -> Column:
+        old, lost, gained = (F.zeroifnull(f"{part}.{name}") for part in ("old", "lost", "gained"))
+        return (old - lost + gained).alias(name)
+
+    if_untouched = F.when(~F.equal_null("old.earliest", "lost.earliest"), F.col("old.earliest"))
+    is_withdrawn = F.isnull("earliest") | (F.col("earliest") > F.col("old.earliest"))
+    is_reopened = present("old") & (is_withdrawn | (_label_inputs() != _label_inputs("old.")))
+    return (
+        packed(stored, "old")
+        .join(packed(summarise(before), "lost"), list(CUSTOMER), "left")
+        .join(packed(summarise(after), "gained"), list(CUSTOMER), "full")
+        .select(
+            *CUSTOMER,
+            "old",
+            F.least(if_untouched, "gained.earliest").alias("earliest"),
+            new_count("settled"),
+            new_count("standing"),
+        )
+        .select(*HISTORY.names, is_reopened.alias("is_reopened"))
+    )
+
+
+def complete(adjusted: DataFrame, others: DataFrame) -> DataFrame:
+    """Finish adjusted histories, given the untouched tallies of the reopened customers."""
+    elsewhere = others.groupBy(*CUSTOMER).agg(earliest_row().alias("elsewhere"))
+    return (
+        adjusted.join(elsewhere, list(CUSTOMER), "left")
+        .withColumn("earliest", F.least("earliest", "elsewhere"))
+        .select(*HISTORY.names)
+    )

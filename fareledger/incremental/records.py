@@ -1,14 +1,17 @@
 """The stored sales and customers, kept current from their change feeds."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareledger import schema
 from fareledger.incremental.tables import MergeTable
-from fareledger.operators.changes import RECENCY, latest_deliveries
+from fareledger.operators.changes import RECENCY, latest_deliveries, replace_records
 from fareledger.operators.cleaning import customer_dim
-from fareledger.operators.joins import matching
+from fareledger.sources.scratch import materialized
 
 
 class RecordTable(MergeTable):
@@ -52,11 +55,19 @@ class SalesTable(RecordTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "sale_id", schema.SALES, schema.SALES_FEED)
 
-    def touched_bookings(self, version: int) -> DataFrame:
-        """The bookings that gained or lost a ticket in a version. A correction can touch two."""
+    @contextmanager
+    def touched_bookings(self, version: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """All tickets of the bookings that a version changed, before it and after it.
+
+        A correction that moves a ticket touches the booking it leaves and the one it joins.
+        """
         arrived = self.written_in(version)
-        replaced = matching(self.read(version - 1), arrived, self.keys)
-        return arrived.unionByName(replaced).select(*schema.BOOKING).distinct()
+        replaced = self.lookup(arrived.select(self.key), version - 1)
+        with (
+            materialized(arrived.unionByName(replaced).select(*schema.BOOKING).distinct()) as touched,
+            materialized(self.lookup(touched, version - 1).select(*schema.SALES.names)) as before,
+        ):
+            yield before, replace_records(before, arrived, self.key)
 
 
 class CustomerTable(RecordTable):

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from fareledger.operators.joins import matching, not_matching
+from fareledger.operators.joins import matching, null_safe_join
+from fareledger.operators.skew import Step
 from fareledger.schema import columns
 from fareledger.sources import files
 from fareledger.sources.versions import VersionedFolder
@@ -101,10 +102,7 @@ class AppendTable:
 
 
 class MergeTable(AppendTable):
-    """A table whose rows are replaced or removed by key. Null keys equal each other.
-
-    The starting contents may repeat a key; the first change to it replaces all those rows.
-    """
+    """A table in which a change replaces or removes all rows of a key. Null keys equal each other."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -112,28 +110,38 @@ class MergeTable(AppendTable):
         self._increment_schema = columns(*schema, version=LongType(), is_removed=BooleanType())
 
     def merge(self, version: int, changes: DataFrame) -> None:
-        """Store one row per changed key. Where an ``is_removed`` column is true, the key goes."""
-        stamped = changes.withColumn("version", F.lit(version)).to(self._increment_schema)
-        self.append(version, stamped.fillna({"is_removed": False}))
+        """Store the new rows of the changed keys. A row with a true ``is_removed`` only clears one."""
+        self.append(version, changes.withColumn("version", F.lit(version)))
 
     def read(self, version: int | None = None) -> DataFrame:
-        base, increments = self._folders(version)
-        stored = self._scan(base, self.schema)
-        if not increments:
-            return stored
-        changes = self._scan(increments, self._increment_schema)
-        latest = changes
-        if len(increments) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return not_matching(stored, changes, self.keys).unionByName(self._surviving(latest))
+        return self._reconcile(version, lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in its columns. Only those are reconciled."""
+        return self._reconcile(version, lambda rows: matching(rows, wanted, wanted.columns))
 
     def written_in(self, version: int) -> DataFrame:
         folder = self._increments.committed()[version]
         return self._surviving(self._scan([folder], self._increment_schema))
 
-    def _surviving(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col("is_removed")).select(*self.schema.names)
+    def _reconcile(self, version: int | None, select: Step) -> DataFrame:
+        """The selected rows whose key has no later change. Rows of a base have a null version."""
+        base, increments = self._folders(version)
+        layers = [*base, *increments]
+        rows = select(self._scan(layers, self._increment_schema))
+        if len(layers) > 1:
+            last_changes = (
+                self._scan(layers[1:], self._increment_schema)
+                .groupBy(*self.keys)
+                .agg(F.max("version").alias("last_change"))
+            )
+            rows = null_safe_join(rows, last_changes, self.keys).where(
+                F.isnull("last_change") | (F.col("version") == F.col("last_change"))
+            )
+        return self._surviving(rows)
+
+    def _surviving(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_removed").eqNullSafe(True)).select(*self.schema.names)
 
 
 class CounterTable(MergeTable):
@@ -143,7 +151,7 @@ class CounterTable(MergeTable):
         """Add to the counts of the version before. A key whose counts all reach 0 is removed."""
         counts = [name for name in self.schema.names if name not in self.keys]
         totals = (
-            matching(self.read(version - 1), differences, self.keys)
+            self.lookup(differences.select(*self.keys), version - 1)
             .unionByName(differences)
             .groupBy(*self.keys)
             .agg(*(F.sum(name).alias(name) for name in counts))

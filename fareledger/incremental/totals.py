@@ -7,10 +7,7 @@ from pyspark.sql.types import LongType
 from fareledger.incremental.records import SalesTable
 from fareledger.incremental.tables import CounterTable
 from fareledger.operators.bookings import customer_totals
-from fareledger.operators.changes import replace_records
-from fareledger.operators.joins import matching
-from fareledger.schema import BOOKING, CUSTOMER, columns
-from fareledger.sources.scratch import cached
+from fareledger.schema import CUSTOMER, columns
 
 _TOTALS = columns(customer_id=LongType(), total_bookings=LongType(), total_purchases=LongType())
 
@@ -28,16 +25,8 @@ class TotalsTable(CounterTable):
     def follow(self, sales: SalesTable) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
         self.start_from(customer_totals(sales.read(0)))
-        for version in range(self.version + 1, sales.version + 1):
-            self._recount(version, sales)
-
-    def _recount(self, version: int, sales: SalesTable) -> None:
-        tickets = sales.read(version - 1).select("sale_id", *BOOKING, "sale_status")
         negated = {name: -F.col(name) for name in ("total_bookings", "total_purchases")}
-        with (
-            cached(sales.touched_bookings(version)) as bookings,
-            cached(matching(tickets, bookings, BOOKING)) as before,
-        ):
-            after = replace_records(before, sales.written_in(version), "sale_id")
-            taken_back = customer_totals(before).withColumns(negated)
-            self.add(version, customer_totals(after).unionByName(taken_back))
+        for version in range(self.version + 1, sales.version + 1):
+            with sales.touched_bookings(version) as (before, after):
+                taken_back = customer_totals(before).withColumns(negated)
+                self.add(version, customer_totals(after).unionByName(taken_back))

@@ -47,17 +47,30 @@ def first_booking_refs(sales: DataFrame) -> DataFrame:
     return first_sale(sales).select(*CUSTOMER, booking_refs.alias("booking_refs"))
 
 
-def _standing(approved: Column, canceled: Column) -> Column:
+def standing(approved: Column, canceled: Column) -> Column:
     """What a booking adds to its customer's total: 1, 0, or null if nothing in it is settled."""
     return F.when(approved + canceled > 0, booking_stands(approved, canceled).cast("int"))
 
 
+def history_columns(earliest: Column, total: Column) -> dict[str, Column]:
+    """``first_booking_ref``, ``is_first_purchase`` and ``total_purchases`` of a customer's row.
+
+    All three are null for an unknown customer, and the flag also for a row without a booking code.
+    """
+    first_ref = earliest["booking_ref"]
+    return {
+        "first_booking_ref": F.when(present(*CUSTOMER), first_ref),
+        "is_first_purchase": F.when(present(*BOOKING), F.equal_null("booking_ref", first_ref)),
+        "total_purchases": F.when(present(*CUSTOMER), total),
+    }
+
+
 def _history_by_window(rows: DataFrame) -> DataFrame:
     booking = Window.partitionBy(*BOOKING)
     customer = Window.partitionBy(*CUSTOMER)
     position = F.count("*").over(booking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     once_per_booking = F.when(
-        F.col("_position") == 1, _standing(F.col("_approved"), F.col("_canceled"))
+        F.col("_position") == 1, standing(F.col("_approved"), F.col("_canceled"))
     )
     return rows.select(
         "*",
@@ -71,25 +84,23 @@ def _history_by_window(rows: DataFrame) -> DataFrame:
     )
 
 
-def _history_by_aggregate(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(present(*CUSTOMER))
-        .groupBy(*BOOKING)
-        .agg(
-            earliest_row().alias("_earliest"),
-            _standing(F.sum("approved"), F.sum("canceled")).alias("_standing"),
-        )
+def _history_by_lookup(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """The same columns from aggregates of ``source``, each of one row per hot key."""
+    earliest = source.groupBy(*CUSTOMER).agg(earliest_row().alias("_earliest"))
+    totals = (
+        source.groupBy(*BOOKING)
+        .agg(standing(F.sum("approved"), F.sum("canceled")).alias("_standing"))
         .groupBy(*CUSTOMER)
-        .agg(F.min("_earliest").alias("_earliest"), F.sum("_standing").alias("_total"))
+        .agg(F.sum("_standing").alias("_total"))
     )
+    on = list(CUSTOMER)
+    return rows.join(F.broadcast(earliest), on, "left").join(F.broadcast(totals), on, "left")
 
 
 def with_history(rows: DataFrame, busy: HotKeys, condense: Step = lambda rows: rows) -> DataFrame:
-    """Add ``first_booking_ref``, ``is_first_purchase`` and ``total_purchases``.
+    """Add the ``history_columns`` to tickets or tallies with ``approved`` and ``canceled`` counts.
 
-    The rows are tickets or tallies with ``approved`` and ``canceled`` counts. All three columns are
-    null for an unknown customer; the flag also without a booking code, and the total also for a
-    customer with nothing approved or cancelled.
+    The total is null, not 0, for a customer with nothing approved or cancelled.
 
     Ordinary customers take one shuffle and one sort, which ``condense`` may share to roll the rows
     up within their bookings. Busy accounts are summarised by aggregation, and that summary, of one
@@ -98,16 +109,9 @@ def with_history(rows: DataFrame, busy: HotKeys, condense: Step = lambda rows: r
     summarised = busy.route(
         rows,
         ordinary=lambda part: _history_by_window(condense(part)),
-        hot=lambda part: condense(part).join(
-            F.broadcast(_history_by_aggregate(part)), list(CUSTOMER), "left"
-        ),
+        hot=lambda part: _history_by_lookup(condense(part), part),
     )
-    first_ref = F.col("_earliest.booking_ref")
-    history = {
-        "first_booking_ref": F.when(present(*CUSTOMER), first_ref),
-        "is_first_purchase": F.when(present(*BOOKING), F.equal_null("booking_ref", first_ref)),
-        "total_purchases": F.when(present(*CUSTOMER), F.col("_total")),
-    }
+    history = history_columns(F.col("_earliest"), F.col("_total"))
     return summarised.withColumns(history).drop("_earliest", "_total")
 
 

@@ -79,26 +79,24 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def place_leg_counts(tallies: DataFrame) -> DataFrame:
-    """Give merged tallies the sums of what ``with_ticket_counts`` puts on their tickets.
+    """Move each leg's counts to the merged tally that holds its first ticket.
 
-    The window sees one row per day and month label of a leg, however many tickets the leg has.
+    Also adds the sums of what ``with_ticket_counts`` puts on the tally's tickets. The window sees
+    one row per day and month label of a leg, however many tickets the leg has.
     """
     in_order = Window.partitionBy(*LEG).orderBy(*LEG_ORDER)
     whole_leg = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.col("leg_seq") == 1
     # An unknown count shows only where the first ticket is alone; beside others, their zeros win.
-    other_tickets = F.when(F.col("ticket_rows") > 1, 0)
-
-    def placed(count: Column) -> Column:
-        own_sum = F.coalesce(_if_identified(count), other_tickets)
-        return F.when(F.col("leg_seq") == 1, own_sum).otherwise(0)
-
-    return tallies.select(
-        "*",
-        F.row_number().over(in_order).alias("leg_seq"),
-        F.sum("approved").over(whole_leg).alias("leg_approved"),
-        F.sum("canceled").over(whole_leg).alias("leg_canceled"),
-    ).select(
-        *TALLY_COLUMNS,
-        placed(F.col("leg_approved")).alias("approved_tickets"),
-        placed(-F.col("leg_canceled")).alias("canceled_tickets"),
+    other_tickets = F.when(~is_first | (F.col("ticket_rows") > 1), 0)
+    counts = ("approved", "canceled")
+    return (
+        tallies.withColumn("leg_seq", F.row_number().over(in_order))
+        .withColumns({name: F.sum(name).over(whole_leg) for name in counts})
+        .withColumns({name: F.when(is_first, F.col(name)).otherwise(0) for name in counts})
+        .select(
+            *TALLY_COLUMNS,
+            F.coalesce(_if_identified(F.col("approved")), other_tickets).alias("approved_tickets"),
+            F.coalesce(_if_identified(-F.col("canceled")), other_tickets).alias("canceled_tickets"),
+        )
     )

@@ -4,6 +4,8 @@ Each stores its tables in a fresh scratch folder and plays the feed back in wave
 is stopped after every wave and resumed from its saved progress.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
@@ -20,7 +22,7 @@ from fareledger.streaming.ingest import ResendFilter, SalesCsvIngest
 from fareledger.streaming.job import StreamJob
 from fareledger.streaming.ledger import ClassChangeNotices, LiveFact, LiveTotals
 from fareledger.streaming.monitors import DailyClose, HourlyAgeBandSales, QuickCancellations
-from fareledger.streaming.replay import replay, waves_by_arrival, waves_by_hash
+from fareledger.streaming.replay import replay, waves_by_arrival, waves_by_hash, waves_in_order
 
 AGE_BAND_HISTORY_TABLE = Table(
     "age_band_history",
@@ -52,18 +54,28 @@ def upsert_customer_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
     return customers.read().select(*schema.CUSTOMER_DIM.names)
 
 
-def incremental_fact_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored fact table after reclassifying only the customers that each batch touches."""
-    sales = SalesTable(spark, scratch_path(spark, "sales"))
-    fact = FactTable(spark, scratch_path(spark, "fact"))
-    sales.start_from(tables.sales(spark, sf_dir))
+def refresh_fact(store: str, starting_sales: DataFrame, batches: Iterable[DataFrame]) -> DataFrame:
+    """Apply feed batches to the sales and the fact table kept in ``store``, and return the fact.
+
+    The first run fills the store from ``starting_sales``. A later one first finishes whatever a
+    stopped run left undone, and batches that were applied before change nothing.
+    """
+    spark = starting_sales.sparkSession
+    sales, fact = SalesTable(spark, f"{store}/sales"), FactTable(spark, f"{store}/fact")
+    sales.start_from(starting_sales)
     fact.follow(sales)
-    for batch in waves_by_arrival(tables.sales_feed(spark, sf_dir)):
+    for batch in batches:
         sales.apply(batch)
         fact.follow(sales)
     return fact.fact()
 
 
+def incremental_fact_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored fact table after reclassifying only the customers that each batch touches."""
+    batches = waves_by_arrival(tables.sales_feed(spark, sf_dir))
+    return refresh_fact(scratch_path(spark, "ledger"), tables.sales(spark, sf_dir), batches)
+
+
 def customer_age_band_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each customer's age bands with their periods, which an overwrite would lose."""
     history = changes.age_band_history(
@@ -97,10 +109,10 @@ def stream_drop_resent_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_purchase_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The fact table built from nothing by streaming all ticket rows in no particular order."""
+    """The fact table built from nothing by streaming all ticket rows in their order of entry."""
     sales = tables.sales(spark, sf_dir)
     job = LiveFact(spark, scratch_path(spark, "live-fact"))
-    return replay(job, waves_by_hash(sales, sales.columns))
+    return replay(job, waves_in_order(sales, sales["sale_id"]))
 
 
 def stream_customer_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from fareledger.functions.tickets import APPROVED, CANCELED
 from fareledger.operators import classification, cleaning, csv_quality, quality, reporting
 from fareledger.sources import tables
-from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV, read_csv
-from fareledger.sources.landing import land_files, require_landed
+from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV, CsvLayout, read_csv
+from fareledger.sources.landing import land_files, read_numbered_lines, require_landed
 from fareledger.sources.scratch import materialize, scratch_path
 from fareledger.sources.versions import VersionedFolder
 from fareledger.sources.warehouse import CUSTOMER_TABLE, FACT_TABLE, Warehouse, scratch_warehouse
@@ -66,6 +66,41 @@ def load_warehouse(
     return LoadResult(reporting.purchase_report(fact, dim, first_year), profiles)
 
 
+@dataclass(frozen=True)
+class LandingFindings:
+    """What ``check_landing`` found, file by file."""
+
+    manifest: DataFrame
+    column_types: DataFrame
+    faults_per_file: DataFrame
+
+
+def quarantine(faulty_lines: DataFrame, folder: str) -> DataFrame:
+    """Keep faulty lines for repair, in a new numbered subfolder, and return them as stored."""
+    spark = faulty_lines.sparkSession
+    audits = VersionedFolder(spark, folder)
+    stored = audits.write(audits.latest() + 1, faulty_lines)
+    return spark.read.schema(faulty_lines.schema).parquet(stored)
+
+
+def check_landing(
+    spark: SparkSession,
+    path: str,
+    layout: CsvLayout,
+    quarantine_folder: str,
+    line_ending: str = "\n",
+) -> LandingFindings:
+    """Audit the files at a path before they are loaded, and put faulty lines in quarantine."""
+    require_landed(spark, path)
+    lines = materialize(read_numbered_lines(spark, path, line_ending), "lines")
+    faulty = quarantine(csv_quality.faulty_lines(lines, layout), quarantine_folder)
+    return LandingFindings(
+        csv_quality.file_manifest(lines, layout),
+        csv_quality.infer_column_types(lines, layout),
+        faulty.groupBy("file_name", "fault").count(),
+    )
+
+
 def _landed(lines: DataFrame) -> str:
     folder = scratch_path(lines.sparkSession, "landing")
     land_files(lines, folder)
@@ -113,14 +148,6 @@ def csv_faulty_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantine(faulty, scratch_path(spark, "quarantine"))
 
 
-def quarantine(faulty_lines: DataFrame, folder: str) -> DataFrame:
-    """Keep faulty lines for repair, in a new numbered subfolder, and return them as stored."""
-    spark = faulty_lines.sparkSession
-    audits = VersionedFolder(spark, folder)
-    stored = audits.write(audits.latest() + 1, faulty_lines)
-    return spark.read.schema(faulty_lines.schema).parquet(stored)
-
-
 def publish_purchase_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Classify all sales, replace the fact table and read it back."""
     fact = classification.purchase_fact(tables.sales(spark, sf_dir))

@@ -1,5 +1,9 @@
 """The few file-system calls that DataFrames do not offer, for any store that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,13 +31,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def _make_unique_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _resolve(spark, f"{parent}/fareledger-{uuid4().hex}")
     system.mkdirs(location)
+    return system, location
+
+
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent`` that is removed when the application ends."""
+    system, location = _make_unique_folder(spark, parent)
     system.deleteOnExit(location)
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` that is removed when the block ends."""
+    system, location = _make_unique_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        system.delete(location, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:

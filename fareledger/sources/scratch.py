@@ -15,7 +15,7 @@ from fareledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,14 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    if key not in _application_folders:
+        _application_folders[key] = files.folder_until_exit(spark, shared_folder(spark))
+    return _application_folders[key]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, valid until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = f"{shared_folder(spark).rstrip('/')}/fareledger-{uuid4().hex}"
-        files.make_temporary_folder(spark, folder)
-        _application_folders[application] = folder
-    return f"{_application_folders[application]}/{label}-{uuid4().hex[:12]}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -45,22 +52,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and tells Spark the true size when it chooses join strategies.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block, leaving nothing behind.
-
-    The lineage stays, so lost blocks are recomputed. The cache is filled at once, because only
-    then does Spark know its size and can broadcast it if it is small.
-    """
-    rows.persist()
-    try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job leaves nothing behind."""
+    spark = rows.sparkSession
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        yield _write_and_read(rows, f"{folder}/rows")

@@ -14,7 +14,7 @@ from fareledger.operators.bookings import status_counts
 from fareledger.operators.cleaning import customer_accounts, with_age_band
 from fareledger.operators.joins import matching
 from fareledger.schema import BOOKING, CUSTOMER, SALES_FEED, columns
-from fareledger.sources.scratch import cached
+from fareledger.sources.scratch import materialized
 from fareledger.streaming.ingest import SALE_VERSION, SeenRecords
 from fareledger.streaming.job import StreamJob, each_batch, to_files
 
@@ -159,5 +159,5 @@ class DailyClose(StreamJob):
 
     def _store(self, version: int, figures: DataFrame) -> None:
         # Spark saves its state only if the batch is computed, which a replayed merge would skip.
-        with cached(figures) as computed:
+        with materialized(figures) as computed:
             self.days.merge(version, computed)

@@ -19,11 +19,17 @@ def _split(rows: DataFrame, wave: Column, count: int) -> list[DataFrame]:
     return [rows.where(wave == number) for number in range(count)]
 
 
+def waves_in_order(rows: DataFrame, position: Column, count: int = WAVES) -> list[DataFrame]:
+    """Cut rows into equal spans of a number. Rows without one go first."""
+    position = position.cast("double")
+    first, last = rows.agg(F.min(position), F.max(position)).fillna(0).first()
+    span = F.floor(F.try_divide((position - first) * count, F.lit(last - first)))
+    return _split(rows, F.least(F.zeroifnull(span), F.lit(count - 1)), count)
+
+
 def waves_by_arrival(feed: DataFrame, count: int = WAVES) -> list[DataFrame]:
     """Cut a feed into equal spans of ``received_at``, so that late deliveries stay late."""
-    second = epoch_seconds("received_at")
-    first, last = feed.agg(F.min(second), F.max(second)).fillna(0).first()
-    return _split(feed, F.floor((second - first) * count / (last - first + 1)), count)
+    return waves_in_order(feed, epoch_seconds("received_at"), count)
 
 
 def waves_by_hash(rows: DataFrame, keys: Sequence[str], count: int = WAVES) -> list[DataFrame]:
