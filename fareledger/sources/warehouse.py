@@ -67,7 +67,7 @@ class Warehouse:
         self.ensure_database()
         if not self.spark.catalog.tableExists(self._full_name(table)):
             loads = list(self._loads(table).committed().values())
-            folder = loads[-1] if loads else f"{self._folder(table)}/empty"
+            folder = loads[-1] if loads else f"{self._folder(table)}_empty"
             files.make_folder(self.spark, folder)
             self.spark.catalog.createTable(
                 self._full_name(table), folder, self._file_format, table.declared
@@ -101,10 +101,10 @@ class Warehouse:
         return f"{self.database}.{table.name}"
 
     def _folder(self, table: Table) -> str:
-        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table.name}_loads"
+        return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table.name}"
 
     def _loads(self, table: Table) -> VersionedFolder:
-        return VersionedFolder(self.spark, self._folder(table), self._file_format)
+        return VersionedFolder(self.spark, f"{self._folder(table)}_loads", self._file_format)
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

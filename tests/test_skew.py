@@ -65,7 +65,8 @@ def test_previous_values_cross_slices_and_keep_nulls(rows):
 
 def test_identical_rows_are_numbered_in_several_tasks(rows):
     copies = rows.where("key = 1")
-    assert largest_task(with_row_number(copies, find_hot_keys(copies, ["key"]), "n", [])) <= 600
+    numbered = with_row_number(copies, find_hot_keys(copies, ["key"]), "n", ["value"])
+    assert largest_task(numbered) <= 600
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
