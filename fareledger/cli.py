@@ -1,4 +1,4 @@
-"""The command line: load the warehouse, check landed files, apply a feed, or run a query."""
+"""The command line: load the warehouse, check landed files, follow a feed, or run a query."""
 
 import argparse
 import inspect
@@ -19,15 +19,31 @@ from fareledger.plans import (
     predictions,
     reports,
 )
-from fareledger.schema import SALES, SALES_FEED
+from fareledger.schema import CUSTOMERS, SALES, SALES_FEED
 from fareledger.session import build_session
 from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV
+from fareledger.sources.landing import read_lines
+from fareledger.streaming.ingest import ResendFilter, SalesCsvIngest
+from fareledger.streaming.ledger import ClassChangeNotices, LiveFact, LiveTotals
+from fareledger.streaming.monitors import DailyClose, HourlyAgeBandSales, QuickCancellations
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _QUERY_MODULES = (loading, lifecycle, reports, audits, destinations, customers, feeds, predictions)
 _LAYOUTS = {layout.dataset: layout for layout in (SALES_CSV, CUSTOMERS_CSV)}
 
+# Each streaming job with the schema of its stream (none for CSV) and of the table it starts from.
+_STREAM_JOBS = {
+    "csv-ingest": (SalesCsvIngest, None, None),
+    "drop-resends": (ResendFilter, SALES_FEED, None),
+    "fact": (LiveFact, SALES, None),
+    "totals": (LiveTotals, SALES_FEED, SALES),
+    "notices": (ClassChangeNotices, SALES_FEED, SALES),
+    "hourly-sales": (HourlyAgeBandSales, SALES_FEED, CUSTOMERS),
+    "quick-cancellations": (QuickCancellations, SALES_FEED, None),
+    "daily-close": (DailyClose, SALES_FEED, None),
+}
+
 
 def named_queries() -> dict[str, Query]:
     """Every public function of ``fareledger.plans`` that takes ``(spark, sf_dir)``."""
@@ -85,6 +101,21 @@ def _refresh(args: argparse.Namespace) -> None:
     class_totals(fact).show(truncate=40)
 
 
+def _stream(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    job_type, streamed, static = _STREAM_JOBS[args.job]
+    if static and not args.table:
+        raise SystemExit(f"{args.job} needs --table.")
+    tables = [spark.read.schema(static).parquet(args.table)] if static else []
+    job = job_type(spark, args.store, *tables)
+    if streamed:
+        stream = spark.readStream.schema(streamed).parquet(args.inbox)
+    else:
+        stream = read_lines(spark.readStream, args.inbox, args.line_ending)
+    job.run(stream, args.every)
+    job.result().show(truncate=40)
+
+
 def _query(args: argparse.Namespace) -> None:
     _deliver(named_queries()[args.name](build_session(args.master), args.tables), args.output)
 
@@ -137,6 +168,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("starting_sales", help="Parquet sales, read on the first run only")
     refresh.add_argument("batches", nargs="*", help="Parquet files or folders of deliveries")
 
+    stream = command("stream", _stream, "run a streaming job on the files in a folder", text)
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("inbox", help="folder in which files arrive")
+    stream.add_argument("store", help="folder of the job's tables and progress")
+    stream.add_argument("--table", help="Parquet starting sales, or customers for hourly-sales")
+    stream.add_argument("--every", help='keep running at an interval such as "5 minutes"')
+
     query = command("query", _query, "run a ready-made query", output)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("tables", help="folder of the source tables")

@@ -9,6 +9,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_label(day: Column | str) -> Column:
+    """A date's month as the source system labels it."""
+    return F.date_format(day, "MM/yyyy")
+
+
 def month_number(day: Column | str) -> Column:
     """A running number of a date's month, so that months can be subtracted and framed."""
     return F.year(day) * 12 + F.month(day)

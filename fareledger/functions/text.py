@@ -17,7 +17,11 @@ def parse_strictly(text: Column, type_name: str) -> Column:
     """The text as a value of the type; null if it is malformed, impossible or out of range."""
     if type_name == "string":
         return text
-    return F.when(text.rlike(VALUE_FORMS[type_name]), text.try_cast(type_name))
+    is_valid = text.rlike(VALUE_FORMS[type_name])
+    if type_name == "int":
+        # A failing cast costs Spark an exception, which is slow if a whole column is too large.
+        is_valid &= text.try_cast("bigint").between(-(2**31), 2**31 - 1)
+    return F.when(is_valid, text.try_cast(type_name))
 
 
 def fold_spelling(text: Column) -> Column:

@@ -1,24 +1,21 @@
 """The fact table, kept equal to a full reload while sales arrive and change.
 
-A new ticket can relabel purchases made years ago, so the table cannot simply be appended to. But a
-label depends on little: the customer's first booking, and whether none, one or several bookings
-stand. Those are kept per customer and adjusted from the bookings that a batch touches. Only if they
-change is the customer *reopened* and all their rows labelled anew. A sales counter is in every
-batch, yet its old rows are neither shuffled nor rewritten.
+A new ticket can relabel purchases made years ago, so the table cannot simply be appended to. A batch
+recounts the bookings it touches, adjusts their customers' standings, and labels anew only the
+customers whom that reopens. The old rows of a busy account are neither shuffled nor rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fareledger.incremental import histories
 from fareledger.incremental.records import SalesTable
 from fareledger.incremental.tables import MergeTable
-from fareledger.operators.classification import purchase_rows, with_net_status, with_purchase_class
-from fareledger.operators.history import find_busy_customers, history_columns
+from fareledger.operators import standings
+from fareledger.operators.classification import purchase_rows, with_purchase_class
+from fareledger.operators.history import find_busy_customers
 from fareledger.operators.joins import not_matching, null_safe_join
-from fareledger.operators.legs import TALLY_COLUMNS, merge_tallies, place_leg_counts, ticket_tallies
-from fareledger.operators.skew import salted_join
+from fareledger.operators.legs import TALLY_COLUMNS, ticket_tallies
 from fareledger.schema import BOOKING, CUSTOMER, PURCHASE, PURCHASE_FACT, columns
 from fareledger.sources.scratch import materialized
 
@@ -31,17 +28,6 @@ _FACT_WITH_TALLIES = columns(
 )
 
 
-def _classify(tallies: DataFrame, of_customers: DataFrame) -> DataFrame:
-    """Fact rows from the tallies of whole bookings and their customers' histories."""
-    netted = place_leg_counts(merge_tallies(tallies))
-    return (
-        salted_join(netted, of_customers, find_busy_customers(tallies))
-        .withColumns(history_columns(F.col("earliest"), histories.total_purchases()))
-        .transform(with_net_status)
-        .transform(with_purchase_class)
-    )
-
-
 class FactTable(MergeTable):
     """Classified purchase rows. Feed it with either ``follow`` or ``add_tickets``, not both.
 
@@ -51,7 +37,7 @@ class FactTable(MergeTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _FACT_WITH_TALLIES, BOOKING)
-        self.histories = MergeTable(spark, f"{path}/histories", histories.HISTORY, CUSTOMER)
+        self.standings = MergeTable(spark, f"{path}/standings", standings.STANDING, CUSTOMER)
 
     def fact(self, version: int | None = None) -> DataFrame:
         """The rows as ``purchase_fact`` gives them."""
@@ -59,9 +45,9 @@ class FactTable(MergeTable):
 
     def follow(self, sales: SalesTable) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
-        if not self.histories.exists:
+        if not self.standings.exists:
             self.start_from(with_purchase_class(purchase_rows(sales.read(0))))
-            self.histories.start_from(histories.summarise(self.read(0)))
+            self.standings.start_from(standings.summarise(self.read(0)))
         for version in range(self.version + 1, sales.version + 1):
             with sales.touched_bookings(version) as (before, after):
                 self._exchange_bookings(version, ticket_tallies(before), ticket_tallies(after))
@@ -87,12 +73,14 @@ class FactTable(MergeTable):
         """Store a version, given all old and all new tallies of the bookings that change in it."""
         customers = before.unionByName(after).select(*CUSTOMER).distinct()
         outdated = before.select(*BOOKING).distinct()
-        stored = self.histories.lookup(customers, version - 1)
-        with materialized(histories.adjust(stored, before, after)) as adjusted:
+        stored = self.standings.lookup(customers, version - 1)
+        with materialized(standings.adjust(stored, before, after)) as adjusted:
             reopened = self.lookup(adjusted.where("is_reopened").select(*CUSTOMER))
             untouched = not_matching(reopened, outdated, BOOKING).select(*TALLY_COLUMNS)
             with materialized(untouched) as others:
-                self.histories.merge(version, histories.complete(adjusted, others))
-                rows = _classify(after.unionByName(others), self.histories.written_in(version))
+                self.standings.merge(version, standings.complete(adjusted, others))
+                tallies = after.unionByName(others)
+                busy = find_busy_customers(tallies)
+                rows = standings.classify(tallies, self.standings.written_in(version), busy)
                 cleared = outdated.withColumn("is_removed", F.lit(True))
                 self.merge(version, rows.unionByName(cleared, allowMissingColumns=True))

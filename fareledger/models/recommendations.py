@@ -8,7 +8,7 @@ paired with each other or with all destinations, and no destination is ruled out
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.tickets import APPROVED, has_status, present
@@ -62,15 +62,10 @@ class _TasteGroups:
 
     def assign(self, tastes: DataFrame) -> DataFrame:
         """Put each customer into the group most likely to have made their visits."""
-        sizes = tastes.agg(*(F.sum(F.col("visitors")[group]) for group in range(self.count)))
-
-        def likelihood(visitors: Column, size: Column) -> Column:
-            return log_evidence(visitors / size)
-
-        evidence = tastes.select(
-            "destination",
-            F.zip_with("visitors", F.lit(list(sizes.fillna(1).first())), likelihood).alias("evidence"),
-        )
+        sizes = (F.sum(F.col("visitors")[group]) for group in range(self.count))
+        group_sizes = F.lit(list(tastes.agg(*sizes).fillna(1).first()))
+        per_group = F.zip_with("visitors", group_sizes, lambda n, size: log_evidence(n / size))
+        evidence = tastes.select("destination", per_group.alias("evidence"))
         membership = (
             salted_join(self.visits, evidence, self.popular, "inner")
             .groupBy(*CUSTOMER)
@@ -104,20 +99,23 @@ def _best_free_ranks(visited: DataFrame, busy: HotKeys, choices: int) -> DataFra
 def recommend_destinations(
     sales: DataFrame, cutoff: date, choices: int = 5, groups: int = 32, passes: int = 1
 ) -> DataFrame:
-    """Up to ``choices`` unvisited destinations per customer, learned from visits before the cutoff."""
-    is_past_visit = has_status(APPROVED) & (F.col("purchase_date") < cutoff)
-    visits = sales.where(is_past_visit & present(*CUSTOMER, "destination"))
-    model = _TasteGroups(materialize(visits.select(*CUSTOMER, "destination").distinct(), "visits"), groups)
-    tastes = model.tastes(model.seed())
+    """Up to ``choices`` new destinations per customer, learned from the visits before the cutoff.
+
+    ``passes``, at least 1, is how often customers are assigned to groups and the groups refitted.
+    """
+    is_past = has_status(APPROVED) & (F.col("purchase_date") < cutoff)
+    visits = sales.where(is_past & present(*CUSTOMER, "destination"))
+    visits = materialize(visits.select(*CUSTOMER, "destination").distinct(), "visits")
+    model = _TasteGroups(visits, groups)
+    membership = model.seed()
     for _ in range(passes):
-        membership = model.assign(tastes)
-        tastes = model.tastes(membership)
-
-    lists = _ranked_lists(tastes)
-    members_visits = salted_join(model.visits, membership, model.busy, "inner")
-    visited = salted_join(members_visits, lists, model.popular, "inner", also_on=["group"])
-    wanted = _best_free_ranks(visited.drop("destination"), model.busy, choices)
-    large_groups = find_hot_keys(membership, ["group"])
-    return salted_join(wanted, lists, large_groups, "inner", also_on=["rank"]).select(
+        membership = model.assign(model.tastes(membership))
+    lists = _ranked_lists(model.tastes(membership))
+
+    members_visits = salted_join(visits, membership, model.busy, "inner")
+    favourites = find_hot_keys(members_visits, ["group", "destination"])
+    visited = salted_join(members_visits, lists, favourites, "inner").drop("destination")
+    wanted = materialize(_best_free_ranks(visited, model.busy, choices), "free-ranks")
+    return salted_join(wanted, lists, find_hot_keys(wanted, ["group", "rank"]), "inner").select(
         *CUSTOMER, (F.col("position") + 1).alias("choice_no"), "destination"
     )

@@ -11,7 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareledger.functions.tickets import APPROVED, CANCELED, has_status, present
+from fareledger.functions.tickets import APPROVED, CANCELED, has_status, present, sum_or_zero
 from fareledger.models.probability import (
     ProbabilityModel,
     accounts_before,
@@ -21,7 +21,6 @@ from fareledger.models.probability import (
 )
 from fareledger.operators.bookings import status_counts
 from fareledger.operators.cleaning import fill_destination
-from fareledger.operators.history import find_busy_customers
 from fareledger.operators.skew import find_hot_keys, salted_join
 from fareledger.schema import BOOKING, CUSTOMER
 from fareledger.sources.scratch import materialize
@@ -75,8 +74,8 @@ def _bookings(sales: DataFrame) -> DataFrame:
     return materialize(bookings, "bookings")
 
 
-def _with_customer_record(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the customer's bookings and known cancellations up to the day before, and age band.
+def _customer_records(bookings: DataFrame) -> DataFrame:
+    """Each customer's bookings and known cancellations before each day on which they booked.
 
     The running totals are taken over one row per customer and day, which the calendar bounds.
     """
@@ -84,31 +83,36 @@ def _with_customer_record(bookings: DataFrame, accounts: DataFrame) -> DataFrame
     one, zero = F.lit(1), F.lit(0)
     events = F.stack(F.lit(2), "booking_date", one, zero, known_from, zero, one)
     so_far = Window.partitionBy(*CUSTOMER).orderBy("booking_date")
-    records = (
+    before_today = {
+        "customer_bookings": F.sum("made").over(so_far) - F.col("made"),
+        "customer_canceled": F.sum("canceled").over(so_far) - F.col("canceled"),
+    }
+    return (
         bookings.select(*CUSTOMER, events.alias("booking_date", "made", "canceled"))
         .where(present("booking_date"))
         .groupBy(*CUSTOMER, "booking_date")
         .agg(F.sum("made").alias("made"), F.sum("canceled").alias("canceled"))
-        .select(
-            *CUSTOMER,
-            "booking_date",
-            (F.sum("made").over(so_far) - F.col("made")).alias("customer_bookings"),
-            (F.sum("canceled").over(so_far) - F.col("canceled")).alias("customer_canceled"),
-        )
-        .join(accounts, list(CUSTOMER), "left")
+        .withColumns(before_today)
+        .where(F.col("made") > 0)
     )
-    return salted_join(bookings, records, find_busy_customers(bookings), also_on=["booking_date"])
 
 
-def _with_destination_record(bookings: DataFrame, destinations: DataFrame) -> DataFrame:
-    joined = salted_join(bookings, destinations, find_hot_keys(bookings, ["destination"]))
-    return joined.fillna(0, ["destination_bookings", "destination_canceled"])
+def _with_evidence(
+    bookings: DataFrame, destinations: DataFrame, records: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """Add the records of each booking's destination and customer, and the customer's age band."""
+    popular = find_hot_keys(bookings, ["destination"])
+    busy_days = find_hot_keys(bookings, (*CUSTOMER, "booking_date"))
+    return (
+        bookings.transform(salted_join, destinations, popular)
+        .transform(salted_join, records.join(accounts, list(CUSTOMER), "left"), busy_days)
+        .fillna(0, ["destination_bookings", "destination_canceled"])
+    )
 
 
 def _features(destinations: DataFrame) -> list[Column]:
-    bookings, canceled = destinations.agg(
-        F.sum("destination_bookings"), F.sum("destination_canceled")
-    ).fillna(0).first()
+    totals = map(sum_or_zero, ("destination_bookings", "destination_canceled"))
+    bookings, canceled = destinations.agg(*totals).first()
     overall = (canceled + 1) / (bookings + 2)
 
     def excess_log_odds(of: str, prior_bookings: int) -> Column:
@@ -141,17 +145,22 @@ def fit(sales: DataFrame, customers: DataFrame, cutoff: date) -> RiskModel:
         "destination_bookings": F.col("destination_bookings") - 1,
         "destination_canceled": F.col("destination_canceled") - F.col("was_canceled").cast("int"),
     }
-    examples = _with_customer_record(
-        _with_destination_record(bookings, destinations), accounts_before(customers, cutoff)
+    examples = _with_evidence(
+        bookings, destinations, _customer_records(bookings), accounts_before(customers, cutoff)
     ).withColumns(without_itself)
-    return RiskModel(fit_probability(examples, _features(destinations), "was_canceled"), destinations)
+    regression = fit_probability(examples, _features(destinations), "was_canceled")
+    return RiskModel(regression, destinations)
 
 
 def score(model: RiskModel, sales: DataFrame, customers: DataFrame, since: date) -> DataFrame:
-    """Score every booking made on or after a day. ``was_canceled`` shows what has happened so far."""
-    described = _with_customer_record(
-        _with_destination_record(_bookings(sales), model.destinations),
+    """Score every booking made on or after a day. ``was_canceled`` shows what happened so far."""
+    bookings = _bookings(sales)
+    is_new = F.col("booking_date") >= since
+    described = _with_evidence(
+        bookings.where(is_new),
+        model.destinations,
+        _customer_records(bookings).where(is_new),
         accounts_before(customers, since),
-    ).where(F.col("booking_date") >= since)
+    )
     scored = with_probability(described, model.regression, _features(model.destinations))
     return scored.select(*BOOKING, "booking_date", "was_canceled", "probability")

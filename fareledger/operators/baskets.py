@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.tickets import APPROVED, has_status, present
-from fareledger.operators.skew import find_hot_keys, salted_join
+from fareledger.operators.skew import find_hot_keys, salted_join, shuffle_partitions
 from fareledger.schema import CUSTOMER
 from fareledger.sources.scratch import materialize
 
@@ -77,7 +77,7 @@ def frequent_destination_sets(
         .agg(F.count("*").alias("customers"))
         .transform(_extend, "a")
         .where(F.size("rest") > 0)
-        .repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(sales))
     )
     doubles = _extend(materialize(singles, "basket-tails"), "b")
     pairs = materialize(frequent(doubles, "a", "b"), "pairs")

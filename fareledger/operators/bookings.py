@@ -59,6 +59,30 @@ def customer_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def booking_outcomes(sales: DataFrame) -> DataFrame:
+    """One row per identified booking: its dates, its tickets, and what became of it.
+
+    The fact table spreads a booking over legs and days, where a partial cancellation cannot be seen.
+    """
+    approved, canceled = F.col("approved"), F.col("canceled")
+    outcome = (
+        F.when(approved + canceled == 0, "unpaid")
+        .when(canceled == 0, "kept")
+        .when(approved > canceled, "partly_canceled")
+        .otherwise("canceled")
+    )
+    return (
+        sales.where(present(*BOOKING))
+        .groupBy(*BOOKING)
+        .agg(
+            F.min("purchase_date").alias("booked_on"),
+            F.max("purchase_date").alias("last_changed_on"),
+            *status_counts(),
+        )
+        .withColumn("outcome", outcome)
+    )
+
+
 def purchases(sales: DataFrame, as_of: date | None = None) -> DataFrame:
     """The identified bookings that stand, with ``purchased_on`` and ``net_tickets``.
 

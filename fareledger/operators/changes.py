@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.labels import age_band
 from fareledger.functions.tickets import present
-from fareledger.operators.classification import purchase_fact
+from fareledger.operators import standings
 from fareledger.operators.cleaning import customer_accounts
 from fareledger.operators.groups import WholeGroups, per_group
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.joins import matching, not_matching
-from fareledger.schema import CUSTOMER, PURCHASE
+from fareledger.operators.legs import ticket_tallies
+from fareledger.schema import BOOKING, CUSTOMER, PURCHASE
 from fareledger.sources.scratch import materialize
 
 RECENCY = ("recorded_at", "delivery_id")
@@ -69,17 +70,30 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def fact_changes(sales: DataFrame, feed: DataFrame) -> DataFrame:
-    """What applying a feed would change in the fact table.
+    """What applying a feed would change in the fact table, without building that table.
 
-    Only customers who gain or lose a record are classified, before and after.
+    Only the bookings that gain or lose a ticket are classified before and after, together with the
+    other bookings of customers whom the change reopens.
     """
     current = materialize(latest_deliveries(feed, "sale_id").select(*sales.columns), "current")
     replaced = matching(sales, current, ["sale_id"])
-    touched = materialize(replaced.unionByName(current).select(*CUSTOMER).distinct(), "touched")
-    before = matching(sales, touched, CUSTOMER)
-    after = replace_records(before, current, "sale_id")
-    busy = find_busy_customers(before.unionByName(current))
-    return compare_facts(purchase_fact(before, busy), purchase_fact(after, busy))
+    touched = materialize(replaced.unionByName(current).select(*BOOKING).distinct(), "touched")
+    tallies = ticket_tallies(sales)
+    before = materialize(matching(tallies, touched, BOOKING), "before")
+    after = replace_records(before, ticket_tallies(current), "sale_id")
+
+    of_customers = matching(tallies, touched.select(*CUSTOMER).distinct(), CUSTOMER)
+    old_standings = materialize(standings.summarise(of_customers), "standings")
+    adjusted = materialize(standings.adjust(old_standings, before, after), "standings")
+    reopened = matching(tallies, adjusted.where("is_reopened"), CUSTOMER)
+    others = materialize(not_matching(reopened, touched, BOOKING), "others")
+
+    old, new = before.unionByName(others), after.unionByName(others)
+    busy = find_busy_customers(old.unionByName(after))
+    return compare_facts(
+        standings.classify(old, old_standings, busy),
+        standings.classify(new, standings.complete(adjusted, others), busy),
+    )
 
 
 def age_band_history(customers: DataFrame, feed: DataFrame) -> DataFrame:

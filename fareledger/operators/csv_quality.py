@@ -87,21 +87,18 @@ def infer_column_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """
     line = F.col("line_text")
     is_usable = layout.is_data(line) & ~_without_quoted_fields(line).contains('"')
-
-    def summary(header: str) -> Column:
-        narrowest, widest = F.min(header), F.max(header)
-        mixes_dates_and_numbers = (widest == _TYPES.index("date")) & (narrowest < widest)
-        fitting = F.when(~mixes_dates_and_numbers, F.get(F.lit(list(_TYPES)), widest))
-        return F.struct(
-            F.lit(header).alias("column_name"),
-            F.coalesce(fitting, F.lit("string")).alias("inferred_type"),
-            F.count(header).alias("value_count"),
-        )
-
+    narrowest, widest = F.min("type_no"), F.max("type_no")
+    mixes_dates_and_numbers = (widest == _TYPES.index("date")) & (narrowest < widest)
+    fitting = F.when(~mixes_dates_and_numbers, F.get(F.lit(list(_TYPES)), widest))
     return (
         lines.select("file_name", layout.fields(F.when(is_usable, line)).alias("fields"))
-        .withColumns({name: _narrowest_type(F.col("fields")[name]) for name in layout.headers})
-        .groupBy("file_name")
-        .agg(F.array(*map(summary, layout.headers)).alias("summaries"))
-        .select(F.lit(layout.dataset).alias("dataset"), "file_name", F.inline("summaries"))
+        .select("file_name", "fields.*")
+        .unpivot("file_name", None, "column_name", "text")
+        .withColumn("type_no", _narrowest_type(F.col("text")))
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.coalesce(fitting, F.lit("string")).alias("inferred_type"),
+            F.count("text").alias("value_count"),
+        )
+        .select(F.lit(layout.dataset).alias("dataset"), "*")
     )

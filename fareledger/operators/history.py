@@ -47,7 +47,7 @@ def first_booking_refs(sales: DataFrame) -> DataFrame:
     return first_sale(sales).select(*CUSTOMER, booking_refs.alias("booking_refs"))
 
 
-def standing(approved: Column, canceled: Column) -> Column:
+def share_of_total(approved: Column, canceled: Column) -> Column:
     """What a booking adds to its customer's total: 1, 0, or null if nothing in it is settled."""
     return F.when(approved + canceled > 0, booking_stands(approved, canceled).cast("int"))
 
@@ -70,7 +70,7 @@ def _history_by_window(rows: DataFrame) -> DataFrame:
     customer = Window.partitionBy(*CUSTOMER)
     position = F.count("*").over(booking.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     once_per_booking = F.when(
-        F.col("_position") == 1, standing(F.col("_approved"), F.col("_canceled"))
+        F.col("_position") == 1, share_of_total(F.col("_approved"), F.col("_canceled"))
     )
     return rows.select(
         "*",
@@ -89,9 +89,9 @@ def _history_by_lookup(rows: DataFrame, source: DataFrame) -> DataFrame:
     earliest = source.groupBy(*CUSTOMER).agg(earliest_row().alias("_earliest"))
     totals = (
         source.groupBy(*BOOKING)
-        .agg(standing(F.sum("approved"), F.sum("canceled")).alias("_standing"))
+        .agg(share_of_total(F.sum("approved"), F.sum("canceled")).alias("_share"))
         .groupBy(*CUSTOMER)
-        .agg(F.sum("_standing").alias("_total"))
+        .agg(F.sum("_share").alias("_total"))
     )
     on = list(CUSTOMER)
     return rows.join(F.broadcast(earliest), on, "left").join(F.broadcast(totals), on, "left")

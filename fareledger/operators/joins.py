@@ -1,4 +1,8 @@
-"""Joins in which null keys match each other, as they do in a grouping."""
+"""Joins in which null keys match each other, as they do in a grouping.
+
+Spark broadcasts the right side only if its size allows. Otherwise both sides get a fresh shuffle,
+even one that comes from an aggregate, which is what adaptive execution needs to split a hot key.
+"""
 
 from collections.abc import Sequence
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.functions.dates import month_start
+from fareledger.functions.dates import month_label, month_start, seconds_between
 from fareledger.functions.text import fold_spelling
 from fareledger.functions.tickets import (
     APPROVED,
@@ -21,8 +21,6 @@ from fareledger.operators.skew import find_hot_keys
 from fareledger.schema import BOOKING, CUSTOMER, PURCHASE
 from fareledger.sources.scratch import materialize
 
-MONTH_LABEL_FORMAT = "MM/yyyy"
-
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """The type and number of nulls of every column, from a single pass over the rows."""
@@ -57,7 +55,7 @@ def _rows_where(condition: Column) -> Column:
 def _row_checks(sales: DataFrame) -> DataFrame:
     all_rows = F.count("*")
     has_keys = present("sale_id", *BOOKING, "purchase_date", "purchase_type")
-    label_fits = F.equal_null("purchase_month", F.date_format("purchase_date", MONTH_LABEL_FORMAT))
+    label_fits = F.equal_null("purchase_month", month_label("purchase_date"))
     return sales.agg(
         all_rows.alias("total_rows"),
         F.count_if(~has_keys).alias("missing_key"),
@@ -158,3 +156,25 @@ def spelling_groups(sales: DataFrame) -> DataFrame:
         spellings=F.count("*"),
     )
     return grouped.select("destination", "folded", "canonical", "ticket_rows", "spellings")
+
+
+def delivery_lag(feed: DataFrame) -> DataFrame:
+    """Per day of recording: the records in a feed, their resends, and how long they took to arrive.
+
+    A record's lag is that of its first delivery. The figures show how long a close has to wait.
+    """
+    record = [name for name in feed.columns if name not in ("delivery_id", "received_at")]
+    lag = seconds_between(F.col("recorded_at"), F.col("first_received"))
+    return (
+        feed.groupBy(*record)
+        .agg(F.min("received_at").alias("first_received"), F.count("*").alias("deliveries"))
+        .groupBy(F.col("recorded_at").cast("date").alias("recorded_on"))
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.col("deliveries") - 1).alias("resends"),
+            F.count_if(lag > 5 * 60).alias("over_5_minutes"),
+            F.count_if(lag > 6 * 3600).alias("over_6_hours"),
+            F.count_if(lag > 24 * 3600).alias("over_1_day"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )

@@ -5,20 +5,24 @@ for such *hot keys* and then give only those a costlier plan. The choice affects
 row is processed, and the result is the same whichever keys are treated as hot.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot from half an average shuffle partition, provided that is worth a costlier plan. The
+# setting replaces this rule with a fixed number of rows.
+MIN_HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.fareledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
 
 # Bounds everything that is collected or broadcast per hot key. A key that misses the list is
 # handled like any other, and holds less than this fraction (1/10,000) of the rows.
 MAX_HOT_KEYS = 10_000
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_SALTS_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 10_000
 
 Step = Callable[[DataFrame], DataFrame]
@@ -26,19 +30,19 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The largest groups of some key columns, known by their hashes."""
+    """The largest groups of some key columns, as their share of all rows by their hash."""
 
     keys: tuple[str, ...]
     key_hash: Column
-    hashes: tuple[int, ...]
+    shares: Mapping[int, float]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.shares)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row belongs to one of the groups; never null."""
-        return self.key_hash.isin(*self.hashes)
+        return self.key_hash.isin(*self.shares)
 
     def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Send the rows through one of two equivalent steps, and put the results together.
@@ -53,50 +57,58 @@ class HotKeys:
         return ordinary(whole_groups).unionByName(hot(rows.where(is_hot)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with more rows than ``spark.fareledger.hotKeyRows``; null is a key too.
+    """Find the keys whose rows would overload a task; null is a key too.
 
     This runs one job, which reads only the key columns and shuffles a thin sample of their hashes.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sightings = min(_SIGHTINGS_OF_A_HOT_KEY, threshold)
+    fixed_rows = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
+    min_rows = int(fixed_rows or MIN_HOT_KEY_ROWS)
+    min_share = 0 if fixed_rows else 0.5 / shuffle_partitions(rows)
+    sightings = min(_SIGHTINGS_OF_A_HOT_KEY, min_rows)
     # Hashes depend on types, and the other side of a join may store the keys in other ones.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    largest = (
+    seen = dict(
         rows.select(key_hash.alias("key_hash"))
-        .sample(fraction=sightings / threshold, seed=0)
-        .groupBy("key_hash")
+        .sample(fraction=sightings / min_rows, seed=0)
+        .rollup("key_hash")
         .count()
         .where(F.col("count") > sightings)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .orderBy(F.desc("count"), "key_hash")
+        .take(1 + MAX_HOT_KEYS)
     )
-    return HotKeys(tuple(keys), key_hash, tuple(row.key_hash for row in largest))
+    total = seen.pop(None, 0)
+    shares = {key: count / total for key, count in seen.items() if count > min_share * total}
+    return HotKeys(tuple(keys), key_hash, shares)
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    hot_keys: HotKeys,
-    how: str = "left",
-    also_on: Sequence[str] = (),
+    rows: DataFrame, lookup: DataFrame, hot_keys: HotKeys, how: str = "left"
 ) -> DataFrame:
     """Left or inner join on the keys of ``hot_keys``, spreading each hot key over many tasks.
 
     A hot row is salted with the number of the partition it comes from. Unlike a hash of the row,
     that also separates exact copies; unlike a random number, it is the same when a task is retried.
-    Only the lookup rows of hot keys are repeated.
+    Keys get salts by their share of the rows, so the lookup grows by only a few keys per shuffle
+    partition, and one that Spark finds small enough to broadcast stays small.
     """
-    on = [*hot_keys.keys, *also_on]
     if not hot_keys:
-        return rows.join(lookup, on, how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = hot_keys.is_hot
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        return rows.join(lookup, list(hot_keys.keys), how)
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+    salts_by_hash = F.map_from_arrays(
+        F.lit(list(hot_keys.shares)).cast("array<bigint>"),
+        F.lit([math.ceil(share * all_salts) for share in hot_keys.shares.values()]),
+    )
+    salts = F.when(hot_keys.is_hot, salts_by_hash[hot_keys.key_hash]).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        rows.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
+        rows.withColumn("_salt", F.spark_partition_id() % salts)
+        .join(lookup.withColumn("_salt", every_salt), [*hot_keys.keys, "_salt"], how)
         .drop("_salt")
     )
 
@@ -107,7 +119,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     chunk_size = F.least(F.col(copies) - F.col("_first"), F.lit(_COPIES_PER_CHUNK))
     return (
         rows.withColumn("_first", F.explode(first_of_chunk))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(rows))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), chunk_size)))
         .drop(copies, "_first", "_copy")
     )

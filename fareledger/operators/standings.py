@@ -1,7 +1,10 @@
-"""A customer's history in one row, which can be adjusted without reading their other bookings.
+"""A customer's *standing*: their history in one row, adjustable without their other bookings.
 
 It holds the ``earliest`` row's date, sale id and booking code, the number of ``settled`` bookings
-(with an approval or a cancellation), and how many of those are ``standing``.
+(with an approval or a cancellation), and how many of those are ``purchases``. Labels depend on
+little of it: the first booking, and whether there are no, one or several purchases. Only when that
+changes is a customer *reopened* and all their rows labelled anew. A sales counter is in every batch
+of changes, yet is practically never reopened.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,55 +12,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from fareledger.functions.tickets import present, sum_or_zero
-from fareledger.operators.history import HISTORY_ORDER, earliest_row, standing
+from fareledger.operators.classification import with_net_status, with_purchase_class
+from fareledger.operators.history import (
+    HISTORY_ORDER,
+    earliest_row,
+    history_columns,
+    share_of_total,
+)
+from fareledger.operators.legs import merge_tallies, place_leg_counts
+from fareledger.operators.skew import HotKeys, salted_join
 from fareledger.schema import BOOKING, CUSTOMER, SALES, columns
 
-HISTORY = columns(
+STANDING = columns(
     customer_id=LongType(),
     earliest=columns(*(SALES[name] for name in HISTORY_ORDER)),
     settled=LongType(),
-    standing=LongType(),
+    purchases=LongType(),
 )
 
 
-def total_purchases(prefix: str = "") -> Column:
-    """A history's purchase total, which is unknown while nothing is settled."""
-    return F.when(F.col(f"{prefix}settled") > 0, F.col(f"{prefix}standing"))
+def _total(prefix: str = "") -> Column:
+    """A standing's purchase total, which is unknown while nothing is settled."""
+    return F.when(F.col(f"{prefix}settled") > 0, F.col(f"{prefix}purchases"))
 
 
 def summarise(tallies: DataFrame) -> DataFrame:
-    """The histories that these tallies alone would give."""
+    """The standings that these tallies alone would give."""
     return (
         tallies.where(present(*CUSTOMER))
         .groupBy(*BOOKING)
         .agg(
             earliest_row().alias("earliest"),
-            standing(F.sum("approved"), F.sum("canceled")).alias("stands"),
+            share_of_total(F.sum("approved"), F.sum("canceled")).alias("stands"),
         )
         .groupBy(*CUSTOMER)
         .agg(
             F.min("earliest").alias("earliest"),
             F.count("stands").alias("settled"),
-            sum_or_zero("stands").alias("standing"),
+            sum_or_zero("stands").alias("purchases"),
         )
     )
 
 
 def _label_inputs(prefix: str = "") -> Column:
-    total = total_purchases(prefix)
+    total = _total(prefix)
     return F.struct(F.col(f"{prefix}earliest.booking_ref"), total > 0, total > 1)
 
 
 def adjust(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Exchange some bookings' old tallies for their new ones in the stored histories.
+    """Exchange some bookings' old tallies for their new ones in the stored standings.
 
     A customer ``is_reopened`` if the labels of their other bookings may change. That includes the
     case that their earliest row is withdrawn: the next one may lie in any booking, so ``earliest``
     is only a candidate until ``complete`` has seen the others.
     """
 
-    def packed(histories: DataFrame, name: str) -> DataFrame:
-        return histories.select(*CUSTOMER, F.struct("earliest", "settled", "standing").alias(name))
+    def packed(standings: DataFrame, name: str) -> DataFrame:
+        return standings.select(*CUSTOMER, F.struct("earliest", "settled", "purchases").alias(name))
 
     def new_count(name: str) -> Column:
         old, lost, gained = (F.zeroifnull(f"{part}.{name}") for part in ("old", "lost", "gained"))
@@ -75,17 +86,27 @@ def adjust(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
             "old",
             F.least(if_untouched, "gained.earliest").alias("earliest"),
             new_count("settled"),
-            new_count("standing"),
+            new_count("purchases"),
         )
-        .select(*HISTORY.names, is_reopened.alias("is_reopened"))
+        .select(*STANDING.names, is_reopened.alias("is_reopened"))
     )
 
 
 def complete(adjusted: DataFrame, others: DataFrame) -> DataFrame:
-    """Finish adjusted histories, given the untouched tallies of the reopened customers."""
+    """Finish adjusted standings, given the untouched tallies of the reopened customers."""
     elsewhere = others.groupBy(*CUSTOMER).agg(earliest_row().alias("elsewhere"))
     return (
         adjusted.join(elsewhere, list(CUSTOMER), "left")
         .withColumn("earliest", F.least("earliest", "elsewhere"))
-        .select(*HISTORY.names)
+        .select(*STANDING.names)
+    )
+
+
+def classify(tallies: DataFrame, standings: DataFrame, busy: HotKeys) -> DataFrame:
+    """Fact rows, with their tallies, from the tallies of whole bookings and the standings."""
+    return (
+        salted_join(place_leg_counts(merge_tallies(tallies)), standings, busy)
+        .withColumns(history_columns(F.col("earliest"), _total()))
+        .transform(with_net_status)
+        .transform(with_purchase_class)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareledger.operators import classification, cleaning, quality
+from fareledger.operators import classification, cleaning, quality, repair
 from fareledger.sources import tables
 
 
@@ -58,3 +58,18 @@ def unclassified_purchase_reasons(spark: SparkSession, sf_dir: str) -> DataFrame
 def destination_spelling_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every spelling of a destination with its commonest form."""
     return quality.spelling_groups(tables.sales(spark, sf_dir))
+
+
+def repaired_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sales without copies, with uniform codes, destination spellings and month labels."""
+    return repair.repair_sales(tables.sales(spark, sf_dir))
+
+
+def repair_class_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each purchase class would grow or shrink if the sales were repaired first."""
+    return repair.repair_impact(tables.sales(spark, sf_dir))
+
+
+def feed_delivery_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late and how often twice each day's sale records were delivered."""
+    return quality.delivery_lag(tables.sales_feed(spark, sf_dir))

@@ -99,7 +99,7 @@ def stream_sales_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     landing = scratch_path(spark, "landing")
     for wave in waves_by_hash(tables.sales_lines(spark, sf_dir), ["file_name"]):
         land_files(wave, landing)
-        job.catch_up(read_lines(spark.readStream, landing))
+        job.run(read_lines(spark.readStream, landing))
     return job.result()
 
 

@@ -92,6 +92,11 @@ def booking_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bookings.booking_balance(tables.sales(spark, sf_dir))
 
 
+def booking_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every booking as kept, partly cancelled, cancelled or unpaid."""
+    return bookings.booking_outcomes(tables.sales(spark, sf_dir))
+
+
 def customer_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's bookings, and how many stand after cancellations."""
     return bookings.customer_totals(tables.sales(spark, sf_dir))

@@ -150,6 +150,16 @@ FROM ticket_sales GROUP BY ALL HAVING tickets > 0
 
 BOOKING_BALANCE = f"{WITH_SALES} {BOOKING_BALANCE_OF_SALES}"
 
+BOOKING_OUTCOMES = f"""
+SELECT customer_id, booking_ref, min(purchase_date) AS booked_on,
+       max(purchase_date) AS last_changed_on, {APPROVALS} AS approved, {CANCELLATIONS} AS canceled,
+       CASE WHEN canceled > 0 THEN if(canceled < approved, 'partly_canceled', 'canceled')
+            ELSE if(approved > 0, 'kept', 'unpaid') END AS outcome
+FROM ticket_sales
+WHERE customer_id IS NOT NULL AND booking_ref IS NOT NULL
+GROUP BY 1, 2
+"""
+
 CUSTOMER_TOTALS = f"{WITH_SALES} {CUSTOMER_TOTALS_OF_SALES}"
 
 TOTAL_PURCHASES_ATTACHED = f"""

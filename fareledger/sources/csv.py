@@ -39,6 +39,9 @@ class CsvLayout:
     def fields(self, line: Column) -> Column:
         """A line's fields as text, by header. Missing and empty ones are null, surplus is ignored."""
         as_text = ", ".join(f"`{header}` string" for header in self.headers)
+        # Spark's parser ends a record at the non-character U+FFFF, and would give the rest of that
+        # line to the next one.
+        line = F.replace(line, F.lit(chr(0xFFFF)), F.lit("\N{REPLACEMENT CHARACTER}"))
         # With the quote as escape character, a backslash is ordinary text.
         return F.from_csv(line, as_text, {"escape": '"', "mode": "PERMISSIVE"})
 

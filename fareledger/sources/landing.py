@@ -61,6 +61,8 @@ def read_lines(
     reader: DataFrameReader | DataStreamReader, path: str, line_ending: str = "\n"
 ) -> DataFrame:
     """``file_name`` and ``line_text`` of all lines, through ``spark.read`` or ``readStream``."""
+    # By default a stream ignores a file that lands with a timestamp a week behind the newest.
+    reader = reader.option("maxFileAge", "36500d")
     text = reader.schema("value string").text(path, lineSep=line_ending, recursiveFileLookup=True)
     return text.select(_file_name().alias("file_name"), F.col("value").alias("line_text"))
 

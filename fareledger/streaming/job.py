@@ -35,12 +35,13 @@ class StreamJob(ABC):
             for name, writer in self.writers(stream).items()
         ]
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process all that has arrived since the last run, then stop."""
-        queries = self.start(stream)
+    def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """``start`` the job and wait for it. If one of its outputs fails, the others are stopped."""
+        queries = self.start(stream, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            waiting = queries
+            while waiting:
+                waiting = [query for query in waiting if not query.awaitTermination(timeout=10)]
         finally:
             for query in queries:
                 query.stop()

@@ -42,5 +42,5 @@ def replay(job: StreamJob, waves: Sequence[DataFrame]) -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
     for wave in waves:
         wave.write.mode("append").parquet(inbox)
-        job.catch_up(job.spark.readStream.schema(wave.schema).parquet(inbox))
+        job.run(job.spark.readStream.schema(wave.schema).parquet(inbox))
     return job.result()

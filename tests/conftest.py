@@ -37,6 +37,12 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def tables_dir(request):
+    """Each of the two folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def split_keys(spark):
     """Treat keys with over 12 rows as hot, and keep partitions apart, as on a large cluster."""

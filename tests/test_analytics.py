@@ -1,7 +1,5 @@
 """Boundaries of the analytical operators, worked by hand."""
 
-import re
-import unicodedata
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
@@ -9,9 +7,6 @@ from itertools import combinations
 import pytest
 
 from fareledger.operators import baskets, cancellations, retention, rhythm, trends, value
-from fareledger.plans import audits
-from fareledger.sources import tables
-from tests.brute_force import grouped
 from tests.support import CANCELED, PENDING, bag, sale, sales_frame, tuples
 
 YEAR_END = date(2024, 12, 31)
@@ -94,22 +89,3 @@ def test_a_huge_basket_counts_like_any_other(spark):
     expected = [(*pair, None, 2) for pair in combinations(places[:4], 2)]
     expected += [(*triple, 2) for triple in combinations(places[:4], 3)]
     assert bag(found.drop("support", "lift")) == Counter(expected)
-
-
-def fold(text):
-    decomposed = unicodedata.normalize("NFD", text.lower())
-    bare = "".join(letter for letter in decomposed if not 0x300 <= ord(letter) <= 0x36F)
-    return re.sub(" +", " ", bare).strip(" ")
-
-
-@pytest.mark.parametrize("tables_dir", ["sample_dir", "odd_dir"])
-def test_spellings_map_to_the_commonest_of_their_group(spark, request, tables_dir):
-    folder = request.getfixturevalue(tables_dir)
-    places = tables.sales(spark, folder).select("destination").dropna()
-    rows = Counter(place for (place,) in tuples(places))
-    expected = Counter(
-        (place, folded, min(group, key=lambda other: (-rows[other], other)), rows[place], len(group))
-        for folded, group in grouped(rows, fold).items()
-        for place in group
-    )
-    assert bag(audits.destination_spelling_groups(spark, folder)) == expected

@@ -1,9 +1,13 @@
 """The command line, from arguments to stored results. The broken CSV line is made up."""
 
+import pytest
+
 from fareledger.cli import main
 from fareledger.incremental.fact import FactTable
 from fareledger.plans import feeds_sql, lifecycle_sql
+from fareledger.sources import tables
 from fareledger.sources.csv import SALES_CSV
+from fareledger.streaming.monitors import HourlyAgeBandSales
 from tests.support import assert_matches_sql, tuples
 
 
@@ -42,3 +46,13 @@ def test_refresh_applies_a_feed_to_the_store(spark, odd_dir, tmp_path):
     main(["refresh", str(tmp_path), *inputs])
     fact = FactTable(spark, f"{tmp_path}/fact").fact()
     assert_matches_sql(fact, odd_dir, feeds_sql.MERGED_PURCHASE_FACT)
+
+
+def test_stream_processes_the_inbox_into_the_store(spark, odd_dir, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    tables.sales_feed(spark, odd_dir).write.parquet(inbox)
+    with pytest.raises(SystemExit, match="--table"):
+        main(["stream", "hourly-sales", inbox, store])
+    main(["stream", "hourly-sales", inbox, store, "--table", f"{odd_dir}/buyers.parquet"])
+    counts = HourlyAgeBandSales(spark, store, tables.customers(spark, odd_dir)).result()
+    assert_matches_sql(counts, odd_dir, feeds_sql.HOURLY_AGE_BAND_SALES)

@@ -21,6 +21,7 @@ LINES = {
     ',"",,': ((None, None, None, None), None),
     '2,,"C:\\",4': ((2, None, "C:\\", 4), None),
     "3,,a\rb,4": ((3, None, "a\rb", 4), None),
+    f"3,,a{chr(0xFFFF)}b,4": ((3, None, "a\N{REPLACEMENT CHARACTER}b", 4), None),
     "4,2024-02-29": ((4, DAY, None, None), "too_few_fields"),
     "\t": ((None, None, None, None), "too_few_fields"),
     "5,2024-02-29,x,30,": ((5, DAY, "x", 30), "too_many_fields"),

@@ -52,10 +52,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, split_keys):
     assert bag(found) == Counter(smallest_connected(edges).items())
 
 
-@pytest.mark.parametrize("tables_dir", ["sample_dir", "odd_dir"])
-def test_linked_groups_equal_union_find(spark, request, tables_dir):
-    folder = request.getfixturevalue(tables_dir)
-    rows = tuples(tables.sales(spark, folder).select("customer_id", "booking_ref"))
+def test_linked_groups_equal_union_find(spark, tables_dir):
+    rows = tuples(tables.sales(spark, tables_dir).select("customer_id", "booking_ref"))
     holders = grouped((row for row in rows if row[0] is not None), lambda row: row[1])
     groups = smallest_connected(
         (customer, customer if ref is None else same_code[0][0])
@@ -64,7 +62,7 @@ def test_linked_groups_equal_union_find(spark, request, tables_dir):
     )
     sizes = Counter(groups.values())
     expected = Counter((customer, group, sizes[group]) for customer, group in groups.items())
-    assert bag(customers.linked_customer_groups(spark, folder)) == expected
+    assert bag(customers.linked_customer_groups(spark, tables_dir)) == expected
 
 
 @pytest.mark.parametrize("max_in_memory_bytes", [0, graphs.MAX_IN_MEMORY_BYTES])
@@ -79,12 +77,10 @@ def test_moves_continue_across_the_slices_of_a_busy_account(spark, sample_dir, s
     assert_matches_sql(moves, sample_dir, destinations_sql.DESTINATION_MOVES)
 
 
-@pytest.mark.parametrize("tables_dir", ["sample_dir", "odd_dir"])
-def test_destination_rank_is_the_stationary_distribution(spark, request, tables_dir):
-    folder = request.getfixturevalue(tables_dir)
-    moves = run_sql(folder, destinations_sql.DESTINATION_MOVES).to_pylist()
+def test_destination_rank_is_the_stationary_distribution(spark, tables_dir):
+    moves = run_sql(tables_dir, destinations_sql.DESTINATION_MOVES).to_pylist()
     edges = [tuple(move.values()) for move in moves]
-    ranks = destinations.destination_rank(spark, folder).collect()
+    ranks = destinations.destination_rank(spark, tables_dir).collect()
     scores = {row.destination: row.score for row in ranks}
     assert scores == pytest.approx(stationary(edges), rel=1e-9)
     for row in ranks:

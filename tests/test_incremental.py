@@ -127,7 +127,7 @@ def test_a_refresh_that_stops_before_each_commit_in_turn_still_completes(spark,
         batches = [feed_frame(spark, CORRECTIONS)]
         return refresh_fact(str(tmp_path), sales_frame(spark, HISTORIES), batches)
 
-    for table in ("histories/bases", "sales/increments", "histories/increments", "fact/increments"):
+    for table in ("standings/bases", "sales/increments", "standings/increments", "fact/increments"):
         with stopping_before_commit(table), pytest.raises(Stop):
             run()
     assert bag(run()) == CORRECTED_FACT

@@ -43,6 +43,7 @@ STATEMENTS = {
     lifecycle.approved_per_booking: lifecycle_sql.APPROVED_PER_BOOKING,
     lifecycle.canceled_per_booking: lifecycle_sql.CANCELED_PER_BOOKING,
     lifecycle.booking_balance: lifecycle_sql.BOOKING_BALANCE,
+    lifecycle.booking_outcomes: lifecycle_sql.BOOKING_OUTCOMES,
     lifecycle.customer_totals: lifecycle_sql.CUSTOMER_TOTALS,
     lifecycle.total_purchases_attached: lifecycle_sql.TOTAL_PURCHASES_ATTACHED,
     lifecycle.purchase_rollup: lifecycle_sql.PURCHASE_ROLLUP,
@@ -65,6 +66,7 @@ STATEMENTS = {
     audits.sales_integrity_audit: audits_sql.SALES_INTEGRITY,
     audits.fact_reconciliation: audits_sql.FACT_RECONCILIATION,
     audits.unclassified_purchase_reasons: audits_sql.UNCLASSIFIED_PURCHASE_REASONS,
+    audits.feed_delivery_lag: audits_sql.FEED_DELIVERY_LAG,
     destinations.daily_ticket_trend: destinations_sql.DAILY_TICKET_TREND,
     destinations.cancellation_spikes: destinations_sql.CANCELLATION_SPIKES,
     destinations.frequent_destination_sets: destinations_sql.FREQUENT_DESTINATION_SETS,

@@ -12,15 +12,11 @@ from fareledger.plans import customers, destinations, destinations_sql
 from fareledger.sources import tables
 from tests.support import bag, run_sql, tuples
 
-on_both_sets = pytest.mark.parametrize("tables_dir", ["sample_dir", "odd_dir"])
 
-
-@on_both_sets
-def test_distinct_buyers_are_close_at_every_level(spark, request, tables_dir):
-    folder = request.getfixturevalue(tables_dir)
-    exact = run_sql(folder, destinations_sql.EXACT_DISTINCT_BUYERS).to_pylist()
+def test_distinct_buyers_are_close_at_every_level(spark, tables_dir):
+    exact = run_sql(tables_dir, destinations_sql.EXACT_DISTINCT_BUYERS).to_pylist()
     expected = {(row["destination"], row["month_start"]): row["distinct_buyers"] for row in exact}
-    estimates = {row[:2]: row[2] for row in tuples(destinations.approx_distinct_buyers(spark, folder))}
+    estimates = {row[:2]: row[2] for row in tuples(destinations.approx_distinct_buyers(spark, tables_dir))}
     assert estimates == pytest.approx(expected, rel=0.03, abs=1)
 
 
@@ -34,12 +30,10 @@ def assert_heavy_accounts_found(listed, counts):
         assert abs(estimate - counts[customer]) <= 0.001 * total
 
 
-@on_both_sets
-def test_heavy_customers_are_all_listed(spark, request, tables_dir):
-    folder = request.getfixturevalue(tables_dir)
-    ids = tables.sales(spark, folder).select("customer_id").dropna()
+def test_heavy_customers_are_all_listed(spark, tables_dir):
+    ids = tables.sales(spark, tables_dir).select("customer_id").dropna()
     counts = Counter(customer for (customer,) in tuples(ids))
-    assert_heavy_accounts_found(customers.approx_heavy_customers(spark, folder).collect(), counts)
+    assert_heavy_accounts_found(customers.approx_heavy_customers(spark, tables_dir).collect(), counts)
 
 
 def test_heavy_customers_stand_out_among_far_more_accounts_than_counters(spark):

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from fareledger.operators import skew
 from fareledger.operators.groups import per_group, with_row_number, with_totals
+from fareledger.operators.joins import null_safe_join
 from fareledger.operators.skew import find_hot_keys, repeat_rows, salted_join
-from tests.support import bag, settings, tuples
+from tests.support import bag, physical_plan, settings, tuples
 
 pytestmark = pytest.mark.usefixtures("split_keys")
 
@@ -31,17 +32,21 @@ def test_only_large_keys_are_hot_and_null_is_one(rows):
     assert set(tuples(rows.where(hot.is_hot).select("key"))) == {(1,), (None,)}
 
 
-def test_a_thin_sample_finds_a_key_well_above_the_threshold(spark):
-    rows = spark.range(900_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
-    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: str(skew.DEFAULT_HOT_KEY_ROWS)}):
-        assert len(find_hot_keys(rows, ["key"]).hashes) == 1
+def test_by_default_a_thin_sample_finds_the_key_that_would_overload_a_task(spark):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, -1).when(number % 15 == 1, -2).otherwise(number)
+    rows = spark.range(3_000_000).select(key.alias("key"))
+    spark.conf.unset(skew.HOT_KEY_ROWS_SETTING)
+    assert list(find_hot_keys(rows, ["key"]).shares.values()) == [pytest.approx(1 / 3, abs=0.04)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        assert len(find_hot_keys(rows, ["key"]).shares) == 2
 
 
 def test_keys_beyond_the_bounded_list_are_still_processed(rows, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     hot = find_hot_keys(rows, ["key"])
     expected = rows.withColumn("size", F.count("*").over(Window.partitionBy("key")))
-    assert len(hot.hashes) == 1
+    assert len(hot.shares) == 1
     assert bag(with_totals(rows, hot, size=F.count("*"))) == bag(expected)
 
 
@@ -87,3 +92,17 @@ def test_a_huge_repeat_count_is_shared_among_tasks(spark):
     repeated = repeat_rows(counted, "copies")
     assert dict(tuples(repeated.groupBy("id").count())) == {0: 1, 1: 10_000, 2: 200_001}
     assert largest_task(repeated) <= 70_001
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_adaptive_execution_can_split_a_null_safe_join_even_with_an_aggregate(spark, how):
+    number = F.col("id")
+    rows = spark.range(0, 30_000, 1, 12).withColumn("key", F.when(number % 10 == 0, number))
+    as_if_large = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, as_if_large):
+        joined = null_safe_join(rows, rows.groupBy("key").count(), ["key"], how)
+        joined.collect()
+        assert "skew=true" in physical_plan(joined)

@@ -1,5 +1,6 @@
 """Streaming jobs lose and double nothing, however late rows come and wherever a run stops."""
 
+import os
 from collections import Counter
 from datetime import date, datetime
 
@@ -42,7 +43,7 @@ def run_with_a_stop(spark, tmp_path):
 
         def catch_up():
             job = make_job(spark, folder)
-            job.catch_up(spark.readStream.schema(first.schema).parquet(inbox))
+            job.run(spark.readStream.schema(first.schema).parquet(inbox))
             return job
 
         first.write.parquet(inbox)
@@ -55,7 +56,7 @@ def run_with_a_stop(spark, tmp_path):
     return run
 
 
-def test_each_landing_file_is_loaded_once_by_a_running_and_a_restarted_job(spark, tmp_path):
+def test_each_file_is_loaded_once_across_a_restart_however_old_it_is(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     job = SalesCsvIngest(spark, str(tmp_path / "job"))
@@ -66,7 +67,8 @@ def test_each_landing_file_is_loaded_once_by_a_running_and_a_restarted_job(spark
     finally:
         query.stop()
     (landing / "b.csv").write_text("2\n")
-    job.catch_up(read_lines(spark.readStream, str(landing)))
+    os.utime(landing / "b.csv", (1e9, 1e9))
+    job.run(read_lines(spark.readStream, str(landing)))
     assert bag(job.result().select("file_name", "sale_id", "destination")) == {
         ("a.csv", 1, "Não Informado"): 2,
         ("b.csv", 2, "Não Informado"): 1,
