@@ -1,8 +1,8 @@
 """The fact table, kept equal to a full reload while sales arrive and change.
 
-A new ticket can relabel purchases made years ago, so the table cannot simply be appended to. A batch
-recounts the bookings it touches, adjusts their customers' standings, and labels anew only the
-customers whom that reopens. The old rows of a busy account are neither shuffled nor rewritten.
+A new ticket can relabel purchases made years ago, so the table cannot simply be appended to. Each
+batch recounts the bookings it touches, adjusts their customers' standings, and labels anew only the
+customers whom that reopens. The old rows of a busy account are neither recounted nor rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession

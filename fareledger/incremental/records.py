@@ -63,8 +63,9 @@ class SalesTable(RecordTable):
         """
         arrived = self.written_in(version)
         replaced = self.lookup(arrived.select(self.key), version - 1)
+        bookings = arrived.unionByName(replaced).select(*schema.BOOKING).distinct()
         with (
-            materialized(arrived.unionByName(replaced).select(*schema.BOOKING).distinct()) as touched,
+            materialized(bookings) as touched,
             materialized(self.lookup(touched, version - 1).select(*schema.SALES.names)) as before,
         ):
             yield before, replace_records(before, arrived, self.key)

@@ -102,7 +102,7 @@ class AppendTable:
 
 
 class MergeTable(AppendTable):
-    """A table in which a change replaces or removes all rows of a key. Null keys equal each other."""
+    """A table in which a change replaces or removes all rows of a key; null is a key too."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
@@ -110,7 +110,7 @@ class MergeTable(AppendTable):
         self._increment_schema = columns(*schema, version=LongType(), is_removed=BooleanType())
 
     def merge(self, version: int, changes: DataFrame) -> None:
-        """Store the new rows of the changed keys. A row with a true ``is_removed`` only clears one."""
+        """Store the changed keys' new rows. A row with a true ``is_removed`` clears its key."""
         self.append(version, changes.withColumn("version", F.lit(version)))
 
     def read(self, version: int | None = None) -> DataFrame:

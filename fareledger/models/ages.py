@@ -52,9 +52,10 @@ def impute_age_bands(sales: DataFrame, customers: DataFrame, held_out: Column) -
         "destination", F.zip_with("per_band", F.lit(_band_shares(training)), lift).alias("evidence")
     )
     shares = _band_shares(training.select(*accounts.columns).distinct())
-    prior = [round(EVIDENCE_SCALE * math.log(share)) for share in shares]
+    prior = [math.floor(EVIDENCE_SCALE * math.log(share)) for share in shares]
+    likeliest_band = F.get(F.lit(list(KNOWN_BANDS)), most_likely("evidence", prior))
     return (
         salted_join(visits, evidence, find_hot_keys(visits, ["destination"]))
         .groupBy(*accounts.columns)
-        .agg(F.get(F.lit(list(KNOWN_BANDS)), most_likely("evidence", prior)).alias("predicted_band"))
+        .agg(likeliest_band.alias("predicted_band"))
     )

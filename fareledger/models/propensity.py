@@ -60,6 +60,6 @@ def fit(sales: DataFrame, customers: DataFrame, cutoff: date) -> ProbabilityMode
 
 
 def score(model: ProbabilityModel, sales: DataFrame, customers: DataFrame, day: date) -> DataFrame:
-    """Score everyone who booked before a day. ``booked_again`` shows what happened, if known yet."""
+    """Score everyone who booked before a day. ``booked_again`` shows what happened so far."""
     scored = with_probability(_customers_on(day, sales, customers), model, _features())
     return scored.select(*CUSTOMER, "past_bookings", "booked_again", "probability")

@@ -62,7 +62,7 @@ def customer_totals(sales: DataFrame) -> DataFrame:
 def booking_outcomes(sales: DataFrame) -> DataFrame:
     """One row per identified booking: its dates, its tickets, and what became of it.
 
-    The fact table spreads a booking over legs and days, where a partial cancellation cannot be seen.
+    The fact table spreads a booking over legs and days, which hides partial cancellations.
     """
     approved, canceled = F.col("approved"), F.col("canceled")
     outcome = (

@@ -15,7 +15,7 @@ from fareledger.schema import PURCHASE, PURCHASE_FACT
 
 
 def with_net_status(purchase_rows: DataFrame) -> DataFrame:
-    """Add ``net_status``: 1 if tickets remain after cancellations, 0 if none do or it is unknown."""
+    """Add ``net_status``: 1 if tickets remain after cancellations, else 0, also if unknown."""
     return purchase_rows.withColumn("net_status", F.when(fact_net_tickets() > 0, 1).otherwise(0))
 
 

@@ -1,4 +1,4 @@
-"""The graphs hidden in the sales: accounts that share bookings, and trips that follow each other."""
+"""Two graphs in the sales: accounts that share bookings, and trips that follow each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -54,7 +54,7 @@ def repair_impact(sales: DataFrame) -> DataFrame:
             fact_net_tickets().alias(f"{prefix}_net_tickets"),
         )
 
-    repaired = materialize(repair_sales(sales), "repaired-sales")
-    both = figures(sales, "raw").unionByName(figures(repaired, "repaired"), allowMissingColumns=True)
+    once_repaired = figures(materialize(repair_sales(sales), "repaired-sales"), "repaired")
+    both = figures(sales, "raw").unionByName(once_repaired, allowMissingColumns=True)
     totals = (sum_or_zero(name).alias(name) for name in both.columns[1:])
     return both.groupBy("purchase_class").agg(*totals)

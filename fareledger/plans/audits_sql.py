@@ -1,7 +1,7 @@
 """DuckDB statements of the results in ``audits``.
 
-Spelling groups and the repairs built on them have none, because DuckDB cannot decompose text without
-also dropping other marks.
+Spelling groups and the repairs built on them have none, because DuckDB cannot decompose text
+without also dropping other marks.
 """
 
 from fareledger.plans.lifecycle_sql import (
@@ -118,7 +118,8 @@ SELECT recorded_at::DATE AS recorded_on, count(lag) AS records, count(*) - count
        count(*) FILTER (lag > 86400) AS over_1_day, max(lag) AS max_lag_seconds
 FROM (
     SELECT recorded_at,
-           if(row_number() OVER copies = 1, date_sub('second', recorded_at, received_at), NULL) AS lag
+           if(row_number() OVER copies = 1, date_sub('second', recorded_at, received_at), NULL)
+               AS lag
     FROM ticket_feed
     WINDOW copies AS (
         PARTITION BY recorded_at, sale_id, customer_id, booking_ref, purchase_date, purchase_month,

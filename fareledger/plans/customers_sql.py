@@ -138,7 +138,8 @@ SELECT month_end, coalesce(earlier.stage, 'unseen') AS previous_stage, later.sta
        count(*) AS customers
 FROM months
 JOIN stages later ON later.cutoff = month_end
-LEFT JOIN stages earlier ON earlier.cutoff = previous_end AND earlier.customer_id = later.customer_id
+LEFT JOIN stages earlier
+    ON earlier.cutoff = previous_end AND earlier.customer_id = later.customer_id
 GROUP BY 1, 2, 3
 """
 

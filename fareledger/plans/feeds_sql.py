@@ -99,7 +99,8 @@ HAVING approved + canceled > 0
 """
 
 QUICK_CANCELLATIONS = """
-SELECT DISTINCT customer_id, booking_ref, a.recorded_at AS approved_at, c.recorded_at AS canceled_at,
+SELECT DISTINCT customer_id, booking_ref,
+       a.recorded_at AS approved_at, c.recorded_at AS canceled_at,
        date_sub('second', a.recorded_at, c.recorded_at) AS seconds_between
 FROM ticket_feed a JOIN ticket_feed c USING (customer_id, booking_ref)
 WHERE a.sale_status = 'SALE_APPROVED' AND c.sale_status = 'SALE_CANCELED'

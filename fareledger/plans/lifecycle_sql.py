@@ -164,7 +164,8 @@ CUSTOMER_TOTALS = f"{WITH_SALES} {CUSTOMER_TOTALS_OF_SALES}"
 
 TOTAL_PURCHASES_ATTACHED = f"""
 {WITH_SALES}
-SELECT sales.*, total_purchases FROM sales LEFT JOIN ({CUSTOMER_TOTALS_OF_SALES}) USING (customer_id)
+SELECT sales.*, total_purchases
+FROM sales LEFT JOIN ({CUSTOMER_TOTALS_OF_SALES}) USING (customer_id)
 """
 
 PURCHASE_ROLLUP = f"{WITH_SALES} {PURCHASE_ROLLUP_OF_SALES}"

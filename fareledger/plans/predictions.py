@@ -1,4 +1,4 @@
-"""Back-tests of the models: each learns from before a cutoff and shows what came after beside it."""
+"""Back-tests of the models: each learns from before a cutoff and is set against what followed."""
 
 from datetime import date
 

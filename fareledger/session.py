@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Results are the same in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +22,26 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("fareledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

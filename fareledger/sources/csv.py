@@ -37,7 +37,7 @@ class CsvLayout:
         return (F.trim(line) != "") & (line != self.header_line)
 
     def fields(self, line: Column) -> Column:
-        """A line's fields as text, by header. Missing and empty ones are null, surplus is ignored."""
+        """A line's fields as text, by header: null if missing or empty, ignored if surplus."""
         as_text = ", ".join(f"`{header}` string" for header in self.headers)
         # Spark's parser ends a record at the non-character U+FFFF, and would give the rest of that
         # line to the next one.

@@ -57,7 +57,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a long-running job leaves nothing behind."""
+    """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
     spark = rows.sparkSession
     with files.temporary_folder(spark, _application_folder(spark)) as folder:
         yield _write_and_read(rows, f"{folder}/rows")

@@ -28,7 +28,7 @@ class StreamJob(ABC):
         """The job's main table as stored."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Run at an interval such as ``"5 minutes"``, or else until all that has arrived is done."""
+        """Run at an interval such as ``"5 minutes"``, or else until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")
@@ -36,7 +36,7 @@ class StreamJob(ABC):
         ]
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
-        """``start`` the job and wait for it. If one of its outputs fails, the others are stopped."""
+        """``start`` the job and wait for it. If one output fails, the others are stopped."""
         queries = self.start(stream, every)
         try:
             waiting = queries

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
 
 from fareledger.functions.dates import epoch_seconds, hour_start, seconds_between
@@ -14,6 +14,7 @@ from fareledger.operators.bookings import status_counts
 from fareledger.operators.cleaning import customer_accounts, with_age_band
 from fareledger.operators.joins import matching
 from fareledger.schema import BOOKING, CUSTOMER, SALES_FEED, columns
+from fareledger.session import settings
 from fareledger.sources.scratch import materialized
 from fareledger.streaming.ingest import SALE_VERSION, SeenRecords
 from fareledger.streaming.job import StreamJob, each_batch, to_files
@@ -153,6 +154,11 @@ class DailyClose(StreamJob):
     def result(self) -> DataFrame:
         return self.days.read()
 
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        # Spark keeps a state store per shuffle partition, and a few days need no thousands of them.
+        with settings(self.spark, {"spark.sql.shuffle.partitions": "4"}):
+            return super().start(stream, every)
+
     def late_deliveries(self) -> DataFrame:
         """The deliveries that missed the close of their day."""
         return self.spark.read.schema(SALES_FEED).parquet(f"{self.folder}/late")

@@ -3,9 +3,9 @@ import os
 import pytest
 
 from fareledger.operators.skew import HOT_KEY_ROWS_SETTING
-from fareledger.session import build_session
+from fareledger.session import build_session, settings
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -19,7 +19,8 @@ _DAYS = [
     *(date(2023, 1, 3) + timedelta(days=45 * step) for step in range(16)),
     *(date(2023, 12, 25) + timedelta(days=days) for days in (0, 6, 7, 14, 15, 27, 28, 66)),
 ]
-_PLACES = [None, "", " ", "Não Informado", "São Luís", "SAO  LUIS ", "Rio, Norte", "Ávila", "Zé", "Mar"]
+_PLACES = [None, "", " ", "Não Informado"]
+_PLACES += ["São Luís", "SAO  LUIS ", "Rio, Norte", "Ávila", "Zé", "Mar"]
 _STATUSES = [*[APPROVED] * 7, *[CANCELED] * 3, PENDING, "sale_approved", None]
 _AGES = [None, None, -1, 0, 17, 18, 29, 30, 39, 40, 49, 50, 60, 61, 999]
 _FEED_START = datetime(2025, 3, 8, 22)
@@ -83,7 +84,7 @@ def build(seed=1):
     sales += [random_sale(random)._replace(customer_id=100 + n // 2) for n in range(200)]
     sales += random.sample(sales, 30)
     sales += [sale(5, BUSY_ACCOUNT, "B", "2024-01-08", to="Mar")] * 40
-    sales += [sale(400 + n % 9, BUSY_ACCOUNT, "B", "2024-01-09", CANCELED, "Mar") for n in range(45)]
+    sales += [sale(400 + n, BUSY_ACCOUNT, "B", "2024-01-09", CANCELED, "Mar") for n in range(9)] * 5
     random.shuffle(sales)
     sale_fields = [_ID_TEXTS, _ID_TEXTS, ["A", "007", ""], _DAY_TEXTS, ["02/2024", "2024-02"]]
     sale_fields += [["OUT", "OUT", ""], _PLACE_TEXTS, [APPROVED, APPROVED, CANCELED, ""]]

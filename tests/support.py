@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 from collections import Counter, namedtuple
-from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -97,19 +96,3 @@ def assert_matches_sql(rows, folder, sql):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""The fact table, the customer table and the report, against hand-worked and brute-force results."""
+"""The fact, the customer table and the report, against hand-worked and brute-force results."""
 
 from collections import Counter
 from datetime import date
@@ -16,6 +16,7 @@ from fareledger.operators.cleaning import translate_statuses
 from fareledger.operators.history import first_booking_refs
 from fareledger.operators.skew import HOT_KEY_ROWS_SETTING
 from fareledger.plans import lifecycle, lifecycle_sql
+from fareledger.session import settings
 from fareledger.sources import tables
 from tests import brute_force
 from tests.support import (
@@ -28,7 +29,6 @@ from tests.support import (
     frame,
     sale,
     sales_frame,
-    settings,
     tuples,
 )
 

@@ -1,4 +1,4 @@
-"""Stored tables that take changes: equal to a full reload, whatever the batches, replays or stops."""
+"""Tables that take changes equal a full reload, whatever the batches, replays or stops."""
 
 from collections import Counter
 from random import Random
@@ -117,7 +117,8 @@ CORRECTED_FACT = brute_force.purchase_fact(brute_force.merged_sales(HISTORIES, C
 
 def test_old_rows_are_relabelled_but_a_steady_account_is_not_rewritten(spark, tmp_path):
     batches = [feed_frame(spark, CORRECTIONS)]
-    assert bag(refresh_fact(str(tmp_path), sales_frame(spark, HISTORIES), batches)) == CORRECTED_FACT
+    fact = refresh_fact(str(tmp_path), sales_frame(spark, HISTORIES), batches)
+    assert bag(fact) == CORRECTED_FACT
     written = FactTable(spark, f"{tmp_path}/fact").written_in(1)
     assert tuples(written.where("customer_id = 7").select("booking_ref")) == [("counter today",)]
 

@@ -105,7 +105,8 @@ def test_recommendations_hit_more_often_than_the_most_popular(spark, sample_dir)
     later = visits[~is_past].groupby("customer_id").destination.agg(set)
     visitors = visits[is_past].groupby("destination").customer_id.nunique()
     popular = list(visitors.sort_values(ascending=False, kind="stable").index)
-    lists = grouped(tuples(predictions.destination_recommendations(spark, sample_dir)), lambda r: r[0])
+    found = predictions.destination_recommendations(spark, sample_dir)
+    lists = grouped(tuples(found), lambda row: row[0])
     assert set(lists) == set(past.index)
     hits = naive_hits = 0
     for customer in past.index.intersection(later.index):
@@ -165,8 +166,8 @@ def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
     assert len(found) == 8 * len(known)
     assert found.actual_tickets.sum() == ahead.destination.isin(known).sum()
     naive = found.destination.map(last_week.destination.value_counts()).fillna(0)
-    errors = [((guess - found.actual_tickets) ** 2).sum() for guess in (found.forecast_tickets, naive)]
-    assert errors[0] < 0.8 * errors[1]
+    error = ((found.forecast_tickets - found.actual_tickets) ** 2).sum()
+    assert error < 0.8 * ((naive - found.actual_tickets) ** 2).sum()
 
 
 def test_forecast_ignores_later_sales_and_keeps_long_quiet_destinations(spark):

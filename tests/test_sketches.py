@@ -16,7 +16,8 @@ from tests.support import bag, run_sql, tuples
 def test_distinct_buyers_are_close_at_every_level(spark, tables_dir):
     exact = run_sql(tables_dir, destinations_sql.EXACT_DISTINCT_BUYERS).to_pylist()
     expected = {(row["destination"], row["month_start"]): row["distinct_buyers"] for row in exact}
-    estimates = {row[:2]: row[2] for row in tuples(destinations.approx_distinct_buyers(spark, tables_dir))}
+    found = destinations.approx_distinct_buyers(spark, tables_dir)
+    estimates = {row[:2]: row[2] for row in tuples(found)}
     assert estimates == pytest.approx(expected, rel=0.03, abs=1)
 
 
@@ -33,7 +34,8 @@ def assert_heavy_accounts_found(listed, counts):
 def test_heavy_customers_are_all_listed(spark, tables_dir):
     ids = tables.sales(spark, tables_dir).select("customer_id").dropna()
     counts = Counter(customer for (customer,) in tuples(ids))
-    assert_heavy_accounts_found(customers.approx_heavy_customers(spark, tables_dir).collect(), counts)
+    listed = customers.approx_heavy_customers(spark, tables_dir).collect()
+    assert_heavy_accounts_found(listed, counts)
 
 
 def test_heavy_customers_stand_out_among_far_more_accounts_than_counters(spark):

@@ -8,7 +8,8 @@ from fareledger.operators import skew
 from fareledger.operators.groups import per_group, with_row_number, with_totals
 from fareledger.operators.joins import null_safe_join
 from fareledger.operators.skew import find_hot_keys, repeat_rows, salted_join
-from tests.support import bag, physical_plan, settings, tuples
+from fareledger.session import settings
+from tests.support import bag, physical_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("split_keys")
 
