@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from fareledger.operators.joins import matching, null_safe_join
-from fareledger.operators.skew import Step
 from fareledger.schema import columns
 from fareledger.sources import files
 from fareledger.sources.versions import VersionedFolder
 
 COMPACT_FROM_INCREMENTS = 8
 COMPACT_FROM_SHARE_OF_BASE = 0.1
+# Every read opens all increments, so even tiny ones must not pile up for ever.
+MAX_INCREMENTS = 256
 
 
 class AppendTable:
@@ -71,7 +72,7 @@ class AppendTable:
         self._bases.write(self.version, self.read())
 
     def obsolete_folders(self, keep_from: int) -> list[str]:
-        """The folders that no version from ``keep_from`` on needs, for a retention policy."""
+        """The folders that no version from ``keep_from`` on needs; ask while no job runs."""
         base, increments = self._folders(keep_from)
         stores = (self._bases, self._increments)
         later = [path for s in stores for n, path in s.committed().items() if n >= keep_from]
@@ -94,6 +95,8 @@ class AppendTable:
         base, increments = self._folders(None)
         if len(increments) < COMPACT_FROM_INCREMENTS:
             return False
+        if len(increments) >= MAX_INCREMENTS:
+            return True
         base_size, added_size = (
             sum(files.size_in_bytes(self.spark, folder) for folder in folders)
             for folders in (base, increments)
@@ -114,27 +117,28 @@ class MergeTable(AppendTable):
         self.append(version, changes.withColumn("version", F.lit(version)))
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self._reconcile(version, lambda rows: rows)
+        return self._reconcile(version)
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted`` in its columns. Only those are reconciled."""
-        return self._reconcile(version, lambda rows: matching(rows, wanted, wanted.columns))
+        return self._reconcile(version, wanted)
 
     def written_in(self, version: int) -> DataFrame:
         folder = self._increments.committed()[version]
         return self._surviving(self._scan([folder], self._increment_schema))
 
-    def _reconcile(self, version: int | None, select: Step) -> DataFrame:
-        """The selected rows whose key has no later change. Rows of a base have a null version."""
+    def _reconcile(self, version: int | None, wanted: DataFrame | None = None) -> DataFrame:
+        """The wanted rows whose key has no later change. Rows of a base have a null version."""
         base, increments = self._folders(version)
         layers = [*base, *increments]
-        rows = select(self._scan(layers, self._increment_schema))
+        rows = self._scan(layers, self._increment_schema)
+        changes = self._scan(layers[1:], self._increment_schema)
+        if wanted is not None:
+            rows = matching(rows, wanted, wanted.columns)
+            if set(wanted.columns) <= set(self.keys):
+                changes = matching(changes, wanted, wanted.columns)
         if len(layers) > 1:
-            last_changes = (
-                self._scan(layers[1:], self._increment_schema)
-                .groupBy(*self.keys)
-                .agg(F.max("version").alias("last_change"))
-            )
+            last_changes = changes.groupBy(*self.keys).agg(F.max("version").alias("last_change"))
             rows = null_safe_join(rows, last_changes, self.keys).where(
                 F.isnull("last_change") | (F.col("version") == F.col("last_change"))
             )

@@ -24,7 +24,8 @@ class TotalsTable(CounterTable):
 
     def follow(self, sales: SalesTable) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
-        self.start_from(customer_totals(sales.read(0)))
+        if not self.exists:
+            self.start_from(customer_totals(sales.read(0)))
         negated = {name: -F.col(name) for name in ("total_bookings", "total_purchases")}
         for version in range(self.version + 1, sales.version + 1):
             with sales.touched_bookings(version) as (before, after):

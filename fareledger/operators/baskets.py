@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.tickets import APPROVED, has_status, present
-from fareledger.operators.skew import find_hot_keys, salted_join, shuffle_partitions
+from fareledger.operators.skew import find_hot_keys, salted_join
 from fareledger.schema import CUSTOMER
 from fareledger.sources.scratch import materialize
 
@@ -51,9 +51,9 @@ def frequent_destination_sets(
 ) -> DataFrame:
     """Pairs and triples bought by ``min_customers`` customers and by one in ``one_in`` of all.
 
-    At most ``one_in`` times the mean basket size of destinations can be frequent, which bounds
-    every basket held in a row, however many tickets its customer has. Equal baskets are counted
-    once, and the work on a large one is dealt out to tasks by its first item.
+    At most ``one_in`` times the mean basket size of destinations can be frequent. That bounds the
+    size of every basket and the work on it, however many tickets its customer has. Equal baskets
+    are counted once, and sets are summed as they are formed, so only their counts are shuffled.
     """
     visits = materialize(
         sales.where(has_status(APPROVED) & present(*CUSTOMER, "destination"))
@@ -69,17 +69,16 @@ def frequent_destination_sets(
 
     items = frequent(visits.withColumn("customers", F.lit(1)), "destination")
     items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
-    singles = (
+    distinct_baskets = materialize(
         salted_join(visits, items, find_hot_keys(visits, ["destination"]), "inner")
         .groupBy(*CUSTOMER)
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .where(F.size("rest") > 1)
         .groupBy("rest")
-        .agg(F.count("*").alias("customers"))
-        .transform(_extend, "a")
-        .where(F.size("rest") > 0)
-        .repartition(shuffle_partitions(sales))
+        .agg(F.count("*").alias("customers")),
+        "baskets",
     )
-    doubles = _extend(materialize(singles, "basket-tails"), "b")
+    doubles = distinct_baskets.transform(_extend, "a").transform(_extend, "b")
     pairs = materialize(frequent(doubles, "a", "b"), "pairs")
     triples = (
         doubles.transform(_only_frequent, pairs, "a", "b")

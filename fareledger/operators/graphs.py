@@ -4,6 +4,8 @@ Each iteration is written to scratch space, so the lineage stays short and a los
 iteration at most.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -69,17 +71,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _iterations(damping: float, tolerance: float) -> range:
+    """Enough to reach the tolerance, as each shrinks the error by ``damping`` or better.
+
+    Floating-point noise over very many nodes could otherwise keep the measured change above it.
+    """
+    return range(math.ceil(math.log(tolerance / 2, damping)))
+
+
 def _page_rank_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     table = edges.toArrow()
     nodes = pc.unique(pa.chunked_array([*table["source"].chunks, *table["target"].chunks]))
     source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("source", "target"))
     weight = table["weight"].to_numpy()
     share = damping * weight / np.bincount(source, weight)[source]
-    scores, change = np.full(len(nodes), 1 / len(nodes)), 1.0
-    while change > tolerance:
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in _iterations(damping, tolerance):
         inflow = np.bincount(target, share * scores[source], len(nodes))
         previous, scores = scores, inflow + (1 - inflow.sum()) / len(nodes)
-        change = np.abs(scores - previous).sum()
+        if np.abs(scores - previous).sum() <= tolerance:
+            break
     return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": scores}))
 
 
@@ -94,9 +105,8 @@ def _page_rank_distributed(edges: DataFrame, damping: float, tolerance: float) -
         ),
         "shares",
     )
-    scores = nodes.withColumn("score", F.try_divide(F.lit(1.0), F.lit(count)))
-    change = 1.0
-    while count and change > tolerance:
+    scores = nodes.withColumn("score", F.lit(1 / count))
+    for _ in _iterations(damping, tolerance):
         flows = salted_join(shares, scores, hubs, "inner").select(
             F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
         )
@@ -108,8 +118,9 @@ def _page_rank_distributed(edges: DataFrame, damping: float, tolerance: float) -
             "scores",
         )
         score = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / count
-        change = step.agg(F.sum(F.abs(score - F.col("previous")))).first()[0]
         scores = step.select("node", score.alias("score"))
+        if step.agg(F.sum(F.abs(score - F.col("previous")))).first()[0] <= tolerance:
+            break
     return scores
 
 
@@ -129,6 +140,8 @@ def page_rank(
     """
     ends = F.concat(F.col("source").cast("string"), F.col("target").cast("string"))
     size = edges.agg(F.sum(F.octet_length(ends) + _BYTES_PER_EDGE)).first()[0]
-    if size is not None and size <= max_in_memory_bytes:
+    if size is None:
+        return edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
+    if size <= max_in_memory_bytes:
         return _page_rank_in_memory(edges, damping, tolerance)
     return _page_rank_distributed(edges, damping, tolerance)

@@ -23,10 +23,10 @@ class InputNotLandedError(FileNotFoundError):
 
 
 def require_landed(spark: SparkSession, path: str) -> None:
-    """Refuse a path without files, unless a ``_SUCCESS`` marker says that none are coming."""
+    """Refuse a path without a single line, unless a ``_SUCCESS`` marker says none are coming."""
     if files.glob(spark, f"{path}/_SUCCESS"):
         return
-    if not (files.glob(spark, path) and read_lines(spark.read, path).inputFiles()):
+    if not files.glob(spark, path) or read_lines(spark.read, path).isEmpty():
         raise InputNotLandedError(f"No input files have landed at {path}.")
 
 

@@ -1,5 +1,6 @@
 """Typed catalog tables whose contents are replaced in one step."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,8 +95,11 @@ class Warehouse:
         """Superseded and stopped loads, for a retention policy to remove while no load runs."""
         loads = self._loads(table)
         newest = list(loads.committed().values())[-1:]
-        in_use = {path.split("/")[-2] for path in self.read(table).inputFiles()}
-        return [path for path in loads.folders_except(newest) if path.split("/")[-1] not in in_use]
+        details = self.spark.sql(
+            "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self._full_name(table)}
+        )
+        in_use = json.loads(details.first()[0])["location"].rpartition("/")[2]
+        return [path for path in loads.folders_except(newest) if not path.endswith(f"/{in_use}")]
 
     def _full_name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"

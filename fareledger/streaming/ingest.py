@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 
 from fareledger.incremental.tables import AppendTable
 from fareledger.operators.cleaning import fill_destination
-from fareledger.operators.joins import not_matching
+from fareledger.operators.joins import matching, not_matching
 from fareledger.schema import DELIVERY, SALES, columns
 from fareledger.sources.csv import SALES_CSV, parse_lines
 from fareledger.streaming.job import StreamJob, each_batch, to_files
@@ -42,7 +42,9 @@ class SeenRecords(AppendTable):
     def admit(self, version: int, deliveries: DataFrame) -> DataFrame:
         """Store the records not seen before as a version, and return them."""
         records = deliveries.select(*self._record, F.to_date("recorded_at").alias("recorded_on"))
-        unseen = not_matching(records.distinct(), self.near(records, version - 1), self._record)
+        moments = records.select("recorded_at").distinct()
+        seen = matching(self.near(records, version - 1), moments, ["recorded_at"])
+        unseen = not_matching(records.distinct(), seen, self._record)
         self.append(version, unseen.sortWithinPartitions("recorded_on"))
         return self.written_in(version)
 

@@ -47,7 +47,7 @@ class HourlyAgeBandSales(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
-        self.bands = AppendTable(spark, f"{folder}/bands", _BANDS)
+        self.bands = MergeTable(spark, f"{folder}/bands", _BANDS, CUSTOMER)
         self.records = SeenRecords(spark, f"{folder}/records", SALE_VERSION)
         self.counts = CounterTable(
             spark, f"{folder}/counts", _HOURLY_COUNTS, ["hour_start", "age_band"]
@@ -61,12 +61,13 @@ class HourlyAgeBandSales(StreamJob):
         return self.counts.read()
 
     def _store(self, version: int, deliveries: DataFrame) -> None:
+        records = self.records.admit(version, deliveries)
+        bands = self.bands.lookup(records.select(*CUSTOMER).distinct())
         # Counting before the join leaves a busy account one row per hour.
         added = (
-            self.records.admit(version, deliveries)
-            .groupBy(*CUSTOMER, hour_start("recorded_at").alias("hour_start"))
+            records.groupBy(*CUSTOMER, hour_start("recorded_at").alias("hour_start"))
             .agg(*status_counts())
-            .join(self.bands.read(), list(CUSTOMER), "left")
+            .join(bands, list(CUSTOMER), "left")
             .groupBy(*self.counts.keys)
             .agg(F.sum("approved").alias("approved"), F.sum("canceled").alias("canceled"))
         )

@@ -49,7 +49,7 @@ def run_with_a_stop(spark, tmp_path):
         first.write.parquet(inbox)
         catch_up()
         second.write.mode("append").parquet(inbox)
-        with stopping_before_commit(table), pytest.raises(StreamingQueryException):
+        with stopping_before_commit(table), pytest.raises(StreamingQueryException, match="Stop"):
             catch_up()
         return catch_up()
 
