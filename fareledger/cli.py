@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,8 +117,22 @@ def _stream(args: argparse.Namespace) -> None:
     job.result().show(truncate=40)
 
 
+def _parameters(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into arguments of the same types as the query's defaults."""
+    optional = dict(list(inspect.signature(query).parameters.items())[2:])
+    parsers = {int: int, date: date.fromisoformat}
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in optional:
+            raise SystemExit(f"{query.__name__} has no parameter {name}, only {list(optional)}.")
+        arguments[name] = parsers.get(type(optional[name].default), str)(text)
+    return arguments
+
+
 def _query(args: argparse.Namespace) -> None:
-    _deliver(named_queries()[args.name](build_session(args.master), args.tables), args.output)
+    query = named_queries()[args.name]
+    parameters = _parameters(query, args.parameters)
+    _deliver(query(build_session(args.master), args.tables, **parameters), args.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -178,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query", output)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("tables", help="folder of the source tables")
+    query.add_argument("parameters", nargs="*", metavar="name=value", help="as in first_year=2023")
 
     command("list", _list, "list the ready-made queries")
     return parser

@@ -133,7 +133,10 @@ def report_subtotals(report: DataFrame) -> DataFrame:
 
 
 def top_destinations_by_age_band(report: DataFrame, top: int = 10) -> DataFrame:
-    """The best-selling named destinations of each age band, by tickets net of cancellations."""
+    """The best-selling named destinations of each age band, by tickets net of cancellations.
+
+    Spark applies the limit in every task before the shuffle, so no band is gathered whole.
+    """
     best_first = Window.partitionBy("age_band").orderBy(F.desc("net_tickets"), "destination")
     return (
         report.where(F.col("destination") != labels.NOT_INFORMED)

@@ -18,10 +18,14 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class Table:
-    """The name and declared columns of a warehouse table."""
+    """The name and declared columns of a warehouse table.
+
+    Each file is sorted by ``sort_by``, so that filters on those columns skip most of it.
+    """
 
     name: str
     declared: StructType
+    sort_by: tuple[str, ...] = ()
 
     def check(self, actual: StructType) -> None:
         """Refuse missing, surplus or differently typed columns. Their order is free."""
@@ -33,7 +37,7 @@ class Table:
             raise SchemaMismatchError(f"{self.name} declares {expected}, but got {found}.")
 
 
-FACT_TABLE = Table("purchase_fact", schema.PURCHASE_FACT)
+FACT_TABLE = Table("purchase_fact", schema.PURCHASE_FACT, sort_by=("purchase_date",))
 CUSTOMER_TABLE = Table("customer_dim", schema.CUSTOMER_DIM)
 
 
@@ -79,6 +83,8 @@ class Warehouse:
         """Replace the table's whole contents, and return them as stored."""
         table.check(rows.schema)
         self.ensure_table(table)
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*table.sort_by)
         loads = self._loads(table)
         folder = loads.write(loads.latest() + 1, rows.select(*table.declared.names))
         self.spark.sql(

@@ -22,6 +22,13 @@ def test_query_writes_all_rows(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), odd_dir, lifecycle_sql.CUSTOMER_TOTALS)
 
 
+def test_query_takes_typed_parameters(spark, odd_dir, capsys):
+    main(["query", "destination_demand_forecast", odd_dir, "cutoff=2024-01-01"])
+    assert "2024-01-08" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="first_year"):
+        main(["query", "purchase_report", odd_dir, "year=2023"])
+
+
 def test_load_takes_year_statuses_and_line_endings(spark, tmp_path):
     sales, customers, report = (tmp_path / name for name in ("s.csv", "c.csv", "report"))
     sales.write_bytes(b"1,1,A,2020-01-01,01/2020,OUT,Mar,paid\r\n")

@@ -32,6 +32,13 @@ def test_publishing_replaces_the_contents_and_matches_columns_by_name(spark, tmp
         assert bag(spark.sql(f"SELECT * FROM as_{file_format}.notes")) == bag(notes(spark, "new"))
 
 
+def test_files_are_sorted_by_the_declared_columns(spark):
+    table = Table("sorted_notes", NOTES.declared, sort_by=("id",))
+    falling = notes(spark, "x", 9).withColumn("id", 8 - F.col("id")).coalesce(1)
+    stored = scratch_warehouse(spark).publish(table, falling)
+    assert [row.id for row in stored.collect()] == list(range(9))
+
+
 @pytest.mark.parametrize(
     "selection", [["id"], ["*", "1 AS extra"], ["int(id) AS id", "text"], ["id", "id", "text"]]
 )
