@@ -25,8 +25,9 @@ def match_cancellations(sales: DataFrame) -> DataFrame:
         return F.max(F.when(side, F.col(column)))
 
     def pair_up(rows: DataFrame, legs: WholeGroups) -> DataFrame:
+        affected = legs.with_totals(rows, is_affected=F.some(~is_approval)).where("is_affected")
         sides = legs.split_by("is_approval")
-        numbered = sides.with_row_number(rows, "cancel_seq", ("purchase_date", "sale_id"))
+        numbered = sides.with_row_number(affected, "cancel_seq", ("purchase_date", "sale_id"))
         return numbered.groupBy(*LEG, "cancel_seq").agg(
             F.some(~is_approval).alias("is_canceled"),
             of_side(~is_approval, "sale_id").alias("canceled_sale_id"),

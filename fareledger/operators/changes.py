@@ -15,6 +15,7 @@ from fareledger.operators.groups import WholeGroups, per_group
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.joins import matching, not_matching
 from fareledger.operators.legs import ticket_tallies
+from fareledger.operators.skew import salted_join
 from fareledger.schema import BOOKING, CUSTOMER, PURCHASE
 from fareledger.sources.scratch import materialize
 
@@ -82,14 +83,14 @@ def fact_changes(sales: DataFrame, feed: DataFrame) -> DataFrame:
     before = materialize(matching(tallies, touched, BOOKING), "before")
     after = replace_records(before, ticket_tallies(current), "sale_id")
 
-    of_customers = matching(tallies, touched.select(*CUSTOMER).distinct(), CUSTOMER)
+    busy = find_busy_customers(sales.unionByName(current))
+    of_customers = salted_join(tallies, touched.select(*CUSTOMER).distinct(), busy, "left_semi")
     old_standings = materialize(standings.summarise(of_customers), "standings")
     adjusted = materialize(standings.adjust(old_standings, before, after), "standings")
-    reopened = matching(tallies, adjusted.where("is_reopened"), CUSTOMER)
+    reopened = salted_join(tallies, adjusted.where("is_reopened"), busy, "left_semi")
     others = materialize(not_matching(reopened, touched, BOOKING), "others")
 
     old, new = before.unionByName(others), after.unionByName(others)
-    busy = find_busy_customers(old.unionByName(after))
     return compare_facts(
         standings.classify(old, old_standings, busy),
         standings.classify(new, standings.complete(adjusted, others), busy),

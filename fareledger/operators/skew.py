@@ -90,7 +90,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, hot_keys: HotKeys, how: str = "left"
 ) -> DataFrame:
-    """Left or inner join on the keys of ``hot_keys``, spreading each hot key over many tasks.
+    """Left, inner or semi join on the keys of ``hot_keys``, spreading each hot key over tasks.
 
     A hot row is salted with the number of the partition it comes from. Unlike a hash of the row,
     that also separates exact copies; unlike a random number, it is the same when a task is retried.

@@ -75,7 +75,7 @@ def test_identical_rows_are_numbered_in_several_tasks(rows):
     assert largest_task(numbered) <= 600
 
 
-@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_salted_join_equals_a_plain_one_even_across_key_types(spark, rows, how):
     lookup = spark.range(300).select((F.col("id") % 200).cast("int").alias("key"), "id")
     joined = salted_join(rows, lookup, find_hot_keys(rows, ["key"]), how)
