@@ -90,7 +90,7 @@ def assert_matches_sql(rows, folder, sql):
     for name in actual.column_names:
         wanted = expected[name].to_pylist()
         if name not in exact:
-            wanted = pytest.approx(wanted, rel=1e-9)
+            wanted = [None if x is None else pytest.approx(x, rel=1e-9) for x in wanted]
         assert actual[name].to_pylist() == wanted, name
 
 
