@@ -96,7 +96,8 @@ class QuickCancellations(StreamJob):
 
     def _store(self, version: int, deliveries: DataFrame) -> None:
         new = self.events.admit(version, deliveries)
-        earlier = matching(self.events.near(new, version - 1, self.within.days + 1), new, BOOKING)
+        nearby = self.events.near(new, version - 1, self.within.days + 1)
+        earlier = matching(nearby, new.select(*BOOKING).distinct(), BOOKING)
         with_new_cancellation = self._pairs(earlier.unionByName(new), new)
         self.alerts.append(version, with_new_cancellation.unionByName(self._pairs(new, earlier)))
 

@@ -135,7 +135,7 @@ TICKETS = st.builds(
 
 @given(st.lists(TICKETS, min_size=10, max_size=60), st.sampled_from(["1", "6", "1000"]))
 @example_settings(
-    max_examples=12, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+    max_examples=12, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
 )
 def test_fact_equals_brute_force_whichever_customers_are_hot(spark, tickets, hot_key_rows):
     with settings(spark, {HOT_KEY_ROWS_SETTING: hot_key_rows}):
@@ -189,6 +189,17 @@ def test_report_filters_last_and_repeats_rows_per_customer_record(spark):
     assert tuples(purchase_report(fact, dim, 2025).select("booking_ref")) == [("no record",)]
 
 
+def test_a_hugely_repeated_customer_record_still_multiplies_its_rows(spark, split_keys):
+    fact = purchase_fact(sales_frame(spark, [sale(n, n, "A", "2024-01-01") for n in (1, 2)]))
+    records = [(1, None, None, 20)] * 500 + [(1, None, None, 70)]
+    report = purchase_report(fact, customer_dim(frame(spark, schema.CUSTOMERS, records)))
+    assert bag(report.select("customer_id", "age_band")) == {
+        (1, "18-29"): 500,
+        (1, "+60"): 1,
+        (2, None): 1,
+    }
+
+
 def test_first_booking_list_is_empty_without_a_code(spark):
     tickets = [sale(1, 1, None, "2024-01-01"), sale(2, 1, "A", "2024-01-02"), sale(3, 2, "B", None)]
     assert dict(tuples(first_booking_refs(sales_frame(spark, tickets)))) == {1: [], 2: ["B"]}

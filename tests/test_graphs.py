@@ -12,7 +12,7 @@ from fareledger.plans import customers, destinations, destinations_sql
 from fareledger.schema import columns
 from fareledger.sources import tables
 from tests.brute_force import grouped
-from tests.support import assert_matches_sql, bag, frame, run_sql, tuples
+from tests.support import assert_matches_sql, bag, frame, run_sql, sale, sales_frame, tuples
 
 EDGES = columns(source=LongType(), target=LongType())
 WEIGHTED_EDGES = columns(*EDGES, weight=LongType())
@@ -65,6 +65,20 @@ def test_linked_groups_equal_union_find(spark, tables_dir):
     assert bag(customers.linked_customer_groups(spark, tables_dir)) == expected
 
 
+def test_a_code_shared_by_many_accounts_links_them_and_their_contacts(spark, split_keys):
+    tickets = [sale(1, customer, "shared", None) for customer in range(10, 60)]
+    tickets += [sale(1, customer, "other", None) for customer in (59, 3)]
+    tickets += [sale(1, customer, None, None) for customer in (10, 1)]
+    groups = networks.linked_customer_groups(sales_frame(spark, tickets))
+    assert bag(groups.drop("customer_id")) == {(3, 51): 51, (1, 1): 1}
+
+
+def test_distributed_page_rank_spreads_a_hub(spark, split_keys):
+    edges = [(0, leaf, leaf) for leaf in range(1, 20)] + [(1, 0, 1)]
+    scores = graphs.page_rank(frame(spark, WEIGHTED_EDGES, edges), 0.2, 1e-5, max_in_memory_bytes=0)
+    assert dict(tuples(scores)) == pytest.approx(stationary(edges, 0.2), abs=1e-5)
+
+
 @pytest.mark.parametrize("max_in_memory_bytes", [0, graphs.MAX_IN_MEMORY_BYTES])
 def test_both_page_rank_methods_handle_weights_and_dead_ends(spark, max_in_memory_bytes):
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (2, 1, 1), (4, 1, 2)]

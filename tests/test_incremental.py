@@ -10,7 +10,7 @@ from fareledger import customer_dim, schema
 from fareledger.incremental import tables
 from fareledger.incremental.fact import FactTable
 from fareledger.incremental.records import CustomerTable, SalesTable
-from fareledger.incremental.tables import CounterTable, MergeTable
+from fareledger.incremental.tables import AppendTable, CounterTable, MergeTable
 from fareledger.incremental.totals import TotalsTable
 from fareledger.plans.feeds import refresh_fact
 from tests import brute_force, odd_tables
@@ -58,6 +58,19 @@ def test_counts_survive_compaction_and_vanish_at_zero(spark, tmp_path, monkeypat
     assert not any(path.split("/")[-2] in names for path in table.read().inputFiles())
 
 
+def test_small_increments_are_folded_only_once_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_FROM_INCREMENTS", 1)
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 3)
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    table.start_from(spark.range(50_000).toDF("value"))
+    bases = []
+    for version in (1, 2, 3):
+        table.append(version, frame(spark, PAIRS, [("new", version)]))
+        bases.append(len(list((tmp_path / "bases").iterdir())))
+    assert bases == [1, 1, 2]
+    assert table.read().count() == 50_003
+
+
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0, 1)])
 def test_the_latest_recorded_version_wins_in_any_order(spark, tmp_path, order):
     kept, no_id = sale(2, 1, "kept", "2024-01-01"), sale(None, 1, "no id", None)
@@ -134,7 +147,8 @@ def test_a_refresh_that_stops_before_each_commit_in_turn_still_completes(spark,
     assert bag(run()) == CORRECTED_FACT
 
 
-def test_fact_equals_a_full_reload_after_every_batch(spark, tmp_path):
+def test_fact_equals_a_full_reload_after_every_batch_and_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_FROM_INCREMENTS", 2)
     random = Random(3)
     start = [odd_tables.random_sale(random, customers=150) for _ in range(300)]
     feed = odd_tables.random_feed(
@@ -146,6 +160,7 @@ def test_fact_equals_a_full_reload_after_every_batch(spark, tmp_path):
     for version in range(4):
         current = brute_force.merged_sales(start, feed[: 110 * version])
         assert bag(fact.fact(version)) == brute_force.purchase_fact(current)
+    assert all("/bases/" in path for path in fact.read(2).inputFiles())
 
 
 def test_totals_can_fall_and_a_customer_can_vanish(spark, tmp_path):
