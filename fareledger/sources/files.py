@@ -58,3 +58,13 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; fail if it exists."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

@@ -7,14 +7,20 @@ makes one subfolder of its own there, and only that subfolder is removed when it
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from fareledger.session import settings
 from fareledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a written table again, so they need not wait for a collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 
@@ -26,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fareledger-"))
+    context.setCheckpointDir(files.folder_until_exit(spark, f"file://{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
@@ -43,7 +49,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -55,9 +62,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for the intermediate tables of one step of a job."""
+
+    folder: str
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and continue from a written copy."""
+        return _write_and_read(rows, f"{self.folder}/{uuid4().hex[:12]}")
+
+    def store_measured(
+        self, rows: DataFrame, /, **figures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """``store``, with aggregates over all rows that are taken during the write."""
+        observation = Observation()
+        named = (figure.alias(name) for name, figure in figures.items())
+        return self.store(rows.observe(observation, *named)), observation.get
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """A new workspace in the shared folder, removed with its tables when the block ends."""
+    with files.temporary_folder(spark, _application_folder(spark)) as folder:
+        yield Workspace(folder)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so that a stream leaves nothing behind."""
-    spark = rows.sparkSession
-    with files.temporary_folder(spark, _application_folder(spark)) as folder:
-        yield _write_and_read(rows, f"{folder}/rows")
+    with workspace(rows.sparkSession) as work:
+        yield work.store(rows)
