@@ -1,24 +1,17 @@
 """Two graph algorithms on edge lists with ``source`` and ``target`` columns.
 
 Each iteration is written to scratch space, so the lineage stays short and a lost executor costs one
-iteration at most.
+iteration at most. An iteration is removed as soon as the next one is complete.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.operators.groups import with_totals
 from fareledger.operators.skew import HotKeys, find_hot_keys, salted_join
-from fareledger.sources.scratch import materialize
-
-MAX_IN_MEMORY_BYTES = 128 * 2**20
-
-_BYTES_PER_EDGE = 24
+from fareledger.sources.scratch import Iterations, workspace
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -58,14 +51,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses the alternating stars of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014): the edges never grow in number, and a chain of n nodes takes about log n iterations.
     """
-    edges = edges.where(F.col("source") != F.col("target"))
-    edges = materialize(edges.select("source", "target").distinct(), "edges")
+    ends, iterations = ("source", "target"), Iterations(edges.sparkSession)
+    downwards = edges.where(F.col("source") != F.col("target")).select(
+        F.greatest(*ends).alias("source"), F.least(*ends).alias("target")
+    )
+    edges = iterations.store(downwards.distinct())
     while not _is_forest_of_stars(edges):
         hubs = find_hot_keys(_both_directions(edges), ["source"])
-        halfway = _large_star(edges, hubs)
-        if hubs:
-            halfway = materialize(halfway, "edges")
-        edges = materialize(_small_star(halfway, hubs).distinct(), "edges")
+        with workspace(edges.sparkSession) as work:
+            halfway = _large_star(edges, hubs)
+            halfway = work.store(halfway) if hubs else halfway
+            edges = iterations.store(_small_star(halfway, hubs).distinct())
     return edges.select(
         F.explode(F.array("source", "target")).alias("node"), F.col("target").alias("component")
     ).distinct()
@@ -79,69 +75,41 @@ def _iterations(damping: float, tolerance: float) -> range:
     return range(math.ceil(math.log(tolerance / 2, damping)))
 
 
-def _page_rank_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.toArrow()
-    nodes = pc.unique(pa.chunked_array([*table["source"].chunks, *table["target"].chunks]))
-    source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("source", "target"))
-    weight = table["weight"].to_numpy()
-    share = damping * weight / np.bincount(source, weight)[source]
-    scores = np.full(len(nodes), 1 / len(nodes))
-    for _ in _iterations(damping, tolerance):
-        inflow = np.bincount(target, share * scores[source], len(nodes))
-        previous, scores = scores, inflow + (1 - inflow.sum()) / len(nodes)
-        if np.abs(scores - previous).sum() <= tolerance:
-            break
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": scores}))
-
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    """The long-run share of visits to each ``node`` in a walk along edges with a ``weight``.
 
-def _page_rank_distributed(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    The walk follows an edge with probability ``damping``; otherwise, or at a dead end, it jumps to
+    any node. Iteration ends when the scores together move by less than ``tolerance``. Each iteration
+    is a single write, which also yields the sums that the next one needs. The edge list is read more
+    than once, so it should be stored.
+    """
+    iterations = Iterations(edges.sparkSession)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    count = nodes.count()
+    step, sums = iterations.store_measured(nodes.withColumn("inflow", F.lit(0.0)), n=F.count("*"))
+    count = sums["n"] or 1
+    score = F.col("inflow") + 1 / count
     outgoing = edges.withColumnRenamed("source", "node")
     hubs = find_hot_keys(outgoing, ["node"])
-    shares = materialize(
-        with_totals(outgoing, hubs, total=F.sum("weight")).select(
-            "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
-        ),
-        "shares",
-    )
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in _iterations(damping, tolerance):
-        flows = salted_join(shares, scores, hubs, "inner").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
-        )
-        step = materialize(
-            scores.withColumn("inflow", F.lit(0.0))
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("score").alias("previous")),
-            "scores",
+    with workspace(edges.sparkSession) as work:
+        shares = work.store(
+            with_totals(outgoing, hubs, total=F.sum("weight")).select(
+                "node", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+            )
         )
-        score = F.col("inflow") + (1 - step.agg(F.sum("inflow")).first()[0]) / count
-        scores = step.select("node", score.alias("score"))
-        if step.agg(F.sum(F.abs(score - F.col("previous")))).first()[0] <= tolerance:
-            break
-    return scores
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_in_memory_bytes: int = MAX_IN_MEMORY_BYTES,
-) -> DataFrame:
-    """The long-run share of visits to each ``node`` in a walk along edges with a ``weight``.
-
-    The walk follows an edge with probability ``damping``; otherwise, or at a dead end, it jumps to
-    any node. Iteration ends when the scores together move by less than ``tolerance``.
-
-    The edge list is measured first, so it should be stored. One of at most ``max_in_memory_bytes``
-    is solved with NumPy, which saves dozens of tiny jobs; a larger one is solved with joins.
-    """
-    ends = F.concat(F.col("source").cast("string"), F.col("target").cast("string"))
-    size = edges.agg(F.sum(F.octet_length(ends) + _BYTES_PER_EDGE)).first()[0]
-    if size is None:
-        return edges.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
-    if size <= max_in_memory_bytes:
-        return _page_rank_in_memory(edges, damping, tolerance)
-    return _page_rank_distributed(edges, damping, tolerance)
+        for _ in _iterations(damping, tolerance):
+            flows = salted_join(shares, step, hubs, "inner").select(
+                F.col("target").alias("node"), (F.col("share") * score).alias("inflow")
+            )
+            step, sums = iterations.store_measured(
+                step.select("node", F.lit(0.0).alias("inflow"), F.col("inflow").alias("previous"))
+                .unionByName(flows, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(F.sum("inflow").alias("inflow"), F.sum("previous").alias("previous")),
+                followed=F.sum("inflow"),
+                moved=F.sum(F.abs(F.col("inflow") - F.col("previous"))),
+            )
+            score = F.col("inflow") + (1 - (sums["followed"] or 0)) / count
+            # The jumps change by no more than the inflows do.
+            if 2 * (sums["moved"] or 0) <= tolerance:
+                break
+    return step.select("node", score.alias("score"))

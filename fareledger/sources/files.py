@@ -31,27 +31,36 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def _make_unique_folder(spark: SparkSession, parent: str) -> tuple[JavaObject, JavaObject]:
-    system, location = _resolve(spark, f"{parent}/fareledger-{uuid4().hex}")
-    system.mkdirs(location)
-    return system, location
+class OwnFolder:
+    """A folder newly made inside ``parent``, which is the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _resolve(spark, f"{parent}/fareledger-{uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
 
 
 def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Make a new folder inside ``parent`` that is removed when the application ends."""
-    system, location = _make_unique_folder(spark, parent)
-    system.deleteOnExit(location)
-    return location.toString()
+    folder = OwnFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder.path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder inside ``parent`` that is removed when the block ends."""
-    system, location = _make_unique_folder(spark, parent)
+    folder = OwnFolder(spark, parent)
     try:
-        yield location.toString()
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -7,7 +7,6 @@ makes one subfolder of its own there, and only that subfolder is removed when it
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
@@ -62,11 +61,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_path(rows.sparkSession, label))
 
 
-@dataclass(frozen=True)
 class Workspace:
     """A folder for the intermediate tables of one step of a job."""
 
-    folder: str
+    def __init__(self, folder: str):
+        self.folder = folder
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and continue from a written copy."""
@@ -81,6 +80,21 @@ class Workspace:
         return self.store(rows.observe(observation, *named)), observation.get
 
 
+class Iterations(Workspace):
+    """A workspace in which each table replaces the last. The final one lasts for the application."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(_application_folder(spark))
+        self._current: files.OwnFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, files.OwnFolder(rows.sparkSession, self.folder)
+        stored = _write_and_read(rows, f"{self._current.path}/rows")
+        if previous:
+            previous.remove()
+        return stored
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A new workspace in the shared folder, removed with its tables when the block ends."""
