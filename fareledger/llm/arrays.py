@@ -105,6 +105,11 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def sigmoid(margin: np.ndarray | float) -> np.ndarray:
+    """The probability with these log-odds."""
+    return 0.5 + 0.5 * np.tanh(margin / 2)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the SplitMix64 finalizer."""
     values = values.astype(np.uint64)

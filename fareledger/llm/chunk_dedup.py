@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareledger.llm.arrays import Ragged, digests, is_space, mix, sliding_minimum
 from fareledger.llm.corpus import KEY, keyed_texts
-from fareledger.llm.spans import SPAN_SCHEMA, located, remove_spans, seen_earlier
+from fareledger.llm.spans import SPAN_SCHEMA, in_corpus_order, located, remove_spans, seen_earlier
 from fareledger.llm.tasks import Columns, map_slices
 
 GEAR = mix(np.arange(1, 257)).astype(np.uint32)
@@ -77,11 +77,12 @@ def chunk_bounds(texts: Ragged, how: Chunking) -> np.ndarray:
 
 def _chunks(how: Chunking, batch: pa.RecordBatch) -> Columns:
     """All chunks of a batch. Those that repeat within it need no digest any more."""
+    batch = in_corpus_order(batch)
     texts = Ragged.of_texts(batch["text"])
     bounds = chunk_bounds(texts, how)
     chunks = located(batch, texts, bounds[:-1], bounds[1:])
     digest = digests(texts.values, bounds[:-1], bounds[1:])
-    return {**chunks, "digest": pa.array(digest, mask=seen_earlier(chunks, digest))}
+    return {**chunks, "digest": pa.array(digest, mask=seen_earlier(digest))}
 
 
 def repeated_chunks(docs: DataFrame, how: Chunking = Chunking()) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 KEY = ("id", "text_hash")
 KEY_SCHEMA = "id long, text_hash long"
 
-_LAST_ID = 2**63 - 1
+# Stands in for a null id.
+LAST_ID = 2**63 - 1
 
 
 def whole_text() -> Column:
@@ -26,7 +27,7 @@ def valid_text() -> Column:
 def key_columns() -> dict[str, Column]:
     """The ``KEY`` of a row of documents."""
     return {
-        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)),
+        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)),
         "text_hash": F.xxhash64(whole_text()),
     }
 
@@ -43,18 +44,22 @@ def unused_name() -> str:
 
 
 def attach(
-    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]
+    docs: DataFrame,
+    findings: DataFrame,
+    results: Callable[[Column], Mapping[str, Column]],
+    **more_keys: Column,
 ) -> DataFrame:
     """Add ``results(found)`` to every row, ``found`` being its row of ``findings`` or null.
 
-    ``findings`` has at most one row per ``KEY``. It should be a stored table: Spark then broadcasts
-    it if its size allows, and can otherwise split the partition of a much-repeated row.
+    ``findings`` has at most one row per ``KEY`` and ``more_keys``. It should be a stored table:
+    Spark then broadcasts it if its size allows, and can otherwise split a much-repeated row's key.
     """
-    found, names = unused_name(), {key: unused_name() for key in KEY}
-    left = docs.withColumns({names[key]: column for key, column in key_columns().items()})
+    keys = {**key_columns(), **more_keys}
+    found, names = unused_name(), {key: unused_name() for key in keys}
+    left = docs.withColumns({names[key]: column for key, column in keys.items()})
     right = findings.select(
         *(F.col(key).alias(name) for key, name in names.items()),
-        F.struct(*findings.drop(*KEY).columns).alias(found),
+        F.struct(*findings.drop(*keys).columns).alias(found),
     )
     joined = left.join(right, list(names.values()), "left")
     return joined.withColumns(dict(results(F.col(found)))).drop(found, *names.values())

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareledger.llm.chunk_dedup import dedup_chunks
+from fareledger.llm.decontamination import find_contamination
+from fareledger.llm.jaccard_join import group_near_duplicates
+from fareledger.llm.line_dedup import dedup_lines
 from fareledger.llm.pieces import encode_pieces
+from fareledger.llm.pii import redact_pii, train_pii_model
+from fareledger.llm.pii_candidates import SURE_KINDS
+from fareledger.llm.pii_examples import planted_examples
+from fareledger.llm.quality import MEASURES, judge_quality
+from fareledger.llm.suffix_dedup import dedup_suffixes
 from fareledger.llm.token_counts import count_tokens
 from fareledger.llm.toxicity import score_toxicity, train_toxicity
 
@@ -49,6 +57,28 @@ def _removal_summary() -> list[Column]:
     ]
 
 
+def _count_of_kind(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: str) -> Column:
+    written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(written, ",")
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of two or more lines that occurred earlier."""
+    cleaned = dedup_lines(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_removed_lines", "n_removed_runs", "kept_text")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document passes the repetition rules and its language's perplexity band."""
+    return judge_quality(table(spark, folder, "documents")).select(
+        "doc_id", *MEASURES, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity"
+    )
+
+
 def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, checked for parity and by decoding them again."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
@@ -56,12 +86,28 @@ def piece_encoding(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return encoded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
 
 
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occurred earlier."""
+    return dedup_suffixes(table(spark, folder, "documents")).select("doc_id", *_removal_summary())
+
+
 def chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages whose content-defined chunks occurred earlier."""
     cleaned = dedup_chunks(table(spark, folder, "documents"))
     return cleaned.select("doc_id", *_removal_summary(), "removed_spans", "kept_text")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in every document, with counts and a digest of the sure ones."""
+    docs = table(spark, folder, "documents")
+    return redact_pii(docs, train_pii_model(planted_examples(docs))).select(
+        "doc_id",
+        *(_count_of_kind("sure_spans", kind).alias(f"n_{kind}") for kind in SURE_KINDS),
+        F.sha2(_listed("sure_spans"), 256).alias("base_sha256"),
+        _listed("pii_spans").alias("spans"),
+    )
+
+
 def token_counts(
     spark: SparkSession, folder: str, limit: int = 512, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +118,19 @@ def token_counts(
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 13-word windows of benchmark items, and of which."""
+    docs, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, by a model that saw none of the held-out labels."""
     docs = table(spark, folder, "documents")
@@ -82,3 +141,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.9 between sets of 3-word shingles."""
+    docs = table(spark, folder, "documents")
+    return group_near_duplicates(docs, shingle_words=3, min_percent=90).select(
+        "doc_id", "n_shingles", "component_id", "component_size"
+    )

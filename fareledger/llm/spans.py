@@ -25,18 +25,19 @@ def located(batch: pa.RecordBatch, texts: Ragged, starts: np.ndarray, ends: np.n
     }
 
 
-def seen_earlier(spans: dict, *content: np.ndarray) -> np.ndarray:
-    """Whether an earlier span of the same batch has equal ``content``.
+def in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The documents of a batch from the earliest to the latest, a repeated row once."""
+    ordered = batch.sort_by([(key, "ascending") for key in KEY])
+    return ordered.filter(changes(*(ordered[key].to_numpy() for key in KEY)))
+
+
+def seen_earlier(digests: np.ndarray) -> np.ndarray:
+    """Whether each digest also stands further to the front.
 
     Settling these before a shuffle leaves one row per batch of even the most frequent content.
     """
-    place = [spans[name] for name in (*KEY, "start")]
-    order = np.lexsort([*reversed(place), *content])
-    opens = changes(*(column[order] for column in content))
-    first = order[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-    later = np.empty(len(order), bool)
-    later[order] = np.logical_or.reduce([column[order] != column[first] for column in place])
-    return later
+    codes = pa.array(digests).dictionary_encode().indices.to_numpy()
+    return ~changes(np.maximum.accumulate(codes))
 
 
 def _cut_out(min_bytes: int, batch: pa.RecordBatch) -> Columns:

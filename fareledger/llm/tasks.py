@@ -41,11 +41,17 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def _sizes_in_bytes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        lengths = pc.list_value_length(values).fill_null(0).to_numpy()
+        return lengths.astype(np.int64) * values.type.value_type.byte_width
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that column ``by`` holds at most ``SLICE_BYTES`` plus one whole value."""
     for batch in filter(len, batches):
-        measure = pc.list_value_length if pa.types.is_list(batch[by].type) else pc.binary_length
-        sizes = measure(batch[by]).fill_null(0).to_numpy()
+        sizes = _sizes_in_bytes(batch[by])
         numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):

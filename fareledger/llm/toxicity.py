@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.llm.arrays import Ragged, changes, combine, find, word_hashes
+from fareledger.llm.arrays import Ragged, changes, combine, find, sigmoid, word_hashes
 from fareledger.llm.corpus import valid_text
 from fareledger.llm.tasks import Columns, map_partitions, slices, with_results
 from fareledger.sources.scratch import workspace
@@ -36,24 +36,18 @@ class Training:
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, in shards of
     about ``shard_bytes`` of text. Word pairs may have up to ``max_skip`` words between them. A
     feature takes part once ``min_documents`` of a shard have it. ``alpha`` and ``beta`` set the
-    learning rates, and ``l1`` and ``l2`` the penalties. Toxic examples are rare, so each counts
-    ``toxic_weight`` times.
+    learning rates, and ``l1`` and ``l2`` the penalties.
     """
 
     max_examples: int = 60_000
     shard_bytes: int = 24 * 2**20
     max_skip: int = 2
     min_documents: int = 3
-    passes: int = 8
-    alpha: float = 2.0
+    passes: int = 12
+    alpha: float = 6.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 20.0
     l2: float = 0.0
-    toxic_weight: float = 1.0
-
-
-def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
 def _features(texts: pa.Array, max_skip: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -88,7 +82,7 @@ def ftrl(examples: list[np.ndarray], labels: list[int], size: int, how: Training
             z, n = pull[active], squares[active]
             root = np.sqrt(n)
             current = weights(z, root)
-            gradient = (_sigmoid(current.sum()) - label) * (how.toxic_weight if label else 1)
+            gradient = sigmoid(current.sum()) - label
             squares[active] = n = n + gradient**2
             pull[active] = z + gradient - (np.sqrt(n) - root) / how.alpha * current
     return weights(pull, np.sqrt(squares))
@@ -141,7 +135,7 @@ class ToxicityModel:
             present, places = find(self.features, features[likely])
             hits.append((rows[likely][present], places))
         active = _distinct_per_row(hits, len(texts))
-        return _sigmoid(self.bias + active.sums(self.weights[active.values]))
+        return sigmoid(self.bias + active.sums(self.weights[active.values]))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
