@@ -5,8 +5,9 @@ lowest hash, so equal windows have equal anchors wherever they are. Consecutive
 anchor form a *segment*. Dealing segments to shards by anchor brings all equal windows together, so
 that shards can be sorted independently and still miss no repeat in the corpus.
 
-Two kinds of segment are settled before any text is moved. One whose anchor no different segment
-has cannot match another, and later copies of a whole segment are removed with it standing in for them.
+Two kinds of segment are settled before any text is moved. One whose anchor recurs neither in itself
+nor in a different segment has nothing to be sorted against. And later copies of a whole segment are
+removed outright, the first standing in for them, so that no group of copies can overload a shard.
 """
 
 import math
@@ -31,7 +32,7 @@ from fareledger.sources.scratch import Workspace, workspace
 MAX_CROWDED_ANCHORS = 100_000
 
 _SIGHTINGS_OF_A_CROWDED_ANCHOR = 20
-_SEGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, digest long"
+_SEGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, digest long, periodic boolean"
 _SPAN = (*KEY, "start", "length")
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
 
@@ -64,10 +65,9 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored_runs(texts: Ragged, window: int, width: int) -> tuple[np.ndarray, ...]:
-    """The start, end and anchor of each run of windows whose lowest hash is the same.
+    """Each run of windows with one anchor: its start, end and anchor, and how often that recurs.
 
-    The anchor is a digest of the leftmost string with that hash. Where the hash recurs within a run
-    it may belong to another string, so such strings are compared and the run is cut if they differ.
+    A window's anchor is a digest of the leftmost of its strings with the lowest hash.
     """
     hashes = _rolling_hashes(texts.values, width)
     reach = window - width + 1
@@ -90,16 +90,18 @@ def _anchored_runs(texts: Ragged, window: int, width: int) -> tuple[np.ndarray,
         leftmost += wrong
     anchors = chosen_anchors[leftmost]
     opens = changes(anchors, rows)
-    return firsts[opens], stops[np.roll(opens, -1)], anchors[opens]
+    closes = np.roll(opens, -1)
+    return firsts[opens], stops[closes], anchors[opens], leftmost[closes] - leftmost[opens]
 
 
 def _segments(window: int, how: Sharding, crowded: np.ndarray, batch: pa.RecordBatch) -> Columns:
     """The segments of a batch. Those that repeat within it need no anchor any more."""
     batch = in_corpus_order(batch)
     texts = Ragged.of_texts(batch["text"])
-    firsts = stops = anchors = np.empty(0, np.int64)
+    firsts = stops = anchors = recurrences = np.empty(0, np.int64)
     if texts.lengths.max() >= window:
-        firsts, stops, anchors = _anchored_runs(texts, window, math.ceil(window * how.anchor_share))
+        width = math.ceil(window * how.anchor_share)
+        firsts, stops, anchors, recurrences = _anchored_runs(texts, window, width)
     is_crowded = find(crowded, anchors)[0]
     step = np.where(is_crowded, 1, window)
     pieces = -((firsts - stops) // step)
@@ -110,7 +112,12 @@ def _segments(window: int, how: Sharding, crowded: np.ndarray, batch: pa.RecordB
     anchor, alone = anchors[run], is_crowded[run]
     anchor[alone] = digests(texts.values, starts[alone], ends[alone], seed=1)
     repeats = seen_earlier(digest)
-    return {**segments, "anchor": pa.array(anchor, mask=repeats), "digest": digest * ~repeats}
+    return {
+        **segments,
+        "anchor": pa.array(anchor, mask=repeats),
+        "digest": digest * ~repeats,
+        "periodic": (recurrences[run] > 0) & ~alone,
+    }
 
 
 def _crowded_anchors(texts: DataFrame, window: int, how: Sharding) -> np.ndarray:
@@ -172,13 +179,14 @@ def _sort_shard(window: int, memory: int, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _copied_or_contested(segments: DataFrame) -> DataFrame:
-    """Later copies of a segment, with a null anchor, and first copies that share their anchor."""
+    """Later copies of a segment, with a null anchor, and first copies whose anchor recurs."""
     by_content = Window.partitionBy("anchor").orderBy("digest", *KEY, "start")
     everyone = by_content.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def as_before(value: Column) -> Column:
         return F.lag(value).over(by_content).eqNullSafe(value)
 
+    has_variants = F.min("digest").over(everyone) != F.max("digest").over(everyone)
     spread = F.coalesce("anchor", F.xxhash64(*KEY, "start"))
     return (
         segments.withColumns({"settled": F.col("anchor").isNull(), "anchor": spread})
@@ -186,7 +194,7 @@ def _copied_or_contested(segments: DataFrame) -> DataFrame:
             *_SPAN,
             "anchor",
             (F.col("settled") | as_before(F.col("digest"))).alias("copied"),
-            (F.min("digest").over(everyone) != F.max("digest").over(everyone)).alias("contested"),
+            (has_variants | F.col("periodic")).alias("contested"),
             as_before(F.struct(*KEY, "start")).alias("repeated_row"),
         )
         .where(~F.col("repeated_row") & (F.col("copied") | F.col("contested")))

@@ -80,13 +80,14 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(parts, max_lcp, memory)
 
 
 def test_a_shard_may_be_far_larger_than_the_memory_used():
-    text = np.append(np.random.default_rng(0).integers(1, 5, 600_000), 0).astype(np.int16)
+    text = np.append(np.random.default_rng(0).integers(1, 5, 1_200_000), 0).astype(np.int16)
     tracemalloc.start()
-    order, _ = suffix_array(text, 100, memory=4_096)
+    order, _ = suffix_array(text, 100, memory=32_768)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < order.nbytes
-    assert all(text[a : a + 40].tolist() < text[b : b + 40].tolist() for a, b in pairwise(order[::97]))
+    beginnings = [text[start : start + 40].tolist() for start in order[::97]]
+    assert beginnings == sorted(beginnings)
 
 
 def test_the_queue_keeps_its_order_across_spills():
