@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fareledger.functions.text import VALUE_FORMS, parse_strictly
 from fareledger.schema import CSV_LINES
-from fareledger.sources.csv import CsvLayout
+from fareledger.sources.csv import CsvLayout, split_fields
 
 Audit = Callable[[DataFrame, CsvLayout], DataFrame]
 
@@ -47,11 +47,10 @@ def faulty_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     field_count = F.size(F.split("bare", ","))
 
     def loses_a_value(*type_names: str) -> Column:
-        fields = ((F.col("fields")[header], layout.type_of(header)) for header in layout.headers)
         lost = (
-            text.isNotNull() & parse_strictly(text, type_name).isNull()
-            for text, type_name in fields
-            if type_name in type_names
+            text.isNotNull() & parse_strictly(text, layout.type_of(header)).isNull()
+            for header, text in layout.texts(F.col("fields")).items()
+            if layout.type_of(header) in type_names
         )
         return reduce(or_, lost, F.lit(False))
 
@@ -66,7 +65,7 @@ def faulty_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     only_if_faulty = F.explode(F.array_compact(F.array("fault"))).alias("fault")
     return (
         lines.where(layout.is_data(line))
-        .withColumns({"bare": _without_quoted_fields(line), "fields": layout.fields(line)})
+        .withColumns({"bare": _without_quoted_fields(line), "fields": split_fields(line)})
         .withColumn("fault", fault)
         .select(F.lit(layout.dataset).alias("dataset"), *CSV_LINES.names, only_if_faulty)
     )
@@ -91,8 +90,9 @@ def infer_column_types(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     mixes_dates_and_numbers = (widest == _TYPES.index("date")) & (narrowest < widest)
     fitting = F.when(~mixes_dates_and_numbers, F.get(F.lit(list(_TYPES)), widest))
     return (
-        lines.select("file_name", layout.fields(F.when(is_usable, line)).alias("fields"))
-        .select("file_name", "fields.*")
+        lines.select("file_name", split_fields(F.when(is_usable, line)).alias("fields"))
+        .withColumns(layout.texts(F.col("fields")))
+        .drop("fields")
         .unpivot("file_name", None, "column_name", "text")
         .withColumn("type_no", _narrowest_type(F.col("text")))
         .groupBy("file_name", "column_name")

@@ -1,10 +1,11 @@
 """The source system's CSV exports, read without losing a line.
 
-Files are read as lines and split with ``from_csv``. Spark's CSV file reader would drop the first
-line of a file that lacks its header and load the headers that repeat further down.
+Files are read as lines and split with built-in string functions. Spark's CSV parser would drop the
+first line of a file that lacks its header, load the headers that repeat further down, fail on a line
+with very many fields and alter some characters.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,27 @@ from pyspark.sql.types import StructType
 from fareledger import schema
 from fareledger.functions.text import parse_strictly
 from fareledger.sources.landing import read_lines
+from fareledger.sources.scratch import materialize
+
+# A field and its comma: in quotes, which are doubled inside, or else all up to the next comma.
+_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+
+class UnusableHeaderError(ValueError):
+    """A file's header lacks a column that the load needs, or names it twice."""
+
+
+def split_fields(line: Column) -> Column:
+    """All fields of a line, however many, still in their quotes."""
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+
+
+def field_text(field: Column) -> Column:
+    """A field without its quotes; null if it is missing or empty."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return F.when(field.isin("", '"', '""'), None).when(is_quoted, inner).otherwise(field)
 
 
 @dataclass(frozen=True)
@@ -36,14 +58,20 @@ class CsvLayout:
         """Whether a line is a record: neither blank nor the header."""
         return (F.trim(line) != "") & (line != self.header_line)
 
-    def fields(self, line: Column) -> Column:
-        """A line's fields as text, by header: null if missing or empty, ignored if surplus."""
-        as_text = ", ".join(f"`{header}` string" for header in self.headers)
-        # Spark's parser ends a record at the non-character U+FFFF, and would give the rest of that
-        # line to the next one.
-        line = F.replace(line, F.lit(chr(0xFFFF)), F.lit("\N{REPLACEMENT CHARACTER}"))
-        # With the quote as escape character, a backslash is ordinary text.
-        return F.from_csv(line, as_text, {"escape": '"', "mode": "PERMISSIVE"})
+    def texts(self, fields: Column, places: Sequence[Column] | None = None) -> dict[str, Column]:
+        """The text under each header, from ``split_fields`` in the declared or the given places."""
+        places = places or range(len(self.headers))
+        return {
+            header: field_text(F.get(fields, place))
+            for header, place in zip(self.headers, places, strict=True)
+        }
+
+    def values(self, fields: Column, places: Sequence[Column] | None = None) -> list[Column]:
+        """The declared columns. A value that does not parse is null; the rest of its line stays."""
+        return [
+            parse_strictly(text, self.type_of(header)).alias(self.headers[header])
+            for header, text in self.texts(fields, places).items()
+        ]
 
 
 # The headers of the two exports, and the columns that they fill.
@@ -74,29 +102,78 @@ CUSTOMERS_CSV = CsvLayout(
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout, *keep: str) -> DataFrame:
-    """One typed row per data line. A value that does not parse is null; the rest of its line stays.
+    """One typed row per data line, its fields taken in the declared order.
 
     Works on batches and streams alike. ``keep`` names columns of ``lines`` to carry along.
     """
     line = F.col("line_text")
-    values = (
-        parse_strictly(F.col("fields")[header], layout.type_of(header)).alias(column)
-        for header, column in layout.headers.items()
-    )
     return (
         lines.where(layout.is_data(line))
-        .withColumn("fields", layout.fields(line))
-        .select(*keep, *values)
+        .withColumn("fields", split_fields(line))
+        .select(*keep, *layout.values(F.col("fields")))
     )
 
 
 def read_csv(
     spark: SparkSession, path: str, layout: CsvLayout, line_ending: str = "\n"
 ) -> DataFrame:
-    """Read a file, or all files under a folder, into the layout's declared schema."""
+    """Read a file, or all under a folder, known to have the declared order and this line ending."""
     return parse_lines(read_lines(spark.read, path, line_ending), layout)
 
 
+def _other_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The files that open with another header than the declared one, with its ``names``.
+
+    An opening line is a header if it names a known column, or if it has only words for fields.
+    """
+    line, header = F.col("line_text"), F.col("header")
+    names = F.transform(split_fields(header), lambda field: F.lower(F.trim(field_text(field))))
+    known = F.lit([name.lower() for name in layout.headers])
+    only_words = header.rlike(r"\A[^0-9]*[A-Za-z][,;\t][^0-9]*\z") & F.forall("names", F.isnotnull)
+    return (
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .select("path", line, F.monotonically_increasing_id().alias("position"))
+        .where(F.trim(line) != "")
+        .groupBy("path")
+        .agg(F.min_by(line, "position").alias("header"))
+        .where(header != layout.header_line)
+        .withColumn("names", names)
+        .where(F.arrays_overlap("names", known) | only_words)
+    )
+
+
+def read_csv_by_header(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """Read files with any line ending, each by the column names in its own header.
+
+    Names match in any order and case, and unknown columns are ignored. A file without a header is
+    taken to have the declared order. Headers are checked at once, from the first split of each file,
+    and one that does not name every column exactly once raises ``UnusableHeaderError``.
+    """
+    lines = read_lines(spark.read, path, None).withColumn("path", F.col("_metadata.file_path"))
+    headers = materialize(_other_headers(lines, layout), "headers")
+    unusable = F.filter(
+        F.lit(list(layout.headers)),
+        lambda needed: F.size(F.filter("names", lambda name: name == F.lower(needed))) != 1,
+    )
+    checked = headers.select("path", unusable.alias("unusable"))
+    worst = checked.orderBy(F.size("unusable").desc(), "path").first()
+    if worst is None:
+        return parse_lines(lines, layout)
+    if worst.unusable:
+        columns = ", ".join(worst.unusable)
+        raise UnusableHeaderError(f"The header of {worst.path} must name {columns} exactly once.")
+
+    line = F.col("line_text")
+    found = F.array(*(F.array_position("names", name.lower()) - 1 for name in layout.headers))
+    places = [F.coalesce(F.get("places", n), F.lit(n)) for n in range(len(layout.headers))]
+    return (
+        lines.join(headers.withColumn("places", found.cast("array<int>")), "path", "left")
+        .where(layout.is_data(line) & ~line.eqNullSafe(F.col("header")))
+        .withColumn("fields", split_fields(line))
+        .select(*layout.values(F.col("fields"), places))
+    )
+
+
 def read_csv_inferred(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Read well-formed files with columns in any order, letting Spark guess the types.
 

@@ -4,7 +4,7 @@ A file lands either as a plain file or in pieces, as a folder ``file_name=<name>
 tasks write one huge file; readers report the same ``file_name`` for both forms.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,6 +16,7 @@ from fareledger.sources import files
 LINES_PER_PIECE = 1_000_000
 
 _PIECES_PREFIX = "file_name="
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 class InputNotLandedError(FileNotFoundError):
@@ -26,16 +27,20 @@ def require_landed(spark: SparkSession, path: str) -> None:
     """Refuse a path without a single line, unless a ``_SUCCESS`` marker says none are coming."""
     if files.glob(spark, f"{path}/_SUCCESS"):
         return
-    if not files.glob(spark, path) or read_lines(spark.read, path).isEmpty():
+    if not files.glob(spark, path) or read_lines(spark.read, path, None).isEmpty():
         raise InputNotLandedError(f"No input files have landed at {path}.")
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Restore archived lines as files in a landing folder, beside those already there."""
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece).cast("string")
+    in_piece = Window.partitionBy("file_name", "piece").orderBy("line_no")
+    # Readers take one mark off the start of a file, so a line that has its own needs a second.
+    line, mark = F.col("line_text"), F.lit(_BYTE_ORDER_MARK)
+    loses_mark = (F.row_number().over(in_piece) == 1) & line.startswith(mark)
     (
         lines.withColumn("piece", F.lpad(piece, 19, "0"))
-        .repartition("file_name", "piece")
+        .withColumn("line_text", F.when(loses_mark, F.concat(mark, line)).otherwise(line))
         .sortWithinPartitions("file_name", "piece", "line_no")
         .drop("line_no")
         .write.mode("append")
@@ -58,9 +63,12 @@ def _file_name() -> Column:
 
 
 def read_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, line_ending: str = "\n"
+    reader: DataFrameReader | DataStreamReader, path: str, line_ending: str | None = "\n"
 ) -> DataFrame:
-    """``file_name`` and ``line_text`` of all lines, through ``spark.read`` or ``readStream``."""
+    """``file_name`` and ``line_text`` of all lines, through ``spark.read`` or ``readStream``.
+
+    Without a ``line_ending``, each of LF, CRLF and CR ends a line.
+    """
     # By default a stream ignores a file that lands with a timestamp a week behind the newest.
     reader = reader.option("maxFileAge", "36500d")
     text = reader.schema("value string").text(path, lineSep=line_ending, recursiveFileLookup=True)

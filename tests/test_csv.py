@@ -7,9 +7,10 @@ import pytest
 
 from fareledger import schema
 from fareledger.operators import csv_quality
+from fareledger.plans import feeds, feeds_sql, loading, loading_sql
 from fareledger.sources import landing
 from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV, read_csv, read_csv_inferred
-from tests.support import bag, frame, tuples
+from tests.support import assert_matches_sql, bag, frame, tuples, write_tables
 
 HEADER = "ClienteId,DataCadastro,MesAnoCadastro,Idade"
 DAY = date(2024, 2, 29)
@@ -21,7 +22,8 @@ LINES = {
     ',"",,': ((None, None, None, None), None),
     '2,,"C:\\",4': ((2, None, "C:\\", 4), None),
     "3,,a\rb,4": ((3, None, "a\rb", 4), None),
-    f"3,,a{chr(0xFFFF)}b,4": ((3, None, "a\N{REPLACEMENT CHARACTER}b", 4), None),
+    f"3,,a{chr(0xFFFF)}b,4": ((3, None, f"a{chr(0xFFFF)}b", 4), None),
+    '3,,"a,\x00b",4': ((3, None, "a,\x00b", 4), None),
     "4,2024-02-29": ((4, DAY, None, None), "too_few_fields"),
     "\t": ((None, None, None, None), "too_few_fields"),
     "5,2024-02-29,x,30,": ((5, DAY, "x", 30), "too_many_fields"),
@@ -132,3 +134,40 @@ def test_an_empty_delivery_must_be_declared(spark, tmp_path):
             landing.require_landed(spark, str(path))
     (tmp_path / "_SUCCESS").touch()
     landing.require_landed(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory):
+    """Files with a line of 21,000 fields, a U+FFFF, and a byte-order mark of their own."""
+
+    def lines(layout, record):
+        texts = [f"\ufeff{layout.header_line}", record + "," * 21_000, f'{record},"x"' + "," * 21_000]
+        texts.append(record.replace("01/2024", "a\uffffb"))
+        return [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+
+    return write_tables(
+        tmp_path_factory.mktemp("extreme"),
+        ticket_csv_lines=lines(SALES_CSV, "1,1,A,2024-01-01,01/2024,OUT,Mar,SALE_APPROVED"),
+        buyer_csv_lines=lines(CUSTOMERS_CSV, "1,2024-01-01,01/2024,30"),
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (loading.ingest_sales_csv, loading_sql.INGESTED_SALES),
+        (loading.ingest_customers_csv, loading_sql.INGESTED_CUSTOMERS),
+        (loading.warehouse_load_from_csv, loading_sql.REPORT_FROM_CSV),
+        (loading.csv_faulty_lines, loading_sql.FAULTY_LINES),
+        (loading.infer_csv_column_types, loading_sql.INFERRED_COLUMN_TYPES),
+        (feeds.stream_sales_csv_ingest, feeds_sql.CLEANED_CSV_SALES),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_extreme_lines_load_unchanged(spark, extreme_dir, query, sql):
+    assert_matches_sql(query(spark, extreme_dir), extreme_dir, sql)
+
+
+def test_the_manifest_adds_up_to_the_ingested_rows(spark, extreme_dir):
+    manifest = loading.landing_manifest(spark, extreme_dir).where("dataset = 'sales'")
+    assert manifest.first().row_count == loading.ingest_sales_csv(spark, extreme_dir).count() == 4
