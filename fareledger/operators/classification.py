@@ -35,7 +35,7 @@ def purchase_rows(sales: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     if busy is None:
         busy = find_busy_customers(sales)
     return with_history(
-        ticket_tallies(sales), busy, condense=lambda rows: place_leg_counts(merge_tallies(rows))
+        ticket_tallies(sales), busy, prepare=lambda rows: place_leg_counts(merge_tallies(rows))
     ).transform(with_net_status)
 
 

@@ -12,6 +12,7 @@ from fareledger.operators.bookings import booking_stands
 from fareledger.operators.groups import with_row_number
 from fareledger.operators.skew import HotKeys, Step, find_hot_keys
 from fareledger.schema import BOOKING, CUSTOMER
+from fareledger.sources.scratch import materialize
 
 HISTORY_ORDER = ("purchase_date", "sale_id", "booking_ref")
 
@@ -84,32 +85,39 @@ def _history_by_window(rows: DataFrame) -> DataFrame:
     )
 
 
-def _history_by_lookup(rows: DataFrame, source: DataFrame) -> DataFrame:
-    """The same columns from aggregates of ``source``, each of one row per hot key."""
-    earliest = source.groupBy(*CUSTOMER).agg(earliest_row().alias("_earliest"))
-    totals = (
-        source.groupBy(*BOOKING)
-        .agg(share_of_total(F.sum("approved"), F.sum("canceled")).alias("_share"))
+def _history_by_lookup(rows: DataFrame) -> DataFrame:
+    """The same columns from an aggregate of one row per hot key."""
+    rows = materialize(rows, "busy-accounts")
+    summaries = (
+        rows.groupBy(*BOOKING)
+        .agg(
+            earliest_row().alias("_earliest"),
+            share_of_total(F.sum("approved"), F.sum("canceled")).alias("_share"),
+        )
         .groupBy(*CUSTOMER)
-        .agg(F.sum("_share").alias("_total"))
+        .agg(F.min("_earliest").alias("_earliest"), F.sum("_share").alias("_total"))
     )
-    on = list(CUSTOMER)
-    return rows.join(F.broadcast(earliest), on, "left").join(F.broadcast(totals), on, "left")
+    return rows.join(F.broadcast(summaries), list(CUSTOMER), "left")
 
 
-def with_history(rows: DataFrame, busy: HotKeys, condense: Step = lambda rows: rows) -> DataFrame:
+def with_history(
+    rows: DataFrame,
+    busy: HotKeys,
+    prepare: Step = lambda rows: rows,
+    prepare_busy: Step | None = None,
+) -> DataFrame:
     """Add the ``history_columns`` to tickets or tallies with ``approved`` and ``canceled`` counts.
 
     The total is null, not 0, for a customer with nothing approved or cancelled.
 
-    Ordinary customers take one shuffle and one sort, which ``condense`` may share to roll the rows
-    up within their bookings. Busy accounts are summarised by aggregation, and that summary, of one
-    row per hot key, is broadcast to their rows.
+    Ordinary customers take one shuffle and one sort, which ``prepare`` may share to work on the rows
+    within their bookings. Busy accounts are prepared once, by ``prepare_busy`` if that is given, and
+    stored. Their summary, of one row per hot key, is then broadcast to the stored rows.
     """
     summarised = busy.route(
         rows,
-        ordinary=lambda part: _history_by_window(condense(part)),
-        hot=lambda part: _history_by_lookup(condense(part), part),
+        ordinary=lambda part: _history_by_window(prepare(part)),
+        hot=lambda part: _history_by_lookup((prepare_busy or prepare)(part)),
     )
     history = history_columns(F.col("_earliest"), F.col("_total"))
     return summarised.withColumns(history).drop("_earliest", "_total")

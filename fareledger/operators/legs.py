@@ -36,22 +36,14 @@ def with_leg_counts(sales: DataFrame) -> DataFrame:
     return counted.withColumns({name: _if_identified(F.col(name)) for name in counts})
 
 
-def with_ticket_counts(sales: DataFrame) -> DataFrame:
-    """Number each leg's rows as ``leg_seq`` and put the leg's counts on the first one.
-
-    ``approved_tickets`` and the negative ``canceled_tickets`` are 0 on all other rows, so that they
-    can be summed at any grain.
-    """
-
-    def number_and_count(rows: DataFrame, legs: WholeGroups) -> DataFrame:
-        numbered = legs.with_row_number(rows, "leg_seq", (*LEG_ORDER, "sale_status"))
-        return legs.with_totals(numbered, **_status_counts())
+def place_ticket_counts(tickets: DataFrame, legs: WholeGroups) -> DataFrame:
+    """``with_ticket_counts`` for tickets with filled destinations, by the given kind of groups."""
 
     def on_first_row(count: Column) -> Column:
         return F.when(F.col("leg_seq") == 1, _if_identified(count)).otherwise(0)
 
-    tickets = fill_destination(sales)
-    return per_group(tickets, find_hot_keys(tickets, LEG), number_and_count).select(
+    numbered = legs.with_row_number(tickets, "leg_seq", (*LEG_ORDER, "sale_status"))
+    return legs.with_totals(numbered, **_status_counts()).select(
         *tickets.columns,
         "leg_seq",
         on_first_row(F.col("leg_approved")).alias("approved_tickets"),
@@ -59,6 +51,16 @@ def with_ticket_counts(sales: DataFrame) -> DataFrame:
     )
 
 
+def with_ticket_counts(sales: DataFrame) -> DataFrame:
+    """Number each leg's rows as ``leg_seq`` and put the leg's counts on the first one.
+
+    ``approved_tickets`` and the negative ``canceled_tickets`` are 0 on all other rows, so that they
+    can be summed at any grain.
+    """
+    tickets = fill_destination(sales)
+    return per_group(tickets, find_hot_keys(tickets, LEG), place_ticket_counts)
+
+
 def ticket_tallies(sales: DataFrame) -> DataFrame:
     """Each ticket row as a tally of one, ready for ``merge_tallies``."""
     counts = {"ticket_rows": F.lit(1), **status_flags()}

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # A key is hot from half an average shuffle partition, provided that is worth a costlier plan. The
 # setting replaces this rule with a fixed number of rows.
@@ -24,17 +25,22 @@ MAX_HOT_KEYS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _SALTS_PER_PARTITION = 4
 _COPIES_PER_CHUNK = 10_000
+_ROWS_PER_SALT = 16
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The largest groups of some key columns, as their share of all rows by their hash."""
+    """The largest groups of some key columns, as their share of all rows by their hash.
+
+    ``could_be_hot`` narrows them down by plain values, which unlike a hash can prune a scan.
+    """
 
     keys: tuple[str, ...]
     key_hash: Column
     shares: Mapping[int, float]
+    could_be_hot: Column
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -52,7 +58,7 @@ class HotKeys:
         """
         if not self:
             return ordinary(rows.repartition(*self.keys))
-        is_hot = self.is_hot
+        is_hot = self.could_be_hot & self.is_hot
         whole_groups = rows.where(~is_hot).repartition(*self.keys)
         return ordinary(whole_groups).unionByName(hot(rows.where(is_hot)))
 
@@ -73,18 +79,25 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     sightings = min(_SIGHTINGS_OF_A_HOT_KEY, min_rows)
     # Hashes depend on types, and the other side of a join may store the keys in other ones.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    seen = dict(
-        rows.select(key_hash.alias("key_hash"))
+    leads_with_id = isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    leading_id = F.col(keys[0]) if leads_with_id else F.lit(0)
+    seen = (
+        rows.select(key_hash.alias("key_hash"), leading_id.alias("id"))
         .sample(fraction=sightings / min_rows, seed=0)
         .rollup("key_hash")
-        .count()
-        .where(F.col("count") > sightings)
-        .orderBy(F.desc("count"), "key_hash")
+        .agg(F.count("*").alias("times"), F.min("id").alias("id"))
+        .where(F.col("times") > sightings)
+        .orderBy(F.desc("times"), "key_hash")
         .take(1 + MAX_HOT_KEYS)
     )
-    total = seen.pop(None, 0)
-    shares = {key: count / total for key, count in seen.items() if count > min_share * total}
-    return HotKeys(tuple(keys), key_hash, shares)
+    # The first row is the grand total.
+    hot = [key for key in seen[1:] if key.times > min_share * seen[0].times]
+    ids = {key.id for key in hot}
+    could_be_hot = leading_id.isNotNull() & leading_id.isin(*ids - {None})
+    if None in ids:
+        could_be_hot |= leading_id.isNull()
+    shares = {key.key_hash: key.times / seen[0].times for key in hot}
+    return HotKeys(tuple(keys), key_hash, shares, could_be_hot)
 
 
 def salted_join(
@@ -113,6 +126,25 @@ def salted_join(
     )
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Column) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and so a flood of pairs.
+
+    Such a join's input is too small to look skewed. So the left rows of each key are counted and
+    salted by a hash of ``by``, a few to each salt, and the right rows are repeated for every salt.
+    """
+    tasks, salted = shuffle_partitions(left), [*keys, "_salt"]
+    wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_SALT), F.lit(_ROWS_PER_SALT * tasks))
+    salts = left.groupBy(*keys).agg(wanted.alias("_salts"))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        rows = rows.join(salts, list(keys)).withColumn("_salt", salt).drop("_salts")
+        return rows.repartition(tasks, *salted)
+
+    one_salt = with_salt(left, F.pmod(F.xxhash64(by), "_salts"))
+    every_salt = with_salt(right, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return one_salt.join(every_salt, salted).drop("_salt")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its ``copies`` column says, sharing huge counts among tasks."""
     first_of_chunk = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_CHUNK))

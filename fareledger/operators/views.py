@@ -2,21 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareledger.operators.history import with_ticket_history
-from fareledger.operators.legs import with_ticket_counts
+from fareledger.functions.tickets import status_flags
+from fareledger.operators.cleaning import fill_destination
+from fareledger.operators.groups import WholeGroups
+from fareledger.operators.history import find_busy_customers, with_history
+from fareledger.operators.legs import place_ticket_counts, with_ticket_counts
+from fareledger.schema import LEG
 
 TICKET_COUNTS_VIEW = "sales_with_ticket_counts"
 FIRST_PURCHASE_VIEW = "sales_with_first_purchase"
 TOTAL_PURCHASES_VIEW = "sales_with_total_purchases"
 
+_ADDED_COLUMNS = {
+    TICKET_COUNTS_VIEW: ("approved_tickets", "canceled_tickets"),
+    FIRST_PURCHASE_VIEW: ("is_first_purchase",),
+    TOTAL_PURCHASES_VIEW: ("total_purchases",),
+}
+
 
 def register_step_views(sales: DataFrame) -> None:
-    """Register all three views, each with the columns of the one before and its own."""
-    counted = with_ticket_counts(sales)
-    complete = with_ticket_history(counted, "is_first_purchase", "total_purchases")
-    counted.createOrReplaceTempView(TICKET_COUNTS_VIEW)
-    complete.drop("total_purchases").createOrReplaceTempView(FIRST_PURCHASE_VIEW)
-    complete.createOrReplaceTempView(TOTAL_PURCHASES_VIEW)
+    """Register all three views, each with the columns of the one before and its own.
+
+    They share one plan with a single shuffle for ordinary customers, of which Spark computes only
+    the columns that a query asks for.
+    """
+    steps = with_history(
+        fill_destination(sales).withColumns(status_flags()),
+        find_busy_customers(sales),
+        prepare=lambda tickets: place_ticket_counts(tickets, WholeGroups(LEG)),
+        prepare_busy=with_ticket_counts,
+    )
+    names = sales.columns
+    for view, added in _ADDED_COLUMNS.items():
+        names = [*names, *added]
+        steps.select(*names).createOrReplaceTempView(view)
 
 
 def customer_ticket_totals(spark: SparkSession) -> DataFrame:

@@ -117,19 +117,25 @@ def purchase_classification(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classification.purchase_fact(tables.sales(spark, sf_dir))
 
 
+def sql_step_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expose the three steps as cumulative session views, and list the last of them."""
+    views.register_step_views(tables.sales(spark, sf_dir))
+    return spark.sql(f"SELECT * FROM {views.TOTAL_PURCHASES_VIEW}")
+
+
 def sql_customer_ticket_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tickets per customer, by SQL over the ticket-count view."""
-    ticket_counts(spark, sf_dir).createOrReplaceTempView(views.TICKET_COUNTS_VIEW)
+    views.register_step_views(tables.sales(spark, sf_dir))
     return views.customer_ticket_totals(spark)
 
 
 def sql_purchase_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All tickets sorted by customer and date, by SQL over the first-purchase view."""
-    first_purchase_flag(spark, sf_dir).createOrReplaceTempView(views.FIRST_PURCHASE_VIEW)
+    views.register_step_views(tables.sales(spark, sf_dir))
     return views.purchase_timeline(spark)
 
 
 def sql_distinct_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's purchase total, unknown ones included, by SQL over the total view."""
-    total_purchases_attached(spark, sf_dir).createOrReplaceTempView(views.TOTAL_PURCHASES_VIEW)
+    views.register_step_views(tables.sales(spark, sf_dir))
     return views.distinct_totals(spark)

@@ -190,3 +190,11 @@ SELECT customer_id, total_purchases
 FROM (SELECT DISTINCT customer_id FROM ticket_sales)
 LEFT JOIN ({CUSTOMER_TOTALS}) USING (customer_id)
 """
+
+STEP_VIEWS = f"""
+{WITH_SALES}
+SELECT counted.* EXCLUDE leg_seq, {IS_FIRST_PURCHASE}, total_purchases
+FROM ({TICKET_COUNTS_OF_SALES}) counted
+LEFT JOIN (SELECT customer_id, first_booking_ref FROM ({FIRST_SALE_OF_SALES})) USING (customer_id)
+LEFT JOIN ({CUSTOMER_TOTALS_OF_SALES}) USING (customer_id)
+"""

@@ -208,7 +208,6 @@ def test_first_booking_list_is_empty_without_a_code(spark):
 def test_step_views_build_on_each_other(spark, odd_dir):
     views.register_step_views(tables.sales(spark, odd_dir))
     assert spark.table(views.TOTAL_PURCHASES_VIEW).columns[8:] == [
-        "leg_seq",
         "approved_tickets",
         "canceled_tickets",
         "is_first_purchase",
@@ -226,3 +225,10 @@ def test_timeline_is_sorted_with_nulls_first(spark, odd_dir, split_keys):
     rows = tuples(lifecycle.sql_purchase_timeline(spark, odd_dir))
     keys = [(-1 if customer is None else customer, day or date.min) for customer, day, _ in rows]
     assert keys == sorted(keys)
+
+
+def test_queries_on_the_step_views_leave_all_their_columns(spark, odd_dir):
+    names = (views.TICKET_COUNTS_VIEW, views.FIRST_PURCHASE_VIEW, views.TOTAL_PURCHASES_VIEW)
+    for query in (lifecycle.sql_purchase_timeline, lifecycle.sql_distinct_totals):
+        query(spark, odd_dir)
+        assert [len(spark.table(name).columns) for name in names] == [10, 11, 12]

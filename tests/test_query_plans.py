@@ -1,8 +1,12 @@
 """The shapes of the plans that matter most at scale."""
 
+import re
+
 from fareledger import purchase_fact
-from fareledger.operators import bookings, cancellations, quality, reporting
+from fareledger.operators import bookings, cancellations, history, quality, reporting
+from fareledger.session import settings
 from fareledger.sources import tables
+from fareledger.sources.scratch import materialize
 from tests.support import physical_plan
 
 
@@ -12,9 +16,21 @@ def test_fact_takes_one_scan_one_shuffle_one_sort_and_no_join(spark, sample_dir)
     assert "Join" not in plan and "Python" not in plan
 
 
-def test_busy_accounts_meet_only_their_broadcast_summaries(spark, odd_dir, split_keys):
-    plan = physical_plan(purchase_fact(tables.sales(spark, odd_dir)))
-    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 2
+def test_busy_accounts_add_one_pruned_scan_and_one_broadcast(
+    spark, odd_dir, split_keys, monkeypatch
+):
+    stored = []
+
+    def recording(rows, label):
+        stored.append(physical_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(history, "materialize", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(purchase_fact(tables.sales(spark, odd_dir)))
+    assert [step.count("ticket_sales.parquet") for step in (*stored, plan)] == [1, 1]
+    assert re.search(r"PushedFilters: [^\n]*(In|EqualTo)\(customer_id", stored[0])
+    assert plan.count("Join") == plan.count("BroadcastExchange") == 1
 
 
 def test_matching_cancellations_takes_one_shuffle_and_no_join(spark, sample_dir):
