@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.functions.tickets import APPROVED, has_status, present
-from fareledger.operators.skew import find_hot_keys, salted_join
+from fareledger.operators.skew import find_hot_keys, salted_join, shuffle_partitions
 from fareledger.schema import CUSTOMER
 from fareledger.sources.scratch import materialize
 
+MAX_BROADCAST_PAIRS = 2_000_000
+
 
 def _extend(sets: DataFrame, member: str) -> DataFrame:
     """Add each item of ``rest`` to the set in turn, keeping only the items after it as ``rest``."""
@@ -23,8 +25,23 @@ def _extend(sets: DataFrame, member: str) -> DataFrame:
     )
 
 
-def _only_frequent(sets: DataFrame, pairs: DataFrame, *members: str) -> DataFrame:
-    return sets.join(pairs.select("a", "b").toDF(*members), list(members), "left_semi")
+def _candidate_triples(singles: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The triples of each basket whose pairs are frequent, made in the task that will count them.
+
+    Each item of a basket is given its frequent partners and a task of its own. The pair of the two
+    partners is checked too if the pairs are few enough to broadcast; otherwise the count decides.
+    """
+    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    triples = (
+        singles.join(materialize(partners, "partners"), "a")
+        .select("a", "customers", F.array_intersect("rest", "partners").alias("rest"))
+        .repartition(shuffle_partitions(singles), "a", "rest")
+        .transform(_extend, "b")
+        .select("a", "b", F.explode("rest").alias("c"), "customers")
+    )
+    if pairs.count() > MAX_BROADCAST_PAIRS:
+        return triples
+    return triples.join(F.broadcast(pairs.select("a", "b").toDF("b", "c")), ["b", "c"], "semi")
 
 
 def _describe(sets: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
@@ -53,7 +70,8 @@ def frequent_destination_sets(
 
     At most ``one_in`` times the mean basket size of destinations can be frequent. That bounds the
     size of every basket and the work on it, however many tickets its customer has. Equal baskets
-    are counted once, and sets are summed as they are formed, so only their counts are shuffled.
+    are counted once. Pairs and triples are summed in the task that forms them, so they are shuffled
+    only as counts; in between, each item of a basket is shuffled with the items after it.
     """
     visits = materialize(
         sales.where(has_status(APPROVED) & present(*CUSTOMER, "destination"))
@@ -78,13 +96,7 @@ def frequent_destination_sets(
         .agg(F.count("*").alias("customers")),
         "baskets",
     )
-    doubles = distinct_baskets.transform(_extend, "a").transform(_extend, "b")
-    pairs = materialize(frequent(doubles, "a", "b"), "pairs")
-    triples = (
-        doubles.transform(_only_frequent, pairs, "a", "b")
-        .withColumn("c", F.explode("rest"))
-        .transform(_only_frequent, pairs, "a", "c")
-        .transform(_only_frequent, pairs, "b", "c")
-        .transform(frequent, "a", "b", "c")
-    )
+    singles = _extend(distinct_baskets, "a")
+    pairs = materialize(frequent(singles.withColumn("b", F.explode("rest")), "a", "b"), "pairs")
+    triples = frequent(_candidate_triples(singles.where(F.size("rest") > 1), pairs), "a", "b", "c")
     return _describe(triples.unionByName(pairs, allowMissingColumns=True), items, baskets)

@@ -13,6 +13,7 @@ from fareledger.incremental.tables import AppendTable, CounterTable, MergeTable
 from fareledger.operators.bookings import status_counts
 from fareledger.operators.cleaning import customer_accounts, with_age_band
 from fareledger.operators.joins import matching
+from fareledger.operators.skew import spread_join
 from fareledger.schema import BOOKING, CUSTOMER, SALES_FEED, columns
 from fareledger.session import settings
 from fareledger.sources.scratch import materialized
@@ -62,7 +63,7 @@ class HourlyAgeBandSales(StreamJob):
 
     def _store(self, version: int, deliveries: DataFrame) -> None:
         records = self.records.admit(version, deliveries)
-        bands = self.bands.lookup(records.select(*CUSTOMER).distinct())
+        bands = self.bands.lookup(records.select(*CUSTOMER))
         # Counting before the join leaves a busy account one row per hour.
         added = (
             records.groupBy(*CUSTOMER, hour_start("recorded_at").alias("hour_start"))
@@ -78,7 +79,8 @@ class QuickCancellations(StreamJob):
     """Alerts once on each approval and cancellation of a booking that lie close together.
 
     Whichever of the two arrives last raises the alert. Events meet only within the same or the next
-    time slot, so a booking with a long history is never paired with itself in full.
+    time slot, so a booking with a long history is never paired with itself in full. The pairs of a
+    crowded slot are shared among tasks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=1)):
@@ -120,7 +122,7 @@ class QuickCancellations(StreamJob):
             .withColumn("slot", self._slot(canceled_at))
         )
         return (
-            approvals.join(cancellations, [*BOOKING, "slot"])
+            spread_join(approvals, cancellations, [*BOOKING, "slot"], approved_at)
             .where(canceled_at.between(approved_at, deadline))
             .withColumn("seconds_between", seconds_between(approved_at, canceled_at))
         )

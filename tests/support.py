@@ -1,12 +1,17 @@
 """Building small tables and comparing results."""
 
+import json
 from collections import Counter, namedtuple
+from contextlib import contextmanager
 from datetime import date, datetime
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fareledger import schema
@@ -96,3 +101,36 @@ def assert_matches_sql(rows, folder, sql):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows):
+    """The largest fraction of the rows that one task produces."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def task_totals(spark):
+    """Count the ``rows_read`` from files and the ``rows_shuffled`` in a block, by the event log."""
+    context, totals = spark.sparkContext, Counter()
+    with TemporaryDirectory() as folder:
+        plain = {"spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false"}
+        jvm, core = context._jvm, context._jsc.sc()
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(Path(folder).as_uri()),
+            context.getConf().setAll(plain.items())._jconf,
+        )
+        logger.start()
+        core.addSparkListener(logger)
+        try:
+            yield totals
+        finally:
+            core.listenerBus().waitUntilEmpty()
+            core.removeSparkListener(logger)
+            logger.stop()
+        for line in Path(folder, "events").read_text().splitlines():
+            if task := json.loads(line).get("Task Metrics"):
+                totals["rows_read"] += task["Input Metrics"]["Records Read"]
+                totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -3,11 +3,12 @@
 from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
+from math import comb
 
 import pytest
 
 from fareledger.operators import baskets, cancellations, retention, rhythm, trends, value
-from tests.support import CANCELED, PENDING, bag, sale, sales_frame, tuples
+from tests.support import CANCELED, PENDING, bag, largest_task_share, physical_plan, sale, sales_frame, tuples
 
 YEAR_END = date(2024, 12, 31)
 
@@ -89,3 +90,17 @@ def test_a_huge_basket_counts_like_any_other(spark):
     expected = [(*pair, None, 2) for pair in combinations(places[:4], 2)]
     expected += [(*triple, 2) for triple in combinations(places[:4], 3)]
     assert bag(found.drop("support", "lift")) == Counter(expected)
+
+
+@pytest.mark.parametrize("max_broadcast_pairs", [0, baskets.MAX_BROADCAST_PAIRS])
+def test_triples_of_a_huge_basket_are_spread_and_counted_where_they_are_made(
+    spark, split_keys, monkeypatch, max_broadcast_pairs
+):
+    places, made, make = [f"place {n:02d}" for n in range(60)], [], baskets._candidate_triples
+    monkeypatch.setattr(baskets, "MAX_BROADCAST_PAIRS", max_broadcast_pairs)
+    monkeypatch.setattr(baskets, "_candidate_triples", lambda *a: made.append(make(*a)) or made[0])
+    tickets = [sale(1, customer, "A", None, to=place) for customer in (0, 1) for place in places]
+    found = baskets.frequent_destination_sets(sales_frame(spark, tickets), min_customers=2)
+    assert found.where("destination_c IS NOT NULL AND customers = 2").count() == comb(60, 3)
+    assert largest_task_share(made[0]) < 0.5
+    assert physical_plan(made[0]).partition("Exchange")[0].count("Generate") == 2

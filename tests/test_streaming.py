@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from fareledger import schema
 from fareledger.plans import feeds
+from fareledger.session import settings
 from fareledger.sources import tables
 from fareledger.sources.csv import SALES_CSV
 from fareledger.sources.landing import read_lines
@@ -25,6 +26,7 @@ from tests.support import (
     delivery,
     feed_frame,
     frame,
+    largest_task_share,
     sale,
     sales_frame,
     tuples,
@@ -169,6 +171,15 @@ def test_an_alert_waits_for_a_late_approval_and_includes_both_ends(spark, run_wi
     assert sorted(tuples(job.result().select("seconds_between"))) == [(0,), (1800,), (3600,)]
 
 
+def test_the_pairs_of_a_crowded_booking_hour_are_shared_among_tasks(spark, tmp_path):
+    moments = [f"2025-01-06T10:{second // 60:02}:{second % 60:02}" for second in range(1_500)]
+    events = feed_frame(spark, [delivery(0, at, row) for at in moments for row in (TICKET, REFUND)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = QuickCancellations(spark, str(tmp_path))._pairs(events, events)
+        assert pairs.count() == 1_500 * 1_501 // 2
+        assert largest_task_share(pairs) < 0.25
+
+
 def test_a_delivery_at_the_close_is_diverted_and_leaves_the_figures(spark, run_with_a_stop):
     late = delivery(2, "2025-01-06T00:00", REFUND, "2025-01-07T06:00")
     job = run_with_a_stop(
