@@ -4,6 +4,7 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 makes one subfolder of its own there, and only that subfolder is removed when it ends.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(files.folder_until_exit(spark, f"file://{tempfile.gettempdir()}"))
+    own = tempfile.TemporaryDirectory(prefix="fareledger-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -73,16 +73,15 @@ def test_a_code_shared_by_many_accounts_links_them_and_their_contacts(spark, spl
     assert bag(groups.drop("customer_id")) == {(3, 51): 51, (1, 1): 1}
 
 
-def test_distributed_page_rank_spreads_a_hub(spark, split_keys):
+def test_page_rank_spreads_a_hub(spark, split_keys):
     edges = [(0, leaf, leaf) for leaf in range(1, 20)] + [(1, 0, 1)]
-    scores = graphs.page_rank(frame(spark, WEIGHTED_EDGES, edges), 0.2, 1e-5, max_in_memory_bytes=0)
+    scores = graphs.page_rank(frame(spark, WEIGHTED_EDGES, edges), 0.2, 1e-5)
     assert dict(tuples(scores)) == pytest.approx(stationary(edges, 0.2), abs=1e-5)
 
 
-@pytest.mark.parametrize("max_in_memory_bytes", [0, graphs.MAX_IN_MEMORY_BYTES])
-def test_both_page_rank_methods_handle_weights_and_dead_ends(spark, max_in_memory_bytes):
+def test_page_rank_handles_weights_and_dead_ends(spark):
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 1), (2, 1, 1), (4, 1, 2)]
-    scores = graphs.page_rank(frame(spark, WEIGHTED_EDGES, edges), 0.5, 1e-6, max_in_memory_bytes)
+    scores = graphs.page_rank(frame(spark, WEIGHTED_EDGES, edges), 0.5, 1e-6)
     assert dict(tuples(scores)) == pytest.approx(stationary(edges, 0.5), abs=1e-6)
 
 

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fareledger.sources import files, scratch
 
@@ -42,3 +43,12 @@ def test_a_temporary_folder_leaves_its_parent_as_it_was(spark, tmp_path):
     with files.temporary_folder(spark, str(tmp_path)) as folder:
         files.touch(spark, f"{folder}/gone")
     assert [path.name for path in tmp_path.iterdir()] == ["keep"]
+
+
+def test_each_iteration_replaces_the_last_and_is_measured_as_it_is_written(spark):
+    iterations = scratch.Iterations(spark)
+    first = iterations.store(spark.range(3))
+    written = first.inputFiles()[0]
+    second, figures = iterations.store_measured(first.where("id > 0"), total=F.sum("id"))
+    assert (second.count(), figures) == (2, {"total": 3})
+    assert not files.glob(spark, written)
