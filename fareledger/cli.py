@@ -1,4 +1,4 @@
-"""The command line: load the warehouse, check landed files, follow a feed, or run a query."""
+"""The command line: load, change and report from the warehouse, check files, or run a query."""
 
 import argparse
 import inspect
@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fareledger.functions.tickets import APPROVED, CANCELED
+from fareledger.incremental.live import LiveWarehouse
 from fareledger.operators.reporting import FIRST_REPORT_YEAR, class_totals
 from fareledger.plans import (
     audits,
@@ -20,10 +21,11 @@ from fareledger.plans import (
     predictions,
     reports,
 )
-from fareledger.schema import CUSTOMERS, SALES, SALES_FEED
+from fareledger.schema import CUSTOMER_FEED, CUSTOMERS, SALES, SALES_FEED
 from fareledger.session import build_session
 from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV
 from fareledger.sources.landing import read_lines
+from fareledger.sources.warehouse import Warehouse
 from fareledger.streaming.ingest import ResendFilter, SalesCsvIngest
 from fareledger.streaming.ledger import ClassChangeNotices, LiveFact, LiveTotals
 from fareledger.streaming.monitors import DailyClose, HourlyAgeBandSales, QuickCancellations
@@ -73,13 +75,35 @@ def _load(args: argparse.Namespace) -> None:
         args.first_year,
         location=args.location,
         file_format=args.format,
-        line_ending=args.line_ending,
         approved_status=args.approved_status,
         canceled_status=args.canceled_status,
     )
     _deliver(result.report, args.output)
 
 
+def _report(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    report = feeds.stored_report(spark, args.database, args.first_year, args.location, args.format)
+    _deliver(report, args.output)
+
+
+def _live_warehouse(args: argparse.Namespace) -> LiveWarehouse:
+    spark = build_session(args.master)
+    return LiveWarehouse(Warehouse(spark, args.database, args.location, args.format))
+
+
+def _apply(args: argparse.Namespace) -> None:
+    if args.sales and not args.loaded_sales:
+        raise SystemExit("--sales needs --loaded-sales.")
+    live = _live_warehouse(args)
+    spark = live.warehouse.spark
+    for path in args.sales:
+        loaded = spark.read.schema(SALES).parquet(args.loaded_sales)
+        live.apply_sales(loaded, spark.read.schema(SALES_FEED).parquet(path))
+    for path in args.customers:
+        live.apply_customers(spark.read.schema(CUSTOMER_FEED).parquet(path))
+
+
 def _check(args: argparse.Namespace) -> None:
     findings = loading.check_landing(
         build_session(args.master),
@@ -162,16 +186,26 @@ def _parser() -> argparse.ArgumentParser:
         help="the files have Windows line endings",
     )
 
-    load = command("load", _load, "replace the warehouse tables from CSV files", output, text)
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--database", required=True)
+    target.add_argument("--location", help="folder of the database, unless the catalog knows it")
+    target.add_argument("--format", choices=("parquet", "orc"), default="parquet")
+
+    load = command("load", _load, "replace the warehouse tables from CSV files", output, target)
     load.add_argument("sales", help="sales CSV file or folder")
     load.add_argument("customers", help="customer CSV file or folder")
-    load.add_argument("--database", required=True)
-    load.add_argument("--location", help="folder of the database, if it has to be created")
-    load.add_argument("--format", choices=("parquet", "orc"), default="parquet")
     load.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
     load.add_argument("--approved-status", default=APPROVED)
     load.add_argument("--canceled-status", default=CANCELED)
 
+    apply = command("apply", _apply, "merge feed batches into the warehouse tables", target)
+    apply.add_argument("--sales", nargs="+", default=[], help="Parquet batches of the sales feed")
+    apply.add_argument("--loaded-sales", help="Parquet sales of the last load, read the first time")
+    apply.add_argument("--customers", nargs="+", default=[], help="Parquet customer batches")
+
+    report = command("report", _report, "report from the stored warehouse tables", output, target)
+    report.add_argument("--first-year", type=int, default=FIRST_REPORT_YEAR)
+
     check = command("check", _check, "audit landed CSV files and quarantine faulty lines", text)
     check.add_argument("dataset", choices=_LAYOUTS)
     check.add_argument("path", help="CSV file or folder")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from fareledger.incremental.records import SalesTable
+from fareledger.incremental.records import LoadedFiles, SalesTable
 from fareledger.incremental.tables import MergeTable
 from fareledger.operators import standings
 from fareledger.operators.classification import purchase_rows, with_purchase_class
@@ -43,27 +43,27 @@ class FactTable(MergeTable):
         """The rows as ``purchase_fact`` gives them."""
         return self.read(version).select(*PURCHASE_FACT.names)
 
-    def follow(self, sales: SalesTable) -> None:
+    def follow(self, sales: SalesTable | LoadedFiles) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
         if not self.standings.exists:
-            self.start_from(with_purchase_class(purchase_rows(sales.read(0))))
+            self.start_from(with_purchase_class(purchase_rows(sales.bookings.start())))
             self.standings.start_from(standings.summarise(self.read(0)))
         for version in range(self.version + 1, sales.version + 1):
-            with sales.touched_bookings(version) as (before, after):
+            with sales.bookings.touched_in(version) as (before, after):
                 self._exchange_bookings(version, ticket_tallies(before), ticket_tallies(after))
 
     def add_tickets(self, version: int, tickets: DataFrame) -> None:
         """Count further ticket rows, of any date, unless this version is stored already."""
         if version <= self.version:
             return
-        so_far = self.lookup(tickets.select(*BOOKING).distinct()).select(*TALLY_COLUMNS)
+        so_far = self.lookup(tickets.select(*BOOKING)).select(*TALLY_COLUMNS)
         with materialized(so_far) as before:
             self._exchange_bookings(version, before, before.unionByName(ticket_tallies(tickets)))
 
     def reclassified_in(self, version: int) -> DataFrame:
         """The rows that a version gave another class, with ``old_class`` and ``new_class``."""
         new = self.written_in(version).select(*PURCHASE, F.col("purchase_class").alias("new_class"))
-        old = self.lookup(new.select(*BOOKING).distinct(), version - 1).select(
+        old = self.lookup(new.select(*BOOKING), version - 1).select(
             *PURCHASE, F.col("purchase_class").alias("old_class")
         )
         both = null_safe_join(old, new, PURCHASE, "inner")
@@ -71,7 +71,7 @@ class FactTable(MergeTable):
 
     def _exchange_bookings(self, version: int, before: DataFrame, after: DataFrame) -> None:
         """Store a version, given all old and all new tallies of the bookings that change in it."""
-        customers = before.unionByName(after).select(*CUSTOMER).distinct()
+        customers = before.unionByName(after).select(*CUSTOMER)
         outdated = before.select(*BOOKING).distinct()
         stored = self.standings.lookup(customers, version - 1)
         with materialized(standings.adjust(stored, before, after)) as adjusted:
@@ -82,5 +82,4 @@ class FactTable(MergeTable):
                 tallies = after.unionByName(others)
                 busy = find_busy_customers(tallies)
                 rows = standings.classify(tallies, self.standings.written_in(version), busy)
-                cleared = outdated.withColumn("is_removed", F.lit(True))
-                self.merge(version, rows.unionByName(cleared, allowMissingColumns=True))
+                self.replace(version, outdated, rows)

@@ -5,12 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from fareledger import schema
+from fareledger.functions.tickets import present
 from fareledger.incremental.tables import MergeTable
-from fareledger.operators.changes import RECENCY, latest_deliveries, replace_records
+from fareledger.operators.changes import RECENCY, latest_deliveries
 from fareledger.operators.cleaning import customer_dim
+from fareledger.operators.joins import join_known
 from fareledger.sources.scratch import materialized
 
 
@@ -34,7 +36,7 @@ class RecordTable(MergeTable):
         self.set_aside.merge(self.set_aside.version + 1, deliveries.where(F.isnull(self.key)))
         # Starting rows lose to any delivery, and their all-null stamps let the scan skip them.
         stored = (
-            self.lookup(deliveries.select(self.key).distinct())
+            self.lookup(deliveries.where(present(self.key)).select(self.key))
             .where(F.isnotnull("delivery_id"))
             .select(F.col(self.key).alias("stored_key"), F.struct(*RECENCY).alias("stored_stamp"))
         )
@@ -48,27 +50,61 @@ class RecordTable(MergeTable):
     def _to_records(self, deliveries: DataFrame) -> DataFrame:
         return deliveries
 
+    def _with_last_change(self, rows: DataFrame, last_changes: DataFrame) -> DataFrame:
+        return join_known(rows, last_changes, self.key)
 
-class SalesTable(RecordTable):
-    """Sale records exactly as delivered."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "sale_id", schema.SALES, schema.SALES_FEED)
+class BookingTickets(MergeTable):
+    """The tickets of another table once more, arranged by booking instead of by its own key."""
+
+    def __init__(self, source: MergeTable, path: str, ticket: StructType):
+        super().__init__(source.spark, path, ticket, schema.BOOKING)
+        self.source = source
+
+    def start(self) -> DataFrame:
+        """Store the source's starting tickets unless that is done, and return them."""
+        self.start_from(self.source.read(0))
+        return self.read(0)
 
     @contextmanager
-    def touched_bookings(self, version: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """All tickets of the bookings that a version changed, before it and after it.
+    def touched_in(self, version: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """All tickets of the bookings that a version of the source changed, before and after it.
 
-        A correction that moves a ticket touches the booking it leaves and the one it joins.
+        A correction that moves a ticket touches the booking it leaves and the one it joins. After
+        ``start``, ask for the versions in their order: that is what keeps this table up to date.
         """
-        arrived = self.written_in(version)
-        replaced = self.lookup(arrived.select(self.key), version - 1)
-        bookings = arrived.unionByName(replaced).select(*schema.BOOKING).distinct()
+        changed = self.source.keys_changed_in(version)
+        arrived = self.source.written_in(version).select(*self.schema.names)
+        replaced = self.source.lookup(changed, version - 1).select(*self.schema.names)
         with (
-            materialized(bookings) as touched,
-            materialized(self.lookup(touched, version - 1).select(*schema.SALES.names)) as before,
+            materialized(arrived.union(replaced).select(*self.keys).distinct()) as touched,
+            materialized(self.lookup(touched, version - 1)) as before,
         ):
-            yield before, replace_records(before, arrived, self.key)
+            kept = join_known(before, changed, *self.source.keys, "anti")
+            self.replace(version, touched, kept.unionByName(arrived))
+            yield before, self.written_in(version)
+
+
+class SalesTable(RecordTable):
+    """Sale records exactly as delivered."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "sale_id", schema.SALES, schema.SALES_FEED)
+        self.bookings = BookingTickets(self, f"{path}/bookings", schema.SALES)
+
+
+class LoadedFiles(MergeTable):
+    """Sale records with the file that each came from, so that a file can be taken back."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        ticket = schema.columns(*schema.SALES, file_name=StringType())
+        super().__init__(spark, path, ticket, ["file_name"])
+        self.bookings = BookingTickets(self, f"{path}/bookings", ticket)
+
+    def withdraw(self, file_name: str) -> None:
+        """Remove all rows of a file as the next version; equal rows of other files stay."""
+        name = self.spark.range(1).select(F.lit(file_name).alias("file_name"))
+        self.merge(self.version + 1, name.withColumn("is_removed", F.lit(True)))
 
 
 class CustomerTable(RecordTable):

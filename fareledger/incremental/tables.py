@@ -4,6 +4,9 @@ A table is a *base* plus numbered *increments*, reconciled by a query when it is
 touch ids all over a table, so rewriting the affected files would mean rewriting nearly all of them
 for every batch. Once the increments are many and large enough, they are folded into a new base.
 
+Tables with keys are sorted by a hash *bucket* of each key column and written in small row groups. A
+lookup filters on the buckets of its keys, so Parquet skips the groups that hold none of them.
+
 Writing a version twice has no effect, and any earlier version can still be read. A job that derives
 version n of its tables from version n - 1 can therefore stop anywhere and simply be run again.
 """
@@ -12,11 +15,12 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
 from fareledger.operators.joins import matching, null_safe_join
+from fareledger.operators.skew import Step, find_hot_keys, salted_join
 from fareledger.schema import columns
 from fareledger.sources import files
 from fareledger.sources.versions import VersionedFolder
@@ -26,6 +30,21 @@ COMPACT_FROM_SHARE_OF_BASE = 0.1
 # Every read opens all increments, so even tiny ones must not pile up for ever.
 MAX_INCREMENTS = 256
 
+ROWS_PER_GROUP = 8_192
+# These bound what a lookup collects per key column, and what it broadcasts.
+BUCKETS = 2**14
+SIEVE_SLOTS = 2**23
+
+
+def _hashed(keys: Sequence[str], slots: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
+
+
+def _parquet(folders: Sequence[str]) -> str:
+    """SQL for the files in some subfolders of one folder."""
+    parent, names = folders[0].rpartition("/")[0], (path.rpartition("/")[2] for path in folders)
+    return f"parquet.`{parent.replace('`', '``')}/{{{','.join(names)}}}`"
+
 
 class AppendTable:
     """A table that only gains rows. Version 0 is its starting contents, empty unless given."""
@@ -50,11 +69,11 @@ class AppendTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the starting contents, unless the table exists."""
         if not self.exists:
-            self._bases.write(0, rows.to(self.schema))
+            self._write(self._bases, 0, rows.to(self.schema))
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Store the increment that leads to a version."""
-        self._increments.write(version, rows.to(self._increment_schema))
+        self._write(self._increments, version, rows.to(self._increment_schema))
         if self._is_due_for_compaction():
             self.compact()
 
@@ -69,7 +88,7 @@ class AppendTable:
 
     def compact(self) -> None:
         """Fold the increments into a new base, so that reading need not reconcile them."""
-        self._bases.write(self.version, self.read())
+        self._write(self._bases, self.version, self.read())
 
     def obsolete_folders(self, keep_from: int) -> list[str]:
         """The folders that no version from ``keep_from`` on needs; ask while no job runs."""
@@ -78,6 +97,9 @@ class AppendTable:
         later = [path for s in stores for n, path in s.committed().items() if n >= keep_from]
         return [path for s in stores for path in s.folders_except([*base, *increments, *later])]
 
+    def _write(self, store: VersionedFolder, version: int, rows: DataFrame) -> None:
+        store.write(version, rows)
+
     def _folders(self, version: int | None) -> tuple[list[str], list[str]]:
         """The base, if there is one, and the later increments that make up a version."""
         limit = float("inf") if version is None else version
@@ -111,39 +133,98 @@ class MergeTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)
         self._increment_schema = columns(*schema, version=LongType(), is_removed=BooleanType())
+        buckets = {f"{key}_bucket": IntegerType() for key in keys}
+        self._stored_schema = columns(*self._increment_schema, **buckets)
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Store the changed keys' new rows. A row with a true ``is_removed`` clears its key."""
         self.append(version, changes.withColumn("version", F.lit(version)))
 
+    def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
+        """``merge`` some rows, and clear those of ``keys`` that have none among them."""
+        cleared = keys.withColumn("is_removed", F.lit(True))
+        self.merge(version, rows.unionByName(cleared, allowMissingColumns=True))
+
     def read(self, version: int | None = None) -> DataFrame:
-        return self._reconcile(version)
+        return self._reconcile(version, lambda rows: rows)
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows that equal a row of ``wanted`` in its columns. Only those are reconciled."""
-        return self._reconcile(version, wanted)
+        """The rows that equal a row of ``wanted`` in its columns.
+
+        Key columns prune the scan, and a sieve of bounded size drops nearly all other rows before
+        any shuffle. Where only a part of the key is given, it must not be null.
+        """
+        names = wanted.columns
+        wanted = wanted.to(columns(*(self.schema[name] for name in names)))
+        if not set(names) <= set(self.keys):
+            return matching(self.read(version), wanted, names)
+        buckets = wanted.agg(*(F.collect_set(_hashed([name], BUCKETS)) for name in names)).first()
+        in_buckets = " AND ".join(
+            f"{name}_bucket IN ({','.join(map(str, [-1, *numbers]))})"
+            for name, numbers in zip(names, buckets, strict=True)
+        )
+        slot = _hashed(names, SIEVE_SLOTS)
+        sieve = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
+        likely = self._reconcile(
+            version,
+            lambda rows: rows.where(in_buckets).join(sieve, slot == F.col("wanted_slot"), "semi"),
+        )
+        if set(names) == set(self.keys):
+            return matching(likely, wanted.distinct(), names)
+        return salted_join(likely, wanted.distinct(), find_hot_keys(likely, names), "semi")
 
     def written_in(self, version: int) -> DataFrame:
-        folder = self._increments.committed()[version]
-        return self._surviving(self._scan([folder], self._increment_schema))
+        return self._surviving(self._increment(version))
 
-    def _reconcile(self, version: int | None, wanted: DataFrame | None = None) -> DataFrame:
-        """The wanted rows whose key has no later change. Rows of a base have a null version."""
+    def keys_changed_in(self, version: int) -> DataFrame:
+        """The keys that a version replaced or cleared, once for each row that it wrote."""
+        return self._increment(version).select(*self.keys)
+
+    def as_sql(self, names: Sequence[str]) -> str:
+        """A query for some columns of the latest version, which must have a base, for a view."""
+        base, increments = self._folders(None)
+        selected, keys = ", ".join(names), ", ".join(self.keys)
+        if not increments:
+            return f"SELECT {selected} FROM {_parquet(base)}"
+        same_key = " AND ".join(f"stored.{key} <=> latest.{key}" for key in self.keys)
+        return f"""
+            WITH changes AS (SELECT * FROM {_parquet(increments)}),
+                 latest AS (SELECT {keys}, max(version) AS version FROM changes GROUP BY {keys})
+            SELECT {selected} FROM {_parquet(base)} stored ANTI JOIN latest ON {same_key}
+            UNION ALL
+            SELECT {selected}
+            FROM changes stored SEMI JOIN latest ON {same_key} AND stored.version = latest.version
+            WHERE is_removed IS NOT TRUE
+        """
+
+    def _write(self, store: VersionedFolder, version: int, rows: DataFrame) -> None:
+        buckets = {f"{key}_bucket": _hashed([key], BUCKETS) for key in self.keys}
+        rows = rows.withColumns(buckets)
+        if store is self._bases:
+            # Unlike a plain repartition, this divides the bucket of a hot key among tasks.
+            rows = rows.hint("rebalance", next(iter(buckets)))
+        options = {"parquet.block.row.count.limit": ROWS_PER_GROUP}
+        store.write(version, rows.sortWithinPartitions(*buckets), **options)
+
+    def _increment(self, version: int) -> DataFrame:
+        return self._scan([self._increments.committed()[version]], self._increment_schema)
+
+    def _reconcile(self, version: int | None, of_some_keys: Step) -> DataFrame:
+        """The rows whose key has no later change. Rows of a base have a null version."""
         base, increments = self._folders(version)
         layers = [*base, *increments]
-        rows = self._scan(layers, self._increment_schema)
-        changes = self._scan(layers[1:], self._increment_schema)
-        if wanted is not None:
-            rows = matching(rows, wanted, wanted.columns)
-            if set(wanted.columns) <= set(self.keys):
-                changes = matching(changes, wanted, wanted.columns)
+        rows = of_some_keys(self._scan(layers, self._stored_schema))
         if len(layers) > 1:
+            changes = of_some_keys(self._scan(layers[1:], self._stored_schema))
             last_changes = changes.groupBy(*self.keys).agg(F.max("version").alias("last_change"))
-            rows = null_safe_join(rows, last_changes, self.keys).where(
+            rows = self._with_last_change(rows, last_changes).where(
                 F.isnull("last_change") | (F.col("version") == F.col("last_change"))
             )
         return self._surviving(rows)
 
+    def _with_last_change(self, rows: DataFrame, last_changes: DataFrame) -> DataFrame:
+        return null_safe_join(rows, last_changes, self.keys)
+
     def _surviving(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("is_removed").eqNullSafe(True)).select(*self.schema.names)
 

@@ -25,9 +25,9 @@ class TotalsTable(CounterTable):
     def follow(self, sales: SalesTable) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
         if not self.exists:
-            self.start_from(customer_totals(sales.read(0)))
+            self.start_from(customer_totals(sales.bookings.start()))
         negated = {name: -F.col(name) for name in ("total_bookings", "total_purchases")}
         for version in range(self.version + 1, sales.version + 1):
-            with sales.touched_bookings(version) as (before, after):
+            with sales.bookings.touched_in(version) as (before, after):
                 taken_back = customer_totals(before).withColumns(negated)
                 self.add(version, customer_totals(after).unionByName(taken_back))

@@ -13,7 +13,7 @@ from fareledger.operators import standings
 from fareledger.operators.cleaning import customer_accounts
 from fareledger.operators.groups import WholeGroups, per_group
 from fareledger.operators.history import find_busy_customers
-from fareledger.operators.joins import matching, not_matching
+from fareledger.operators.joins import join_known, matching, not_matching
 from fareledger.operators.legs import ticket_tallies
 from fareledger.operators.skew import salted_join
 from fareledger.schema import BOOKING, CUSTOMER, PURCHASE
@@ -35,7 +35,8 @@ def latest_deliveries(feed: DataFrame, key: str) -> DataFrame:
 
 def replace_records(stored: DataFrame, current: DataFrame, key: str) -> DataFrame:
     """Let each current record replace all stored rows of its id, or add it if there are none."""
-    return not_matching(stored, current, [key]).unionByName(current.select(*stored.columns))
+    kept = join_known(stored, current.select(key), key, "anti")
+    return kept.unionByName(current.select(*stored.columns))
 
 
 def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -121,3 +122,25 @@ def age_band_history(customers: DataFrame, feed: DataFrame) -> DataFrame:
     return per_group(states, find_busy_customers(feed), periods).select(
         *CUSTOMER, F.col("version_no").cast("int"), "age_band", "valid_from", "valid_to"
     )
+
+
+def with_band_at_purchase(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add the age band in force at the end of each sale's day, its version, and the current band.
+
+    ``periods`` are those of ``age_band_history``. Only the last of each day can be in force at a
+    day's end, so the calendar bounds the list that a customer's sales look through.
+    """
+    timelines = (
+        periods.groupBy(*CUSTOMER, F.col("valid_from").cast("date").alias("since"))
+        .agg(F.max(F.struct("version_no", "age_band")).alias("last"))
+        .groupBy(*CUSTOMER)
+        .agg(F.sort_array(F.collect_list(F.struct("last.*", "since")), False).alias("timeline"))
+    )
+    day = F.col("purchase_date")
+    begun = F.filter("timeline", lambda period: F.coalesce(period["since"], day) <= day)
+    return salted_join(sales, timelines, find_busy_customers(sales)).select(
+        *sales.columns,
+        F.get(begun, 0)["age_band"].alias("band_at_purchase"),
+        F.get(begun, 0)["version_no"].alias("version_no"),
+        F.get("timeline", 0)["age_band"].alias("current_band"),
+    )

@@ -27,3 +27,9 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
 def not_matching(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``."""
     return null_safe_join(rows, unwanted.select(*keys), keys, "left_anti")
+
+
+def join_known(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or anti join on one key, which rows without that key bypass however many they are."""
+    joined = rows.where(F.isnotnull(key)).join(other, key, how)
+    return rows.where(F.isnull(key)).unionByName(joined, allowMissingColumns=True)

@@ -7,17 +7,30 @@ is stopped after every wave and resumed from its saved progress.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampNTZType
 
 from fareledger import schema
 from fareledger.incremental.fact import FactTable
-from fareledger.incremental.records import CustomerTable, SalesTable
+from fareledger.incremental.live import LiveWarehouse
+from fareledger.incremental.records import SalesTable
 from fareledger.operators import changes
+from fareledger.operators.classification import purchase_fact
 from fareledger.operators.cleaning import customer_dim
+from fareledger.operators.csv_quality import faulty_lines
+from fareledger.operators.reporting import FIRST_REPORT_YEAR, purchase_report
 from fareledger.sources import tables
+from fareledger.sources.csv import SALES_CSV, parse_lines
 from fareledger.sources.landing import land_files, read_lines
-from fareledger.sources.scratch import scratch_path
-from fareledger.sources.warehouse import Table, scratch_warehouse
+from fareledger.sources.scratch import materialized, scratch_path
+from fareledger.sources.warehouse import (
+    CUSTOMER_TABLE,
+    FACT_TABLE,
+    Table,
+    Warehouse,
+    named_or_scratch,
+    scratch_warehouse,
+)
 from fareledger.streaming.ingest import ResendFilter, SalesCsvIngest
 from fareledger.streaming.job import StreamJob
 from fareledger.streaming.ledger import ClassChangeNotices, LiveFact, LiveTotals
@@ -45,13 +58,61 @@ def upsert_sales_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.read().drop("recorded_at")
 
 
-def upsert_customer_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored customer table after merging signups and profile edits."""
-    customers = CustomerTable(spark, scratch_path(spark, "customers"))
-    customers.start_from(customer_dim(tables.customers(spark, sf_dir)))
+def upsert_customer_dim(spark: SparkSession, sf_dir: str, database: str | None = None) -> DataFrame:
+    """The published customer table after merging signups and profile edits."""
+    warehouse = named_or_scratch(spark, database)
+    warehouse.publish(CUSTOMER_TABLE, customer_dim(tables.customers(spark, sf_dir)))
+    live = LiveWarehouse(warehouse)
+    for batch in waves_by_arrival(tables.customer_feed(spark, sf_dir)):
+        live.apply_customers(batch)
+    return warehouse.read(CUSTOMER_TABLE)
+
+
+def stored_report(
+    spark: SparkSession,
+    database: str,
+    first_year: int = FIRST_REPORT_YEAR,
+    location: str | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """The main report from a warehouse's two tables as they stand, without reading any sale."""
+    warehouse = Warehouse(spark, database, location, file_format)
+    LiveWarehouse(warehouse).register()
+    return purchase_report(warehouse.read(FACT_TABLE), warehouse.read(CUSTOMER_TABLE), first_year)
+
+
+def warehouse_refresh_and_report(
+    spark: SparkSession,
+    sf_dir: str,
+    database: str | None = None,
+    first_year: int = FIRST_REPORT_YEAR,
+) -> DataFrame:
+    """Publish both tables, apply both feeds to them in batches, and report without reloading."""
+    warehouse, sales = named_or_scratch(spark, database), tables.sales(spark, sf_dir)
+    warehouse.publish(FACT_TABLE, purchase_fact(sales))
+    warehouse.publish(CUSTOMER_TABLE, customer_dim(tables.customers(spark, sf_dir)))
+    live = LiveWarehouse(warehouse)
+    for batch in waves_by_arrival(tables.sales_feed(spark, sf_dir)):
+        live.apply_sales(sales, batch)
     for batch in waves_by_arrival(tables.customer_feed(spark, sf_dir)):
-        customers.apply(batch)
-    return customers.read().select(*schema.CUSTOMER_DIM.names)
+        live.apply_customers(batch)
+    return stored_report(spark, warehouse.database, first_year)
+
+
+def withdraw_loaded_file(
+    spark: SparkSession, sf_dir: str, file_name: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The fact table after loading all sales files and taking one back, by default the faultiest."""
+    lines, warehouse = tables.sales_lines(spark, sf_dir), named_or_scratch(spark, database)
+    if file_name is None:
+        faults = faulty_lines(lines, SALES_CSV).groupBy("file_name").count()
+        worst = faults.orderBy(F.desc("count"), "file_name").first()
+        file_name = worst and worst.file_name
+    with materialized(parse_lines(lines, SALES_CSV, "file_name")) as sales:
+        warehouse.publish(FACT_TABLE, purchase_fact(sales))
+        if file_name is not None:
+            LiveWarehouse(warehouse).withdraw_file(sales, file_name)
+    return warehouse.read(FACT_TABLE)
 
 
 def refresh_fact(store: str, starting_sales: DataFrame, batches: Iterable[DataFrame]) -> DataFrame:
@@ -84,6 +145,17 @@ def customer_age_band_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scratch_warehouse(spark).publish(AGE_BAND_HISTORY_TABLE, history)
 
 
+def age_band_at_purchase(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sale with the age band its buyer had on record that day, beside the current one."""
+    corrections = changes.latest_deliveries(tables.sales_feed(spark, sf_dir), "sale_id")
+    sales = tables.sales(spark, sf_dir).select("sale_id", "customer_id", "purchase_date")
+    periods = changes.age_band_history(
+        tables.customers(spark, sf_dir), tables.customer_feed(spark, sf_dir)
+    )
+    current = changes.replace_records(sales, corrections, "sale_id")
+    return changes.with_band_at_purchase(current, periods)
+
+
 def purchase_class_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact rows that the feed inserts, deletes, reclassifies or recounts."""
     return changes.fact_changes(tables.sales(spark, sf_dir), tables.sales_feed(spark, sf_dir))

@@ -9,7 +9,8 @@ from fareledger.plans.lifecycle_sql import (
     PURCHASE_FACT,
     PURCHASE_FACT_OF_SALES,
 )
-from fareledger.plans.loading_sql import INGESTED_SALES_BY_FILE
+from fareledger.plans.loading_sql import FAULTY_LINES, INGESTED_SALES_BY_FILE
+from fareledger.plans.reports_sql import REPORT_COLUMNS
 
 MERGED_SALES = """
 SELECT *, NULL::BIGINT AS delivery_id FROM ticket_sales ANTI JOIN ticket_feed USING (sale_id)
@@ -59,6 +60,24 @@ FROM runs
 WINDOW in_time AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
 """
 
+AGE_BAND_AT_PURCHASE = f"""
+WITH periods AS ({AGE_BAND_HISTORY})
+SELECT sale_id, sales.customer_id, purchase_date, past.age_band AS band_at_purchase,
+       past.version_no, latest.age_band AS current_band
+FROM ({MERGED_SALES}) sales
+LEFT JOIN periods past
+  ON past.customer_id = sales.customer_id
+ AND purchase_date >= coalesce(past.valid_from::DATE, '-infinity')
+ AND purchase_date < coalesce(past.valid_to::DATE, 'infinity')
+LEFT JOIN periods latest ON latest.customer_id = sales.customer_id AND latest.valid_to IS NULL
+"""
+
+REFRESHED_REPORT = f"""
+SELECT {REPORT_COLUMNS}
+FROM ({MERGED_PURCHASE_FACT}) LEFT JOIN ({MERGED_CUSTOMER_DIMENSION}) USING (customer_id)
+WHERE year(purchase_date) >= 2024
+"""
+
 PURCHASE_CLASS_CHANGES = f"""
 SELECT {PURCHASE},
        CASE WHEN min(sign) = 1 THEN 'inserted'
@@ -84,6 +103,17 @@ SELECT * REPLACE (coalesce(destination, 'Não Informado') AS destination)
 FROM ({INGESTED_SALES_BY_FILE})
 """
 
+FACT_WITHOUT_FAULTIEST_FILE = f"""
+WITH sales AS MATERIALIZED (
+    SELECT * FROM ({CLEANED_CSV_SALES})
+    WHERE file_name IS DISTINCT FROM (
+        SELECT file_name FROM ({FAULTY_LINES}) WHERE dataset = 'sales'
+        GROUP BY file_name ORDER BY count(*) DESC, file_name LIMIT 1
+    )
+)
+{PURCHASE_FACT_OF_SALES}
+"""
+
 FEED_WITHOUT_RESENDS = "SELECT DISTINCT * EXCLUDE (delivery_id, received_at) FROM ticket_feed"
 
 HOURLY_AGE_BAND_SALES = f"""

@@ -1,21 +1,25 @@
 """The warehouse load, from landed CSV files to the report, and its parts as queries."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from fareledger.functions.tickets import APPROVED, CANCELED
-from fareledger.operators import classification, cleaning, csv_quality, quality, reporting
+from fareledger.operators import classification, cleaning, csv_quality, reporting
 from fareledger.sources import tables
-from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV, CsvLayout, read_csv
+from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV, CsvLayout, read_csv, read_csv_by_header
 from fareledger.sources.landing import land_files, read_numbered_lines, require_landed
-from fareledger.sources.scratch import materialize, scratch_path
+from fareledger.sources.scratch import Workspace, materialize, scratch_path, workspace
 from fareledger.sources.versions import VersionedFolder
-from fareledger.sources.warehouse import CUSTOMER_TABLE, FACT_TABLE, Warehouse, scratch_warehouse
+from fareledger.sources.warehouse import CUSTOMER_TABLE, FACT_TABLE, Warehouse, named_or_scratch
 
 log = logging.getLogger(__name__)
 
+CsvReader = Callable[[SparkSession, str, CsvLayout], DataFrame]
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -25,11 +29,17 @@ class LoadResult:
     profiles: dict[str, list[Row]]
 
 
-def _profile(dataset: str, rows: DataFrame) -> list[Row]:
-    profile = quality.null_profile(rows).collect()
-    for name, data_type, nulls in profile:
-        log.info("%s.%s (%s): %d nulls", dataset, name, data_type, nulls)
-    return profile
+def _store_profiled(dataset: str, rows: DataFrame, work: Workspace) -> tuple[DataFrame, list[Row]]:
+    """The stored rows, and each column's type and null count as taken during the write."""
+    counts = {name: F.count_if(F.isnull(name)) for name in rows.columns}
+    stored, nulls = work.store_measured(rows, **counts)
+    profile = [
+        Row(column_name=name, data_type=data_type, null_count=nulls[name])
+        for name, data_type in rows.dtypes
+    ]
+    for column in profile:
+        log.info("%s.%s (%s): %d nulls", dataset, *column)
+    return stored, profile
 
 
 def load_warehouse(
@@ -41,28 +51,28 @@ def load_warehouse(
     *,
     location: str | None = None,
     file_format: str = "parquet",
-    line_ending: str = "\n",
+    read: CsvReader = read_csv_by_header,
     approved_status: str = APPROVED,
     canceled_status: str = CANCELED,
 ) -> LoadResult:
     """Read both CSV inputs, classify every purchase, replace both tables and report from them.
 
-    Nothing is written unless both inputs have landed. The text is parsed once, into scratch space,
-    and every later pass reads only the columns it needs. Running again, after success or after a
-    stop, leaves the same tables.
+    Files are read by their own headers and line endings; pass ``read=read_csv`` for exports known to
+    have the declared layout. No table changes unless both inputs have landed and all their headers
+    are usable. The text is parsed once, into scratch space, and every later pass reads only the
+    columns it needs. Running again, after success or after a stop, leaves the same tables.
     """
     for path in (sales_path, customers_path):
         require_landed(spark, path)
-    sales = materialize(read_csv(spark, sales_path, SALES_CSV, line_ending), "sales")
-    customers = materialize(
-        read_csv(spark, customers_path, CUSTOMERS_CSV, line_ending), "customers"
-    )
-    profiles = {"sales": _profile("sales", sales), "customers": _profile("customers", customers)}
-
-    sales = cleaning.translate_statuses(sales, approved_status, canceled_status)
-    warehouse = Warehouse(spark, database, location, file_format)
-    fact = warehouse.publish(FACT_TABLE, classification.purchase_fact(sales))
-    dim = warehouse.publish(CUSTOMER_TABLE, cleaning.customer_dim(customers))
+    sales = read(spark, sales_path, SALES_CSV)
+    customers = read(spark, customers_path, CUSTOMERS_CSV)
+    warehouse, profiles = Warehouse(spark, database, location, file_format), {}
+    with workspace(spark) as work:
+        sales, profiles["sales"] = _store_profiled("sales", sales, work)
+        customers, profiles["customers"] = _store_profiled("customers", customers, work)
+        sales = cleaning.translate_statuses(sales, approved_status, canceled_status)
+        fact = warehouse.publish(FACT_TABLE, classification.purchase_fact(sales))
+        dim = warehouse.publish(CUSTOMER_TABLE, cleaning.customer_dim(customers))
     return LoadResult(reporting.purchase_report(fact, dim, first_year), profiles)
 
 
@@ -107,13 +117,15 @@ def _landed(lines: DataFrame) -> str:
     return folder
 
 
-def warehouse_load_from_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_load_from_csv(
+    spark: SparkSession, sf_dir: str, database: str | None = None
+) -> DataFrame:
     """Restore the archived CSV files, run the whole load on them and return its report."""
     sales_path = _landed(tables.sales_lines(spark, sf_dir))
     customers_path = _landed(tables.customer_lines(spark, sf_dir))
-    target = scratch_warehouse(spark)
+    target = named_or_scratch(spark, database)
     return load_warehouse(
-        spark, sales_path, customers_path, target.database, location=target.location
+        spark, sales_path, customers_path, target.database, location=target.location, read=read_csv
     ).report
 
 
@@ -142,19 +154,25 @@ def infer_csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _audit_both(spark, sf_dir, csv_quality.infer_column_types)
 
 
-def csv_faulty_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def csv_faulty_lines(
+    spark: SparkSession, sf_dir: str, quarantine_folder: str | None = None
+) -> DataFrame:
     """Put the lines that would load with lost or shifted values in quarantine, and list them."""
     faulty = _audit_both(spark, sf_dir, csv_quality.faulty_lines)
-    return quarantine(faulty, scratch_path(spark, "quarantine"))
+    return quarantine(faulty, quarantine_folder or scratch_path(spark, "quarantine"))
 
 
-def publish_purchase_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_purchase_fact(
+    spark: SparkSession, sf_dir: str, database: str | None = None
+) -> DataFrame:
     """Classify all sales, replace the fact table and read it back."""
     fact = classification.purchase_fact(tables.sales(spark, sf_dir))
-    return scratch_warehouse(spark).publish(FACT_TABLE, fact)
+    return named_or_scratch(spark, database).publish(FACT_TABLE, fact)
 
 
-def publish_customer_dim(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_customer_dim(
+    spark: SparkSession, sf_dir: str, database: str | None = None
+) -> DataFrame:
     """Clean all customers, replace the customer table and read it back."""
     dim = cleaning.customer_dim(tables.customers(spark, sf_dir))
-    return scratch_warehouse(spark).publish(CUSTOMER_TABLE, dim)
+    return named_or_scratch(spark, database).publish(CUSTOMER_TABLE, dim)

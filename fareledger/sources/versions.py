@@ -33,12 +33,12 @@ class VersionedFolder:
         """The highest complete version, or 0 if there is none."""
         return max(self.committed(), default=0)
 
-    def write(self, version: int, rows: DataFrame) -> str:
+    def write(self, version: int, rows: DataFrame, **options: object) -> str:
         """Store a version, unless it is complete already, and return its folder."""
         if folder := self.committed().get(version):
             return folder
         folder = f"{self._path}/{version:010d}-{uuid4().hex[:8]}"
-        rows.write.format(self._file_format).save(folder)
+        rows.write.format(self._file_format).options(**options).save(folder)
         files.touch(self._spark, f"{folder}/{_MARKER}")
         return folder
 

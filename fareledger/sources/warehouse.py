@@ -46,6 +46,7 @@ class Warehouse:
 
     ``publish`` writes each load to a new folder and only then points the table at it. Readers see
     the old or the new contents, never a mix; a stopped load changes nothing and needs no cleanup.
+    Between loads, ``publish_view`` lets the same name show the load with the changes made since.
     """
 
     def __init__(
@@ -87,12 +88,29 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*table.sort_by)
         loads = self._loads(table)
         folder = loads.write(loads.latest() + 1, rows.select(*table.declared.names))
+        if self._kind(table) == "VIEW":
+            self.spark.sql("DROP VIEW IDENTIFIER(:name)", {"name": self._full_name(table)})
+            self.ensure_table(table)
         self.spark.sql(
             "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder",
             {"name": self._full_name(table), "folder": folder},
         )
         return self.read(table)
 
+    def publish_view(self, table: Table, query: str) -> None:
+        """Let the table's name give the rows of a SQL query, until the next ``publish``."""
+        table.check(self.spark.sql(query).schema)
+        self.ensure_table(table)
+        # Dropping an external table leaves its files. Any other is not ours, and the view then fails.
+        if self._kind(table) == "EXTERNAL":
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self._full_name(table)})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(table)} AS {query}")
+
+    def changes_folder(self, table: Table) -> str:
+        """Where to keep changes to the table's latest load. A new load starts without any."""
+        self.ensure_table(table)
+        return f"{self._folder(table)}_changes/{self._loads(table).latest()}"
+
     def read(self, table: Table) -> DataFrame:
         """The table's current contents."""
         return self.spark.table(self._full_name(table))
@@ -104,12 +122,15 @@ class Warehouse:
         details = self.spark.sql(
             "DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self._full_name(table)}
         )
-        in_use = json.loads(details.first()[0])["location"].rpartition("/")[2]
+        in_use = json.loads(details.first()[0]).get("location", "").rpartition("/")[2]
         return [path for path in loads.folders_except(newest) if not path.endswith(f"/{in_use}")]
 
     def _full_name(self, table: Table) -> str:
         return f"{self.database}.{table.name}"
 
+    def _kind(self, table: Table) -> str:
+        return self.spark.catalog.getTable(self._full_name(table)).tableType
+
     def _folder(self, table: Table) -> str:
         return f"{self.spark.catalog.getDatabase(self.database).locationUri}/{table.name}"
 
@@ -121,3 +142,8 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse of its own in scratch space, for trial runs that must not touch a real one."""
     location = scratch_path(spark, "warehouse")
     return Warehouse(spark, f"scratch_{location.rpartition('-')[2]}", location)
+
+
+def named_or_scratch(spark: SparkSession, database: str | None) -> Warehouse:
+    """The warehouse of that name, or without a name one that lasts only for the application."""
+    return Warehouse(spark, database) if database else scratch_warehouse(spark)

@@ -4,7 +4,7 @@ import pytest
 
 from fareledger.cli import main
 from fareledger.incremental.fact import FactTable
-from fareledger.plans import feeds_sql, lifecycle_sql
+from fareledger.plans import feeds_sql, lifecycle_sql, reports_sql
 from fareledger.sources import tables
 from fareledger.sources.csv import SALES_CSV
 from fareledger.streaming.monitors import HourlyAgeBandSales
@@ -29,12 +29,12 @@ def test_query_takes_typed_parameters(spark, odd_dir, capsys):
         main(["query", "purchase_report", odd_dir, "year=2023"])
 
 
-def test_load_takes_year_statuses_and_line_endings(spark, tmp_path):
+def test_load_takes_year_statuses_and_any_line_ending(spark, tmp_path):
     sales, customers, report = (tmp_path / name for name in ("s.csv", "c.csv", "report"))
     sales.write_bytes(b"1,1,A,2020-01-01,01/2020,OUT,Mar,paid\r\n")
     customers.write_bytes(b"1,,,30\r\n")
     options = ["--database", "from_cli", "--first-year", "2020", "--approved-status", "paid"]
-    main(["load", str(sales), str(customers), *options, "--crlf", "--output", str(report)])
+    main(["load", str(sales), str(customers), *options, "--output", str(report)])
     labels = spark.read.parquet(str(report)).select("age_band", "purchase_class")
     assert tuples(labels) == [("30-39", "Primeira Compra(Única)")]
 
@@ -55,6 +55,27 @@ def test_refresh_applies_a_feed_to_the_store(spark, odd_dir, tmp_path):
     assert_matches_sql(fact, odd_dir, feeds_sql.MERGED_PURCHASE_FACT)
 
 
+def test_report_follows_applied_feeds_even_if_the_catalog_forgets(spark, odd_dir, tmp_path):
+    def assert_reports(sql, kind):
+        for name in ("purchase_fact", "customer_dim"):
+            spark.sql(f"DROP {kind} daily.{name}")
+        main(["report", "--database", "daily", "--output", str(tmp_path / kind)])
+        assert_matches_sql(spark.read.parquet(str(tmp_path / kind)), odd_dir, sql)
+
+    def publish():
+        for query in ("publish_purchase_fact", "publish_customer_dim"):
+            main(["query", query, odd_dir, "database=daily"])
+
+    publish()
+    inputs = {"sales": "ticket_feed", "loaded-sales": "ticket_sales", "customers": "buyer_feed"}
+    options = [f"--{option}={odd_dir}/{name}.parquet" for option, name in inputs.items()]
+    main(["apply", "--database", "daily", *options])
+    assert_matches_sql(spark.table("daily.purchase_fact"), odd_dir, feeds_sql.MERGED_PURCHASE_FACT)
+    assert_reports(feeds_sql.REFRESHED_REPORT, "VIEW")
+    publish()
+    assert_reports(reports_sql.PURCHASE_REPORT, "TABLE")
+
+
 def test_stream_processes_the_inbox_into_the_store(spark, odd_dir, tmp_path):
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
     tables.sales_feed(spark, odd_dir).write.parquet(inbox)

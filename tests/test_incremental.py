@@ -4,15 +4,19 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
-from fareledger import customer_dim, schema
+from fareledger import customer_dim, purchase_fact, schema
 from fareledger.incremental import tables
 from fareledger.incremental.fact import FactTable
+from fareledger.incremental.live import LiveWarehouse
 from fareledger.incremental.records import CustomerTable, SalesTable
 from fareledger.incremental.tables import AppendTable, CounterTable, MergeTable
 from fareledger.incremental.totals import TotalsTable
 from fareledger.plans.feeds import refresh_fact
+from fareledger.session import settings
+from fareledger.sources.warehouse import FACT_TABLE, scratch_warehouse
 from tests import brute_force, odd_tables
 from tests.stops import Stop, stopping_before_commit
 from tests.support import (
@@ -24,6 +28,7 @@ from tests.support import (
     frame,
     sale,
     sales_frame,
+    task_totals,
     tuples,
 )
 
@@ -171,3 +176,37 @@ def test_totals_can_fall_and_a_customer_can_vanish(spark, tmp_path):
     totals.follow(sales)
     assert set(tuples(totals.read(0))) == {(1, 1, 1), (2, 1, 1)}
     assert set(tuples(totals.read())) == {(3, 1, 1), (2, 1, 0)}
+
+
+def test_a_small_batch_reads_little_and_shuffles_less(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_GROUP", 500)
+    size, number = 300_000, F.col("id")
+    start = spark.range(size).select(
+        F.when(number % 4 > 0, number).alias("sale_id"),
+        F.when(number % 3 == 0, 7).otherwise(number % 50_000).alias("customer_id"),
+        number.cast("string").alias("booking_ref"),
+        F.lit("SALE_APPROVED").alias("sale_status"),
+    )
+    start = start.to(schema.SALES)
+    refresh_fact(str(tmp_path), start, [])
+    ids = [(9, 7), (None, 7), (10, 8), *((size + n, n) for n in range(7))]
+    tickets = [sale(sale_id, customer, "new", "2025-01-06") for sale_id, customer in ids]
+    batch = feed_frame(spark, [delivery(n, MONDAY, ticket) for n, ticket in enumerate(tickets)])
+    without_broadcasts = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with without_broadcasts, task_totals(spark) as totals:
+        fact = refresh_fact(str(tmp_path), start, [batch])
+    assert 0 < totals["rows_read"] < size / 10
+    assert totals["rows_shuffled"] < size / 100
+    assert fact.where("booking_ref = 'new'").count() == 9
+
+
+def test_withdrawing_a_file_twice_revives_a_purchase_once(spark):
+    kept = [sale(1, 1, "A", "2024-02-01"), sale(2, 2, "B", None)]
+    wrong = [sale(3, 1, "A", "2024-02-01", CANCELED), sale(4, 1, "first", "2024-01-01"), kept[1]]
+    loaded = sales_frame(spark, kept).withColumn("file_name", F.lit("good"))
+    loaded = loaded.union(sales_frame(spark, wrong).withColumn("file_name", F.lit("wrong")))
+    warehouse = scratch_warehouse(spark)
+    warehouse.publish(FACT_TABLE, purchase_fact(loaded))
+    for _ in range(2):
+        LiveWarehouse(warehouse).withdraw_file(loaded, "wrong")
+        assert bag(warehouse.read(FACT_TABLE)) == brute_force.purchase_fact(kept)

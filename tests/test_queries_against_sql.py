@@ -95,6 +95,10 @@ STATEMENTS = {
     feeds.stream_hourly_age_band_sales: feeds_sql.HOURLY_AGE_BAND_SALES,
     feeds.stream_quick_cancellations: feeds_sql.QUICK_CANCELLATIONS,
     feeds.stream_daily_close: feeds_sql.DAILY_CLOSE,
+    feeds.warehouse_refresh_and_report: feeds_sql.REFRESHED_REPORT,
+    feeds.withdraw_loaded_file: feeds_sql.FACT_WITHOUT_FAULTIEST_FILE,
+    feeds.age_band_at_purchase: feeds_sql.AGE_BAND_AT_PURCHASE,
+    lifecycle.sql_step_views: lifecycle_sql.STEP_VIEWS,
 }
 
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

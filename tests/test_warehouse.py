@@ -1,15 +1,17 @@
 """Publishing tables, and the whole load from CSV files."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import DateType, LongType, StringType
 
 from fareledger.plans.loading import load_warehouse
 from fareledger.schema import columns
-from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV
+from fareledger.session import settings
+from fareledger.sources.csv import CUSTOMERS_CSV, SALES_CSV, UnusableHeaderError
 from fareledger.sources.landing import InputNotLandedError
 from fareledger.sources.warehouse import SchemaMismatchError, Table, Warehouse, scratch_warehouse
 from tests.support import bag, tuples
@@ -67,6 +69,17 @@ def test_a_stopped_load_leaves_the_old_contents_and_a_restart_completes(spark):
     assert len(warehouse.obsolete_folders(NOTES)) == 2
 
 
+def test_a_writer_that_fails_after_its_first_rows_leaves_the_old_contents(spark):
+    days, warehouse = Table("days", columns(day=DateType())), scratch_warehouse(spark)
+    into_the_past = spark.range(0, 200_000, 1, 1).selectExpr("date_from_unix_date(-int(id)) AS day")
+    warehouse.publish(days, into_the_past.limit(3))
+    refusing = settings(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"})
+    with refusing, pytest.raises(Exception, match="WRITE_ANCIENT_DATETIME"):
+        warehouse.publish(days, into_the_past)
+    assert warehouse.read(days).count() == 3
+    assert warehouse.publish(days, into_the_past).count() == 200_000
+
+
 def test_a_catalog_that_forgot_a_table_finds_its_last_load(spark):
     warehouse = scratch_warehouse(spark)
     for text in ("old", "new"):
@@ -102,3 +115,34 @@ def test_the_load_writes_nothing_while_an_input_is_missing(spark, exports, tmp_p
     with pytest.raises(InputNotLandedError):
         load_warehouse(spark, exports[0], str(tmp_path / "absent"), "never_created")
     assert not spark.catalog.databaseExists("never_created")
+
+
+def test_each_file_is_read_by_its_own_header_and_line_ending(spark, exports, tmp_path):
+    lines = [line.split(",") for line in Path(exports[0]).read_text().splitlines()]
+    layouts = {
+        "windows": ("\ufeff", "\r\n", lines),
+        "reversed": ("\r", "\r", [fields[::-1] for fields in lines]),
+        "extra": ("", "\n", [[first, '"a, b"', *others] for first, *others in lines]),
+        "quoted": ("", "\n", [[f'"{name.upper()}"' for name in lines[0]], *lines[1:]]),
+        "headerless": ("", "\r\n", lines[1:]),
+    }
+    for folder in ("mixed", "plain"):
+        (tmp_path / folder).mkdir()
+        for name, layout in layouts.items():
+            opening, ending, rows = layout if folder == "mixed" else ("", "\n", lines)
+            text = opening + "".join(",".join(fields) + ending for fields in rows)
+            (tmp_path / folder / name).write_bytes(text.encode())
+        load_warehouse(spark, str(tmp_path / folder), exports[1], folder)
+    assert bag(spark.table("mixed.purchase_fact")) == bag(spark.table("plain.purchase_fact"))
+    assert tuples(spark.table("mixed.purchase_fact").select("approved_tickets")) == [(5,), (5,)]
+
+
+@pytest.mark.parametrize(
+    "header",
+    ["Idade,DataCadastro,MesAnoCadastro", f"{CUSTOMERS_CSV.header_line},ClienteId", "id;day;age"],
+)
+def test_an_unusable_header_is_refused_before_any_table_changes(spark, exports, header):
+    Path(exports[1]).write_text(f"{header}\n1,,,\n")
+    with pytest.raises(UnusableHeaderError, match=r"customers\.csv must name ClienteId"):
+        load_warehouse(spark, *exports, "refused")
+    assert not spark.catalog.databaseExists("refused")
