@@ -1,8 +1,9 @@
 """An interpolated, modified Kneser-Ney model of each language (Chen and Goodman, 1998).
 
 Its symbols are UTF-8 bytes, so it needs no word splitting in any script and has no unknown words,
-and an n-gram packs into one long. Spark counts every n-gram of the corpus and nothing is pruned.
-The model is a table of shards, each a sorted array of hashes with an array of values beside it.
+and an n-gram packs into one long. Spark counts every n-gram of the corpus. One that occurs only once
+passes its whole share down to the shorter n-grams; otherwise the model would know any gibberish in
+its own corpus by heart. It is stored as a table of shards, each a sorted array of hashes and values.
 
 For scoring, the frequent n-grams are broadcast with their probabilities. All others are looked up
 in the shards through a shuffle, which has no hot keys left and gives the same exact values.
@@ -98,7 +99,10 @@ def _lower_orders(counts: DataFrame, order: int) -> DataFrame:
         levels.append(
             levels[-1]
             .groupBy("language", gram.alias("gram"))
-            .agg(F.sum(F.when(at_beginning, F.col("count")).otherwise(1)).alias("count"))
+            .agg(
+                F.sum(F.when(at_beginning, F.col("count")).otherwise(1)).alias("count"),
+                F.sum("occurrences").alias("occurrences"),
+            )
             .withColumn("n", F.lit(n))
         )
     return reduce(DataFrame.unionByName, levels[1:])
@@ -118,7 +122,8 @@ def _discounts(counts: DataFrame) -> DataFrame:
 def _entries(counts: DataFrame, discounts: DataFrame) -> DataFrame:
     """Each n-gram's discounted share, and under ``-n`` the share that its context passes down."""
     count, context = F.col("count"), F.shiftright("gram", 8)
-    discount = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+    usual = F.element_at("discounts", F.least(count, F.lit(3)).cast("int"))
+    discount = F.when(F.col("occurrences") > 1, usual).otherwise(count)
     alike = Window.partitionBy("language", "n", context)
     shares = counts.join(discounts, ["language", "n"]).select(
         "language",
@@ -131,7 +136,7 @@ def _entries(counts: DataFrame, discounts: DataFrame) -> DataFrame:
     own = F.struct("n", "gram", F.col("own").alias("value"))
     passed = F.struct((-F.col("n")).alias("n"), context.alias("gram"), F.col("passed").alias("value"))
     both = F.when(F.col("leads"), F.array(own, passed)).otherwise(F.array(own))
-    return shares.select("language", context.alias("context"), F.inline(both))
+    return shares.select("language", context.alias("context"), F.inline(both)).where("value > 0")
 
 
 def _shard(context: Column, n_shards: int) -> Column:
@@ -253,7 +258,7 @@ def train_language_model(docs: DataFrame, work: Workspace, order: int = 5) -> La
         partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")),
         rows=F.count("*"),
     )
-    counts = longest.withColumn("n", F.lit(order))
+    counts = longest.withColumns({"n": F.lit(order), "occurrences": F.col("count")})
     counts = counts.unionByName(work.store(_lower_orders(counts, order)))
     n_shards = math.ceil((2 * size["rows"] + 1) / _ENTRIES_PER_SHARD)
     shards = (
