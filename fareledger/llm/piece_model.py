@@ -17,6 +17,7 @@ _ALGORITHM, _MARKER_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
 _UNIGRAM, _BPE = 1, 2
+_BYTE_NAME_CHARACTERS = "<>x0123456789ABCDEF"
 
 # Appended to a model file, this overrides its normalizer spec with one that changes no text.
 WITHOUT_NORMALIZATION = bytes(
@@ -126,7 +127,12 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """The marker, the scores and the byte fallback, to be applied to normalized text."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        steps = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
+        if self.is_unigram and self.byte_fallback:
+            # A text that spells the name of a byte piece with unknown characters must not match it.
+            unknown = set(_BYTE_NAME_CHARACTERS) - {piece.text for piece in self.pieces}
+            steps += [pre_tokenizers.Split(character, "isolated") for character in sorted(unknown)]
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         return tokenizer
 
     def surfaces(self) -> list[bytes]:
@@ -149,7 +155,9 @@ class PieceModel:
 
     def _unigram(self) -> models.Unigram:
         lowest = min(score for _, score, kind in self.pieces if kind == Kind.NORMAL)
-        scores = [score if kind == Kind.NORMAL else lowest for _, score, kind in self.pieces]
+        # Lower than any spelling of a byte piece's name, which has six characters.
+        never = 7 * min(lowest, -1)
+        scores = [score if kind == Kind.NORMAL else never for _, score, kind in self.pieces]
         vocabulary = list(zip(self._names(), scores, strict=True))
         return models.Unigram(vocabulary, self._unknown_id(), self.byte_fallback)
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fareledger.llm.arrays import Memo, Ragged, cut
+from fareledger.llm.arrays import Memo, Ragged, counting, cut
 from fareledger.llm.corpus import valid_text
 from fareledger.llm.piece_model import MARKER, WITHOUT_NORMALIZATION, Kind, PieceModel
 from fareledger.llm.tasks import Columns, with_results
@@ -100,11 +100,14 @@ class PieceCodec:
         size = len(self._model.pieces)
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < size:
             raise ValueError(f"Token ids must lie between 0 and {size - 1}.")
-        is_visible = pc.binary_length(self._surfaces).to_numpy() > 0
+        # A text begins with its first visible piece, and a lone marker is none if spaces are squeezed.
+        inner, leading = pc.binary_length(self._surfaces).to_numpy().reshape(2, size) > 0
+        is_visible = leading if self._model.squeeze_spaces else inner
         visible = np.append(np.flatnonzero(is_visible[ids.values]), len(ids.values))
-        firsts = visible[np.searchsorted(visible, ids.offsets[:-1])]
+        starts = ids.offsets[:-1]
+        n_leading = np.minimum(visible[np.searchsorted(visible, starts)] + 1 - starts, ids.lengths)
         entries = ids.values.copy()
-        entries[firsts[firsts < ids.offsets[1:]]] += size
+        entries[np.repeat(starts, n_leading) + counting(n_leading)] += size
         surfaces = Ragged.of_texts(self._surfaces.take(entries))
         texts = Ragged(surfaces.values, surfaces.offsets[ids.offsets]).to_binaries()
         try:
