@@ -23,7 +23,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """What operators read, with the whole ``row`` beside it where no result can replace a column."""
+    """What operators read, beside the whole ``row``, in which no result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees with calibrated probabilities, for small tables of byte-valued features."""
+"""Gradient-boosted trees with calibrated probabilities, for small tables of byte features."""
 
 from dataclasses import dataclass
 

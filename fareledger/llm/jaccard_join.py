@@ -3,7 +3,7 @@
 1. All segment signatures are counted. A set with enough segments that no other text has can have no
    partner, which settles most of a corpus. Equal sets among the rest become one.
 2. Those are indexed by their segments and one-deletion neighbourhoods. Each then spends its probes
-   where the index lists are shortest: none on a segment, one on it exactly, or two on its neighbours.
+   where the lists are shortest: none on a segment, one on it exactly, or two on its neighbours.
 3. Each set is verified against the most central sets of its lists, and the links are joined up.
 4. What is still in one list but not yet in one group is compared in tiles, and verified in turn.
 
@@ -39,6 +39,7 @@ TILE_SIDE = 256
 
 _FIRST_TRIES = 2
 _ROLES = (False, True)
+_LOOKUP = "struct<step: int, deletion: boolean, others: long>"
 _ENTRY_SCHEMA = (
     "set_id long, guest boolean, spare int, segment int, deletion boolean, signature long"
 )
@@ -114,7 +115,7 @@ def _index_entries(scheme: Partitioning, batch: pa.RecordBatch) -> Columns:
 
 
 def _shared_entries(entries: DataFrame, work: Workspace) -> DataFrame:
-    """The entries that meet another, with how many other segments and deletions are indexed there."""
+    """The entries that meet another, with counts of the other indexed segments and deletions."""
     whole, at_home = ~F.col("deletion"), ~F.col("guest")
     indexed = {"segments": at_home & whole, "deletions": at_home & ~whole}
     lists = work.store(
@@ -141,13 +142,10 @@ def _probes(shared: DataFrame) -> DataFrame:
     exact = F.sum(F.when(deletion, 0).otherwise(F.col("segments")))
     near = F.sum(F.when(deletion, F.col("segments")).otherwise(F.col("deletions")))
     costliest = Window.partitionBy(*role).orderBy(F.desc("cost"), F.desc("step"), "segment")
-    lists = F.array(
-        F.struct(
-            deletion.cast("int").alias("step"), F.lit(False).alias("deletion"), F.col("segments").alias("n")
-        ),
-        F.struct(
-            F.lit(1).alias("step"), F.lit(True).alias("deletion"), F.when(~deletion, F.col("deletions")).alias("n")
-        ),
+    # An entry can look among the indexed segments, and a whole segment also among the deletions.
+    lookups = F.array(
+        F.struct(deletion.cast("int"), F.lit(False), "segments").cast(_LOOKUP),
+        F.struct(F.lit(1), F.lit(True), F.when(~deletion, F.col("deletions"))).cast(_LOOKUP),
     )
     chosen = (
         shared.groupBy(*role, "spare", "segment")
@@ -157,8 +155,8 @@ def _probes(shared: DataFrame) -> DataFrame:
         .where(F.col("place") > F.col("spare"))
     )
     return (
-        shared.select(*role, "segment", "signature", F.inline(lists))
-        .where(F.col("n") > 0)
+        shared.select(*role, "segment", "signature", F.inline(lookups))
+        .where(F.col("others") > 0)
         .join(chosen, [*role, "segment", "step"], "semi")
         .select(_list_id().alias("list_id"), "set_id")
     )
@@ -199,8 +197,7 @@ def _likeliest(probes: DataFrame, centres: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs of ``source`` and ``target`` whose sets are similar, each once."""
     ends = ("source", "target")
-    pairs = pairs.where(F.col("source") != F.col("target"))
-    pairs = pairs.select(F.greatest(*ends).alias("source"), F.least(*ends).alias("target")).distinct()
+    pairs = pairs.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
     for end in ends:
         side = sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"{end}_set"))
         pairs = pairs.join(side, end)
@@ -259,7 +256,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, work: Workspace, side: int)
     indexed = blocks.where(~F.col("probes")).withColumnRenamed("sets", "indexed")
     from_outside = probing.where(outside).join(indexed, "list_id")
     from_inside = probing.where(~outside).join(indexed.where(outside), "list_id")
-    tiles = from_outside.select("probing", "indexed").union(from_inside.select("probing", "indexed"))
+    tiles = from_outside.union(from_inside).select("probing", "indexed")
     return tiles.repartition(shuffle_partitions(tiles))
 
 
@@ -316,7 +313,8 @@ def near_duplicate_groups(
             .withColumn("private", F.coalesce("private", F.lit([0, 0])))
         )
         schema = f"{KEY_SCHEMA}, size long, digest binary, shingles array<long>"
-        profiles = work.store(map_slices(counted, partial(_profiles, shingle_words, scheme), schema))
+        profile = partial(_profiles, shingle_words, scheme)
+        profiles = work.store(map_slices(counted, profile, schema))
         sets = work.store(
             profiles.where(F.size("shingles") > 0)
             .groupBy("digest")
@@ -355,10 +353,10 @@ def group_near_duplicates(
 
     Words are runs of anything but ASCII white space, with A-Z lowered. A document's set holds its
     distinct runs of ``shingle_words`` words, or all its words as one if it has fewer; shingles
-    compare by a 64-bit hash. Two documents link if their intersection is at least ``min_percent`` of
-    their union, and a group is all that links reach. Its id is its smallest ``doc_id``, null if it
-    has only null ids. A null, empty or wordless text has no shingles and is a group by itself. The
-    package's rules on ids and repeated rows apply.
+    compare by a 64-bit hash. Two documents link if their intersection is at least ``min_percent``
+    of their union, and a group is all that links reach. Its id is its smallest ``doc_id``, null if
+    it has only null ids. A null, empty or wordless text has no shingles and is a group by itself.
+    The package's rules on ids and repeated rows apply.
     """
 
     def results(found: Column) -> dict[str, Column]:
@@ -382,7 +380,8 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, shingle_words, min_percent)
     firsts, n_rows = groups.where(F.struct(*KEY) == F.col("first")), unused_name()
     marked = attach(docs, firsts.select(*KEY, "n_rows"), lambda found: {n_rows: found["n_rows"]})
-    single, repeated = (marked.where(some).drop(n_rows) for some in (f"{n_rows} = 1", f"{n_rows} > 1"))
+    single = marked.where(F.col(n_rows) == 1).drop(n_rows)
+    repeated = marked.where(F.col(n_rows) > 1).drop(n_rows)
     one_each = (
         repeated.select(F.struct(*key_columns().values()).alias("key"), F.struct("*").alias("row"))
         .groupBy("key")

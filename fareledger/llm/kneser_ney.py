@@ -1,9 +1,10 @@
 """An interpolated, modified Kneser-Ney model of each language (Chen and Goodman, 1998).
 
 Its symbols are UTF-8 bytes, so it needs no word splitting in any script and has no unknown words,
-and an n-gram packs into one long. Spark counts every n-gram of the corpus. One that occurs only once
-passes its whole share down to the shorter n-grams; otherwise the model would know any gibberish in
-its own corpus by heart. It is stored as a table of shards, each a sorted array of hashes and values.
+and an n-gram packs into one long. Spark counts every n-gram of the corpus. One that occurs only
+once passes its whole share down to the shorter n-grams; otherwise the model would know any
+gibberish in its own corpus by heart. It is stored as a table of shards, each a sorted array of
+hashes and values.
 
 For scoring, the frequent n-grams are broadcast with their probabilities. All others are looked up
 in the shards through a shuffle, which has no hot keys left and gives the same exact values.
@@ -134,7 +135,9 @@ def _entries(counts: DataFrame, discounts: DataFrame) -> DataFrame:
         (F.col("gram") == F.min("gram").over(alike)).alias("leads"),
     )
     own = F.struct("n", "gram", F.col("own").alias("value"))
-    passed = F.struct((-F.col("n")).alias("n"), context.alias("gram"), F.col("passed").alias("value"))
+    passed = F.struct(
+        (-F.col("n")).alias("n"), context.alias("gram"), F.col("passed").alias("value")
+    )
     both = F.when(F.col("leads"), F.array(own, passed)).otherwise(F.array(own))
     return shares.select("language", context.alias("context"), F.inline(both)).where("value > 0")
 
@@ -208,10 +211,11 @@ class FrequentGrams:
         log_p[present] = self.log_p[places]
         codes = coded.indices.to_numpy()
         rare = np.flatnonzero(~present[codes])
+        rare_grams = Ragged(grams.values[rare], np.searchsorted(rare, grams.offsets))
         return {
             "n_grams": grams.lengths,
             "frequent_log_p": grams.sums(log_p[codes]),
-            "rare_grams": Ragged(grams.values[rare], np.searchsorted(rare, grams.offsets)).to_lists(),
+            "rare_grams": rare_grams.to_lists(),
         }
 
 
@@ -247,7 +251,7 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, work: Workspace, order: int = 5) -> LanguageModel:
-    """Estimate a model for each ``lang`` from all its texts. The model's tables live in ``work``."""
+    """Estimate a model for each ``lang`` from all its texts. Its tables live in ``work``."""
     if not 2 <= order <= 5:
         raise ValueError("The order must be between 2 and 5.")
     texts = docs.select(language_key().alias("language"), whole_text().alias("text"))

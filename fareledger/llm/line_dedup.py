@@ -90,7 +90,7 @@ def _later_runs(
 
 
 def _merged(runs: DataFrame) -> DataFrame:
-    """Per document, its ``runs`` joined where they overlap or touch, as lines ``start`` to ``end``."""
+    """Per document, its ``runs`` of lines ``start`` to ``end``, joined where they touch."""
     in_order = Window.partitionBy(*KEY).orderBy("start")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -137,10 +137,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, doublings_per_pass: int = 2
     """Delete every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 
     Adds ``kept_text``, ``n_removed_lines`` and ``n_removed_runs``. Earlier means in an earlier
-    document or further up in the same one, judged on the input. Lines end at a line feed and compare
-    exactly. Blank lines neither count nor break a run, and go with the line above them. A text that
-    loses nothing is kept as it is, even if null or empty; one that loses all becomes empty. The
-    package's rules on ids and repeated rows apply.
+    document or further up in the same one, judged on the input. Lines end at a line feed and
+    compare exactly. Blank lines neither count nor break a run, and go with the line above them. A
+    text that loses nothing is kept as it is, even if null or empty; one that loses all becomes
+    empty. The package's rules on ids and repeated rows apply.
     """
 
     def results(found: Column) -> dict[str, Column]:

@@ -100,7 +100,7 @@ class PieceCodec:
         size = len(self._model.pieces)
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < size:
             raise ValueError(f"Token ids must lie between 0 and {size - 1}.")
-        # A text begins with its first visible piece, and a lone marker is none if spaces are squeezed.
+        # A text begins at its first visible piece; a lone marker is none if spaces are squeezed.
         inner, leading = pc.binary_length(self._surfaces).to_numpy().reshape(2, size) > 0
         is_visible = leading if self._model.squeeze_spaces else inner
         visible = np.append(np.flatnonzero(is_visible[ids.values]), len(ids.values))

@@ -4,9 +4,9 @@ After Deng, Li, Wen and Feng, "An Efficient Partition Based Method for Exact Set
 (2015). Similar sets differ in at most some number of shingles. If shingles are hashed into more
 segments than that, the sets must agree in some segment, or differ there by just one shingle.
 
-The number of segments has to grow with the sets, so sizes are divided into *bands*. Two sets meet in
-the band of the smaller: a set is *at home* in its own band, and a *guest* in the one below if it can
-have a partner there.
+The number of segments has to grow with the sets, so sizes are divided into *bands*. Two sets meet
+in the band of the smaller: a set is *at home* in its own band, and a *guest* in the one below if it
+can have a partner there.
 """
 
 from dataclasses import dataclass

@@ -1,8 +1,9 @@
 """Finding and redacting personal data with boosted trees over loosely generated candidates.
 
-Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are always
-taken. Beyond those, generators propose overlapping spans of ten kinds, the trees judge each by its
-format and context, and a span is taken if its calibrated probability reaches its kind's threshold.
+Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are
+always taken. Beyond those, generators propose overlapping spans of ten kinds, the trees judge each
+by its format and context, and a span is taken if its calibrated probability reaches its kind's
+threshold.
 """
 
 from collections import defaultdict
@@ -136,7 +137,8 @@ def _scan(model: PiiModel, texts: pa.Array) -> Columns:
     def proposals() -> Iterator[tuple[int, Span, bytes]]:
         for row, offset, line in _suspect_lines(texts):
             sure[row] += [span.moved(offset) for span in sure_spans(line)]
-            yield from ((row, span.moved(offset), features(line, span)) for span in candidates(line))
+            for span in candidates(line):
+                yield row, span.moved(offset), features(line, span)
 
     for some in batched(proposals(), _CANDIDATES_PER_CALL):
         rows, spans, described = zip(*some, strict=True)

@@ -28,8 +28,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_A_DIGIT = re.compile(r"[^0-9]")
 
-_AT = r"(?:@|[\[({]\s?at\s?[\])}])"
+_AT = r"\s?(?:@|[\[({]\s?at\s?[\])}])\s?"
 _DOT = r"(?:\.|\s?[\[({]\s?dot\s?[\])}]\s?|\sdot\s)"
+_AREA_CODE = r"(?:\+[0-9]{1,3} )?\(?[0-9]{2,5}\)?"
 _CAPITALIZED = r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _INTRODUCTION = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?|Dear|[Nn]ame is|[Nn]ame:)\.? "
 _STREET = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b"
@@ -41,12 +42,12 @@ TRIGGER = rf"[0-9@=:]|(?i:[\[({{]\s?at|\sdot\s)|{_INTRODUCTION}[A-ZÀ-Þ]"
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+\s?{_AT}\s?[\w-]{{1,63}}+(?:{_DOT}[\w-]++)+"),
+        ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]++)+"),
         ("email", r"(?i)(?<![\w.])[\w.]{1,64}+ at [\w-]{1,63}+(?: dot [\w-]++)+"),
         ("ip", r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?![\w:])"),
         ("card", r"(?<!\w)[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?!\w)"),
         ("card", r"(?<!\w)[0-9]{13,19}(?!\w)"),
-        ("phone", r"(?<![\w+])(?:\+[0-9]{1,3} )?\(?[0-9]{2,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}\b"),
+        ("phone", rf"(?<![\w+]){_AREA_CODE}[ ./-][0-9]{{3,4}}[ .-]?[0-9]{{3,4}}\b"),
         ("phone", r"(?<!\w)0[0-9](?:[ .][0-9]{2}){4}(?!\w)"),
         ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
         ("national_id", r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),

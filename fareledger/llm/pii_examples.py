@@ -23,7 +23,7 @@ _DATES = ("19##-0#-1#", "1#/0#/19##", "2#.0#.20##", "#/#/19##")
 _NINE_DIGITS = ("#########", "### ## ####")
 _DIGESTS = ("%" * 32, "%" * 40, "%" * 64, "*" * 24, "*" * 32)
 _EVIDENT = {
-    "email": ("~.~ [at] ~ [dot] com", "~(at)~.org", "~## @ ~.net", "~ at ~ dot com", "é~.##@~#.~.fr"),
+    "email": ("~.~ [at] ~ [dot] com", "~(at)~.org", "~## @ ~.net", "~ at ~ dot com", "é~.#@~.~.fr"),
     "ip": ("2001:db8" + ":%%%%" * 6, "2001:db8::%%%%:%%%", "fe80::%%%:%%%%:%%%%:%%%%"),
     "card": ("4###.####.####.####", "5### #### #### ####", "4" + "#" * 15, "37" + "#" * 13),
     "phone": (
@@ -80,7 +80,7 @@ def _with_check_digits(kind: str | None, value: str) -> str:
 
 
 def _invent(random: Random) -> tuple[str | None, str, str]:
-    """The kind of a made-up value, none if it is harmless, then what introduces it, and the value."""
+    """A made-up value's kind, none if it is harmless, then what introduces it, and the value."""
     draw = random.random()
     if draw < 0.04:
         return "name", random.choice(_INTRODUCTIONS), _fill("$ $", random)
@@ -124,5 +124,6 @@ def planted_examples(
         made = [plant(random.choice(passages or [""]), random) for random in randoms]
         return dict(zip(("text", "spans"), zip(*made, strict=True), strict=True))
 
-    names = docs.sparkSession.range(n_examples).select(F.concat(F.lit(f"{seed}/"), "id").alias("name"))
+    name = F.concat(F.lit(f"{seed}/"), "id").alias("name")
+    names = docs.sparkSession.range(n_examples).select(name)
     return map_slices(names, make, f"text string, spans {SPANS_TYPE}", "name")

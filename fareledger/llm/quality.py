@@ -81,7 +81,7 @@ def text_measures(texts: Ragged) -> Columns:
 def _measured(
     docs: DataFrame, model: LanguageModel, work: Workspace, max_broadcast_grams: int
 ) -> DataFrame:
-    """The ``MEASURES`` and ``log_perplexity`` of each distinct document in each of its languages."""
+    """The ``MEASURES`` and ``log_perplexity`` of each document in each of its languages."""
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent_grams(max_broadcast_grams))
 
     def measure(batch: pa.RecordBatch) -> Columns:
@@ -99,7 +99,11 @@ def _measured(
     scanned = work.store(scanned.dropDuplicates(list(_SCORED)))
     rare = scanned.select(*_SCORED, F.explode("rare_grams").alias("gram"))
     looked_up = model.log_probabilities(rare.select("language", "gram").distinct())
-    rest = rare.join(looked_up, ["language", "gram"]).groupBy(*_SCORED).agg(F.sum("log_p").alias("rest"))
+    rest = (
+        rare.join(looked_up, ["language", "gram"])
+        .groupBy(*_SCORED)
+        .agg(F.sum("log_p").alias("rest"))
+    )
     log_p = F.col("frequent_log_p") + F.coalesce("rest", F.lit(0.0))
     return scanned.join(rest, list(_SCORED), "left").select(
         *_SCORED, *MEASURES, (-log_p / F.col("n_grams")).alias("log_perplexity")
@@ -134,10 +138,11 @@ def judge_quality(
 ) -> DataFrame:
     """Add each document's ``MEASURES``, its perplexity with its band, and whether it is ``kept``.
 
-    ``word_chars`` counts code points and ``n_symbols`` the characters of ``SYMBOLS``. ``n_dup_lines``
-    counts lines with a word that equal an earlier line of the text, and ``n_repeat_words`` the words
-    inside five-word windows that the text has more than once. ``kept`` means not ``base_failed``,
-    and a ``perplexity`` per byte from ``min_perplexity`` to ``max_perplexity`` if there is a band.
+    ``word_chars`` counts code points and ``n_symbols`` the characters of ``SYMBOLS``.
+    ``n_dup_lines`` counts lines with a word that equal an earlier line of the text, and
+    ``n_repeat_words`` the words inside five-word windows that the text has more than once. ``kept``
+    means not ``base_failed``, and a ``perplexity`` per byte from ``min_perplexity`` to
+    ``max_perplexity`` if there is a band.
 
     The model is that of the documents' own ``lang`` groups unless another is given; a null ``lang``
     is a group too. Null and empty texts have no words and fail the base rules. The package's rules

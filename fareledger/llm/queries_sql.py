@@ -17,7 +17,9 @@ def _windows(source: str, key: str, width: int) -> str:
     SELECT {key}, start,
            string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS length
     FROM (SELECT {key}, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM {source})
-    WINDOW ahead AS (PARTITION BY {key} ORDER BY start ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING)
+    WINDOW ahead AS (
+        PARTITION BY {key} ORDER BY start ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+    )
     QUALIFY length = {width} OR start = 1
     """
 
@@ -40,11 +42,13 @@ SELECT doc_id, len(words) AS n_words,
        coalesce(covered, 0) AS n_repeat_words,
        n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
 FROM texts
-LEFT JOIN (SELECT doc_id, count(DISTINCT position) AS covered FROM repeated GROUP BY 1) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(DISTINCT position) AS covered FROM repeated GROUP BY 1)
+USING (doc_id)
 """
 
 BENCHMARK_CONTAMINATION = f"""
-WITH texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM documents),
+WITH
+texts AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM documents),
 items AS (SELECT item_id, regexp_extract_all({_LOWERED}, {_PLAIN_WORD}) AS words FROM benchmark),
 occurrences AS (
     SELECT doc_id, item_id, found.start, found.length

@@ -51,7 +51,10 @@ def test_an_insertion_changes_only_the_chunks_beside_it():
 def test_later_copies_of_shifted_passages_go_and_clean_texts_stay(spark):
     random = Random(1)
     passages = [prose(random, 51) for _ in range(100)]
-    carriers = [f"{prose(random, random.randint(0, 40))} {p} {prose(random, 20)}" for p in passages * 2]
+    carriers = [
+        f"{prose(random, random.randint(0, 40))} {passage} {prose(random, 20)}"
+        for passage in passages * 2
+    ]
     long = prose(random, 20_000)
     rows = with_odd_rows([*carriers, long, f"new start {long}", carriers[0], "echo " * 500])
     found = records(dedup_chunks(documents(spark, rows)))

@@ -38,7 +38,8 @@ def test_hits_equal_brute_force(spark, split_keys, max_broadcast_bytes):
         start = random.choice([0, 0, random.randrange(len(passage))])
         excerpt = passage[start : start + random.choice([12, 13, 14, 99])]
         excerpt = random.choice([" ", ",\n", " - "]).join(excerpt)
-        parts = [prose(random, random.choice([0, 3, 250])), random.choice([str, str.title])(excerpt)]
+        excerpt = random.choice([excerpt, excerpt.title()])
+        parts = [prose(random, random.choice([0, 3, 250])), excerpt]
         return " ".join(random.sample(parts, 2) * random.choice([1, 1, 2]))
 
     on_the_limit = [f"{items[5][1]}{' x' * others}" for others in (247, 248)]

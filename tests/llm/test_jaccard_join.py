@@ -63,7 +63,7 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
 def test_one_row_of_a_large_family_stays_after_few_comparisons(spark, monkeypatch):
     random, compared, verify = Random(0), [], jaccard_join._verified
     original = words(random, 200)
-    family = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 :]]) for n in range(600)]
+    family = [" ".join([*original[: n % 200], f"x{n}", *original[n % 200 :]]) for n in range(600)]
     rows = [(n + 5, text, "en") for n, text in enumerate(family)]
     rows += [(5, family[0], "de"), (1, "", "en"), (2, None, "en"), (3, "unlike any other", None)]
 

@@ -26,6 +26,7 @@ REDACTED = {
     "Dear Jane Sample, born 1980-04-12": "Dear [NAME], born [BIRTH_DATE]",
     "pay DE89 3704 0044 0532 0130 00 soon": "pay [IBAN] soon",
 }
+FRAGMENTS = [*"@._-+ ()aé٣018", "a@b.c", "1.2.", "255", "256", "0025.", "+49", "42424242"]
 HARMLESS = [
     "commit 0123456789abcdef0123456789abcdef01234567",
     "updated 1980-04-12 at 10:30:15",
@@ -69,12 +70,7 @@ def model(corpus):
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True)
-@given(
-    st.lists(
-        st.sampled_from([*"@._-+ ()aé٣018", "a@b.c", "1.2.", "255", "256", "0025.", "+49", "4242" * 2]),
-        max_size=30,
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_sure_spans_equal_the_plain_patterns(text):
     assert list(sure_spans(text)) == by_plain_patterns(text)
 
@@ -82,7 +78,8 @@ def test_sure_spans_equal_the_plain_patterns(text):
 @pytest.mark.parametrize("unit", ["a", "1", "a.", "1 ", "@a", "a@", "+1", "a:", "Aa ", "a-"])
 def test_long_runs_take_linear_time(unit):
     start = time.process_time()
-    assert [*sure_spans(unit * 100_000), *candidates(unit * 100_000)] is not None
+    for search in (sure_spans, candidates):
+        list(search(unit * 100_000))
     assert time.process_time() - start < 5
 
 
@@ -101,10 +98,12 @@ def test_format_and_context_decide_what_is_redacted(spark, model):
 
 def test_held_out_examples_are_found_precisely(corpus, model):
     found = records(redact_pii(planted_examples(corpus, 2_000, seed=1), model))
-    true, taken = (
-        {(n, at) for n, row in enumerate(found) for s in row[name] for at in range(s["start"], s["end"])}
-        for name in ("spans", "pii_spans")
-    )
+
+    def characters(name):
+        spans = ((n, span) for n, row in enumerate(found) for span in row[name])
+        return {(n, at) for n, span in spans for at in range(span["start"], span["end"])}
+
+    true, taken = characters("spans"), characters("pii_spans")
     assert len(true & taken) > 0.95 * len(true)
     assert len(true & taken) > 0.95 * len(taken)
 

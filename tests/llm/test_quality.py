@@ -93,7 +93,7 @@ def test_measures_perplexities_and_verdicts(spark, monkeypatch, max_broadcast_gr
 def test_probabilities_add_up_to_one_after_seen_and_unseen_contexts(spark):
     docs = documents(spark, [(1, prose(Random(0), 300), "xx")])
     contexts = [int.from_bytes(context) for context in (b"su", b"?u", b"??", b"\xfe\xfe")]
-    grams = [(lang, c * 256 + byte) for lang in ("xx", "yy") for c in contexts for byte in range(256)]
+    grams = [(lang, c * 256 + n) for lang in ("xx", "yy") for c in contexts for n in range(256)]
     wanted = spark.createDataFrame(grams, "lang string, gram long")
     with workspace(spark) as work:
         model = kneser_ney.train_language_model(docs, work, order=3)

@@ -106,7 +106,8 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     others |= {304: f"before {item} after", 305: "", 306: None, None: "no id"}
     rows = [(n, text, None, None, -1) for n, text in {**clean, **toxic, **others}.items()]
     labels = [(n, None, int(n in toxic)) for n in range(260)]
-    folder = write_corpus(tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, item)])
+    rows.append(rows[5])
+    folder = write_corpus(tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     docs = with_extras(queries.table(spark, folder, "documents"), "score", "kept_text", "n_hit")
     columns, ids = docs.dtypes, {row[0] for row in rows}

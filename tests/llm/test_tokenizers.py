@@ -85,12 +85,13 @@ def test_counts_equal_the_original_library(counter_and_original, texts):
 
 
 def test_every_row_is_counted(spark, rows, counter_and_original):
+    _, original = counter_and_original
     found = records(count_tokens(documents(spark, rows), tokenizer_file(BYTE_BPE)))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
     for row in found:
         text = row["text"] or ""
         assert row["n_bytes"] == len(text.encode())
-        assert row["n_tokens"] == len(counter_and_original[1].encode(text, add_special_tokens=False))
+        assert row["n_tokens"] == len(original.encode(text, add_special_tokens=False))
 
 
 def test_every_row_makes_the_round_trip(spark, rows):
