@@ -15,7 +15,8 @@ from fareledger.sources.warehouse import CUSTOMER_TABLE, FACT_TABLE, Table, Ware
 class LiveWarehouse:
     """The changes to a warehouse's latest load. Change its sales by feed or by file, not both.
 
-    Methods that change the fact table take the sales it was loaded from, and store them on first use.
+    Methods that change the fact table take the sales it was loaded from, and store them on first
+    use.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -47,7 +48,7 @@ class LiveWarehouse:
         self._show(CUSTOMER_TABLE, self.customers)
 
     def register(self) -> None:
-        """Let the catalog show the stored versions, as one that does not outlast a session needs."""
+        """Let the catalog show the stored versions, in case it does not outlast a session."""
         self._show(FACT_TABLE, self.fact)
         self._show(CUSTOMER_TABLE, self.customers)
 

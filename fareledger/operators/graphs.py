@@ -79,9 +79,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     """The long-run share of visits to each ``node`` in a walk along edges with a ``weight``.
 
     The walk follows an edge with probability ``damping``; otherwise, or at a dead end, it jumps to
-    any node. Iteration ends when the scores together move by less than ``tolerance``. Each iteration
-    is a single write, which also yields the sums that the next one needs. The edge list is read more
-    than once, so it should be stored.
+    any node. Iteration ends when the scores together move by less than ``tolerance``. Each
+    iteration is a single write, which also yields the sums that the next one needs. The edge list
+    is read more than once, so it should be stored.
     """
     iterations = Iterations(edges.sparkSession)
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()

@@ -110,9 +110,9 @@ def with_history(
 
     The total is null, not 0, for a customer with nothing approved or cancelled.
 
-    Ordinary customers take one shuffle and one sort, which ``prepare`` may share to work on the rows
-    within their bookings. Busy accounts are prepared once, by ``prepare_busy`` if that is given, and
-    stored. Their summary, of one row per hot key, is then broadcast to the stored rows.
+    Ordinary customers take one shuffle and one sort, which ``prepare`` may share to work on the
+    rows within their bookings. Busy accounts are prepared once, by ``prepare_busy`` if that is
+    given, and stored. Their summary, of one row per hot key, is then broadcast to the stored rows.
     """
     summarised = busy.route(
         rows,

@@ -2,7 +2,7 @@
 
 Every query takes ``(spark, sf_dir)``, where ``sf_dir`` is the folder of source files that
 ``fareledger.sources.tables`` describes, and returns a DataFrame. Queries that store tables do so in
-a fresh scratch folder, so they never touch a production warehouse.
+a fresh scratch folder, and touch a real warehouse only if they are given its ``database``.
 
 A ``*_sql`` module beside each query module states the same results in plain DuckDB SQL. That SQL is
 written for clarity instead of scale, and the tests hold the queries to it.

@@ -102,7 +102,7 @@ def warehouse_refresh_and_report(
 def withdraw_loaded_file(
     spark: SparkSession, sf_dir: str, file_name: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """The fact table after loading all sales files and taking one back, by default the faultiest."""
+    """The fact table of all sales files after taking one back, by default the faultiest."""
     lines, warehouse = tables.sales_lines(spark, sf_dir), named_or_scratch(spark, database)
     if file_name is None:
         faults = faulty_lines(lines, SALES_CSV).groupBy("file_name").count()

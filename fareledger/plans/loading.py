@@ -57,10 +57,10 @@ def load_warehouse(
 ) -> LoadResult:
     """Read both CSV inputs, classify every purchase, replace both tables and report from them.
 
-    Files are read by their own headers and line endings; pass ``read=read_csv`` for exports known to
-    have the declared layout. No table changes unless both inputs have landed and all their headers
-    are usable. The text is parsed once, into scratch space, and every later pass reads only the
-    columns it needs. Running again, after success or after a stop, leaves the same tables.
+    Files are read by their own headers and line endings; pass ``read=read_csv`` for exports known
+    to have the declared layout. No table changes unless both inputs have landed and all their
+    headers are usable. The text is parsed once, into scratch space, and every later pass reads only
+    the columns it needs. Running again, after success or after a stop, leaves the same tables.
     """
     for path in (sales_path, customers_path):
         require_landed(spark, path)

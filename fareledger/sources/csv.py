@@ -1,8 +1,8 @@
 """The source system's CSV exports, read without losing a line.
 
 Files are read as lines and split with built-in string functions. Spark's CSV parser would drop the
-first line of a file that lacks its header, load the headers that repeat further down, fail on a line
-with very many fields and alter some characters.
+first line of a file that lacks its header, load the headers that repeat further down, fail on a
+line with very many fields and alter some characters.
 """
 
 from collections.abc import Mapping, Sequence
@@ -146,8 +146,8 @@ def read_csv_by_header(spark: SparkSession, path: str, layout: CsvLayout) -> Dat
     """Read files with any line ending, each by the column names in its own header.
 
     Names match in any order and case, and unknown columns are ignored. A file without a header is
-    taken to have the declared order. Headers are checked at once, from the first split of each file,
-    and one that does not name every column exactly once raises ``UnusableHeaderError``.
+    taken to have the declared order. Headers are checked at once, from the first split of each
+    file, and one that does not name every column exactly once raises ``UnusableHeaderError``.
     """
     lines = read_lines(spark.read, path, None).withColumn("path", F.col("_metadata.file_path"))
     headers = materialize(_other_headers(lines, layout), "headers")

@@ -84,7 +84,7 @@ class Workspace:
 
 
 class Iterations(Workspace):
-    """A workspace in which each table replaces the last. The final one lasts for the application."""
+    """A workspace in which each table replaces the last. The final one stays until exit."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(_application_folder(spark))

@@ -101,7 +101,7 @@ class Warehouse:
         """Let the table's name give the rows of a SQL query, until the next ``publish``."""
         table.check(self.spark.sql(query).schema)
         self.ensure_table(table)
-        # Dropping an external table leaves its files. Any other is not ours, and the view then fails.
+        # Dropping an external table leaves its files. Any other is not ours; the view then fails.
         if self._kind(table) == "EXTERNAL":
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self._full_name(table)})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(table)} AS {query}")

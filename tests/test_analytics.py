@@ -8,7 +8,16 @@ from math import comb
 import pytest
 
 from fareledger.operators import baskets, cancellations, retention, rhythm, trends, value
-from tests.support import CANCELED, PENDING, bag, largest_task_share, physical_plan, sale, sales_frame, tuples
+from tests.support import (
+    CANCELED,
+    PENDING,
+    bag,
+    largest_task_share,
+    physical_plan,
+    sale,
+    sales_frame,
+    tuples,
+)
 
 YEAR_END = date(2024, 12, 31)
 

@@ -141,7 +141,8 @@ def extreme_dir(tmp_path_factory):
     """Files with a line of 21,000 fields, a U+FFFF, and a byte-order mark of their own."""
 
     def lines(layout, record):
-        texts = [f"\ufeff{layout.header_line}", record + "," * 21_000, f'{record},"x"' + "," * 21_000]
+        commas = "," * 21_000
+        texts = [f"\ufeff{layout.header_line}", record + commas, f'{record},"x"{commas}']
         texts.append(record.replace("01/2024", "a\uffffb"))
         return [("a.csv", number, text) for number, text in enumerate(texts, 1)]
 
