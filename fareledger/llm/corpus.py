@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareledger.sources.scratch import Iterations, Workspace
+
 # Identifies and orders documents, even if ids are null or repeated.
 KEY = ("id", "text_hash")
 KEY_SCHEMA = "id long, text_hash long"
@@ -13,6 +15,9 @@ KEY_SCHEMA = "id long, text_hash long"
 # Stands in for a null id.
 LAST_ID = 2**63 - 1
 
+# A table is broadcast up to this measured size, and joined through a shuffle beyond it.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -43,6 +48,19 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def lookup_table(
+    rows: DataFrame, work: Workspace | None = None, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Store rows that texts will be joined with, marked for broadcast if they measure small.
+
+    That saves shuffling a whole corpus for the sake of a few documents. Without ``work`` the table
+    lasts for the application.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    stored, measured = (work or Iterations(rows.sparkSession)).store_measured(rows, size=size)
+    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+
+
 def attach(
     docs: DataFrame,
     findings: DataFrame,

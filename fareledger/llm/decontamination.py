@@ -6,22 +6,25 @@ the corpus, the necessary prefix is the single rarest. Only that prefix is joine
 Bounds on length and position then leave one possible place per match, where the words are compared.
 """
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.llm.corpus import KEY, attach, keyed_texts, whole_text
-from fareledger.sources.scratch import Workspace, materialize, workspace
+from fareledger.llm.corpus import (
+    KEY,
+    MAX_BROADCAST_BYTES,
+    attach,
+    keyed_texts,
+    lookup_table,
+    whole_text,
+)
+from fareledger.sources.scratch import Workspace, workspace
 
 # A word is a run of ASCII digits, ASCII letters and anything beyond ASCII.
 WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
-# A table derived from the benchmark is broadcast up to this measured size, and shuffled beyond it.
-MAX_BROADCAST_BYTES = 64 * 2**20
-
-_BYTES_PER_ROW = 48
-
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
@@ -118,21 +121,17 @@ def _hits(
     shingle_words: int,
     max_broadcast_bytes: int,
 ) -> DataFrame:
+    lookup = partial(lookup_table, work=work, max_bytes=max_broadcast_bytes)
     windows, figures = work.store_measured(
         _item_windows(benchmark, window_words),
-        bytes=F.sum(F.octet_length(F.concat("phrase", "item")) + _BYTES_PER_ROW),
         widths=F.collect_set(F.least("length", F.lit(shingle_words))),
     )
     shingles = _window_shingles(windows, shingle_words)
-    wanted, size = work.store_measured(shingles.select("shingle").distinct(), rows=F.count("*"))
-    is_small = max(figures["bytes"] or 0, size["rows"] * _BYTES_PER_ROW) <= max_broadcast_bytes
-    lookup = F.broadcast if is_small else lambda rows: rows
-
+    wanted = lookup(shingles.select("shingle").distinct())
     occurrences = work.store(
-        _text_shingles(texts, sorted(figures["widths"])).join(lookup(wanted), "shingle", "semi")
+        _text_shingles(texts, sorted(figures["widths"])).join(wanted, "shingle", "semi")
     )
-    prefixes = work.store(_prefixes(shingles, occurrences))
-    candidates = work.store(_candidates(occurrences, lookup(prefixes)))
+    candidates = lookup(_candidates(occurrences, lookup(_prefixes(shingles, occurrences))))
     start, length = F.col("start"), F.col("length")
     phrases = (
         texts.join(candidates, list(KEY))
@@ -144,7 +143,7 @@ def _hits(
     items = windows.groupBy("phrase").agg(F.collect_set("item").alias("items"))
     covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + length - 1)))
     return (
-        phrases.join(lookup(work.store(items)), "phrase")
+        phrases.join(lookup(items), "phrase")
         .withColumn("covered", covered)
         .groupBy(*KEY)
         .agg(
@@ -175,7 +174,7 @@ def find_contamination(
         hits = _hits(
             keyed_texts(docs), benchmark, work, window_words, shingle_words, max_broadcast_bytes
         )
-        hits = materialize(hits, "hits")
+        hits = lookup_table(hits, max_bytes=max_broadcast_bytes)
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(WORD)).cast("long"))
     n_hit = F.col("n_hit")
     return attach(

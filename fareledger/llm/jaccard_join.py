@@ -27,6 +27,7 @@ from fareledger.llm.corpus import (
     attach,
     key_columns,
     keyed_texts,
+    lookup_table,
     unused_name,
 )
 from fareledger.llm.pigeonhole import Partitioning, folded, shingle_sets
@@ -378,9 +379,10 @@ def drop_near_duplicates(
     Of several rows with that id and text, the one whose columns are smallest as JSON stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, min_percent)
-    firsts, n_rows = groups.where(F.struct(*KEY) == F.col("first")), unused_name()
-    marked = attach(docs, firsts.select(*KEY, "n_rows"), lambda found: {n_rows: found["n_rows"]})
-    single = marked.where(F.col(n_rows) == 1).drop(n_rows)
+    n_rows, first_rows = unused_name(), F.when(F.struct(*KEY) == F.col("first"), F.col("n_rows"))
+    affected = groups.select(*KEY, first_rows.otherwise(0).alias("n_rows")).where("n_rows != 1")
+    marked = attach(docs, lookup_table(affected), lambda found: {n_rows: found["n_rows"]})
+    single = marked.where(F.isnull(n_rows)).drop(n_rows)
     repeated = marked.where(F.col(n_rows) > 1).drop(n_rows)
     one_each = (
         repeated.select(F.struct(*key_columns().values()).alias("key"), F.struct("*").alias("row"))
