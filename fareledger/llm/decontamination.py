@@ -17,6 +17,7 @@ from fareledger.llm.corpus import (
     MAX_BROADCAST_BYTES,
     attach,
     keyed_texts,
+    let,
     lookup_table,
     whole_text,
 )
@@ -40,8 +41,14 @@ def _shingle(start: Column, width: Column, max_width: int) -> Column:
     return F.xxhash64(*(F.when(width > n, F.get("words", start + n)) for n in range(max_width)))
 
 
-def _phrase(start: Column, length: Column) -> Column:
-    return F.array_join(F.slice("words", start + 1, length), " ")
+def _phrase(words: Column, start: Column, length: Column) -> Column:
+    return F.array_join(F.slice(words, start + 1, length), " ")
+
+
+def _phrases_at_places(words: Column) -> Column:
+    return F.transform(
+        "places", lambda at: at.withField("phrase", _phrase(words, at["start"], at["length"]))
+    )
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -54,7 +61,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         )
         .withColumn("length", F.greatest(F.least(F.size("words"), F.lit(window_words)), F.lit(1)))
         .withColumn("start", _starts(F.size("words"), length))
-        .select("item", "length", _phrase(F.col("start"), length).alias("phrase"))
+        .select("item", "length", _phrase(F.col("words"), F.col("start"), length).alias("phrase"))
         .distinct()
     )
 
@@ -74,9 +81,10 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
 
 def _text_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     position, width = F.col("position"), F.col("width")
+    every_width = F.lit(widths).cast("array<int>")
     return (
         texts.select(*KEY, _words(F.col("text")).alias("words"))
-        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .withColumn("width", F.explode(F.when(F.size("words") > 0, every_width)))
         .withColumn("position", _starts(F.size("words"), width))
         .select(
             *KEY,
@@ -132,16 +140,14 @@ def _hits(
         _text_shingles(texts, sorted(figures["widths"])).join(wanted, "shingle", "semi")
     )
     candidates = lookup(_candidates(occurrences, lookup(_prefixes(shingles, occurrences))))
-    start, length = F.col("start"), F.col("length")
     phrases = (
         texts.join(candidates, list(KEY))
-        .select(*KEY, "places", _words(F.col("text")).alias("words"))
-        .select(*KEY, "words", F.inline("places"))
-        .groupBy(*KEY, "length", _phrase(start, length).alias("phrase"))
+        .select(*KEY, F.inline(let(_words(F.col("text")), _phrases_at_places)))
+        .groupBy(*KEY, "length", "phrase")
         .agg(F.collect_set("start").alias("starts"))
     )
     items = windows.groupBy("phrase").agg(F.collect_set("item").alias("items"))
-    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + length - 1)))
+    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + F.col("length") - 1)))
     return (
         phrases.join(lookup(items), "phrase")
         .withColumn("covered", covered)

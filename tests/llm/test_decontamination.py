@@ -43,7 +43,7 @@ def test_hits_equal_brute_force(spark, split_keys, max_broadcast_bytes):
         return " ".join(random.sample(parts, 2) * random.choice([1, 1, 2]))
 
     on_the_limit = [f"{items[5][1]}{' x' * others}" for others in (247, 248)]
-    long = f"{prose(random, 20_000)} {items[9][1]}"
+    long = prose(random, 20_000) + f" {items[9][1]}" * 200
     rows = with_odd_rows([*(text() for _ in range(150)), *on_the_limit, "la " * 50, long])
     checked = find_contamination(
         documents(spark, rows),
