@@ -204,7 +204,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(side, end)
     common = F.size(F.array_intersect("source_set", "target_set")).cast("long")
     total = F.size("source_set").cast("long") + F.size("target_set")
-    return pairs.where((100 + percent) * common >= percent * total).select(*ends)
+    # As a generator's output, the intersection is computed once for both the filter and the result.
+    return (
+        pairs.withColumn("n_common", F.explode(F.array(common)))
+        .select(*ends, "n_common", (total - F.col("n_common")).alias("n_union"))
+        .where(100 * F.col("n_common") >= percent * F.col("n_union"))
+    )
 
 
 def _compare_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -261,69 +266,115 @@ def _tiles(members: DataFrame, sketches: DataFrame, work: Workspace, side: int)
     return tiles.repartition(shuffle_partitions(tiles))
 
 
-def _links(sets: DataFrame, work: Workspace, scheme: Partitioning, tile_side: int) -> DataFrame:
-    """Edges between set ids that connect exactly what the similar pairs do."""
+def _links_in_lists(
+    members: DataFrame, sets: DataFrame, work: Workspace, scheme: Partitioning, tile_side: int
+) -> DataFrame:
+    """The similar pairs among the members of each list that are in different groups."""
+
+    def sketch(batch: pa.RecordBatch) -> Columns:
+        some = _stored_sets(batch)
+        sketches = scheme.sketches(some).to_lists()
+        return {"set_id": batch["set_id"], "size": some.lengths, "sketch": sketches}
+
+    sketched = map_slices(sets, sketch, "set_id long, size long, sketch array<long>", "shingles")
+    candidates = map_partitions(
+        _tiles(members, sketched, work, tile_side),
+        partial(_compare_tiles, scheme.percent),
+        "source long, target long",
+    )
+    return _verified(candidates, sets, scheme.percent)
+
+
+def _index(sets: DataFrame, work: Workspace, scheme: Partitioning) -> DataFrame:
+    """The members of all index lists: the sets that are in one, and each that ``probes`` it."""
     entries = map_slices(sets, partial(_index_entries, scheme), _ENTRY_SCHEMA, "shingles")
     shared = work.store(_shared_entries(entries, work))
     probes = work.store(_probes(shared))
     indexed = work.store(_list_members(shared, probes))
+    return probes.withColumn("probes", F.lit(True)).unionByName(
+        indexed.withColumn("probes", F.lit(False)), allowMissingColumns=True
+    )
+
+
+def _spanning_links(
+    sets: DataFrame, work: Workspace, scheme: Partitioning, tile_side: int
+) -> DataFrame:
+    """Edges between set ids that connect exactly what the similar pairs do."""
+    members = _index(sets, work, scheme)
     central = F.max(F.struct("weight", F.col("set_id").alias("centre"))).alias("central")
-    centres = work.store(indexed.groupBy("list_id").agg(central).select("list_id", "central.*"))
-    groups = connected_components(_verified(_likeliest(probes, centres), sets, scheme.percent))
+    centres = work.store(
+        members.where("NOT probes").groupBy("list_id").agg(central).select("list_id", "central.*")
+    )
+    likeliest = _likeliest(members.where("probes").drop("weight"), centres)
+    groups = connected_components(_verified(likeliest, sets, scheme.percent))
 
     def with_group(rows: DataFrame, of: str, name: str) -> DataFrame:
-        joined = rows.join(groups.toDF(of, name), of, "left")
+        joined = rows.drop("weight").join(groups.toDF(of, name), of, "left")
         return joined.withColumn(name, F.coalesce(name, of))
 
-    members = probes.withColumn("probes", F.lit(True)).unionByName(
-        indexed.drop("weight").withColumn("probes", F.lit(False))
-    )
     members = work.store(
         with_group(members, "set_id", "group")
         .join(with_group(centres, "centre", "central_group"), "list_id")
         .withColumn("outside", F.col("group") != F.col("central_group"))
-        .drop("centre", "central_group", "weight")
+        .drop("centre", "central_group")
+    )
+    remaining = _links_in_lists(members, sets, work, scheme, tile_side)
+    return remaining.select("source", "target").union(groups)
+
+
+def _profiles_and_sets(
+    docs: DataFrame, work: Workspace, width: int, scheme: Partitioning
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's set ``size`` and ``digest``, and the distinct sets that may have a partner."""
+    texts = keyed_texts(docs)
+    counted = (
+        texts.withColumn("owner", F.shiftleft("text_hash", 1))
+        .join(work.store(_private_segments(texts, width, scheme)), "owner", "left")
+        .withColumn("private", F.coalesce("private", F.lit([0, 0])))
+    )
+    schema = f"{KEY_SCHEMA}, size long, digest binary, shingles array<long>"
+    profiles = work.store(map_slices(counted, partial(_profiles, width, scheme), schema))
+    sets = work.store(
+        profiles.where(F.size("shingles") > 0)
+        .groupBy("digest")
+        .agg(F.first("shingles").alias("shingles"))
+        .sortWithinPartitions("digest")
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
+    return profiles.drop("shingles"), sets
 
-    def sketch(batch: pa.RecordBatch) -> Columns:
-        some = _stored_sets(batch)
-        sketches = scheme.sketches(some).to_lists()
-        return {"set_id": batch["set_id"], "size": some.lengths, "sketch": sketches}
 
-    sketched = map_slices(sets, sketch, "set_id long, size long, sketch array<long>", "shingles")
-    remaining = map_partitions(
-        _tiles(members, sketched, work, tile_side),
-        partial(_compare_tiles, scheme.percent),
-        "source long, target long",
-    )
-    return _verified(remaining, sets, scheme.percent).union(groups)
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, tile_side: int = TILE_SIDE
+) -> tuple[DataFrame, DataFrame]:
+    """The whole join: the documents with the ``set_digest`` of their shingles, and all links.
+
+    Documents with equal sets share a digest, which is null without shingles. Each pair of
+    different, similar sets is one row of ``left_digest``, ``right_digest``, ``n_common`` and
+    ``n_union``. Sets are as in ``group_near_duplicates``, which is far cheaper where near copies
+    come in thousands.
+    """
+    scheme = Partitioning(min_percent)
+    with workspace(docs.sparkSession) as work:
+        profiles, sets = _profiles_and_sets(docs, work, shingle_words, scheme)
+        ungrouped = {"group": F.col("set_id"), "outside": F.lit(True)}
+        members = _index(sets, work, scheme).withColumns(ungrouped)
+        links = _links_in_lists(members, sets, work, scheme, tile_side)
+        for end, name in (("source", "left_digest"), ("target", "right_digest")):
+            links = links.join(sets.select("set_id", "digest").toDF(end, name), end).drop(end)
+        links = materialize(links, "links")
+        digests = materialize(profiles.where(F.col("size") > 0).distinct(), "digests")
+    return attach(docs, digests, lambda found: {"set_digest": found["digest"]}), links
 
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """A stored table of each ``KEY`` with its ``n_shingles`` and the ``first`` key of its group."""
-    if not 0 < min_percent <= 100:
-        raise ValueError("The similarity must be between 1 and 100 percent.")
-    scheme, texts = Partitioning(min_percent), keyed_texts(docs)
+    scheme = Partitioning(min_percent)
     with workspace(docs.sparkSession) as work:
-        private = work.store(_private_segments(texts, shingle_words, scheme))
-        counted = (
-            texts.withColumn("owner", F.shiftleft("text_hash", 1))
-            .join(private, "owner", "left")
-            .withColumn("private", F.coalesce("private", F.lit([0, 0])))
-        )
-        schema = f"{KEY_SCHEMA}, size long, digest binary, shingles array<long>"
-        profile = partial(_profiles, shingle_words, scheme)
-        profiles = work.store(map_slices(counted, profile, schema))
-        sets = work.store(
-            profiles.where(F.size("shingles") > 0)
-            .groupBy("digest")
-            .agg(F.first("shingles").alias("shingles"))
-            .sortWithinPartitions("digest")
-            .withColumn("set_id", F.monotonically_increasing_id())
-        )
-        components = connected_components(_links(sets.drop("digest"), work, scheme, tile_side))
+        profiles, sets = _profiles_and_sets(docs, work, shingle_words, scheme)
+        components = connected_components(_spanning_links(sets, work, scheme, tile_side))
         linked = sets.join(components.toDF("set_id", "component"), "set_id")
         component = F.col("component").cast("string").cast("binary")
         labelled = work.store(

@@ -73,6 +73,10 @@ class Partitioning:
 
     percent: int
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError("The similarity must be between 1 and 100 percent.")
+
     def max_distance(self, smaller_size: np.ndarray) -> np.ndarray:
         """In how many shingles similar sets can differ, given a bound on the smaller's size."""
         return smaller_size * (100 - self.percent) // self.percent

@@ -8,7 +8,7 @@ import pytest
 
 from fareledger.llm import jaccard_join
 from fareledger.llm.arrays import Ragged, mix, running_total
-from fareledger.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
+from fareledger.llm.jaccard_join import drop_near_duplicates, group_near_duplicates, similar_pairs
 from fareledger.llm.pigeonhole import Partitioning, folded
 from tests.llm.support import documents, in_corpus_order, prose, records, with_odd_rows, words
 
@@ -60,6 +60,23 @@ def test_groups_equal_those_of_all_pairs(spark, width, percent):
         assert result == expected[row["doc_id"], row["text"] or ""]
 
 
+def test_no_link_between_different_sets_is_lost(spark):
+    rows = with_odd_rows(families(Random(2), [4, 9, 15, 30, 70, 200], 25))
+    members, links = map(records, similar_pairs(documents(spark, rows), 2, 75, tile_side=4))
+    sets = {row["set_digest"]: shingles(row["text"] or "", 2) for row in members}
+    assert len(members) == len(rows) and sets.pop(None) == set()
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])
+    ]
+    found = [
+        (*sorted([link["left_digest"], link["right_digest"]]), link["n_common"], link["n_union"])
+        for link in links
+    ]
+    assert len(expected) > 300 and sorted(found) == expected
+
+
 def test_one_row_of_a_large_family_stays_after_few_comparisons(spark, monkeypatch):
     random, compared, verify = Random(0), [], jaccard_join._verified
     original = words(random, 200)
