@@ -6,6 +6,7 @@ ones included and whatever their names, and an empty table stays empty. Null ids
 repeated rows follow the rules stated in ``fareledger.llm``.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from fareledger.llm.line_dedup import dedup_lines
 from fareledger.llm.pieces import encode_pieces
 from fareledger.llm.queries import PIECE_MODEL, TOXIC_FROM, table, tokenizer_file, training_labels
 from fareledger.llm.toxicity import score_toxicity, train_toxicity
-from fareledger.sources.scratch import materialize
+from fareledger.session import build_session
+from fareledger.sources.scratch import Iterations
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -77,7 +79,20 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the documents that pass all stages, each stage written and read again."""
-    docs = table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, results = table(spark, sf_dir, "documents"), Iterations(spark)
+    for _, stage in STAGES:
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
