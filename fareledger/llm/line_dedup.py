@@ -8,9 +8,9 @@ its intervals of suffixes with a long enough common prefix are the repeated runs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareledger.llm.corpus import KEY, attach, keyed_texts, let
+from fareledger.llm.corpus import KEY, attach, keyed_texts, let, lookup_table
 from fareledger.llm.prefix_doubling import suffix_array, with_preceding
-from fareledger.sources.scratch import Workspace, materialize, workspace
+from fareledger.sources.scratch import Workspace, workspace
 
 # A line feed before a line that is not blank. Blank lines thus stay with the line above them.
 _BEFORE_A_LINE = r"\n(?=[ \t\x0B\f\r]*+\S)"
@@ -122,7 +122,7 @@ def repeated_line_runs(
             *_PLACE, F.size("line_ids").alias("length")
         )
         later = _later_runs(originals, work, min_lines, doublings_per_pass)
-        return materialize(_merged(copies.unionByName(later)), "line-runs")
+        return lookup_table(_merged(copies.unionByName(later)))
 
 
 def _without(text: Column, deleted: Column) -> Column:
