@@ -56,6 +56,7 @@ def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.R
         starts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:
