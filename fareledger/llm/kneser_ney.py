@@ -196,7 +196,7 @@ class FrequentGrams:
     hashes: np.ndarray
     log_p: np.ndarray
 
-    SCHEMA = "n_grams long, frequent_log_p double, rare_grams array<long>"
+    SCHEMA = "frequent_log_p double, rare_grams array<long>"
 
     def score(self, texts: Ragged, languages: np.ndarray) -> Columns:
         """Each text's sum over the frequent n-grams, and the n-grams that remain to be added."""
@@ -212,11 +212,7 @@ class FrequentGrams:
         codes = coded.indices.to_numpy()
         rare = np.flatnonzero(~present[codes])
         rare_grams = Ragged(grams.values[rare], np.searchsorted(rare, grams.offsets))
-        return {
-            "n_grams": grams.lengths,
-            "frequent_log_p": grams.sums(log_p[codes]),
-            "rare_grams": rare_grams.to_lists(),
-        }
+        return {"frequent_log_p": grams.sums(log_p[codes]), "rare_grams": rare_grams.to_lists()}
 
 
 @dataclass(frozen=True)

@@ -37,16 +37,19 @@ _SCORED = (*KEY, "language")
 class QualityRules:
     """A text fails the base rules below ``min_words`` or above ``max_repeat_percent``.
 
-    A language's band reaches ``spreads_below`` and ``spreads_above`` times the interquartile range
-    from its median log-perplexity, a range under ``min_spread`` counting as that. A language with
-    fewer than ``min_documents`` that pass the base rules has no band.
+    Bands are set on the logarithm of the surprise per word. They reach ``spreads_below`` and
+    ``spreads_above`` times a language's interquartile range from its median, a range under
+    ``min_spread`` counting as that. Texts under ``steady_words`` vary more by chance, and their
+    band widens to match. A language with fewer than ``min_documents`` that pass the base rules has
+    none.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    spreads_below: float = 4.0
-    spreads_above: float = 4.0
-    min_spread: float = 0.05
+    spreads_below: float = 2.5
+    spreads_above: float = 3.0
+    min_spread: float = 0.03
+    steady_words: int = 250
     min_documents: int = 20
 
 
@@ -106,30 +109,35 @@ def _measured(
     )
     log_p = F.col("frequent_log_p") + F.coalesce("rest", F.lit(0.0))
     return scanned.join(rest, list(_SCORED), "left").select(
-        *_SCORED, *MEASURES, (-log_p / F.col("n_grams")).alias("log_perplexity")
+        *_SCORED, *MEASURES, (-log_p / (F.col("n_words") + 1)).alias("log_perplexity")
     )
 
 
-def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+def _quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Exact quartiles of all documents, to three decimals so that each language has few values."""
-    lower, median, upper = (F.col("quartiles")[n] for n in range(3))
-    spread = F.greatest(upper - lower, F.lit(rules.min_spread))
+    surprise = F.round(F.log("log_perplexity"), 3)
     return (
         measured.where(~F.col("base_failed"))
         .groupBy("language")
         .agg(
-            F.percentile(F.round("log_perplexity", 3), [0.25, 0.5, 0.75]).alias("quartiles"),
+            F.percentile(surprise, [0.25, 0.5, 0.75]).alias("quartiles"),
             F.count("*").alias("documents"),
         )
         .where(F.col("documents") >= rules.min_documents)
-        .select(
-            "language",
-            F.exp(median - rules.spreads_below * spread).alias("min_perplexity"),
-            F.exp(median + rules.spreads_above * spread).alias("max_perplexity"),
-        )
+        .drop("documents")
     )
 
 
+def _band(rules: QualityRules) -> dict[str, Column]:
+    lower, median, upper = (F.col("quartiles")[n] for n in range(3))
+    widening = F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1.0)))
+    spread = F.greatest(upper - lower, F.lit(rules.min_spread)) * widening
+    return {
+        "min_perplexity": F.exp(F.exp(median - rules.spreads_below * spread)),
+        "max_perplexity": F.exp(F.exp(median + rules.spreads_above * spread)),
+    }
+
+
 def judge_quality(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
@@ -141,8 +149,8 @@ def judge_quality(
     ``word_chars`` counts code points and ``n_symbols`` the characters of ``SYMBOLS``.
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the text, and
     ``n_repeat_words`` the words inside five-word windows that the text has more than once. ``kept``
-    means not ``base_failed``, and a ``perplexity`` per byte from ``min_perplexity`` to
-    ``max_perplexity`` if there is a band.
+    means not ``base_failed``, and a ``perplexity`` per word, the text's end being one, from
+    ``min_perplexity`` to ``max_perplexity`` if there is a band.
 
     The model is that of the documents' own ``lang`` groups unless another is given; a null ``lang``
     is a group too. Null and empty texts have no words and fail the base rules. The package's rules
@@ -158,10 +166,10 @@ def judge_quality(
         measured = _measured(docs, model, work, max_broadcast_grams)
         measured = work.store(measured.withColumn("base_failed", base_failed))
         verdicts = materialize(
-            measured.join(work.store(_bands(measured, rules)), "language", "left")
-            .withColumn("perplexity", F.exp("log_perplexity"))
+            measured.join(work.store(_quartiles(measured, rules)), "language", "left")
+            .withColumns({"perplexity": F.exp("log_perplexity"), **_band(rules)})
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(in_band, F.lit(True)))
-            .drop("log_perplexity"),
+            .drop("log_perplexity", "quartiles"),
             "quality",
         )
 

@@ -78,8 +78,8 @@ def test_measures_perplexities_and_verdicts(spark, monkeypatch, max_broadcast_gr
         for lang in ("xx", "rare", None)
     }
     for row in found:
-        log_p = [math.log(models[row["lang"]](gram)) for gram in grams_of(row["text"])]
-        assert row["perplexity"] == pytest.approx(math.exp(-sum(log_p) / len(log_p)), rel=1e-9)
+        log_p = sum(math.log(models[row["lang"]](gram)) for gram in grams_of(row["text"]))
+        assert row["perplexity"] == pytest.approx(math.exp(-log_p / (row["n_words"] + 1)), rel=1e-9)
         assert tuple(row[name] for name in MEASURES) == measures(row["text"] or "")
         if row["text"] in ordinary or row["lang"] is None:
             assert row["kept"]
