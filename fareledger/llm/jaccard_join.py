@@ -31,7 +31,7 @@ from fareledger.llm.corpus import (
     unused_name,
 )
 from fareledger.llm.pigeonhole import Partitioning, folded, shingle_sets
-from fareledger.llm.tasks import Columns, map_partitions, map_slices
+from fareledger.llm.tasks import Columns, joined, map_partitions, map_slices
 from fareledger.operators.graphs import connected_components
 from fareledger.operators.skew import shuffle_partitions
 from fareledger.sources.scratch import Workspace, materialize, workspace
@@ -46,10 +46,6 @@ _ENTRY_SCHEMA = (
 )
 
 
-def _joined(parts: list[Columns]) -> Columns:
-    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-
-
 def _filled_segments(width: int, scheme: Partitioning, batch: pa.RecordBatch) -> Columns:
     sets, text_hash, parts = shingle_sets(batch["text"], width), batch["text_hash"].to_numpy(), []
     for guest in _ROLES:
@@ -57,7 +53,7 @@ def _filled_segments(width: int, scheme: Partitioning, batch: pa.RecordBatch) ->
         filled = np.bincount(segments.slot, minlength=len(segments.row)) > 0
         owner = text_hash[segments.row[filled]] << 1 | guest
         parts.append({"signature": segments.signature[filled], "owner": owner})
-    return _joined(parts)
+    return joined(parts)
 
 
 def _private_segments(texts: DataFrame, width: int, scheme: Partitioning) -> DataFrame:
@@ -112,7 +108,7 @@ def _index_entries(scheme: Partitioning, batch: pa.RecordBatch) -> Columns:
                 "signature": np.concatenate([segments.signature, segments.deletions()]),
             }
         )
-    return _joined(parts)
+    return joined(parts)
 
 
 def _shared_entries(entries: DataFrame, work: Workspace) -> DataFrame:
@@ -233,7 +229,7 @@ def _compare_tiles(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
             if len(rows) > TILE_SIDE:
                 yield found.pop()
         if found:
-            yield _joined(found)
+            yield joined(found)
 
 
 def _tiles(members: DataFrame, sketches: DataFrame, work: Workspace, side: int) -> DataFrame:
@@ -309,8 +305,8 @@ def _spanning_links(
     groups = connected_components(_verified(likeliest, sets, scheme.percent))
 
     def with_group(rows: DataFrame, of: str, name: str) -> DataFrame:
-        joined = rows.drop("weight").join(groups.toDF(of, name), of, "left")
-        return joined.withColumn(name, F.coalesce(name, of))
+        grouped = rows.drop("weight").join(groups.toDF(of, name), of, "left")
+        return grouped.withColumn(name, F.coalesce(name, of))
 
     members = work.store(
         with_group(members, "set_id", "group")

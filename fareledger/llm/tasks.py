@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -48,14 +49,23 @@ def _sizes_in_bytes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def split(batch: pa.RecordBatch, by: str, max_bytes: int) -> list[pa.RecordBatch]:
+    """Cut a batch so that column ``by`` holds at most ``max_bytes`` plus one whole value."""
+    sizes = _sizes_in_bytes(batch[by])
+    numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
+    bounds = [*np.flatnonzero(np.diff(numbers, prepend=-1)), len(batch)]
+    return [batch.slice(start, end - start) for start, end in pairwise(bounds)]
+
+
+def joined(parts: list[Columns]) -> dict[str, np.ndarray]:
+    """The rows of several results, one after the other."""
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
 def slices(batches: Iterable[pa.RecordBatch], by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that column ``by`` holds at most ``SLICE_BYTES`` plus one whole value."""
-    for batch in filter(len, batches):
-        sizes = _sizes_in_bytes(batch[by])
-        numbers = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
-        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
-            yield batch.slice(start, end - start)
+    """All rows of the batches, ``split`` at ``SLICE_BYTES``."""
+    for batch in batches:
+        yield from split(batch, by, SLICE_BYTES)
         pa.default_memory_pool().release_unused()
 
 
