@@ -48,6 +48,15 @@ def unused_name() -> str:
     return f"_{uuid4().hex}"
 
 
+def bounded_sample(rows: DataFrame, row_hash: Column, at_most: int) -> DataFrame:
+    """Up to ``at_most`` rows with the lowest 64-bit hashes.
+
+    A threshold first thins them to about twice that many, since the final choice is one task's.
+    """
+    share = min(2 * at_most / max(rows.count(), 1), 1)
+    return rows.where(row_hash <= int(share * 2**64) - 2**63 - 1).orderBy(row_hash).limit(at_most)
+
+
 def lookup_table(
     rows: DataFrame, work: Workspace | None = None, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

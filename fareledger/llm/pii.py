@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from fareledger.llm.arrays import running_total, sigmoid
 from fareledger.llm.boosting import Tree, boost, calibrate, margins
-from fareledger.llm.corpus import valid_text
+from fareledger.llm.corpus import bounded_sample, valid_text
 from fareledger.llm.pii_candidates import KINDS, TRIGGER, Span, candidates, features, sure_spans
 from fareledger.llm.pii_examples import SPANS_TYPE
 from fareledger.llm.tasks import Columns, map_slices, with_results
+from fareledger.sources.scratch import materialized
 
 _CANDIDATES_PER_CALL = 50_000
 
@@ -74,12 +75,12 @@ def train_pii_model(
     """
     texts = annotated.select(valid_text().alias("text"), F.col("spans").cast(SPANS_TYPE))
     schema = "kind string, features binary, label boolean, text_hash long"
-    sample = (
-        map_slices(texts.withColumn("text_hash", F.xxhash64("text")), _labelled_candidates, schema)
-        .orderBy("text_hash", "features", "label")
-        .limit(max_candidates)
-        .toArrow()
+    proposed = map_slices(
+        texts.withColumn("text_hash", F.xxhash64("text")), _labelled_candidates, schema
     )
+    with materialized(proposed) as stored:
+        row_hash = F.xxhash64(*stored.columns)
+        sample = bounded_sample(stored, row_hash, max_candidates).toArrow()
     labels, kinds = sample["label"].to_numpy(), sample["kind"].to_numpy()
     held_out = sample["text_hash"].to_numpy() % 4 == 0
     if held_out.all() or not held_out.any():

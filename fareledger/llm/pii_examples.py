@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareledger.llm.corpus import valid_text
+from fareledger.llm.corpus import bounded_sample, valid_text
 from fareledger.llm.pii_candidates import CUES, TRIGGER, iban_remainder, passes_luhn
 from fareledger.llm.tasks import Columns, map_slices
 
@@ -112,11 +112,11 @@ def planted_examples(
 ) -> DataFrame:
     """``n_examples`` rows of ``text`` and ``spans``, set in at most ``max_passages`` of the corpus.
 
-    Passages are chosen by a hash among those with nothing that might be personal. Without any, the
-    values stand alone.
+    Passages are chosen by a hash of their id among those with nothing that might be personal.
+    Without any, the values stand alone.
     """
     passage = F.substring(valid_text(), 1, _PASSAGE_CHARACTERS).alias("text")
-    chosen = docs.select(passage).orderBy(F.xxhash64("text")).limit(max_passages)
+    chosen = bounded_sample(docs.select("doc_id", passage), F.xxhash64("doc_id"), max_passages)
     passages = sorted(row.text for row in chosen.where(~F.col("text").rlike(TRIGGER)).collect())
 
     def make(batch: pa.RecordBatch) -> Columns:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.llm.arrays import Ragged, changes, combine, find, sigmoid, word_hashes
-from fareledger.llm.corpus import valid_text
+from fareledger.llm.corpus import bounded_sample, valid_text
 from fareledger.llm.tasks import Columns, map_partitions, slices, with_results
 from fareledger.sources.scratch import workspace
 
@@ -140,13 +140,12 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """One text and one label for each of at most ``max_examples`` ids."""
-    chosen = (
+    marks = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    chosen = bounded_sample(marks, F.xxhash64("doc_id"), max_examples)
     return (
         docs.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")

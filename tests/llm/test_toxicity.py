@@ -6,7 +6,9 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fareledger.llm.corpus import bounded_sample
 from fareledger.llm.toxicity import Training, ftrl, score_toxicity, train_toxicity
 from tests.llm.support import documents, records, table, with_odd_rows, words
 
@@ -52,3 +54,9 @@ def test_updates_equal_the_published_algorithm():
             sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / how.alpha
             z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
     assert ftrl(examples, labels, 12, how) == pytest.approx(list(map(weight, range(12))))
+
+
+@pytest.mark.parametrize("size", [0, 30, 5_000])
+def test_examples_are_those_with_the_lowest_hashes(spark, size):
+    rows, row_hash = spark.range(size), F.xxhash64("id")
+    assert bounded_sample(rows, row_hash, 100).collect() == rows.orderBy(row_hash).take(100)
