@@ -77,6 +77,8 @@ def stored_report(
 ) -> DataFrame:
     """The main report from a warehouse's two tables as they stand, without reading any sale."""
     warehouse = Warehouse(spark, database, location, file_format)
+    for table in (FACT_TABLE, CUSTOMER_TABLE):
+        warehouse.require_loaded(table)
     LiveWarehouse(warehouse).register()
     return purchase_report(warehouse.read(FACT_TABLE), warehouse.read(CUSTOMER_TABLE), first_year)
 

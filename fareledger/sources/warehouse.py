@@ -106,6 +106,12 @@ class Warehouse:
             self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": self._full_name(table)})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(table)} AS {query}")
 
+    def require_loaded(self, table: Table) -> None:
+        """Refuse a table that has had no complete load, as under a mistyped name or location."""
+        self.ensure_database()
+        if not self._loads(table).latest():
+            raise LookupError(f"{self._full_name(table)} has never been loaded.")
+
     def changes_folder(self, table: Table) -> str:
         """Where to keep changes to the table's latest load. A new load starts without any."""
         self.ensure_table(table)

@@ -76,6 +76,11 @@ def test_report_follows_applied_feeds_even_if_the_catalog_forgets(spark, odd_dir
     assert_reports(reports_sql.PURCHASE_REPORT, "TABLE")
 
 
+def test_report_refuses_a_database_that_was_never_loaded(spark):
+    with pytest.raises(LookupError, match="mistyped.purchase_fact"):
+        main(["report", "--database", "mistyped"])
+
+
 def test_stream_processes_the_inbox_into_the_store(spark, odd_dir, tmp_path):
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
     tables.sales_feed(spark, odd_dir).write.parquet(inbox)
