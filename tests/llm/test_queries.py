@@ -1,12 +1,15 @@
 """The queries and the pipeline on the sample corpus, and every operator on awkward tables."""
 
 import zlib
+from hashlib import sha256
+from pathlib import Path
 from random import Random
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fareledger.llm import queries, queries_sql
@@ -16,6 +19,7 @@ from fareledger.llm.jaccard_join import group_near_duplicates
 from fareledger.llm.line_dedup import dedup_lines
 from fareledger.llm.pieces import decode_pieces, encode_pieces
 from fareledger.llm.pii import redact_pii, train_pii_model
+from fareledger.llm.pii_candidates import SURE_KINDS
 from fareledger.llm.pii_examples import planted_examples
 from fareledger.llm.quality import judge_quality
 from fareledger.llm.queries import BYTE_BPE, PIECE_MODEL, tokenizer_file
@@ -24,6 +28,8 @@ from fareledger.llm.token_counts import count_tokens
 from fareledger.llm.toxicity import score_toxicity, train_toxicity
 from fareledger.sources.scratch import materialize
 from tests.llm.support import documents, prose, records, write_corpus
+from tests.llm.test_pii import by_plain_patterns
+from tests.llm.test_suffix_dedup import brute_force as remove_by_brute_force
 
 # Names that the operators use for their own working columns.
 WORKING_NAMES = ["id", "text_hash", "row", "key", "start", "words", "rank", "count", "a.b", "label"]
@@ -80,6 +86,30 @@ def test_results_equal_plain_sql(spark, sample_dir, query, sql):
     assert actual.to_pylist() == expected.to_pylist()
 
 
+def test_digest_columns_follow_from_the_plain_rules(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.001"))
+    docs = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    rows = sorted((doc["doc_id"], doc["text"]) for doc in docs)
+    removals = remove_by_brute_force(rows, 100)
+    tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    results = (
+        sorted(query(spark, folder).collect())
+        for query in (queries.suffix_dedup, queries.personal_data, queries.token_counts)
+    )
+    for (doc_id, text), deduplicated, scanned, counted in zip(rows, *results, strict=True):
+        size, (kept, n_removed, n_spans) = len(text.encode()), removals[doc_id, text]
+        assert deduplicated == (doc_id, size, n_removed, n_spans, sha256(kept).hexdigest())
+
+        spans = by_plain_patterns(text)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
+        counts = (sum(span[0] == kind for span in spans) for kind in SURE_KINDS)
+        assert scanned[:6] == (doc_id, *counts, sha256(listed.encode()).hexdigest())
+        assert not spans or set(listed.split(",")) <= set(scanned.spans.split(","))
+
+        n_tokens = len(tokenizer.encode(text, add_special_tokens=False))
+        assert counted == (doc_id, size, n_tokens, n_tokens > 512)
+
+
 def test_held_out_labels_do_not_reach_the_toxicity_scores(spark, sample_dir, tmp_path):
     docs, labels = (
         [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()]
