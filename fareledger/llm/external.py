@@ -6,8 +6,9 @@ vanish with their arrays; nothing outside the task reads them, and a retried tas
 
 import os
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from typing import BinaryIO
 
 import numpy as np
@@ -16,24 +17,34 @@ from numpy.typing import ArrayLike, DTypeLike
 _HEADS_PER_MEMORY = 32
 
 
-def blocks(length: int, size: int) -> Iterator[slice]:
-    """Consecutive slices of at most ``size`` that cover ``length``."""
-    return (slice(start, min(start + size, length)) for start in range(0, length, size))
-
-
 def _spill_file() -> BinaryIO:
     folders = filter(os.path.isdir, os.environ.get("SPARK_LOCAL_DIRS", "").split(","))
     return tempfile.TemporaryFile(dir=next(folders, None))
 
 
-def new_array(length: int, kind: DTypeLike, memory: int) -> np.ndarray:
-    """An array of zeros, mapped from a file if it has more than ``memory`` elements."""
-    if length <= memory:
-        return np.zeros(length, kind)
+def _on_disk(length: int, kind: DTypeLike) -> np.ndarray:
     with _spill_file() as file:
         return np.memmap(file, kind, "w+", shape=(length,)).view(np.ndarray)
 
 
+@dataclass(frozen=True)
+class Memory:
+    """What a task may hold: ``tuples`` in a queue or a block, and ``array_bytes`` per array."""
+
+    tuples: int = 2**18
+    array_bytes: int = 16 * 2**20
+
+    def zeros(self, length: int, kind: DTypeLike) -> np.ndarray:
+        """A new array, mapped from a file if it is too large to hold."""
+        fits = length * np.dtype(kind).itemsize <= self.array_bytes
+        return np.zeros(length, kind) if fits else _on_disk(length, kind)
+
+    def blocks(self, length: int, tuples_each: int = 1) -> list[slice]:
+        """Consecutive slices that cover ``length`` items, each few enough to work on at once."""
+        size = max(self.tuples // tuples_each, 1)
+        return [slice(start, min(start + size, length)) for start in range(0, length, size)]
+
+
 class Spool(AbstractContextManager):
     """An array of unknown length that is written to disk piece by piece, and then mapped."""
 
@@ -89,7 +100,7 @@ class PriorityQueue:
         self._held += tuples.shape[1]
         if self._held > self._memory:
             merged = _sorted(self._unsorted + self._in_memory)
-            run = new_array(merged.size, np.int64, 0).reshape(merged.shape)
+            run = _on_disk(merged.size, np.int64).reshape(merged.shape)
             run[:] = merged
             self._on_disk.append(run)
             self._unsorted, self._in_memory, self._held = [], [], 0

@@ -7,7 +7,7 @@ in one sweep, and these induce the rising ones in a sweep back. The valleys are
 on a text of at most half the length that has a name for each stretch between two of them.
 
 Both sweeps draw tuples of position and common prefix from a disk-backed priority queue, and all
-other arrays are mapped from files and built in blocks. Memory thus does not grow with the shard.
+large arrays are mapped from files and built in blocks. Memory thus does not grow with the shard.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,8 +15,8 @@ from itertools import chain
 
 import numpy as np
 
-from fareledger.llm.arrays import changes, counting
-from fareledger.llm.external import PriorityQueue, blocks, gather, new_array
+from fareledger.llm.arrays import counting
+from fareledger.llm.external import Memory, PriorityQueue, gather
 
 MAX_LCP = 255
 
@@ -26,28 +26,29 @@ Sorted = tuple[np.ndarray, np.ndarray]
 class _Text:
     """A text with the *bucket* of each suffix: its first symbol, then how that symbol's run ends.
 
-    Within a symbol, falling runs come first from short to long, then rising ones from long to short.
-    A sweep can so induce a whole run at once.
+    Within a symbol, falling runs come first from short to long, then rising ones from long to
+    short. A sweep can so induce a whole run at once.
     """
 
-    def __init__(self, symbols: np.ndarray, memory: int):
+    def __init__(self, symbols: np.ndarray, memory: Memory):
         self.symbols, self.memory, size = symbols, memory, len(symbols)
         ends = (
             np.flatnonzero(symbols[:-1][part] != symbols[1:][part]) + part.start + 1
-            for part in blocks(size - 1, memory)
+            for part in memory.blocks(size - 1)
         )
         bounds = gather(chain([[0]], ends, [[size]]), np.int32)
         starts, ends = bounds[:-1], bounds[1:]
-        runs = list(blocks(len(starts), max(memory // 4, 1)))
-        self.run_bits = max(int((ends[part] - starts[part]).max()) for part in runs).bit_length() + 1
+        runs = memory.blocks(len(starts), tuples_each=4)
+        longest_run = max(int((ends[part] - starts[part]).max()) for part in runs)
+        self.run_bits = longest_run.bit_length() + 1
         self.run_mask = 2**self.run_bits - 1
         self.last_bucket = int(symbols.max()) << self.run_bits | self.run_mask
         self.time_bits = size.bit_length()
         if self.time_bits > 31 or self.last_bucket.bit_length() + self.time_bits > 63:
             raise ValueError(f"A shard of {size} symbols is too long for 64-bit queue keys.")
 
-        self.buckets = new_array(size, np.min_scalar_type(-self.last_bucket - 1), memory)
-        self.run_before = new_array(size, np.min_scalar_type(self.run_mask >> 1), memory)
+        self.buckets = memory.zeros(size, np.min_scalar_type(-self.last_bucket - 1))
+        self.run_before = memory.zeros(size, np.min_scalar_type(self.run_mask >> 1))
         for part in runs:
             first, last = starts[part], ends[part]
             lengths, symbol = last - first, symbols[first].astype(np.int64)
@@ -65,7 +66,7 @@ class _Text:
         found = (
             np.flatnonzero(self.is_rising(after[part]) > self.is_rising(before[part]))
             + (part.start + 1)
-            for part in blocks(len(before), self.memory)
+            for part in self.memory.blocks(len(before))
         )
         return gather(found, np.int32)
 
@@ -79,9 +80,9 @@ class _Text:
 class _RangeMinima:
     """A growing array that tells the minimum of any range, as a sparse table."""
 
-    def __init__(self, capacity: int, memory: int):
+    def __init__(self, capacity: int, memory: Memory):
         levels = capacity.bit_length()
-        self._table = new_array(levels * capacity, np.uint8, memory).reshape(levels, capacity)
+        self._table = memory.zeros(levels * capacity, np.uint8).reshape(levels, capacity)
         self._levels = list(self._table)
         self.values, self.size = self._levels[0], 0
 
@@ -98,7 +99,24 @@ class _RangeMinima:
         """The minima from just after ``before`` to ``last``."""
         level = np.frexp(last - before)[1] - 1
         row, flat = level * np.int64(len(self.values)), self._table.reshape(-1)
-        return np.minimum(flat[row + last], flat[row + before + (1 << level)])
+        return np.minimum(flat.take(row + last), flat.take(row + before + (1 << level)))
+
+
+class _FlagMinima:
+    """The same for values that are 0 or 1, which needs only the place of the last 0."""
+
+    def __init__(self, capacity: int, memory: Memory):
+        self._last_zero = memory.zeros(capacity, np.int32)
+        self.values, self.size = memory.zeros(capacity, np.uint8), 0
+
+    def extend(self, values: np.ndarray) -> None:
+        start, end = self.size, self.size + len(values)
+        self.values[start:end], self.size = values, end
+        zeros = np.where(values, self._last_zero[start - 1], np.arange(start, end, dtype=np.int32))
+        np.maximum.accumulate(zeros, out=self._last_zero[start:end])
+
+    def after(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return self._last_zero.take(last) <= before
 
 
 def _sweep(text: _Text, seeds: Iterable[Sorted], backwards: bool, max_lcp: int | None) -> Sorted:
@@ -110,21 +128,22 @@ def _sweep(text: _Text, seeds: Iterable[Sorted], backwards: bool, max_lcp: int |
     size, time_mask = len(text.symbols), 2**text.time_bits - 1
 
     def bucket_of(positions: np.ndarray) -> np.ndarray:
-        buckets = text.buckets[positions].astype(np.int64)
+        buckets = text.buckets.take(positions).astype(np.int64)
         return text.last_bucket - buckets if backwards else buckets
 
-    queue, pushed = PriorityQueue(text.memory), 0
+    queue, pushed = PriorityQueue(text.memory.tuples), 0
     for positions, lcp in seeds:
         keys = bucket_of(positions) << text.time_bits | np.arange(pushed, pushed + len(positions))
         queue.push(np.array([keys, positions.astype(np.int64) << 8 | lcp]))
         pushed += len(positions)
 
-    order, minima = new_array(size, np.int32, text.memory), _RangeMinima(size, text.memory)
+    order = text.memory.zeros(size, np.int32)
+    minima = (_FlagMinima if max_lcp is None else _RangeMinima)(size, text.memory)
     last_key, reach = np.array([-1]), 256
     while (tuples := queue.smallest()[:, :reach]).size:
         # Take all tuples that nothing induced by the ones before them can overtake.
         buckets, positions = tuples[0] >> text.time_bits, tuples[1] >> 8
-        runs, induced = text.run_before[positions], bucket_of(positions - 1)
+        runs, induced = text.run_before.take(positions), bucket_of(positions - 1)
         induces = (induced > buckets) & (runs > 0)
         overtaken = buckets > np.minimum.accumulate(np.where(induces, induced, text.last_bucket))
         count = int(overtaken.argmax()) or len(buckets)
@@ -147,10 +166,11 @@ def _sweep(text: _Text, seeds: Iterable[Sorted], backwards: bool, max_lcp: int |
         minima.extend(lcp)
 
         sources = induces[:count].nonzero()[0]
-        lengths = runs[sources]
-        sources = sources.repeat(lengths)
-        new = positions[sources] - 1 - (counting(lengths) if len(sources) > len(lengths) else 0)
-        queue.push(np.array([bucket_of(new) << text.time_bits | sources + now, new << 8]))
+        lengths, step = runs.take(sources), 0
+        if lengths.sum() > len(sources):
+            sources, step = sources.repeat(lengths), counting(lengths)
+        keys = (induced.take(sources) + step) << text.time_bits | (now + sources)
+        queue.push(np.array([keys, (positions.take(sources) - 1 - step) << 8]))
     return order[: minima.size], minima.values[: minima.size]
 
 
@@ -159,8 +179,9 @@ def _induce(text: _Text, valleys: Iterable[Sorted], max_lcp: int | None) -> Sort
     order, lcp = _sweep(text, valleys, False, max_lcp)
 
     def falling_from_the_top() -> Iterator[Sorted]:
-        for part in reversed(list(blocks(len(order), text.memory))):
-            places = np.flatnonzero(~text.is_rising(text.buckets[order[part]]))[::-1] + part.start
+        for part in reversed(text.memory.blocks(len(order))):
+            falling = ~text.is_rising(text.buckets.take(order[part]))
+            places = np.flatnonzero(falling)[::-1] + part.start
             yield order[places], lcp.take(places + 1, mode="clip")
 
     descending, with_larger = _sweep(text, falling_from_the_top(), True, max_lcp)
@@ -170,22 +191,22 @@ def _induce(text: _Text, valleys: Iterable[Sorted], max_lcp: int | None) -> Sort
 def _name_valleys(text: _Text, valleys: np.ndarray) -> tuple[np.ndarray, int]:
     """Rank the stretches from each valley to the next; also the number of different ones."""
     memory = text.memory
-    unordered = ((valleys[part], 1) for part in blocks(len(valleys), memory))
+    unordered = ((valleys[part], 1) for part in memory.blocks(len(valleys)))
     order, equals_next = _induce(text, unordered, None)
     # Valleys are never adjacent, so half a position tells them apart.
-    by_position = new_array(len(order) // 2 + 1, np.int32, memory)
+    by_position = memory.zeros(len(order) // 2 + 1, np.int32)
     last_name, last_group, groups = 0, -1, 0
-    for part in blocks(len(order), memory):
+    for part in memory.blocks(len(order)):
         positions, closes = order[part], equals_next[part] == 0
         group = groups + np.cumsum(closes) - closes
         groups += int(closes.sum())
-        rising, after_rising = (text.is_rising(text.buckets[positions - n]) for n in (0, 1))
+        rising, after_rising = (text.is_rising(text.buckets.take(positions - n)) for n in (0, 1))
         is_valley = rising & ~after_rising
         if is_valley.any():
             names = last_name + np.cumsum(np.diff(group[is_valley], prepend=last_group) > 0)
             by_position[positions[is_valley] // 2] = names
             last_name, last_group = int(names[-1]), group[is_valley][-1]
-    in_text_order = (by_position[valleys[part] // 2] for part in blocks(len(valleys), memory))
+    in_text_order = (by_position[valleys[part] // 2] for part in memory.blocks(len(valleys)))
     return gather(in_text_order, np.int32), last_name + 1
 
 
@@ -196,12 +217,12 @@ def _sorted_valleys(text: _Text, max_lcp: int) -> Iterator[Sorted]:
     if n_names < len(names):
         order, with_next = suffix_array(names, (max_lcp + 1) // 2, memory)
     else:
-        order, with_next = new_array(n_names, np.int32, memory), new_array(n_names, np.uint8, memory)
-        for part in blocks(n_names, memory):
+        order, with_next = memory.zeros(n_names, np.int32), memory.zeros(n_names, np.uint8)
+        for part in memory.blocks(n_names):
             order[names[part]] = np.arange(part.start, part.stop)
         order = order[1:]
     yield np.concatenate([valleys[-1:], valleys[order[:1]]]), 0
-    for part in blocks(len(order) - 1, memory):
+    for part in memory.blocks(len(order) - 1):
         larger = order[1:][part]
         first, second = valleys[order[part]], valleys[larger]
         lcp = valleys[larger + with_next[part]] - second
@@ -214,11 +235,11 @@ def _sorted_valleys(text: _Text, max_lcp: int) -> Iterator[Sorted]:
         yield second, np.minimum(lcp, max_lcp)
 
 
-def suffix_array(symbols: np.ndarray, max_lcp: int, memory: int) -> Sorted:
-    """The sorted suffixes of positive symbols that end in a 0, and each one's ``lcp`` with the next.
+def suffix_array(symbols: np.ndarray, max_lcp: int, memory: Memory) -> Sorted:
+    """The sorted suffixes of positive symbols that end in a 0, and their ``lcp`` with the next.
 
     The suffix that is only the final 0 is left out. Common prefixes are counted up to ``max_lcp``,
-    at most ``MAX_LCP``. Some hundred bytes are held for each of ``memory`` tuples.
+    at most ``MAX_LCP``.
     """
     text = _Text(symbols, memory)
     return _induce(text, _sorted_valleys(text, max_lcp), max_lcp)

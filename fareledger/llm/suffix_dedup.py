@@ -21,17 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareledger.llm.arrays import Ragged, changes, counting, digests, find, sliding_minimum
-from fareledger.llm.corpus import KEY, keyed_texts
-from fareledger.llm.external import Spool, blocks, new_array
+from fareledger.llm.corpus import KEY, keyed_texts, let
+from fareledger.llm.external import Memory, Spool
 from fareledger.llm.induced_sorting import MAX_LCP, suffix_array
 from fareledger.llm.spans import SPAN_SCHEMA, in_corpus_order, located, remove_spans, seen_earlier
-from fareledger.llm.tasks import Columns, map_partitions, map_slices
+from fareledger.llm.tasks import Columns, joined, map_partitions, map_slices, split
 from fareledger.sources.scratch import Workspace, workspace
 
 # Bounds a broadcast. An anchor that misses the list stays in one shard, however large that gets.
 MAX_CROWDED_ANCHORS = 100_000
 
 _SIGHTINGS_OF_A_CROWDED_ANCHOR = 20
+_CACHED_BYTES = 2**17
 _SEGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, digest long, periodic boolean"
 _SPAN = (*KEY, "start", "length")
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
@@ -43,13 +44,13 @@ class Sharding:
 
     Anchors have ``anchor_share`` of a window's length, and shards about ``shard_bytes``. An anchor
     with over ``max_variants`` different segments is *crowded*, and its windows are dealt one by one
-    by their whole content. A task keeps ``memory_tuples`` in memory and the rest on disk.
+    by their whole content. What exceeds a task's ``memory`` goes to disk.
     """
 
     anchor_share: float = 0.4
     shard_bytes: int = 2 * 2**20
     max_variants: int = 2_000
-    memory_tuples: int = 2**18
+    memory: Memory = Memory()
 
 
 def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -65,7 +66,7 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchored_runs(texts: Ragged, window: int, width: int) -> tuple[np.ndarray, ...]:
-    """Each run of windows with one anchor: its start, end and anchor, and how often that recurs.
+    """Each run of windows with one anchor: its start, end and anchor, and its period or 0.
 
     A window's anchor is a digest of the leftmost of its strings with the lowest hash.
     """
@@ -91,19 +92,21 @@ def _anchored_runs(texts: Ragged, window: int, width: int) -> tuple[np.ndarray,
     anchors = chosen_anchors[leftmost]
     opens = changes(anchors, rows)
     closes = np.roll(opens, -1)
-    return firsts[opens], stops[closes], anchors[opens], leftmost[closes] - leftmost[opens]
+    first, last = leftmost[opens], leftmost[closes]
+    periods = chosen[np.minimum(first + 1, last)] - chosen[first]
+    return firsts[opens], stops[closes], anchors[opens], periods
 
 
-def _segments(window: int, how: Sharding, crowded: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    """The segments of a batch. Those that repeat within it need no anchor any more."""
-    batch = in_corpus_order(batch)
+def _cut(window: int, how: Sharding, crowded: np.ndarray, batch: pa.RecordBatch) -> Columns:
     texts = Ragged.of_texts(batch["text"])
-    firsts = stops = anchors = recurrences = np.empty(0, np.int64)
+    firsts = stops = anchors = periods = np.empty(0, np.int64)
     if texts.lengths.max() >= window:
         width = math.ceil(window * how.anchor_share)
-        firsts, stops, anchors, recurrences = _anchored_runs(texts, window, width)
+        firsts, stops, anchors, periods = _anchored_runs(texts, window, width)
     is_crowded = find(crowded, anchors)[0]
-    step = np.where(is_crowded, 1, window)
+    # A long run is cut at multiples of its period, so that its inner segments are equal.
+    whole_periods = (window // 4 // np.maximum(periods, 1) + 1) * periods
+    step = np.select([is_crowded, periods > 0], [1, whole_periods], window)
     pieces = -((firsts - stops) // step)
     run = np.repeat(np.arange(len(firsts)), pieces)
     starts = firsts[run] + counting(pieces) * step[run]
@@ -111,13 +114,17 @@ def _segments(window: int, how: Sharding, crowded: np.ndarray, batch: pa.RecordB
     segments, digest = located(batch, texts, starts, ends), digests(texts.values, starts, ends)
     anchor, alone = anchors[run], is_crowded[run]
     anchor[alone] = digests(texts.values, starts[alone], ends[alone], seed=1)
-    repeats = seen_earlier(digest)
-    return {
-        **segments,
-        "anchor": pa.array(anchor, mask=repeats),
-        "digest": digest * ~repeats,
-        "periodic": (recurrences[run] > 0) & ~alone,
-    }
+    return {**segments, "anchor": anchor, "digest": digest, "periodic": (periods[run] > 0) & ~alone}
+
+
+def _segments(window: int, how: Sharding, crowded: np.ndarray, batch: pa.RecordBatch) -> Columns:
+    """The segments of a batch. Those that repeat within it need no anchor any more."""
+    # The many passes over the hashes are faster on parts that fit a processor's cache.
+    parts = split(in_corpus_order(batch), "text", _CACHED_BYTES)
+    segments = joined([_cut(window, how, crowded, part) for part in parts])
+    repeats = seen_earlier(segments["digest"])
+    segments["digest"][repeats] = 0
+    return {**segments, "anchor": pa.array(segments["anchor"], mask=repeats)}
 
 
 def _crowded_anchors(texts: DataFrame, window: int, how: Sharding) -> np.ndarray:
@@ -137,11 +144,11 @@ def _crowded_anchors(texts: DataFrame, window: int, how: Sharding) -> np.ndarray
     return np.sort(np.array([row.anchor for row in crowded], np.int64))
 
 
-def _repeated_windows(symbols: np.ndarray, window: int, memory: int) -> np.ndarray:
+def _repeated_windows(symbols: np.ndarray, window: int, memory: Memory) -> np.ndarray:
     """Which positions start the same ``window`` symbols as an earlier position does."""
     order, with_next = suffix_array(symbols, window, memory)
-    repeated, leader = new_array(len(symbols), bool, memory), order[:0]
-    for part in blocks(len(order), memory):
+    repeated, leader = memory.zeros(len(symbols), bool), order[:0]
+    for part in memory.blocks(len(order)):
         # An interval that the last block left open continues with its earliest position so far.
         positions = np.concatenate([leader, order[part]])
         closes = np.concatenate([np.zeros(len(leader), bool), with_next[part] < window])
@@ -152,7 +159,9 @@ def _repeated_windows(symbols: np.ndarray, window: int, memory: int) -> np.ndarr
     return repeated
 
 
-def _sort_shard(window: int, memory: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _sort_shard(
+    window: int, memory: Memory, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The spans of repeated windows in segments that arrive in corpus order."""
     with Spool(np.int16) as text, Spool(np.int64) as table:
         for batch in batches:
@@ -166,7 +175,7 @@ def _sort_shard(window: int, memory: int, batches: Iterator[pa.RecordBatch]) ->
         text.append(np.array([_END]))
         symbols, segments = text.read(), table.read().reshape(-1, 1 + len(_SPAN))
     repeated = _repeated_windows(symbols, window, memory)
-    for part in blocks(len(segments), max(memory // window, 1)):
+    for part in memory.blocks(len(segments), tuples_each=window):
         offset, *key, start, length = segments[part].T
         counts = length - window + 1
         segment, shift = np.repeat(np.arange(len(counts)), counts), counting(counts)
@@ -202,6 +211,12 @@ def _copied_or_contested(segments: DataFrame) -> DataFrame:
     )
 
 
+def _with_contents(text: Column) -> Column:
+    return F.transform(
+        "segments", lambda s: s.withField("content", F.substring(text, s["start"] + 1, s["length"]))
+    )
+
+
 def repeated_spans(texts: DataFrame, work: Workspace, window: int, how: Sharding) -> DataFrame:
     """Spans that together cover exactly the windows which also start earlier."""
     crowded = texts.sparkSession.sparkContext.broadcast(_crowded_anchors(texts, window, how))
@@ -214,12 +229,9 @@ def repeated_spans(texts: DataFrame, work: Workspace, window: int, how: Sharding
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "length", "anchor")).alias("segments"))
     )
-    content = F.substring("text", F.col("start") + 1, "length")
+    contents = F.inline(let(F.col("text").cast("binary"), _with_contents))
     contested, size = work.store_measured(
-        texts.withColumn("text", F.col("text").cast("binary"))
-        .join(wanted, list(KEY))
-        .select(*KEY, "text", F.inline("segments"))
-        .select(*_SPAN, "anchor", content.alias("content")),
+        texts.join(wanted, list(KEY)).select(*KEY, contents),
         bytes=F.sum("length"),
     )
     shards = (
@@ -227,7 +239,7 @@ def repeated_spans(texts: DataFrame, work: Workspace, window: int, how: Sharding
         .repartition(math.ceil((size["bytes"] or 1) / how.shard_bytes), "anchor")
         .sortWithinPartitions(*_SPAN)
     )
-    found = map_partitions(shards, partial(_sort_shard, window, how.memory_tuples), SPAN_SCHEMA)
+    found = map_partitions(shards, partial(_sort_shard, window, how.memory), SPAN_SCHEMA)
     return segments.where(copied).select(*_SPAN).unionByName(found)
 
 
@@ -235,10 +247,10 @@ def dedup_suffixes(docs: DataFrame, min_bytes: int = 100, how: Sharding = Shardi
     """Remove every byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Texts are UTF-8 bytes and matches never cross documents. Earlier means in an earlier document or
-    further left in the same one; overlaps count, and all is judged on the input. Adds ``kept_bytes``,
-    which may end inside a character, the longest ``removed_spans`` with the end excluded, and their
-    total ``n_removed``. Null, empty and short texts lose nothing, and a null text keeps no bytes.
-    The package's rules on ids and repeated rows apply.
+    further left in the same one; overlaps count, and all is judged on the input. Adds
+    ``kept_bytes``, which may end inside a character, the longest ``removed_spans`` with the end
+    excluded, and their total ``n_removed``. Null, empty and short texts lose nothing, and a null
+    text keeps no bytes. The package's rules on ids and repeated rows apply.
     """
     if not 2 <= min_bytes <= MAX_LCP:
         raise ValueError(f"The minimum length must be between 2 and {MAX_LCP} bytes.")

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fareledger.llm.external import PriorityQueue
+from fareledger.llm.external import Memory, PriorityQueue
 from fareledger.llm.induced_sorting import suffix_array
 from fareledger.llm.suffix_dedup import Sharding, dedup_suffixes
 from tests.llm.support import documents, in_corpus_order, prose, records, with_odd_rows
@@ -44,7 +44,10 @@ def patchwork(random):
 
 @pytest.mark.parametrize(
     ("window", "how"),
-    [(100, Sharding()), (12, Sharding(shard_bytes=60_000, max_variants=20, memory_tuples=8_192))],
+    [
+        (100, Sharding()),
+        (12, Sharding(shard_bytes=60_000, max_variants=20, memory=Memory(8_192, 0))),
+    ],
     ids=["defaults", "spilling shards and crowded anchors"],
 )
 def test_removal_equals_brute_force(spark, window, how):
@@ -68,7 +71,7 @@ def test_removal_equals_brute_force(spark, window, how):
         max_size=5,
     ),
     max_lcp=st.sampled_from([3, 20, 255]),
-    memory=st.sampled_from([8, 64, 4_096]),
+    memory=st.sampled_from([Memory(8, 0), Memory(64, 0), Memory()]),
 )
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(parts, max_lcp, memory):
     text = [symbol for part, times in parts for symbol in part * times] + [0]
@@ -82,7 +85,7 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(parts, max_lcp, memory)
 def test_a_shard_may_be_far_larger_than_the_memory_used():
     text = np.append(np.random.default_rng(0).integers(1, 5, 1_200_000), 0).astype(np.int16)
     tracemalloc.start()
-    order, _ = suffix_array(text, 100, memory=32_768)
+    order, _ = suffix_array(text, 100, Memory(32_768, 32_768))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < order.nbytes
