@@ -1,13 +1,15 @@
 """Reading a SentencePiece model file and rebuilding it from parts of the ``tokenizers`` library."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from typing import NamedTuple, Self
 
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from fareledger.llm.character_map import CharacterMap
+
 MARKER = "▁"
 
 # Field numbers of the model file's protobuf messages: the model, a piece and the two specs.
@@ -95,9 +97,7 @@ class PieceModel:
             "the marker as a suffix": trainer.get(_MARKER_AS_SUFFIX),
             "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, 1),
             "a denormalizer": denormalizer.get(_CHARACTER_MAP),
-            "user-defined or unused pieces": any(
-                piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces
-            ),
+            "unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
         }
         if unsupported := [option for option, used in options.items() if used]:
             raise ValueError(f"Models with {' and '.join(unsupported)} are not supported.")
@@ -116,17 +116,23 @@ class PieceModel:
         """Whether no piece reaches from one word into the white space after it."""
         return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """The character map and the treatment of repeated spaces; none if texts stay as given."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def normalizer(self) -> list[Callable[[str], str]]:
+        """The steps that map characters and squeeze spaces; none if texts stay as given."""
+        steps = [CharacterMap(self.character_map)] if self.character_map else []
         if self.squeeze_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
-        return normalizers.Sequence(steps) if steps else None
+            steps.append(normalizers.Replace(Regex(" {2,}"), " ").normalize_str)
+            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "").normalize_str)
+        return steps
 
     def tokenizer(self) -> Tokenizer:
-        """The marker, the scores and the byte fallback, to be applied to normalized text."""
+        """The marker, the scores and the byte fallback, to be applied to normalized text.
+
+        User-defined pieces are cut out first, the leftmost and longest winning.
+        """
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
+        if fixed := [text for text, _, kind in self.pieces if kind == Kind.USER_DEFINED]:
+            tokenizer.normalizer = normalizers.Replace(" ", MARKER)
+            tokenizer.add_tokens(fixed)
         steps = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
         if self.is_unigram and self.byte_fallback:
             # A text that spells the name of a byte piece with unknown characters must not match it.

@@ -1,13 +1,14 @@
 """SentencePiece encoding and decoding on the ``tokenizers`` library, with parity verified.
 
 If the vocabulary shows that no piece spans two words, texts are cut into words and each distinct
-word is encoded once, in multithreaded batches. Everything that is encoded is also given to the
-``sentencepiece`` library, so the parity check covers every byte of every text at a small cost.
+word is encoded once, in multithreaded batches. The ``sentencepiece`` library normalizes every text
+and encodes those words too, so the parity check covers every step for every byte at a small cost.
 """
 
 import os
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import batched
 from pathlib import Path
@@ -34,13 +35,21 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 class PieceCodec:
     """Encodes and decodes Arrow arrays. Only the model file travels; workers rebuild the rest."""
 
-    model_file: bytes
+    model_file: bytes = field(repr=False)
     threads: int = 1
 
     @cached_property
     def _model(self) -> PieceModel:
         return PieceModel.parse(self.model_file)
 
+    @cached_property
+    def _normalizer(self) -> list[Callable[[str], str]]:
+        return self._model.normalizer()
+
+    @cached_property
+    def _original(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model_file)
+
     @cached_property
     def _cuts_words(self) -> bool:
         return self._model.words_are_independent
@@ -50,8 +59,9 @@ class PieceCodec:
         """The bytes of each id, and then of each id as the first piece of a text."""
         model = self._model
         inner, strips = model.surfaces(), model.dummy_prefix or model.squeeze_spaces
+        spelled = (Kind.NORMAL, Kind.USER_DEFINED)
         leading = [
-            surface.removeprefix(b" ") if strips and piece.kind == Kind.NORMAL else surface
+            surface.removeprefix(b" ") if strips and piece.kind in spelled else surface
             for surface, piece in zip(inner, model.pieces, strict=True)
         ]
         return pa.array(inner + leading, pa.large_binary())
@@ -74,16 +84,25 @@ class PieceCodec:
         return Memo(encode)
 
     def _normalize(self, texts: pa.Array) -> pa.Array:
-        if (normalizer := self._model.normalizer()) is not None:
-            texts = pa.array(map(normalizer.normalize_str, texts.to_pylist()), texts.type)
-        if self._model.dummy_prefix:
-            prefixed = pc.binary_replace_slice(texts, 0, 0, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
-        return texts
+        normalized = texts
+        for step in self._normalizer:
+            normalized = pa.array(map(step, normalized.to_pylist()), texts.type)
+        if not self._model.dummy_prefix:
+            return normalized
+        is_empty = pc.equal(normalized if self._model.squeeze_spaces else texts, "")
+        return pc.if_else(is_empty, normalized, pc.binary_replace_slice(normalized, 0, 0, " "))
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The ids of each text, and whether the ``sentencepiece`` library gives the same."""
-        normalized = Ragged.of_texts(self._normalize(texts))
+        """The ids of each text, and whether the ``sentencepiece`` library agrees in every step."""
+        normalized = self._normalize(texts)
+        ids, same_ids = self._encode_normalized(Ragged.of_texts(normalized))
+        same_texts = [
+            ours.replace(" ", MARKER) == self._original.normalize(text)
+            for text, ours in zip(texts.to_pylist(), normalized.to_pylist(), strict=True)
+        ]
+        return ids, same_ids & np.array(same_texts, bool)
+
+    def _encode_normalized(self, normalized: Ragged) -> tuple[Ragged, np.ndarray]:
         data = normalized.values
         starts_word = np.zeros(len(data), bool)
         if self._cuts_words:
@@ -126,7 +145,7 @@ def _shared_codec(rows: DataFrame, model_path: str, threads: int) -> Broadcast:
 def encode_pieces(docs: DataFrame, model_path: str, threads: int = 2) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, without begin or end ids, and two checks of them.
 
-    ``parity`` says that the ``sentencepiece`` library gives the same ids for the normalized text.
+    ``parity`` says that the ``sentencepiece`` library gives the same normalized text and ids.
     ``round_trip`` says that they decode to the text; it is false where the model itself loses
     something, as with a literal U+2581. Null and empty texts give no ids and pass both checks. Each
     row is encoded by itself, whatever its id, by ``threads`` threads per task and with no shuffle.

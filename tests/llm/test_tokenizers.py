@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from fareledger.llm.arrays import Memo
@@ -21,6 +21,7 @@ from tests.llm.support import documents, prose, records, with_odd_rows
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", " ", " ", "\u0085", "▁", "'s", "'", "a", "b"]
 FRAGMENTS += ["ab", "the", "ing", "é", "я", "漢", "🙂", "7", ".", "<s>", "<0x41>", "<|endoftext|>"]
+FOLDED_CHARACTERS = "aeＡﬁ①ｶﾞ \t\r\n\0\u0301\u0323\u1100\u1161\u11a8\u200b\u200d\u3000"
 some_texts = st.lists(
     st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), min_size=1
 )
@@ -33,30 +34,48 @@ def rows():
     return with_odd_rows([prose(random, size) for size in (5, 50, 500, 20_000)] + ["a▁b ▁ c"])
 
 
-def unigram_model(byte_fallback, squeeze_spaces):
-    """A model file with a few made-up pieces, written field by field."""
+def field(number, content):
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def listed(pieces):
+    return b"".join(
+        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for text, score, kind in pieces
+    )
 
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
 
+def unigram_model(byte_fallback, squeeze_spaces):
+    """A model file with a few made-up pieces, written field by field."""
     pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)]
     pieces += [(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
     texts = ["▁", "a", "b", "ab", "▁a", "ba", "▁the", "t", "h", "e", "he", "ing", "é"]
     pieces += [(text, -1 - (number + 2) ** 0.37, 1) for number, text in enumerate(texts)]
-    listed = (
-        field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
-        for text, score, kind in pieces
-    )
     trainer, normalizer = bytes([0x18, 1, 0x98, 2, byte_fallback]), bytes([0x20, squeeze_spaces])
-    return b"".join([*listed, field(2, trainer), field(3, normalizer)])
+    return listed(pieces) + field(2, trainer) + field(3, normalizer)
+
 
+MODELS = ["bpe", "unigram with bytes", "unigram squeezing spaces"]
+MODELS += ["bpe with user-defined pieces", "unigram with bytes and user-defined pieces"]
 
-@pytest.fixture(scope="module", params=["bpe", "unigram with bytes", "unigram squeezing spaces"])
+
+@pytest.fixture(scope="module", params=MODELS)
 def codec_and_original(request):
-    if request.param == "bpe":
+    if "bpe" in request.param:
         content = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
     else:
         content = unigram_model("bytes" in request.param, "spaces" in request.param)
+    if "user-defined" in request.param:
+        content += listed((text, 0, 4) for text in ("<|endoftext|>", "\n", "▁\t"))
+    return PieceCodec(content), SentencePieceProcessor(model_proto=content)
+
+
+@pytest.fixture(scope="module")
+def folding_codec_and_original():
+    """The BPE model with the library's built-in NFKC character map, squeezing spaces."""
+    content = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
+    content += SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+    content += field(3, bytes([0x18, 1, 0x20, 1, 0x28, 1]))
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
@@ -76,6 +95,15 @@ def test_ids_and_decoded_texts_equal_the_original_library(codec_and_original, te
     assert codec.decode(ids).to_pylist() == [original.decode(original.encode(t)) for t in texts]
 
 
+@many_examples
+@given(texts=some_texts | st.lists(st.text(FOLDED_CHARACTERS), min_size=1))
+def test_a_character_map_is_applied_as_in_the_original(folding_codec_and_original, texts):
+    codec, original = folding_codec_and_original
+    ids, parity = codec.encode(pa.array(texts))
+    assert ids.to_lists().to_pylist() == original.encode(texts)
+    assert parity.all()
+
+
 @many_examples
 @given(texts=some_texts)
 def test_counts_equal_the_original_library(counter_and_original, texts):
@@ -120,6 +148,12 @@ def test_a_wrongly_rebuilt_model_fails_the_parity_check(monkeypatch):
     assert codec.encode(pa.array(["a", "internationalization"]))[1].tolist() == [True, False]
 
 
+def test_a_wrongly_rebuilt_normalizer_fails_the_parity_check(monkeypatch):
+    monkeypatch.setattr(PieceModel, "normalizer", lambda model: [])
+    codec = PieceCodec(unigram_model(byte_fallback=False, squeeze_spaces=True))
+    assert codec.encode(pa.array(["a b", "a  b"]))[1].tolist() == [True, False]
+
+
 def test_a_vocabulary_string_that_merges_another_way_is_no_whole_token():
     vocabulary = {text: n for n, text in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")]))
