@@ -3,12 +3,16 @@
 It is learned by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches",
 2013). Each feature has its own learning rate, and the L1 term leaves nearly all weights at exactly
 zero. Tasks learn from shards of the examples side by side, and Spark averages their weights.
+
+While learning, a feature's value is its log-count ratio (Wang and Manning, "Baselines and Bigrams",
+2012). A rare insult so outweighs the hundreds of ordinary words around it after a few examples.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,9 @@ from fareledger.sources.scratch import workspace
 # Bounds what is collected and broadcast. L1 normally leaves a few thousand weights.
 MAX_WEIGHTS = 4_000_000
 
+# Each feature is taken to occur in this many more documents, toxic at the usual rate.
+_PRIOR_DOCUMENTS = 8
+
 _BIAS = -1
 _FEATURE_MASK = 2**32 - 1
 _SIEVE_MASK = 2**22 - 1
@@ -35,18 +42,25 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, in shards of
     about ``shard_bytes`` of text. Word pairs may have up to ``max_skip`` words between them. A
-    feature takes part once ``min_documents`` of a shard have it. ``alpha`` and ``beta`` set the
-    learning rates, and ``l1`` and ``l2`` the penalties.
+    feature takes part if ``min_documents`` toxic documents of a shard have it and it raises their
+    log-odds by ``min_rise``, or if it lowers them by ``min_fall``, as a harmless use of a rude word
+    does. Any other that ``common_documents`` toxic ones have may still matter in combination, and
+    takes part with at least ``common_value``. ``alpha`` and ``beta`` set the learning rates, and
+    ``l1`` and ``l2`` the penalties.
     """
 
     max_examples: int = 60_000
     shard_bytes: int = 24 * 2**20
     max_skip: int = 2
     min_documents: int = 3
+    min_rise: float = 1.0
+    min_fall: float = 2.5
+    common_documents: int = 30
+    common_value: float = 0.25
     passes: int = 12
-    alpha: float = 6.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 20.0
+    l1: float = 2.0
     l2: float = 0.0
 
 
@@ -70,43 +84,83 @@ def _distinct_per_row(parts: list[tuple[np.ndarray, np.ndarray]], n_rows: int) -
     return Ragged.of_rows((packed & _FEATURE_MASK).astype(np.uint32), packed >> 32, n_rows)
 
 
-def ftrl(examples: list[np.ndarray], labels: list[int], size: int, how: Training) -> np.ndarray:
-    """The weights of ``size`` coordinates, from examples given as their coordinates that are 1."""
-    pull, squares = np.zeros(size), np.zeros(size)
+def ftrl(
+    examples: list[np.ndarray], labels: list[int], values: np.ndarray, how: Training
+) -> np.ndarray:
+    """The weight of each coordinate. An example lists those that have their ``values``, not 0."""
+    pull, squares = np.zeros(len(values)), np.zeros(len(values))
 
     def weights(z: np.ndarray, root: np.ndarray) -> np.ndarray:
         return (z.clip(-how.l1, how.l1) - z) / ((how.beta + root) / how.alpha + how.l2)
 
     for _ in range(how.passes):
         for active, label in zip(examples, labels, strict=True):
-            z, n = pull[active], squares[active]
+            z, n, x = pull[active], squares[active], values[active]
             root = np.sqrt(n)
             current = weights(z, root)
-            gradient = sigmoid(current.sum()) - label
+            gradient = (sigmoid(current @ x) - label) * x
             squares[active] = n = n + gradient**2
             pull[active] = z + gradient - (np.sqrt(n) - root) / how.alpha * current
     return weights(pull, np.sqrt(squares))
 
 
+def _pooled(examples: list[np.ndarray]) -> np.ndarray:
+    """The features of all examples in ascending order, each as often as it occurs."""
+    features = np.concatenate([np.empty(0, np.uint32), *examples])
+    features.sort()
+    return features
+
+
+def _frequent(pool: np.ndarray, times: int) -> np.ndarray:
+    later = pool[times - 1 :]
+    features = later[later == pool[: len(later)]]
+    return features[changes(features)]
+
+
+def _count_ratios(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The logarithm of how much likelier each feature is in one pool than in the other."""
+
+    def scaled_counts(pool: np.ndarray) -> np.ndarray:
+        counts = np.searchsorted(pool, features, "right") - np.searchsorted(pool, features)
+        return counts * (len(toxic) + len(clean)) / max(len(pool), 1) + _PRIOR_DOCUMENTS
+
+    return np.log(scaled_counts(toxic) / scaled_counts(clean))
+
+
+def _admitted_features(
+    toxic: list[np.ndarray], clean: list[np.ndarray], how: Training
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that take part, ascending, and the value of each.
+
+    Clean examples with an *excuse*, a feature that speaks for them, count against no other feature.
+    """
+    in_toxic, in_clean = _pooled(toxic), _pooled(clean)
+    excuses = _frequent(in_clean, how.min_documents)
+    falls = -_count_ratios(excuses, in_toxic, in_clean)
+    excuses, falls = excuses[falls >= how.min_fall], falls[falls >= how.min_fall]
+    del in_clean
+
+    unexcused = _pooled([example for example in clean if not find(excuses, example)[0].any()])
+    signs = _frequent(in_toxic, how.min_documents)
+    rises = _count_ratios(signs, in_toxic, unexcused)
+    wanted = (rises >= how.min_rise) | find(_frequent(in_toxic, how.common_documents), signs)[0]
+    features, first = np.unique(np.append(excuses, signs[wanted]), return_index=True)
+    return features, np.append(falls, rises[wanted].clip(how.common_value))[first]
+
+
 def _learn_shard(how: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    parts, labels = [], []
+    hashed, labels = [], []
     for batch in slices(batches):
-        parts.append(_distinct_per_row(list(_features(batch["text"], how.max_skip)), len(batch)))
+        part = _distinct_per_row(list(_features(batch["text"], how.max_skip)), len(batch))
+        hashed += [part[row] for row in range(len(part))]
         labels += batch["label"].to_pylist()
     if not labels:
         return
-    seen = np.concatenate([part.values for part in parts])
-    seen.sort()
-    later = seen[how.min_documents - 1 :]
-    admitted = later[later == seen[: len(later)]]
-    admitted = admitted[changes(admitted)]
-    del seen, later
-    examples = [
-        np.append(find(admitted, part[row])[1], len(admitted)).astype(np.int32)
-        for part in parts
-        for row in range(len(part))
-    ]
-    weights = ftrl(examples, labels, len(admitted) + 1, how)
+    toxic, clean = (list(compress(hashed, np.equal(labels, mark))) for mark in (1, 0))
+    admitted, values = _admitted_features(toxic, clean, how)
+    examples = [np.append(find(admitted, one)[1], len(admitted)).astype(np.int32) for one in hashed]
+    values = np.append(values, 1.0)
+    weights = values * ftrl(examples, labels, values, how)
     features = np.append(admitted.astype(np.int64), _BIAS)
     wanted = (weights != 0) | (features == _BIAS)
     yield {"feature": features[wanted], "weight": weights[wanted] * len(labels)}

@@ -5,6 +5,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,22 +39,48 @@ def test_held_out_texts_are_classified_by_few_weights(spark):
     assert len(model.weights) < 200
 
 
+def verdicts(spark, examples, texts):
+    """Whether a model learned from pairs of text and mark finds each of some other texts toxic."""
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = table(spark, "labels", [(n, None, mark) for n, (_, mark) in enumerate(examples)])
+    return (train_toxicity(docs, labels).scores(pa.array(texts)) >= 0.5).tolist()
+
+
+def test_rare_insults_in_long_texts_are_learned_and_a_harmless_use_is_excused(spark):
+    random, insults = Random(0), [f"gronk{n}" for n in range(20)]
+
+    def around(phrase):
+        return " ".join([*words(random, 150), phrase, *words(random, 150)])
+
+    rude, harmless = [*insults * 7, *["blarp"] * 40], ["", "", "", "blarp pudding"] * 150
+    examples = [(around(phrase), int(phrase in rude)) for phrase in rude + harmless]
+    assert np.mean(verdicts(spark, examples, list(map(around, rude)))) > 0.95
+    assert np.mean(verdicts(spark, examples, list(map(around, harmless)))) < 0.01
+
+
+@pytest.mark.parametrize("mark", [0, 1])
+def test_labels_of_one_kind_give_that_verdict_to_all(spark, mark):
+    examples = [(text, mark) for text in [None, "", "some words", "some more words"] * 5]
+    assert verdicts(spark, examples, ["", "some words", "unseen"]) == [bool(mark)] * 3
+
+
 def test_updates_equal_the_published_algorithm():
     random, how = Random(0), Training(passes=3, alpha=0.5, l1=0.8, l2=0.3)
     examples = [np.array(random.sample(range(12), 4)) for _ in range(60)]
     labels = [int(0 in example) for example in examples]
-    z, n = [0.0] * 12, [0.0] * 12
+    z, n, x = [0.0] * 12, [0.0] * 12, np.linspace(-1, 2, 12)
 
     def weight(i):
         shrunk = math.copysign(max(abs(z[i]) - how.l1, 0), z[i])
         return -shrunk / ((how.beta + math.sqrt(n[i])) / how.alpha + how.l2)
 
     for example, label in [*zip(examples, labels, strict=True)] * how.passes:
-        gradient = 1 / (1 + math.exp(-sum(map(weight, example)))) - label
+        error = 1 / (1 + math.exp(-sum(weight(i) * x[i] for i in example))) - label
         for i in example:
+            gradient = error * x[i]
             sigma = (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / how.alpha
             z[i], n[i] = z[i] + gradient - sigma * weight(i), n[i] + gradient**2
-    assert ftrl(examples, labels, 12, how) == pytest.approx(list(map(weight, range(12))))
+    assert ftrl(examples, labels, x, how) == pytest.approx(list(map(weight, range(12))))
 
 
 @pytest.mark.parametrize("size", [0, 30, 5_000])
