@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ REPEAT_WINDOW_WORDS = 5
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
+# Matches once in each word that has a letter or digit.
+_SPELLED_WORD = r"[\pL\pN][^\x20\x09-\x0D]*"
 _SCORED = (*KEY, "language")
 
 
@@ -90,10 +93,15 @@ def _measured(
     def measure(batch: pa.RecordBatch) -> Columns:
         texts = Ragged.of_texts(batch["text"])
         scores = frequent.value.score(texts, batch["language"].to_numpy())
-        return {**{name: batch[name] for name in _SCORED}, **text_measures(texts), **scores}
+        return {
+            **{name: batch[name] for name in _SCORED},
+            "n_spelled": pc.count_substring_regex(batch["text"], _SPELLED_WORD),
+            **text_measures(texts),
+            **scores,
+        }
 
     inputs = {**key_columns(), "language": language_key(), "text": whole_text()}
-    counts = ", ".join(f"{name} long" for name in ("language", *MEASURES))
+    counts = ", ".join(f"{name} long" for name in ("language", "n_spelled", *MEASURES))
     scanned = map_slices(
         docs.select(*(column.alias(name) for name, column in inputs.items())),
         measure,
@@ -109,7 +117,7 @@ def _measured(
     )
     log_p = F.col("frequent_log_p") + F.coalesce("rest", F.lit(0.0))
     return scanned.join(rest, list(_SCORED), "left").select(
-        *_SCORED, *MEASURES, (-log_p / (F.col("n_words") + 1)).alias("log_perplexity")
+        *_SCORED, *MEASURES, (-log_p / (F.col("n_spelled") + 1)).alias("log_perplexity")
     )
 
 
@@ -150,7 +158,8 @@ def judge_quality(
     ``n_dup_lines`` counts lines with a word that equal an earlier line of the text, and
     ``n_repeat_words`` the words inside five-word windows that the text has more than once. ``kept``
     means not ``base_failed``, and a ``perplexity`` per word, the text's end being one, from
-    ``min_perplexity`` to ``max_perplexity`` if there is a band.
+    ``min_perplexity`` to ``max_perplexity`` if there is a band. Only words with a letter or digit
+    share that surprise, so that the separators of a menu or table cannot dilute it.
 
     The model is that of the documents' own ``lang`` groups unless another is given; a null ``lang``
     is a group too. Null and empty texts have no words and fail the base rules. The package's rules

@@ -67,7 +67,8 @@ def test_measures_perplexities_and_verdicts(spark, monkeypatch, max_broadcast_gr
     gibberish = " ".join("".join(random.choices("qzxj#%&<7", k=6)) for _ in range(40))
     template = "ALL RIGHTS RESERVED BY THE OWNER, WHO MAY CHANGE THIS NOTICE WITHOUT WARNING"
     repetitive = "\n".join([prose(random, 8)] * 3 + ["", " ", " "])
-    rows = with_odd_rows([*ordinary, gibberish, repetitive, *[template] * 8])
+    menus = [" | ".join(prose(random, 150).split()) for _ in range(5)]
+    rows = with_odd_rows([*ordinary, *menus, gibberish, repetitive, *[template] * 8])
     rows = [(*row, "xx") for row in rows] + [(900, gibberish, None), (0, ordinary[0], "rare")]
     judged = judge_quality(documents(spark, rows), max_broadcast_grams=max_broadcast_grams)
     found = records(judged)
@@ -79,11 +80,13 @@ def test_measures_perplexities_and_verdicts(spark, monkeypatch, max_broadcast_gr
     }
     for row in found:
         log_p = sum(math.log(models[row["lang"]](gram)) for gram in grams_of(row["text"]))
-        assert row["perplexity"] == pytest.approx(math.exp(-log_p / (row["n_words"] + 1)), rel=1e-9)
+        split = (row["text"] or "").encode().split()
+        spelled = sum(any(map(str.isalnum, word.decode())) for word in split)
+        assert row["perplexity"] == pytest.approx(math.exp(-log_p / (spelled + 1)), rel=1e-9)
         assert tuple(row[name] for name in MEASURES) == measures(row["text"] or "")
         if row["text"] in ordinary or row["lang"] is None:
             assert row["kept"]
-        elif row["text"] in (gibberish, template):
+        elif row["text"] in (gibberish, template, *menus):
             assert not row["kept"] and not row["base_failed"]
             assert (row["perplexity"] < row["min_perplexity"]) == (row["text"] == template)
         elif row["text"] in (repetitive, "", None):
