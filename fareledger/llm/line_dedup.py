@@ -105,7 +105,7 @@ def _merged(runs: DataFrame) -> DataFrame:
 
 
 def repeated_line_runs(
-    docs: DataFrame, min_lines: int = 2, doublings_per_pass: int = 2
+    docs: DataFrame, min_lines: int = 1, doublings_per_pass: int = 2
 ) -> DataFrame:
     """The ``runs`` of lines to delete, for each document that has any, as a stored table."""
     with workspace(docs.sparkSession) as work:
@@ -133,7 +133,7 @@ def _without(text: Column, deleted: Column) -> Column:
     return let(F.split(text, _BEFORE_A_LINE), keep)
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, doublings_per_pass: int = 2) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, doublings_per_pass: int = 2) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 
     Adds ``kept_text``, ``n_removed_lines`` and ``n_removed_runs``. Earlier means in an earlier

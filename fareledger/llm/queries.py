@@ -67,7 +67,7 @@ def _listed(spans: str) -> Column:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of two or more lines that occurred earlier."""
+    """Every document without the runs of one or more lines that occurred earlier."""
     cleaned = dedup_lines(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_removed_lines", "n_removed_runs", "kept_text")
 

@@ -5,10 +5,11 @@ from random import Random
 
 import pytest
 
+from fareledger.llm import queries
 from fareledger.llm.line_dedup import dedup_lines
 from fareledger.llm.prefix_doubling import suffix_array
 from fareledger.sources.scratch import workspace
-from tests.llm.support import documents, in_corpus_order, records, with_odd_rows
+from tests.llm.support import documents, in_corpus_order, records, with_odd_rows, write_corpus
 from tests.support import physical_plan
 
 
@@ -58,6 +59,18 @@ def test_deletions_equal_brute_force(spark, min_lines):
         assert result == expected[row["doc_id"], row["text"] or ""]
 
 
+def test_the_query_deletes_later_copies_of_a_single_line(spark, tmp_path):
+    texts = ["a\nshared\nb", "c\nshared\nd", "alone", "alone", "twice\ne\ntwice"]
+    folder = write_corpus(tmp_path, documents=list(enumerate(texts)))
+    assert sorted(queries.line_dedup(spark, folder).collect()) == [
+        (0, 0, 0, "a\nshared\nb"),
+        (1, 1, 1, "c\nd"),
+        (2, 0, 0, "alone"),
+        (3, 1, 1, ""),
+        (4, 1, 1, "twice\ne"),
+    ]
+
+
 def test_ranks_and_common_prefixes_equal_a_plain_sort(spark, split_keys):
     random = Random(0)
     sequences = [random.choices([7, 8], k=random.randint(1, 14)) for _ in range(30)] + [[7] * 13]
