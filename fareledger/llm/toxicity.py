@@ -2,7 +2,8 @@
 
 It is learned by FTRL-proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches",
 2013). Each feature has its own learning rate, and the L1 term leaves nearly all weights at exactly
-zero. Tasks learn from shards of the examples side by side, and Spark averages their weights.
+zero. Features are counted and admitted over all examples. Tasks then learn from shards side by
+side, and Spark averages each weight by how many documents of each shard have its feature.
 
 While learning, a feature's value is its log-count ratio (Wang and Manning, "Baselines and Bigrams",
 2012). A rare insult so outweighs the hundreds of ordinary words around it after a few examples.
@@ -12,18 +13,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareledger.llm.arrays import Ragged, changes, combine, find, sigmoid, word_hashes
 from fareledger.llm.corpus import bounded_sample, valid_text
-from fareledger.llm.tasks import Columns, map_partitions, slices, with_results
-from fareledger.sources.scratch import workspace
+from fareledger.llm.tasks import Columns, map_partitions, map_slices, slices, with_results
+from fareledger.sources.scratch import Workspace, workspace
 
 # Bounds what is collected and broadcast. L1 normally leaves a few thousand weights.
 MAX_WEIGHTS = 4_000_000
@@ -31,7 +32,11 @@ MAX_WEIGHTS = 4_000_000
 # Each feature is taken to occur in this many more documents, toxic at the usual rate.
 _PRIOR_DOCUMENTS = 8
 
-_BIAS = -1
+# Features are counted in this many ranges of their hashes for each shard of text.
+_RANGES_PER_SHARD = 8
+
+_KINDS = ("toxic", "clean")
+_BIAS, _ALL = -1, -2
 _FEATURE_MASK = 2**32 - 1
 _SIEVE_MASK = 2**22 - 1
 
@@ -42,7 +47,7 @@ class Training:
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their id, in shards of
     about ``shard_bytes`` of text. Word pairs may have up to ``max_skip`` words between them. A
-    feature takes part if ``min_documents`` toxic documents of a shard have it and it raises their
+    feature takes part if ``min_documents`` toxic documents in all have it and it raises their
     log-odds by ``min_rise``, or if it lowers them by ``min_fall``, as a harmless use of a rude word
     does. Any other that ``common_documents`` toxic ones have may still matter in combination, and
     takes part with at least ``common_value``. ``alpha`` and ``beta`` set the learning rates, and
@@ -104,11 +109,21 @@ def ftrl(
     return weights(pull, np.sqrt(squares))
 
 
-def _pooled(examples: list[np.ndarray]) -> np.ndarray:
-    """The features of all examples in ascending order, each as often as it occurs."""
-    features = np.concatenate([np.empty(0, np.uint32), *examples])
-    features.sort()
-    return features
+def _hashed(texts: pa.Array, max_skip: int) -> Ragged:
+    return _distinct_per_row(list(_features(texts, max_skip)), len(texts))
+
+
+def _pools(max_skip: int, excuses: np.ndarray, n_ranges: int, batch: pa.RecordBatch) -> Columns:
+    """The features of the toxic examples, and of the clean ones without an excuse, by range."""
+    hashed, toxic = _hashed(batch["text"], max_skip), batch["label"].to_numpy() == 1
+    excused = hashed.sums(find(excuses, hashed.values)[0]) > 0
+    bounds = np.arange(n_ranges + 1) * (_FEATURE_MASK + 1) // n_ranges
+
+    def pool(rows: np.ndarray) -> pa.Array:
+        features = np.sort(hashed.values[np.repeat(rows, hashed.lengths)])
+        return Ragged(features.view(np.int32), np.searchsorted(features, bounds)).to_lists()
+
+    return {"range": np.arange(n_ranges), "toxic": pool(toxic), "clean": pool(~toxic & ~excused)}
 
 
 def _frequent(pool: np.ndarray, times: int) -> np.ndarray:
@@ -117,53 +132,85 @@ def _frequent(pool: np.ndarray, times: int) -> np.ndarray:
     return features[changes(features)]
 
 
-def _count_ratios(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """The logarithm of how much likelier each feature is in one pool than in the other."""
-
-    def scaled_counts(pool: np.ndarray) -> np.ndarray:
+def _count_range(min_documents: int, parts: pa.Table) -> pa.Table:
+    """How often each pool has the features frequent in either, and under ``_ALL`` its size."""
+    pools = {
+        kind: np.sort(pc.list_flatten(parts[kind]).to_numpy().view(np.uint32)) for kind in _KINDS
+    }
+    features = np.union1d(*(_frequent(pool, min_documents) for pool in pools.values()))
+    columns = {"feature": np.append(features.astype(np.int64), _ALL)}
+    for kind, pool in pools.items():
         counts = np.searchsorted(pool, features, "right") - np.searchsorted(pool, features)
-        return counts * (len(toxic) + len(clean)) / max(len(pool), 1) + _PRIOR_DOCUMENTS
-
-    return np.log(scaled_counts(toxic) / scaled_counts(clean))
+        columns[kind] = np.append(counts, len(pool))
+    return pa.table(columns)
+
+
+def _count_ratios(
+    examples: DataFrame, excuses: np.ndarray, n_ranges: int, work: Workspace, how: Training
+) -> DataFrame:
+    """Each frequent feature's ``toxic`` and ``clean`` documents, and their log-count ``ratio``."""
+    pools = map_slices(
+        examples,
+        partial(_pools, how.max_skip, excuses, n_ranges),
+        "range int, toxic array<int>, clean array<int>",
+    )
+    is_size = F.col("feature") == _ALL
+    counts, sizes = work.store_measured(
+        pools.repartitionById(n_ranges, "range")
+        .groupBy("range")
+        .applyInArrow(
+            lambda parts: _count_range(how.min_documents, parts),
+            "feature long, toxic long, clean long",
+        ),
+        **{kind: F.sum(F.when(is_size, F.col(kind))) for kind in _KINDS},
+    )
+    toxic, clean = (
+        F.col(kind) * sum(sizes.values()) / max(sizes[kind], 1) + _PRIOR_DOCUMENTS
+        for kind in _KINDS
+    )
+    return counts.where(~is_size).withColumn("ratio", F.log(toxic / clean))
 
 
 def _admitted_features(
-    toxic: list[np.ndarray], clean: list[np.ndarray], how: Training
+    examples: DataFrame, n_ranges: int, work: Workspace, how: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that take part, ascending, and the value of each.
+    """The features that take part, ascending, and the value of each, judged on all examples.
 
     Clean examples with an *excuse*, a feature that speaks for them, count against no other feature.
     """
-    in_toxic, in_clean = _pooled(toxic), _pooled(clean)
-    excuses = _frequent(in_clean, how.min_documents)
-    falls = -_count_ratios(excuses, in_toxic, in_clean)
-    excuses, falls = excuses[falls >= how.min_fall], falls[falls >= how.min_fall]
-    del in_clean
-
-    unexcused = _pooled([example for example in clean if not find(excuses, example)[0].any()])
-    signs = _frequent(in_toxic, how.min_documents)
-    rises = _count_ratios(signs, in_toxic, unexcused)
-    wanted = (rises >= how.min_rise) | find(_frequent(in_toxic, how.common_documents), signs)[0]
-    features, first = np.unique(np.append(excuses, signs[wanted]), return_index=True)
-    return features, np.append(falls, rises[wanted].clip(how.common_value))[first]
-
-
-def _learn_shard(how: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    hashed, labels = [], []
+
+    def ratios(excuses: np.ndarray, wanted: Column) -> tuple[np.ndarray, np.ndarray]:
+        counts = _count_ratios(examples, excuses, n_ranges, work, how)
+        table = counts.where(wanted).select("feature", "ratio").toArrow().sort_by("feature")
+        return table["feature"].to_numpy().astype(np.uint32), table["ratio"].to_numpy()
+
+    toxic, clean, ratio = F.col("toxic"), F.col("clean"), F.col("ratio")
+    excusing = (clean >= how.min_documents) & (-ratio >= how.min_fall)
+    excuses, falls = ratios(np.empty(0, np.uint32), excusing)
+    telling = (ratio >= how.min_rise) | (toxic >= how.common_documents)
+    signs, rises = ratios(excuses, (toxic >= how.min_documents) & telling)
+    features, first = np.unique(np.append(excuses, signs), return_index=True)
+    return features, np.append(-falls, rises.clip(how.common_value))[first]
+
+
+def _learn_shard(
+    how: Training, shared: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """The weight of each admitted feature that the shard has, and in how many documents."""
+    admitted, values = shared.value
+    examples, labels = [], []
+    documents = np.zeros(len(admitted) + 1, np.int64)
     for batch in slices(batches):
-        part = _distinct_per_row(list(_features(batch["text"], how.max_skip)), len(batch))
-        hashed += [part[row] for row in range(len(part))]
+        hashed = _hashed(batch["text"], how.max_skip)
+        for row in range(len(hashed)):
+            active = np.append(find(admitted, hashed[row])[1], len(admitted)).astype(np.int32)
+            documents[active] += 1
+            examples.append(active)
         labels += batch["label"].to_pylist()
-    if not labels:
-        return
-    toxic, clean = (list(compress(hashed, np.equal(labels, mark))) for mark in (1, 0))
-    admitted, values = _admitted_features(toxic, clean, how)
-    examples = [np.append(find(admitted, one)[1], len(admitted)).astype(np.int32) for one in hashed]
     values = np.append(values, 1.0)
     weights = values * ftrl(examples, labels, values, how)
-    features = np.append(admitted.astype(np.int64), _BIAS)
-    wanted = (weights != 0) | (features == _BIAS)
-    yield {"feature": features[wanted], "weight": weights[wanted] * len(labels)}
+    features, seen = np.append(admitted.astype(np.int64), _BIAS), documents > 0
+    yield {"feature": features[seen], "weight": weights[seen], "documents": documents[seen]}
 
 
 @dataclass
@@ -223,14 +270,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, how: Training = Training(
         if not size["rows"]:
             return ToxicityModel(np.empty(0, np.uint32), np.empty(0), -math.inf, how.max_skip)
         shards = math.ceil(size["bytes"] / how.shard_bytes)
+        admitted = _admitted_features(examples, shards * _RANGES_PER_SHARD, work, how)
         dealt = examples.repartitionById(shards, F.pmod(F.hash("doc_id"), F.lit(shards)))
         learned = map_partitions(
             dealt.sortWithinPartitions(F.xxhash64("doc_id")),
-            partial(_learn_shard, how),
-            "feature long, weight double",
+            partial(_learn_shard, how, docs.sparkSession.sparkContext.broadcast(admitted)),
+            "feature long, weight double, documents long",
         )
+        mean = F.sum(F.col("weight") * F.col("documents")) / F.sum("documents")
         averaged = work.store(
-            learned.groupBy("feature").agg((F.sum("weight") / size["rows"]).alias("weight"))
+            learned.groupBy("feature")
+            .agg(mean.alias("weight"))
+            .where((F.col("weight") != 0) | (F.col("feature") == _BIAS))
         )
         if averaged.count() > MAX_WEIGHTS:
             raise ValueError(f"The model has over {MAX_WEIGHTS} weights; raise the L1 penalty.")

@@ -58,6 +58,22 @@ def test_rare_insults_in_long_texts_are_learned_and_a_harmless_use_is_excused(sp
     assert np.mean(verdicts(spark, examples, list(map(around, harmless)))) < 0.01
 
 
+def test_rare_insults_are_learned_however_they_fall_into_shards(spark):
+    random, n_shards = Random(0), 6
+    dealt = spark.range(1_200).select("id", F.pmod(F.hash("id"), F.lit(n_shards))).collect()
+    rude = {}
+    for shard in range(n_shards):
+        insults = ["blarp"] * 15 + ["gronk"] * 2 + ["snerd"] * (12 if shard == 0 else 0)
+        rude |= zip((n for n, place in dealt if place == shard), insults)
+    rows = [(n, " ".join([*words(random, 30), rude.get(n, "")])) for n, _ in dealt]
+    labels = table(spark, "labels", [(n, None, int(n in rude)) for n, _ in rows])
+    size = sum(len(text.encode()) + 1 for _, text in rows)
+    how = Training(shard_bytes=math.ceil(size / n_shards))
+    model = train_toxicity(documents(spark, rows), labels, how)
+    scores = model.scores(pa.array(["gronk", "snerd", "harmless"]))
+    assert (scores >= 0.5).tolist() == [True, True, False]
+
+
 @pytest.mark.parametrize("mark", [0, 1])
 def test_labels_of_one_kind_give_that_verdict_to_all(spark, mark):
     examples = [(text, mark) for text in [None, "", "some words", "some more words"] * 5]
