@@ -38,7 +38,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines, and drop the documents that consisted of nothing else.
 
-    A shortened text gets a new ``n_chars``. Texts that were null or empty to begin with stay.
+    A single line is a run too. A shortened text gets a new ``n_chars``. Texts that were null or
+    empty to begin with stay.
     """
     untouched, text = F.col("n_removed_lines") == 0, F.col("kept_text")
     row = F.col("row").withField("text", text)

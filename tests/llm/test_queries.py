@@ -155,6 +155,21 @@ def test_each_stage_of_the_pipeline_removes_its_own_cases(spark, tmp_path):
     assert {row[name] for row in found for name in ("score", "kept_text", "row")} == {"extra"}
 
 
+def test_a_shared_passage_of_one_line_stays_only_in_the_first_document(spark, tmp_path):
+    random = Random(0)
+    passage = prose(random, 60)
+    own = [(prose(random, 80), prose(random, 80)) for _ in range(3)]
+    texts = [f"{above}\n{passage}\n{below}" for above, below in own] + [passage]
+    rows = [(n, text, None, None, len(text)) for n, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, documents=rows)
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    found = records(stage(spark, queries.table(spark, folder, "documents"), folder))
+    expected = [texts[0], *map("\n".join, own[1:])]
+    assert sorted((row["doc_id"], row["text"], row["n_chars"]) for row in found) == [
+        (n, text, len(text)) for n, text in enumerate(expected)
+    ]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert "token_ids" in result.columns and result.collect() == []
