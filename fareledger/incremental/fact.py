@@ -63,7 +63,7 @@ class FactTable(MergeTable):
     def reclassified_in(self, version: int) -> DataFrame:
         """The rows that a version gave another class, with ``old_class`` and ``new_class``."""
         new = self.written_in(version).select(*PURCHASE, F.col("purchase_class").alias("new_class"))
-        old = self.lookup(new.select(*BOOKING), version - 1).select(
+        old = self.candidates(new.select(*BOOKING), version - 1).select(
             *PURCHASE, F.col("purchase_class").alias("old_class")
         )
         both = null_safe_join(old, new, PURCHASE, "inner")

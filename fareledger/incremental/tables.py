@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
-from fareledger.operators.joins import matching, null_safe_join
+from fareledger.operators.joins import Sieve, matching, null_safe_join
 from fareledger.operators.skew import Step, find_hot_keys, salted_join
 from fareledger.schema import columns
 from fareledger.sources import files
@@ -31,9 +31,10 @@ COMPACT_FROM_SHARE_OF_BASE = 0.1
 MAX_INCREMENTS = 256
 
 ROWS_PER_GROUP = 8_192
-# These bound what a lookup collects per key column, and what it broadcasts.
+# Bounds what a lookup collects per key column.
 BUCKETS = 2**14
-SIEVE_SLOTS = 2**23
+# A longer list is slow to plan and to test against each row group, and skips few of them.
+MAX_LISTED_BUCKETS = BUCKETS // 4
 
 
 def _hashed(keys: Sequence[str], slots: int) -> Column:
@@ -151,28 +152,35 @@ class MergeTable(AppendTable):
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted`` in its columns.
 
-        Key columns prune the scan, and a sieve of bounded size drops nearly all other rows before
-        any shuffle. Where only a part of the key is given, it must not be null.
+        Key columns narrow the table down to its ``candidates`` before any shuffle. Where only a
+        part of the key is given, it must not be null.
         """
-        names = wanted.columns
-        wanted = wanted.to(columns(*(self.schema[name] for name in names)))
+        names, wanted = wanted.columns, self._typed(wanted)
         if not set(names) <= set(self.keys):
             return matching(self.read(version), wanted, names)
-        buckets = wanted.agg(*(F.collect_set(_hashed([name], BUCKETS)) for name in names)).first()
-        in_buckets = " AND ".join(
-            f"{name}_bucket IN ({','.join(map(str, [-1, *numbers]))})"
-            for name, numbers in zip(names, buckets, strict=True)
-        )
-        slot = _hashed(names, SIEVE_SLOTS)
-        sieve = F.broadcast(wanted.select(slot.alias("wanted_slot")).distinct())
-        likely = self._reconcile(
-            version,
-            lambda rows: rows.where(in_buckets).join(sieve, slot == F.col("wanted_slot"), "semi"),
-        )
+        likely = self.candidates(wanted, version)
         if set(names) == set(self.keys):
             return matching(likely, wanted.distinct(), names)
         return salted_join(likely, wanted.distinct(), find_hot_keys(likely, names), "semi")
 
+    def candidates(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """A ``lookup`` by key columns with the rows of a few other keys, for a join to sort out.
+
+        Buckets prune the scan, and a sieve of bounded size drops nearly all other rows.
+        """
+        if not any(self._folders(version)):
+            return self.read(version)
+        names, wanted = wanted.columns, self._typed(wanted)
+        used = (F.collect_set(_hashed([name], BUCKETS)) for name in names)
+        count, *buckets = wanted.agg(F.count("*"), *used).first()
+        filters = (
+            F.expr(f"{name}_bucket IN ({','.join(map(str, [-1, *numbers]))})")
+            for name, numbers in zip(names, buckets, strict=True)
+            if len(numbers) <= MAX_LISTED_BUCKETS
+        )
+        in_buckets, sieve = reduce(and_, filters, F.lit(True)), Sieve(wanted, count)
+        return self._reconcile(version, lambda rows: sieve.passing(rows.where(in_buckets)))
+
     def written_in(self, version: int) -> DataFrame:
         return self._surviving(self._increment(version))
 
@@ -206,6 +214,9 @@ class MergeTable(AppendTable):
         options = {"parquet.block.row.count.limit": ROWS_PER_GROUP}
         store.write(version, rows.sortWithinPartitions(*buckets), **options)
 
+    def _typed(self, wanted: DataFrame) -> DataFrame:
+        return wanted.to(columns(*(self.schema[name] for name in wanted.columns)))
+
     def _increment(self, version: int) -> DataFrame:
         return self._scan([self._increments.committed()[version]], self._increment_schema)
 

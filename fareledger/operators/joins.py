@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bounds the rows that a sieve broadcasts. Each is a word of 64 bits, of which a key sets three.
+MAX_SIEVE_WORDS = 2**20
+_KEYS_PER_WORD = 4
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
@@ -33,3 +37,34 @@ def join_known(rows: DataFrame, other: DataFrame, key: str, how: str = "left") -
     """A left or anti join on one key, which rows without that key bypass however many they are."""
     joined = rows.where(F.isnotnull(key)).join(other, key, how)
     return rows.where(F.isnull(key)).unionByName(joined, allowMissingColumns=True)
+
+
+class Sieve:
+    """A Bloom filter of the rows of ``wanted``, to keep other rows out of the shuffle of a join.
+
+    Every row with a wanted key passes, null keys included. So do about one in a hundred of the
+    others, and more once the keys exceed a few million. Knowing at most how many keys there are,
+    as ``count``, makes the broadcast smaller.
+    """
+
+    def __init__(self, wanted: DataFrame, count: int | None = None):
+        needed = MAX_SIEVE_WORDS if count is None else count // _KEYS_PER_WORD + 1
+        # Hashes depend on types, and the sieved rows may store the keys in other ones.
+        key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in wanted.schema))
+        word = F.pmod(F.shiftright(key_hash, 18), F.lit(min(needed, MAX_SIEVE_WORDS)))
+        places = (F.shiftright(key_hash, start).bitwiseAND(63).cast("int") for start in (0, 6, 12))
+        one = F.lit(1).cast("bigint")
+        first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+        bits = first.bitwiseOR(second).bitwiseOR(third)
+        self._words = F.broadcast(
+            wanted.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(bits)).alias("_unset"))
+        )
+        self._passes = (word == F.col("_word")) & (F.col("_unset").bitwiseAND(bits) == 0)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be wanted."""
+        return rows.join(self._words, self._passes, "left_semi")
+
+    def rejected(self, rows: DataFrame) -> DataFrame:
+        """All other rows; their key is certainly not wanted."""
+        return rows.join(self._words, self._passes, "left_anti")
