@@ -28,6 +28,11 @@ _FACT_WITH_TALLIES = columns(
 )
 
 
+def fact_with_tallies(sales: DataFrame) -> DataFrame:
+    """The rows of ``purchase_fact`` as a ``FactTable`` stores them."""
+    return with_purchase_class(purchase_rows(sales)).select(*_FACT_WITH_TALLIES.names)
+
+
 class FactTable(MergeTable):
     """Classified purchase rows. Feed it with either ``follow`` or ``add_tickets``, not both.
 
@@ -46,7 +51,9 @@ class FactTable(MergeTable):
     def follow(self, sales: SalesTable | LoadedFiles) -> None:
         """Catch up with the stored sales, version by version, from wherever the last run ended."""
         if not self.standings.exists:
-            self.start_from(with_purchase_class(purchase_rows(sales.bookings.start())))
+            tickets = sales.bookings.start()
+            if not self.exists:
+                self.start_from(fact_with_tallies(tickets))
             self.standings.start_from(standings.summarise(self.read(0)))
         for version in range(self.version + 1, sales.version + 1):
             with sales.bookings.touched_in(version) as (before, after):

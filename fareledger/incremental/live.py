@@ -4,11 +4,14 @@ A batch writes only its increment. The table's name then becomes a view of the s
 SQL on the catalog shows the current rows. A stopped run is finished by the next call of any method.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 
-from fareledger.incremental.fact import FactTable
+from fareledger.incremental.fact import FactTable, fact_with_tallies
 from fareledger.incremental.records import CustomerTable, LoadedFiles, SalesTable
 from fareledger.incremental.tables import MergeTable
+from fareledger.sources.scratch import materialized
 from fareledger.sources.warehouse import CUSTOMER_TABLE, FACT_TABLE, Table, Warehouse
 
 
@@ -27,6 +30,16 @@ class LiveWarehouse:
         self.files = LoadedFiles(spark, f"{folder}/files")
         self.customers = CustomerTable(spark, warehouse.changes_folder(CUSTOMER_TABLE))
 
+    @classmethod
+    def load(cls, warehouse: Warehouse, sales: DataFrame, dim: DataFrame) -> Self:
+        """Replace both tables, classifying the sales once for the load and for later changes."""
+        with materialized(fact_with_tallies(sales)) as classified:
+            warehouse.publish(FACT_TABLE, classified.select(*FACT_TABLE.declared.names))
+            warehouse.publish(CUSTOMER_TABLE, dim)
+            live = cls(warehouse)
+            live.fact.start_from(classified)
+        return live
+
     def apply_sales(self, loaded_sales: DataFrame, deliveries: DataFrame) -> None:
         """Merge a batch of the sales feed, and reclassify the customers that it touches."""
         self._start(self.sales, loaded_sales, instead_of=self.files)

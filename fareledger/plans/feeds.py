@@ -91,9 +91,7 @@ def warehouse_refresh_and_report(
 ) -> DataFrame:
     """Publish both tables, apply both feeds to them in batches, and report without reloading."""
     warehouse, sales = named_or_scratch(spark, database), tables.sales(spark, sf_dir)
-    warehouse.publish(FACT_TABLE, purchase_fact(sales))
-    warehouse.publish(CUSTOMER_TABLE, customer_dim(tables.customers(spark, sf_dir)))
-    live = LiveWarehouse(warehouse)
+    live = LiveWarehouse.load(warehouse, sales, customer_dim(tables.customers(spark, sf_dir)))
     for batch in waves_by_arrival(tables.sales_feed(spark, sf_dir)):
         live.apply_sales(sales, batch)
     for batch in waves_by_arrival(tables.customer_feed(spark, sf_dir)):

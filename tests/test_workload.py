@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fareledger import schema
 from fareledger.incremental.tables import MergeTable
-from fareledger.operators import joins
+from fareledger.operators import classification, joins
+from fareledger.plans import feeds
 from fareledger.session import settings
-from tests.support import bag, physical_plan
+from tests.support import bag, physical_plan, sale, write_tables
 
 SIZE = 20_000
 
@@ -55,3 +56,13 @@ def test_a_lookup_of_many_keys_is_exact_without_a_list_of_buckets(spark, tmp_pat
     found = table.lookup(wanted.select("sale_id"))
     assert "sale_id_bucket" not in physical_plan(found)
     assert bag(found) == bag(wanted)
+
+
+def test_a_load_and_its_refresh_classify_the_whole_history_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "waves_by_arrival", lambda feed: [feed])
+    folder = write_tables(tmp_path, ticket_sales=[sale(1, 1, "A", "2024-01-01")])
+    spy = mock.Mock(wraps=classification.with_history)
+    monkeypatch.setattr(classification, "with_history", spy)
+    report = feeds.warehouse_refresh_and_report(spark, folder)
+    assert spy.call_count == 1
+    assert bag(report.select("purchase_class")) == {("Primeira Compra(Única)",): 1}
