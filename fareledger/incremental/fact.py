@@ -54,7 +54,8 @@ class FactTable(MergeTable):
             tickets = sales.bookings.start()
             if not self.exists:
                 self.start_from(fact_with_tallies(tickets))
-            self.standings.start_from(standings.summarise(self.read(0)))
+            start = self.read(0)
+            self.standings.start_from(standings.summarise(start, find_busy_customers(start)))
         for version in range(self.version + 1, sales.version + 1):
             with sales.bookings.touched_in(version) as (before, after):
                 self._exchange_bookings(version, ticket_tallies(before), ticket_tallies(after))
@@ -81,7 +82,8 @@ class FactTable(MergeTable):
         customers = before.unionByName(after).select(*CUSTOMER)
         outdated = before.select(*BOOKING).distinct()
         stored = self.standings.lookup(customers, version - 1)
-        with materialized(standings.adjust(stored, before, after)) as adjusted:
+        busy = find_busy_customers(customers)
+        with materialized(standings.adjust(stored, before, after, busy)) as adjusted:
             reopened = self.lookup(adjusted.where("is_reopened").select(*CUSTOMER))
             untouched = not_matching(reopened, outdated, BOOKING).select(*TALLY_COLUMNS)
             with materialized(untouched) as others:

@@ -36,7 +36,7 @@ class RecordTable(MergeTable):
         self.set_aside.merge(self.set_aside.version + 1, deliveries.where(F.isnull(self.key)))
         # Starting rows lose to any delivery, and their all-null stamps let the scan skip them.
         stored = (
-            self.lookup(deliveries.where(present(self.key)).select(self.key))
+            self.candidates(deliveries.where(present(self.key)).select(self.key))
             .where(F.isnotnull("delivery_id"))
             .select(F.col(self.key).alias("stored_key"), F.struct(*RECENCY).alias("stored_stamp"))
         )

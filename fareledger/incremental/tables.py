@@ -31,6 +31,8 @@ COMPACT_FROM_SHARE_OF_BASE = 0.1
 MAX_INCREMENTS = 256
 
 ROWS_PER_GROUP = 8_192
+# For these, Parquet would build a dictionary in every row group to little or no gain.
+_RARELY_REPEATED = ("sale_id", "customer_id", "booking_ref", "delivery_id", "recorded_at")
 # Bounds what a lookup collects per key column.
 BUCKETS = 2**14
 # A longer list is slow to plan and to test against each row group, and skips few of them.
@@ -147,7 +149,14 @@ class MergeTable(AppendTable):
         self.merge(version, rows.unionByName(cleared, allowMissingColumns=True))
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self._reconcile(version, lambda rows: rows)
+        version = self.version if version is None else version
+        base, increments = self._folders(version)
+        if not (base and increments):
+            return self._reconcile(version, lambda rows: rows)
+        # Most rows of a base never change, and need no shuffle to find that out.
+        sieve = Sieve(self._scan(increments, self.schema).select(*self.keys))
+        unchanged = sieve.rejected(self._scan(base, self.schema))
+        return unchanged.unionByName(self._reconcile(version, sieve.passing))
 
     def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that equal a row of ``wanted`` in its columns.
@@ -212,7 +221,10 @@ class MergeTable(AppendTable):
             # Unlike a plain repartition, this divides the bucket of a hot key among tasks.
             rows = rows.hint("rebalance", next(iter(buckets)))
         options = {"parquet.block.row.count.limit": ROWS_PER_GROUP}
-        store.write(version, rows.sortWithinPartitions(*buckets), **options)
+        options |= {f"parquet.enable.dictionary#{name}": False for name in _RARELY_REPEATED}
+        # Spark sorts by a single number without comparing rows.
+        position = reduce(lambda high, low: high * BUCKETS + low, map(F.col, list(buckets)[:2]))
+        store.write(version, rows.sortWithinPartitions(position), **options)
 
     def _typed(self, wanted: DataFrame) -> DataFrame:
         return wanted.to(columns(*(self.schema[name] for name in wanted.columns)))

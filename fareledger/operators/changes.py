@@ -86,8 +86,8 @@ def fact_changes(sales: DataFrame, feed: DataFrame) -> DataFrame:
 
     busy = find_busy_customers(sales.unionByName(current))
     of_customers = salted_join(tallies, touched.select(*CUSTOMER).distinct(), busy, "left_semi")
-    old_standings = materialize(standings.summarise(of_customers), "standings")
-    adjusted = materialize(standings.adjust(old_standings, before, after), "standings")
+    old_standings = materialize(standings.summarise(of_customers, busy), "standings")
+    adjusted = materialize(standings.adjust(old_standings, before, after, busy), "standings")
     reopened = salted_join(tallies, adjusted.where("is_reopened"), busy, "left_semi")
     others = materialize(not_matching(reopened, touched, BOOKING), "others")
 

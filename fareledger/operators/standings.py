@@ -36,11 +36,14 @@ def _total(prefix: str = "") -> Column:
     return F.when(F.col(f"{prefix}settled") > 0, F.col(f"{prefix}purchases"))
 
 
-def summarise(tallies: DataFrame) -> DataFrame:
-    """The standings that these tallies alone would give."""
+def summarise(tallies: DataFrame, busy: HotKeys) -> DataFrame:
+    """The standings that these tallies alone would give. Ordinary customers take one sort."""
+    return busy.route(tallies.where(present(*CUSTOMER)), _standings, _standings)
+
+
+def _standings(tallies: DataFrame) -> DataFrame:
     return (
-        tallies.where(present(*CUSTOMER))
-        .groupBy(*BOOKING)
+        tallies.groupBy(*BOOKING)
         .agg(
             earliest_row().alias("earliest"),
             share_of_total(F.sum("approved"), F.sum("canceled")).alias("stands"),
@@ -59,7 +62,7 @@ def _label_inputs(prefix: str = "") -> Column:
     return F.struct(F.col(f"{prefix}earliest.booking_ref"), total > 0, total > 1)
 
 
-def adjust(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+def adjust(stored: DataFrame, before: DataFrame, after: DataFrame, busy: HotKeys) -> DataFrame:
     """Exchange some bookings' old tallies for their new ones in the stored standings.
 
     A customer ``is_reopened`` if the labels of their other bookings may change. That includes the
@@ -79,8 +82,8 @@ def adjust(stored: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     is_reopened = present("old") & (is_withdrawn | (_label_inputs() != _label_inputs("old.")))
     return (
         packed(stored, "old")
-        .join(packed(summarise(before), "lost"), list(CUSTOMER), "left")
-        .join(packed(summarise(after), "gained"), list(CUSTOMER), "full")
+        .join(packed(summarise(before, busy), "lost"), list(CUSTOMER), "left")
+        .join(packed(summarise(after, busy), "gained"), list(CUSTOMER), "full")
         .select(
             *CUSTOMER,
             "old",

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from fareledger import schema
 from fareledger.incremental.tables import MergeTable
-from fareledger.operators import classification, joins
+from fareledger.operators import classification, joins, standings
+from fareledger.operators.history import find_busy_customers
+from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
 from fareledger.session import settings
-from tests.support import bag, physical_plan, sale, write_tables
+from tests.support import bag, physical_plan, sale, task_totals, write_tables
 
 SIZE = 20_000
 
@@ -66,3 +68,19 @@ def test_a_load_and_its_refresh_classify_the_whole_history_once(spark, tmp_path,
     report = feeds.warehouse_refresh_and_report(spark, folder)
     assert spy.call_count == 1
     assert bag(report.select("purchase_class")) == {("Primeira Compra(Única)",): 1}
+
+
+def test_standings_take_one_shuffle_and_one_sort(tickets):
+    summary = standings.summarise(ticket_tallies(tickets), find_busy_customers(tickets))
+    assert [physical_plan(summary).count(step) for step in ("Exchange", "Sort [")] == [1, 1]
+    assert bag(summary.select("settled", "purchases")) == {(2, 2): SIZE // 4}
+
+
+def test_reading_a_changed_table_does_not_shuffle_its_unchanged_rows(spark, tmp_path, tickets):
+    table = MergeTable(spark, str(tmp_path), schema.SALES, schema.BOOKING)
+    table.start_from(tickets)
+    table.merge(1, tickets.where("sale_id = 0"))
+    with task_totals(spark) as totals:
+        rows = bag(table.read())
+    assert totals["rows_shuffled"] < SIZE / 10
+    assert rows == bag(tickets.where("sale_id != 1"))
