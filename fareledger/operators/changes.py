@@ -13,7 +13,7 @@ from fareledger.operators import standings
 from fareledger.operators.cleaning import customer_accounts
 from fareledger.operators.groups import WholeGroups, per_group
 from fareledger.operators.history import find_busy_customers
-from fareledger.operators.joins import join_known, matching, not_matching
+from fareledger.operators.joins import Sieve, join_known, matching, not_matching
 from fareledger.operators.legs import ticket_tallies
 from fareledger.operators.skew import salted_join
 from fareledger.schema import BOOKING, CUSTOMER, PURCHASE
@@ -34,9 +34,14 @@ def latest_deliveries(feed: DataFrame, key: str) -> DataFrame:
 
 
 def replace_records(stored: DataFrame, current: DataFrame, key: str) -> DataFrame:
-    """Let each current record replace all stored rows of its id, or add it if there are none."""
-    kept = join_known(stored, current.select(key), key, "anti")
-    return kept.unionByName(current.select(*stored.columns))
+    """Let each current record replace all stored rows of its id, or add it if there are none.
+
+    Only the stored rows that a sieve cannot tell from replaced ones are shuffled.
+    """
+    replaced = current.where(present(key)).select(key)
+    sieve = Sieve(replaced)
+    spared = join_known(sieve.passing(stored), replaced, key, "anti")
+    return sieve.rejected(stored).unionByName(spared).unionByName(current.select(*stored.columns))
 
 
 def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareledger import schema
 from fareledger.incremental.tables import MergeTable
-from fareledger.operators import classification, joins, standings
+from fareledger.operators import changes, classification, joins, standings
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
@@ -84,3 +84,11 @@ def test_reading_a_changed_table_does_not_shuffle_its_unchanged_rows(spark, tmp_
         rows = bag(table.read())
     assert totals["rows_shuffled"] < SIZE / 10
     assert rows == bag(tickets.where("sale_id != 1"))
+
+
+def test_records_that_stay_are_not_shuffled(spark, tickets):
+    corrected = tickets.where("sale_id < 100").withColumn("destination", F.lit("X"))
+    with task_totals(spark) as totals:
+        merged = bag(changes.replace_records(tickets, corrected, "sale_id"))
+    assert totals["rows_shuffled"] < SIZE / 10
+    assert merged == bag(tickets.where("sale_id >= 100")) + bag(corrected)
