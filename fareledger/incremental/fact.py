@@ -64,9 +64,12 @@ class FactTable(MergeTable):
         """Count further ticket rows, of any date, unless this version is stored already."""
         if version <= self.version:
             return
-        so_far = self.lookup(tickets.select(*BOOKING)).select(*TALLY_COLUMNS)
-        with materialized(so_far) as before:
-            self._exchange_bookings(version, before, before.unionByName(ticket_tallies(tickets)))
+        # A streaming batch is read anew in full for every use; a stored copy only by its columns.
+        with (
+            materialized(ticket_tallies(tickets)) as added,
+            materialized(self.lookup(added.select(*BOOKING)).select(*TALLY_COLUMNS)) as before,
+        ):
+            self._exchange_bookings(version, before, before.unionByName(added))
 
     def reclassified_in(self, version: int) -> DataFrame:
         """The rows that a version gave another class, with ``old_class`` and ``new_class``."""

@@ -20,7 +20,7 @@ from fareledger.operators.history import (
     share_of_total,
 )
 from fareledger.operators.legs import merge_tallies, place_leg_counts
-from fareledger.operators.skew import HotKeys, salted_join
+from fareledger.operators.skew import HotKeys, Step
 from fareledger.schema import BOOKING, CUSTOMER, SALES, columns
 
 STANDING = columns(
@@ -106,9 +106,17 @@ def complete(adjusted: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def classify(tallies: DataFrame, standings: DataFrame, busy: HotKeys) -> DataFrame:
-    """Fact rows, with their tallies, from the tallies of whole bookings and the standings."""
+    """Fact rows, with their tallies, from the tallies of whole bookings and the standings.
+
+    Ordinary customers' tallies are shuffled once. Busy accounts get their standings by broadcast.
+    """
+
+    def joined_with(lookup: DataFrame) -> Step:
+        return lambda part: place_leg_counts(merge_tallies(part)).join(lookup, *CUSTOMER, "left")
+
+    of_busy = F.broadcast(standings.where(busy.could_be_hot))
     return (
-        salted_join(place_leg_counts(merge_tallies(tallies)), standings, busy)
+        busy.route(tallies, ordinary=joined_with(standings), hot=joined_with(of_busy))
         .withColumns(history_columns(F.col("earliest"), _total()))
         .transform(with_net_status)
         .transform(with_purchase_class)

@@ -12,6 +12,7 @@ from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
 from fareledger.session import settings
+from fareledger.sources.scratch import materialize
 from tests.support import bag, physical_plan, sale, task_totals, write_tables
 
 SIZE = 20_000
@@ -92,3 +93,11 @@ def test_records_that_stay_are_not_shuffled(spark, tickets):
         merged = bag(changes.replace_records(tickets, corrected, "sale_id"))
     assert totals["rows_shuffled"] < SIZE / 10
     assert merged == bag(tickets.where("sale_id >= 100")) + bag(corrected)
+
+
+def test_labelling_shuffles_the_tallies_and_the_standings_once_each(tickets):
+    tallies, busy = materialize(ticket_tallies(tickets), "tallies"), find_busy_customers(tickets)
+    stored = materialize(standings.summarise(tallies, busy), "standings")
+    fact = standings.classify(tallies, stored, busy).select(*schema.PURCHASE_FACT.names)
+    assert physical_plan(fact).count("Exchange") == 2
+    assert bag(fact) == bag(classification.purchase_fact(tickets))
