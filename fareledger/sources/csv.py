@@ -130,13 +130,15 @@ def _other_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     names = F.transform(split_fields(header), lambda field: F.lower(F.trim(field_text(field))))
     known = F.lit([name.lower() for name in layout.headers])
     only_words = header.rlike(r"\A[^0-9]*[A-Za-z][,;\t][^0-9]*\z") & F.forall("names", F.isnotnull)
+    has_text = F.trim(line) != ""
+    opening = F.min_by(line, F.when(has_text, F.col("position")))
     return (
         lines.where(F.col("_metadata.file_block_start") == 0)
         .select("path", line, F.monotonically_increasing_id().alias("position"))
-        .where(F.trim(line) != "")
         .groupBy("path")
-        .agg(F.min_by(line, "position").alias("header"))
-        .where(header != layout.header_line)
+        # Beside a collecting aggregate, Spark keeps one line per file instead of sorting them all.
+        .agg(opening.alias("header"), F.collect_set(has_text).alias("has_text"))
+        .where(F.array_contains("has_text", True) & (header != layout.header_line))
         .withColumn("names", names)
         .where(F.arrays_overlap("names", known) | only_words)
     )

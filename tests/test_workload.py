@@ -12,6 +12,7 @@ from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
 from fareledger.session import settings
+from fareledger.sources import csv
 from fareledger.sources.scratch import materialize
 from tests.support import bag, physical_plan, sale, task_totals, write_tables
 
@@ -101,3 +102,13 @@ def test_labelling_shuffles_the_tallies_and_the_standings_once_each(tickets):
     fact = standings.classify(tallies, stored, busy).select(*schema.PURCHASE_FACT.names)
     assert physical_plan(fact).count("Exchange") == 2
     assert bag(fact) == bag(classification.purchase_fact(tickets))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
+    header = ",".join(reversed(csv.CUSTOMERS_CSV.headers))
+    (tmp_path / "reversed.csv").write_text(f"\n \n{header}\n30,,,1\n")
+    (tmp_path / "blank.csv").write_text("\n \n")
+    with mock.patch.object(csv, "materialize", wraps=materialize) as spy:
+        rows = csv.read_csv_by_header(spark, str(tmp_path), csv.CUSTOMERS_CSV)
+    assert "Sort" not in physical_plan(spy.call_args.args[0])
+    assert bag(rows) == {(1, None, None, 30): 1}
