@@ -76,6 +76,11 @@ def compare_facts(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with a key of ``wanted``, and a few others, without shuffling any of them."""
+    return Sieve(wanted, wanted.count()).passing(rows)
+
+
 def fact_changes(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """What applying a feed would change in the fact table, without building that table.
 
@@ -83,17 +88,19 @@ def fact_changes(sales: DataFrame, feed: DataFrame) -> DataFrame:
     other bookings of customers whom the change reopens.
     """
     current = materialize(latest_deliveries(feed, "sale_id").select(*sales.columns), "current")
-    replaced = matching(sales, current, ["sale_id"])
+    replaced = matching(_narrowed(sales, current.select("sale_id")), current, ["sale_id"])
     touched = materialize(replaced.unionByName(current).select(*BOOKING).distinct(), "touched")
     tallies = ticket_tallies(sales)
-    before = materialize(matching(tallies, touched, BOOKING), "before")
+    before = materialize(matching(_narrowed(tallies, touched), touched, BOOKING), "before")
     after = replace_records(before, ticket_tallies(current), "sale_id")
 
     busy = find_busy_customers(sales.unionByName(current))
-    of_customers = salted_join(tallies, touched.select(*CUSTOMER).distinct(), busy, "left_semi")
-    old_standings = materialize(standings.summarise(of_customers, busy), "standings")
+    customers = touched.select(*CUSTOMER)
+    likely = standings.summarise(_narrowed(tallies, customers), busy)
+    old_standings = materialize(likely.join(customers.distinct(), *CUSTOMER, "semi"), "standings")
     adjusted = materialize(standings.adjust(old_standings, before, after, busy), "standings")
-    reopened = salted_join(tallies, adjusted.where("is_reopened"), busy, "left_semi")
+    to_reopen = adjusted.where("is_reopened").select(*CUSTOMER)
+    reopened = salted_join(_narrowed(tallies, to_reopen), to_reopen, busy, "left_semi")
     others = materialize(not_matching(reopened, touched, BOOKING), "others")
 
     old, new = before.unionByName(others), after.unionByName(others)

@@ -14,7 +14,7 @@ from fareledger.plans import feeds
 from fareledger.session import settings
 from fareledger.sources import csv
 from fareledger.sources.scratch import materialize
-from tests.support import bag, physical_plan, sale, task_totals, write_tables
+from tests.support import bag, delivery, feed_frame, physical_plan, sale, task_totals, write_tables
 
 SIZE = 20_000
 
@@ -112,3 +112,11 @@ def test_headers_are_found_without_sorting_the_lines(spark, tmp_path):
         rows = csv.read_csv_by_header(spark, str(tmp_path), csv.CUSTOMERS_CSV)
     assert "Sort" not in physical_plan(spy.call_args.args[0])
     assert bag(rows) == {(1, None, None, 30): 1}
+
+
+def test_listing_changes_does_not_shuffle_the_untouched_sales(spark, tickets):
+    feed = feed_frame(spark, [delivery(1, "2025-01-06T10:00", sale(SIZE, 1, "A", "2025-01-06"))])
+    with task_totals(spark) as totals:
+        changed = bag(changes.fact_changes(tickets, feed).select("change_kind", "new_class"))
+    assert totals["rows_shuffled"] < SIZE / 10
+    assert changed == {("inserted", "Recompra"): 1}
