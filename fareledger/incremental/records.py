@@ -86,11 +86,11 @@ class BookingTickets(MergeTable):
 
 
 class SalesTable(RecordTable):
-    """Sale records exactly as delivered."""
+    """Sale records exactly as delivered. Their copy by booking has the columns of ``ticket``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, ticket: StructType = schema.SALES):
         super().__init__(spark, path, "sale_id", schema.SALES, schema.SALES_FEED)
-        self.bookings = BookingTickets(self, f"{path}/bookings", schema.SALES)
+        self.bookings = BookingTickets(self, f"{path}/bookings", ticket)
 
 
 class LoadedFiles(MergeTable):

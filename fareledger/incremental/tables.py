@@ -23,6 +23,7 @@ from fareledger.operators.joins import Sieve, matching, null_safe_join
 from fareledger.operators.skew import Step, find_hot_keys, salted_join
 from fareledger.schema import columns
 from fareledger.sources import files
+from fareledger.sources.scratch import materialized
 from fareledger.sources.versions import VersionedFolder
 
 COMPACT_FROM_INCREMENTS = 8
@@ -258,11 +259,12 @@ class CounterTable(MergeTable):
     def add(self, version: int, differences: DataFrame) -> None:
         """Add to the counts of the version before. A key whose counts all reach 0 is removed."""
         counts = [name for name in self.schema.names if name not in self.keys]
-        totals = (
-            self.lookup(differences.select(*self.keys), version - 1)
-            .unionByName(differences)
-            .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in counts))
-        )
         all_zero = reduce(and_, (F.col(name) == 0 for name in counts))
-        self.merge(version, totals.withColumn("is_removed", all_zero))
+        with materialized(differences) as added:
+            totals = (
+                self.lookup(added.select(*self.keys), version - 1)
+                .unionByName(added)
+                .groupBy(*self.keys)
+                .agg(*(F.sum(name).alias(name) for name in counts))
+            )
+            self.merge(version, totals.withColumn("is_removed", all_zero))

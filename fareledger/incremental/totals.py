@@ -7,7 +7,10 @@ from pyspark.sql.types import LongType
 from fareledger.incremental.records import SalesTable
 from fareledger.incremental.tables import CounterTable
 from fareledger.operators.bookings import customer_totals
-from fareledger.schema import CUSTOMER, columns
+from fareledger.schema import BOOKING, CUSTOMER, SALES, columns
+
+# All that the totals need to know about a ticket.
+COUNTED_TICKET = columns(*(SALES[name] for name in ("sale_id", *BOOKING, "sale_status")))
 
 _TOTALS = columns(customer_id=LongType(), total_bookings=LongType(), total_purchases=LongType())
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType, StringType
 from fareledger.incremental.fact import FactTable
 from fareledger.incremental.records import SalesTable
 from fareledger.incremental.tables import AppendTable
-from fareledger.incremental.totals import TotalsTable
+from fareledger.incremental.totals import COUNTED_TICKET, TotalsTable
 from fareledger.schema import PURCHASE, SALES, columns
 from fareledger.streaming.job import StreamJob, each_batch
 
@@ -39,7 +39,7 @@ class LiveTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, starting_sales: DataFrame):
         super().__init__(spark, folder)
-        self.sales = SalesTable(spark, f"{folder}/sales")
+        self.sales = SalesTable(spark, f"{folder}/sales", COUNTED_TICKET)
         self.totals = TotalsTable(spark, f"{folder}/totals")
         self.sales.start_from(starting_sales)
         self.totals.follow(self.sales)

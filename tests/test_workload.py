@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareledger import schema
-from fareledger.incremental.tables import MergeTable
+from fareledger.incremental.tables import CounterTable, MergeTable
 from fareledger.operators import changes, classification, joins, standings
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
@@ -120,3 +120,14 @@ def test_listing_changes_does_not_shuffle_the_untouched_sales(spark, tickets):
         changed = bag(changes.fact_changes(tickets, feed).select("change_kind", "new_class"))
     assert totals["rows_shuffled"] < SIZE / 10
     assert changed == {("inserted", "Recompra"): 1}
+
+
+def test_the_differences_to_stored_counts_are_computed_once(spark, tmp_path, tickets):
+    differences = tickets.groupBy((F.col("sale_id") % 2).alias("key")).count()
+    differences = differences.withColumn("count", F.nullif("count", F.lit(0)))
+    table = CounterTable(spark, str(tmp_path), differences.schema, ["key"])
+    table.start_from(differences)
+    with task_totals(spark) as totals:
+        table.add(1, differences)
+    assert SIZE <= totals["rows_read"] < 2 * SIZE
+    assert bag(table.read()) == {(0, SIZE): 1, (1, SIZE): 1}
