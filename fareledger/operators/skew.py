@@ -13,8 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-# A key is hot from half an average shuffle partition, provided that is worth a costlier plan. The
-# setting replaces this rule with a fixed number of rows.
+# A task groups and sorts about this many rows at most, however few partitions the session has.
+ROWS_PER_TASK = 400_000
+
+# A key is hot from half an average shuffle partition or a whole task's rows, provided that is worth
+# a costlier plan. The setting replaces this rule with a fixed number of rows.
 MIN_HOT_KEY_ROWS = 100_000
 HOT_KEY_ROWS_SETTING = "spark.fareledger.hotKeyRows"
 
@@ -35,12 +38,14 @@ class HotKeys:
     """The largest groups of some key columns, as their share of all rows by their hash.
 
     ``could_be_hot`` narrows them down by plain values, which unlike a hash can prune a scan.
+    ``total_rows`` is an estimate of the rows of all groups.
     """
 
     keys: tuple[str, ...]
     key_hash: Column
     shares: Mapping[int, float]
     could_be_hot: Column
+    total_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.shares)
@@ -57,11 +62,19 @@ class HotKeys:
         that include them share that one shuffle. ``hot`` receives its rows where they lie.
         """
         if not self:
-            return ordinary(rows.repartition(*self.keys))
+            return ordinary(self._partitioned(rows))
         is_hot = self.could_be_hot & self.is_hot
-        whole_groups = rows.where(~is_hot).repartition(*self.keys)
+        whole_groups = self._partitioned(rows.where(~is_hot))
         return ordinary(whole_groups).unionByName(hot(rows.where(is_hot)))
 
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        """Small inputs are left to Spark, which may merge partitions down to one per core."""
+        tasks = math.ceil(self.total_rows / ROWS_PER_TASK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if tasks <= min(cores, shuffle_partitions(rows)):
+            return rows.repartition(*self.keys)
+        return rows.repartition(tasks, *self.keys)
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks among which the session divides a shuffle."""
@@ -77,13 +90,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     min_rows = int(fixed_rows or MIN_HOT_KEY_ROWS)
     min_share = 0 if fixed_rows else 0.5 / shuffle_partitions(rows)
     sightings = min(_SIGHTINGS_OF_A_HOT_KEY, min_rows)
+    fraction = sightings / min_rows
     # Hashes depend on types, and the other side of a join may store the keys in other ones.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     leads_with_id = isinstance(rows.schema[keys[0]].dataType, IntegralType)
     leading_id = F.col(keys[0]) if leads_with_id else F.lit(0)
     seen = (
         rows.select(key_hash.alias("key_hash"), leading_id.alias("id"))
-        .sample(fraction=sightings / min_rows, seed=0)
+        .sample(fraction=fraction, seed=0)
         .rollup("key_hash")
         .agg(F.count("*").alias("times"), F.min("id").alias("id"))
         .where(F.col("times") > sightings)
@@ -91,13 +105,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .take(1 + MAX_HOT_KEYS)
     )
     # The first row is the grand total.
-    hot = [key for key in seen[1:] if key.times > min_share * seen[0].times]
+    total_rows = seen[0].times / fraction if seen else 0
+    hot_from = min(min_share * total_rows, ROWS_PER_TASK)
+    hot = [key for key in seen[1:] if key.times / fraction > hot_from]
     ids = {key.id for key in hot}
     could_be_hot = leading_id.isNotNull() & leading_id.isin(*ids - {None})
     if None in ids:
         could_be_hot |= leading_id.isNull()
     shares = {key.key_hash: key.times / seen[0].times for key in hot}
-    return HotKeys(tuple(keys), key_hash, shares, could_be_hot)
+    return HotKeys(tuple(keys), key_hash, shares, could_be_hot, total_rows)
 
 
 def salted_join(

@@ -7,14 +7,23 @@ from pyspark.sql import functions as F
 
 from fareledger import schema
 from fareledger.incremental.tables import CounterTable, MergeTable
-from fareledger.operators import changes, classification, joins, standings
+from fareledger.operators import changes, classification, joins, skew, standings
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
 from fareledger.session import settings
 from fareledger.sources import csv
 from fareledger.sources.scratch import materialize
-from tests.support import bag, delivery, feed_frame, physical_plan, sale, task_totals, write_tables
+from tests.support import (
+    bag,
+    delivery,
+    feed_frame,
+    largest_task_share,
+    physical_plan,
+    sale,
+    task_totals,
+    write_tables,
+)
 
 SIZE = 20_000
 
@@ -131,3 +140,17 @@ def test_the_differences_to_stored_counts_are_computed_once(spark, tmp_path, tic
         table.add(1, differences)
     assert SIZE <= totals["rows_read"] < 2 * SIZE
     assert bag(table.read()) == {(0, SIZE): 1, (1, SIZE): 1}
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Let the tickets fill forty tasks, which is more than the session has partitions."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", SIZE // 40)
+    with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "200"}):
+        yield
+
+
+def test_more_sales_are_classified_in_more_tasks(tickets, small_tasks):
+    fact = classification.purchase_fact(tickets)
+    assert largest_task_share(fact) < 0.05
+    assert fact.count() == SIZE // 2
