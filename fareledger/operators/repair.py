@@ -21,6 +21,10 @@ def _code(name: str) -> Column:
     return F.nullif(F.upper(F.trim(name)), F.lit(""))
 
 
+def _without_copies(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 def repair_sales(sales: DataFrame) -> DataFrame:
     """Sales with uniform codes, one spelling per destination, true month labels and no copies.
 
@@ -41,7 +45,12 @@ def repair_sales(sales: DataFrame) -> DataFrame:
         return salted_join(rows, spellings, popular).withColumns(repairs).select(*sales.columns)
 
     has_id = F.isnotnull("sale_id")
-    return repaired(sales.where(has_id)).distinct().unionByName(repaired(sales.where(~has_id)))
+    identified = sales.where(has_id)
+    # Nearly all rows differ, so looking for copies before the shuffle would hold a whole split.
+    unique = find_hot_keys(identified, ["sale_id"]).route(
+        repaired(identified), ordinary=_without_copies, hot=_without_copies
+    )
+    return unique.unionByName(repaired(sales.where(~has_id)))
 
 
 def repair_impact(sales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareledger import schema
 from fareledger.incremental.tables import CounterTable, MergeTable
-from fareledger.operators import changes, classification, joins, skew, standings
+from fareledger.operators import changes, classification, joins, repair, skew, standings
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
@@ -154,3 +154,16 @@ def test_more_sales_are_classified_in_more_tasks(tickets, small_tasks):
     fact = classification.purchase_fact(tickets)
     assert largest_task_share(fact) < 0.05
     assert fact.count() == SIZE // 2
+
+
+@pytest.fixture
+def copied_tickets(spark, tickets):
+    """Every ticket twice, and the first a thousand times more."""
+    flood = tickets.where("sale_id = 0").crossJoin(spark.range(1_000).select())
+    return materialize(tickets.union(tickets).union(flood), "copies")
+
+
+def test_more_sales_lose_their_copies_in_more_tasks(tickets, copied_tickets, small_tasks):
+    repaired = repair.repair_sales(copied_tickets)
+    assert largest_task_share(repaired) < 0.05
+    assert bag(repaired) == bag(tickets)
