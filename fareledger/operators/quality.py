@@ -37,12 +37,20 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The ids that occur more than once, and whether their rows conflict or are mere copies."""
+
+    def counted(part: DataFrame) -> DataFrame:
+        return (
+            part.groupBy(*rows.columns)
+            .agg(F.count("*").alias("copies"))
+            .groupBy(F.col(key).alias("key_value"))
+            .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        )
+
+    identified = rows.where(present(key))
+    # Nearly all rows differ, so counting them before the shuffle would hold a whole split.
     return (
-        rows.where(present(key))
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        find_hot_keys(identified, [key])
+        .route(identified, ordinary=counted, hot=counted)
         .where(F.col("row_count") > 1)
         .withColumn("is_conflict", F.col("distinct_rows") > 1)
     )

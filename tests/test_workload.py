@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareledger import schema
 from fareledger.incremental.tables import CounterTable, MergeTable
-from fareledger.operators import changes, classification, joins, repair, skew, standings
+from fareledger.operators import changes, classification, joins, quality, repair, skew, standings
 from fareledger.operators.history import find_busy_customers
 from fareledger.operators.legs import ticket_tallies
 from fareledger.plans import feeds
@@ -167,3 +167,9 @@ def test_more_sales_lose_their_copies_in_more_tasks(tickets, copied_tickets, sma
     repaired = repair.repair_sales(copied_tickets)
     assert largest_task_share(repaired) < 0.05
     assert bag(repaired) == bag(tickets)
+
+
+def test_more_ids_are_audited_in_more_tasks(copied_tickets, small_tasks):
+    repeats = quality.repeated_keys(copied_tickets, "sale_id")
+    assert largest_task_share(repeats) < 0.05
+    assert bag(repeats.drop("key_value")) == {(2, 1, False): SIZE - 1, (1_002, 1, False): 1}
